@@ -1,0 +1,96 @@
+"""Small DataFrame idioms used throughout the operators."""
+
+from __future__ import annotations
+
+from collections.abc import Collection, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from datetime import datetime
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from celltally.functions import clock
+from celltally.intervals import from_epoch
+
+
+def aggregate(rows: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
+    """GROUP BY, with keys and aggregates written in SQL."""
+    return rows.groupBy(*map(F.expr, keys)).agg(*map(F.expr, aggregates))
+
+
+def aggregate_sets(rows: DataFrame, sets: Sequence[Sequence[str]], *aggregates: str) -> DataFrame:
+    """Several groupings in one pass. Columns outside a row's own grouping are null."""
+    keys = dict.fromkeys(key for grouping in sets for key in grouping)
+    return rows.groupingSets(sets, *keys).agg(*map(F.expr, aggregates))
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """Union by name; a column that a frame lacks is null in its rows."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+def tally(keys: Sequence[str], *frames: DataFrame) -> DataFrame:
+    """Sum every other column of the frames by `keys`, with 0 where a key has no value.
+
+    This does the work of aggregating each frame and outer-joining them, in a single shuffle.
+    """
+    rows = union_all(frames)
+    counts = [column for column in rows.columns if column not in keys]
+    return aggregate(rows, keys, *(f"nvl(sum({column}), 0) AS {column}" for column in counts))
+
+
+def side_by_side(*frames: DataFrame) -> DataFrame:
+    """One row with the columns of frames that have at most one row each."""
+    rows = union_all(frames)
+    return rows.selectExpr(*(f"max({column}) AS {column}" for column in rows.columns))
+
+
+def ranked(
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    limit: int | None = None,
+    within: Sequence[str] = (),
+) -> DataFrame:
+    """Put `rank_no`, counted from 1 in each `within` group, in front of the first `limit` rows.
+
+    With a limit, every task passes on only its own best rows. Without one, a group is numbered in
+    a single task, which suits only short lists such as regions, cities and towers.
+    """
+    if limit is not None and not within:
+        rows = rows.orderBy(*order).limit(limit)
+    rank = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
+    numbered = rows.select(rank.alias("rank_no"), "*")
+    return numbered.where(f"rank_no <= {limit}") if limit is not None and within else numbered
+
+
+def empty(spark: SparkSession, schema: str) -> DataFrame:
+    return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0")
+
+
+def interval_frame(spark: SparkSession, run_starts: Collection[datetime]) -> DataFrame:
+    """One `run_start` row for each of the given intervals."""
+    seconds = f"CAST(array({clock.epoch_list(run_starts)}) AS array<bigint>)"
+    return spark.sql(f"SELECT timestamp_seconds(col) AS run_start FROM explode({seconds})")
+
+
+def rows_per_interval(rows: DataFrame) -> dict[datetime, int]:
+    """Count rows by `run_start`. The calendar bounds the result: 144 entries a day."""
+    counts = aggregate(rows, ["unix_seconds(run_start)"], "count(*)").collect()
+    return {from_epoch(seconds): count for seconds, count in sorted(counts)}
+
+
+def intervals_of(rows: DataFrame) -> list[datetime]:
+    """The distinct `run_start` values of `rows`, in time order."""
+    return list(rows_per_interval(rows))
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute `rows` once for the length of a block. Lost partitions are rebuilt from lineage."""
+    rows.persist()
+    try:
+        rows.count()
+        yield rows
+    finally:
+        rows.unpersist()

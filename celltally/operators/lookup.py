@@ -1,0 +1,29 @@
+"""Joins from many rows to a dimension, safe for any dimension size and any key skew."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_LIMIT_SETTING = "spark.celltally.broadcastLimitBytes"
+DEFAULT_BROADCAST_LIMIT = 32 * 1024**2
+SALTS = 16
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate, drawn from file or cache sizes, is within the limit."""
+    limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= int(limit)
+
+
+def lookup(rows: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join `rows` to `dimension` on `key`; `how` is inner, left, left_semi or left_anti.
+
+    A dimension within the size limit is broadcast and `rows` stay where they are. A larger one is
+    joined on the key plus a salt, which deals a hot key's rows to several tasks; adaptive
+    execution splits those further if they are still large. Every salt finds the same dimension
+    row, so the result doesn't depend on which salt a retried task gives a row.
+    """
+    if fits_broadcast(dimension):
+        return rows.join(F.broadcast(dimension), key, how)
+    salted = rows.selectExpr("*", f"pmod(spark_partition_id(), {SALTS}) AS salt")
+    copies = dimension.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS salt")
+    return salted.join(copies.hint("merge"), [key, "salt"], how).drop("salt")

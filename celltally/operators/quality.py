@@ -1,0 +1,309 @@
+"""Verdicts on intervals (may it load, does it pass the gate) and audits of logs and facts."""
+
+from __future__ import annotations
+
+from collections.abc import Collection
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from celltally.functions import clock
+from celltally.functions.measures import rate_percent
+from celltally.intervals import INTERVAL_SECONDS
+from celltally.operators import keys
+from celltally.operators.frames import aggregate, interval_frame, tally, union_all
+from celltally.operators.lookup import lookup
+from celltally.operators.validation import HAS_TEXT, MALFORMED, OUTSIDE_INTERVAL
+from celltally.selection import EVERYTHING, Selection
+from celltally.sources.star import Star
+
+MAX_QUARANTINE_RATE = 0.05
+
+# The gate's checks, in the order they are applied: the figure observed and what it must meet.
+_GATE_CHECKS = {
+    "has_facts": ("fact_rows", "> 0"),
+    "no_null_keys": ("null_key_rows", "= 0"),
+    "quarantine_rate": ("quarantine_rate", f"< {MAX_QUARANTINE_RATE}D"),
+}
+_PASSES = {name: f"{figure} {demand}" for name, (figure, demand) in _GATE_CHECKS.items()}
+PASSES_GATE = f"({' AND '.join(_PASSES.values())})"
+
+
+def _facts_within(facts: DataFrame, run_starts: Collection[datetime], *counts: str) -> DataFrame:
+    return facts.where(clock.within_intervals("event_ts", run_starts)).selectExpr(
+        f"{clock.interval_start('event_ts')} AS run_start", *counts
+    )
+
+
+def load_verdicts(
+    resolved: DataFrame, stored_facts: DataFrame, run_starts: Collection[datetime]
+) -> DataFrame:
+    """Decide for each requested interval whether its lines may replace its stored facts.
+
+    `status` is `no_input`, `dimension_miss`, `duplicate_id` or `loaded`. The deleted and inserted
+    counts say what the replacement will do; `text_rows` counts the lines that aren't blank.
+    `resolved` needs a `has_text` column and is read several times, so it should be cached.
+    """
+    counts = tally(
+        ["run_start"],
+        interval_frame(resolved.sparkSession, run_starts),
+        resolved.selectExpr(
+            "run_start",
+            "1 AS raw_rows",
+            "int(has_text) AS text_rows",
+            "int(is_valid) AS valid_rows",
+            f"int({keys.IS_UNRESOLVED}) AS unresolved_rows",
+        ),
+        keys.contested_facts(keys.as_facts(resolved), stored_facts).selectExpr(
+            "run_start", "1 AS contested_rows"
+        ),
+        _facts_within(stored_facts, run_starts, "1 AS stored_rows"),
+    )
+    status = """
+        CASE WHEN raw_rows = 0 THEN 'no_input'
+             WHEN unresolved_rows > 0 THEN 'dimension_miss'
+             WHEN contested_rows > 0 THEN 'duplicate_id'
+             ELSE 'loaded' END AS status"""
+    return counts.selectExpr("*", status).selectExpr(
+        "run_start",
+        "raw_rows",
+        "valid_rows",
+        "raw_rows - valid_rows AS quarantine_rows",
+        "try_divide(raw_rows - valid_rows, raw_rows) AS quarantine_rate",
+        "status",
+        "if(status = 'loaded', stored_rows, 0) AS deleted_fact_rows",
+        "if(status = 'loaded', valid_rows, 0) AS inserted_fact_rows",
+        "text_rows",
+    )
+
+
+def hold_back(verdicts: DataFrame, held: DataFrame) -> DataFrame:
+    """Overrule `verdicts` for the intervals in `held`, which keep that status and load nothing."""
+    earlier = held.selectExpr("run_start", "status AS held_as")
+    return (
+        verdicts.join(earlier, "run_start", "left")
+        .withColumns(
+            {
+                "status": F.expr("nvl(held_as, status)"),
+                "deleted_fact_rows": F.expr("if(held_as IS NULL, deleted_fact_rows, 0)"),
+                "inserted_fact_rows": F.expr("if(held_as IS NULL, inserted_fact_rows, 0)"),
+            }
+        )
+        .drop("held_as")
+    )
+
+
+def _with_gate_rate(counts: DataFrame) -> DataFrame:
+    rate = "if(raw_rows = 0, 1D, quarantine_rows / raw_rows) AS quarantine_rate"
+    return counts.selectExpr("*", rate)
+
+
+def written_line_counts(raw: DataFrame, quarantined: DataFrame) -> DataFrame:
+    """Countable rows for the gate, from raw lines and the quarantine records written for them.
+
+    Unlike the load, the gate leaves blank lines out of `raw_rows`; `landed_rows` has them all.
+    """
+    return union_all(
+        [
+            raw.selectExpr("run_start", "1 AS landed_rows", f"int({HAS_TEXT}) AS raw_rows"),
+            quarantined.selectExpr("run_start", "1 AS quarantine_rows"),
+        ]
+    )
+
+
+def checked_line_counts(checked: DataFrame) -> DataFrame:
+    """The same as `written_line_counts`, for lines whose quarantine isn't written yet."""
+    return checked.selectExpr(
+        "run_start",
+        "1 AS landed_rows",
+        f"int({HAS_TEXT}) AS raw_rows",
+        "int(NOT is_valid) AS quarantine_rows",
+    )
+
+
+def gate_figures(
+    line_counts: DataFrame, facts: DataFrame, run_starts: Collection[datetime]
+) -> DataFrame:
+    """What the gate looks at, one row for each of the intervals."""
+    counts = tally(
+        ["run_start"],
+        interval_frame(facts.sparkSession, run_starts),
+        line_counts,
+        _facts_within(
+            facts, run_starts, "1 AS fact_rows", f"int({keys.LACKS_KEY}) AS null_key_rows"
+        ),
+    )
+    return _with_gate_rate(counts)
+
+
+def expected_gate_figures(verdicts: DataFrame) -> DataFrame:
+    """The figures that the gate will find for the loadable intervals once they are loaded."""
+    counts = verdicts.where("status = 'loaded'").selectExpr(
+        "run_start",
+        "text_rows AS raw_rows",
+        "quarantine_rows",
+        "valid_rows AS fact_rows",
+        "0L AS null_key_rows",
+    )
+    return _with_gate_rate(counts)
+
+
+def gate_checks(figures: DataFrame) -> DataFrame:
+    """The gate's verdicts as rows: one per interval and check."""
+    checks = ", ".join(
+        f"'{name}', double({figure}), {_PASSES[name]}" for name, (figure, _) in _GATE_CHECKS.items()
+    )
+    return figures.selectExpr(
+        "run_start",
+        f"stack({len(_GATE_CHECKS)}, {checks}) AS (check_name, observed, passed)",
+        f"{PASSES_GATE} AS interval_passed",
+    )
+
+
+def run_outcomes(verdicts: DataFrame, figures: DataFrame) -> DataFrame:
+    """Name the first step at which each scheduled interval stopped, or `passed`."""
+    outcome = f"""
+        CASE WHEN status = 'no_input' THEN 'no_input'
+             WHEN status != 'loaded' THEN 'load_failed'
+             WHEN NOT {_PASSES["has_facts"]} THEN 'no_facts'
+             WHEN NOT {_PASSES["no_null_keys"]} THEN 'null_keys'
+             WHEN NOT {_PASSES["quarantine_rate"]} THEN 'rate_too_high'
+             ELSE 'passed' END AS outcome"""
+    return figures.join(verdicts.select("run_start", "status"), "run_start").selectExpr(
+        "run_start", outcome, "raw_rows", "quarantine_rows", "fact_rows", "quarantine_rate"
+    )
+
+
+def interval_quality(checked: DataFrame) -> DataFrame:
+    """Per landing interval: accepted, rejected, late and malformed lines. Works on streams."""
+    counts = aggregate(
+        checked,
+        ["run_start"],
+        "count(*) AS raw_rows",
+        "count_if(is_valid) AS valid_rows",
+        "count_if(NOT is_valid) AS quarantine_rows",
+        f"count_if(array_contains(invalid_reasons, '{OUTSIDE_INTERVAL}')) AS outside_rows",
+        f"count_if(array_contains(invalid_reasons, '{MALFORMED}')) AS malformed_rows",
+    )
+    return counts.selectExpr(
+        "*",
+        "quarantine_rows / raw_rows AS quarantine_rate",
+        f"quarantine_rows / raw_rows >= {MAX_QUARANTINE_RATE}D AS over_limit",
+    )
+
+
+def reason_counts(checked: DataFrame) -> DataFrame:
+    """Rejected lines by landing day and reason, with their share of the day's lines."""
+    # Lines are first counted by their whole list of reasons: at most 512 rows a day.
+    lists = aggregate(
+        checked,
+        [f"{clock.utc_date('run_start')} AS log_date", "invalid_reasons"],
+        "count(*) AS lines",
+    ).selectExpr("*", "sum(lines) OVER (PARTITION BY log_date) AS day_lines")
+    return aggregate(
+        lists.selectExpr("*", "explode(invalid_reasons) AS reason"),
+        ["log_date", "reason"],
+        "sum(lines) AS line_count",
+        "sum(if(size(invalid_reasons) = 1, lines, 0)) AS sole_reason_count",
+        "sum(lines) / max(day_lines) AS share_of_lines",
+    )
+
+
+def late_lines(checked: DataFrame) -> DataFrame:
+    """Where late and early lines landed, and the interval to which they belong."""
+    counts = aggregate(
+        checked.where(f"array_contains(invalid_reasons, '{OUTSIDE_INTERVAL}')"),
+        ["run_start", f"{clock.interval_start('event_ts')} AS event_interval"],
+        "count(*) AS line_count",
+        "count_if(size(invalid_reasons) = 1) AS otherwise_valid",
+    )
+    delay = f"(unix_seconds(run_start) - unix_seconds(event_interval)) div {INTERVAL_SECONDS}"
+    return counts.selectExpr(
+        "run_start", "event_interval", f"{delay} AS intervals_late", "line_count", "otherwise_valid"
+    )
+
+
+def missing_intervals(
+    lines: DataFrame, run_starts: Collection[datetime], raw_folder: str
+) -> DataFrame:
+    """The scheduled intervals in which no line landed, with the folder that was expected."""
+    landed = lines.where(clock.within_intervals("run_start", run_starts))
+    counts = tally(
+        ["run_start"],
+        interval_frame(lines.sparkSession, run_starts),
+        landed.selectExpr("run_start", "1 AS lines"),
+    )
+    prefix = F.concat(F.lit(f"{raw_folder}/"), F.expr(clock.folder_path("run_start")))
+    return counts.where("lines = 0").select("run_start", prefix.alias("raw_prefix"))
+
+
+def constraint_audit(resolved: DataFrame, star: Star, replaced: Collection[datetime]) -> DataFrame:
+    """Count the violations that the fact table would hold if `resolved` loaded unchecked.
+
+    Parquet enforces no keys, so this is the check that a database would make on insert.
+    """
+    kept = star.facts.where(f"NOT {clock.within_intervals('event_ts', replaced)}")
+    dimensions = {"tower": star.towers, "date": star.calendar, "subscriber": star.subscribers}
+    for name, dimension in dimensions.items():
+        key = keys.DIMENSION_KEYS[name]
+        known = dimension.selectExpr(f"{key} AS claimed_key", key)
+        kept = lookup(kept.withColumnRenamed(key, "claimed_key"), known, "claimed_key", "left")
+        kept = kept.drop("claimed_key")
+
+    broken = {f"{name}_known": f"{key} IS NULL" for name, key in keys.DIMENSION_KEYS.items()}
+    broken["required_not_null"] = "event_id IS NULL OR event_ts IS NULL OR event_type IS NULL"
+    per_id = aggregate(
+        union_all([keys.as_facts(resolved), kept]),
+        ["lower(event_id) AS id"],
+        "count(*) AS copies",
+        *(f"count_if({condition}) AS {name}" for name, condition in broken.items()),
+    )
+    totals = per_id.selectExpr(
+        "nvl(sum(copies), 0) AS rows_checked",
+        "sum(copies) FILTER (WHERE copies > 1 AND id IS NOT NULL) AS event_id_unique",
+        *(f"sum({name}) AS {name}" for name in broken),
+    )
+    rows = totals.fillna(0).unpivot("rows_checked", None, "constraint_name", "violations")
+    return rows.selectExpr(
+        "constraint_name", "rows_checked", "violations", "violations = 0 AS passed"
+    )
+
+
+def reconcile_metrics(facts: DataFrame, run_metrics: DataFrame) -> DataFrame:
+    """Intervals with facts but no recorded run, or the reverse, since recording began."""
+    counts = tally(
+        ["run_start"],
+        facts.selectExpr(f"{clock.interval_start('event_ts')} AS run_start", "1 AS stored_facts"),
+        run_metrics.selectExpr("run_start", "1 AS runs", "fact_rows"),
+    )
+    first_recorded = run_metrics.selectExpr("min(run_start)").scalar()
+    return (
+        counts.where("(runs > 0) != (stored_facts > 0)")
+        .where(F.col("run_start") >= first_recorded)
+        .selectExpr(
+            "run_start",
+            "if(runs > 0, 'facts_missing', 'not_recorded') AS finding",
+            "stored_facts",
+            "if(runs > 0, fact_rows, NULL) AS recorded_facts",
+        )
+    )
+
+
+def quarantine_trend(run_metrics: DataFrame, selection: Selection = EVERYTHING) -> DataFrame:
+    """The recorded counts and rejection rate of each run within the selection's dates."""
+    return selection.keep_period(run_metrics, "run_start").selectExpr(
+        "run_start AS interval_start",
+        "raw_rows",
+        "fact_rows",
+        "quarantine_rows",
+        f"{rate_percent('quarantine_rate')} AS quarantine_rate_pct",
+    )
+
+
+def latest_quality(run_metrics: DataFrame, selection: Selection = EVERYTHING) -> DataFrame:
+    """The last recorded run within the selection's dates, or no row."""
+    latest = quarantine_trend(run_metrics, selection).orderBy(F.desc("interval_start")).limit(1)
+    return latest.selectExpr(
+        "quarantine_rate_pct", "raw_rows", "fact_rows", "interval_start AS latest_interval"
+    )
