@@ -1 +1 @@
-"""SQL fragments shared by the operators: UTC calendar arithmetic and usage measures."""
+"""Building blocks shared by all layers: UTC time, usage measures, joins and frame idioms."""

@@ -1,93 +1,99 @@
-"""UTC calendar arithmetic as SQL fragments.
+"""UTC calendar arithmetic on columns.
 
 Spark's `date_trunc`, `hour` and `to_date` follow the session's time zone. These work on epoch
 seconds instead, so a job gives the same answer in any session.
 """
 
-from __future__ import annotations
-
 from collections.abc import Collection
 from datetime import date, datetime
 
-from celltally.intervals import EPOCH, INTERVAL_SECONDS, covering_spans
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from celltally.intervals import EPOCH, INTERVAL_SECONDS, covering_spans, to_epoch
 
 HOUR_SECONDS = 3600
 DAY_SECONDS = 86400
 GRAIN_SECONDS = {"hour": HOUR_SECONDS, "day": DAY_SECONDS}
 
+_MAX_SCAN_RANGES = 8
+
+
+def instant(moment: datetime) -> Column:
+    return F.timestamp_seconds(F.lit(to_epoch(moment)))
 
-def instant(moment: datetime) -> str:
-    return f"timestamp_seconds({int(moment.timestamp())}L)"
 
+def midnight(day: date, days_later: int = 0) -> Column:
+    return F.timestamp_seconds(F.lit(((day - EPOCH.date()).days + days_later) * DAY_SECONDS))
 
-def midnight(day: date, days_later: int = 0) -> str:
-    return f"timestamp_seconds({((day - EPOCH.date()).days + days_later) * DAY_SECONDS}L)"
 
+def _seconds_into(ts: Column | str, period_seconds: int) -> Column:
+    return F.pmod(F.unix_seconds(ts), F.lit(period_seconds))
 
-def floor_to(ts: str, seconds: int) -> str:
-    return f"timestamp_seconds(unix_seconds({ts}) - pmod(unix_seconds({ts}), {seconds}))"
 
+def floor_to(ts: Column | str, period_seconds: int) -> Column:
+    return F.timestamp_seconds(F.unix_seconds(ts) - _seconds_into(ts, period_seconds))
 
-def interval_start(ts: str) -> str:
+
+def interval_start(ts: Column | str) -> Column:
     return floor_to(ts, INTERVAL_SECONDS)
 
 
-def hour_start(ts: str) -> str:
+def hour_start(ts: Column | str) -> Column:
     return floor_to(ts, HOUR_SECONDS)
 
 
-def utc_date(ts: str) -> str:
-    return f"date_from_unix_date(int(floor(unix_seconds({ts}) / {DAY_SECONDS})))"
+def utc_date(ts: Column | str) -> Column:
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / DAY_SECONDS).cast("int"))
 
 
-def hour_of_day(ts: str) -> str:
-    return f"int(pmod(unix_seconds({ts}), {DAY_SECONDS}) div {HOUR_SECONDS})"
+def hour_of_day(ts: Column | str) -> Column:
+    return (_seconds_into(ts, DAY_SECONDS) / HOUR_SECONDS).cast("int")
 
 
-def iso_weekday(day: str) -> str:
+def iso_weekday(day: Column | str) -> Column:
     """1 for Monday to 7 for Sunday."""
-    return f"(weekday({day}) + 1)"
+    return F.weekday(day) + 1
 
 
-def week_start(day: str) -> str:
-    return f"date_sub({day}, weekday({day}))"
+def is_weekend(day: Column | str) -> Column:
+    return iso_weekday(day) >= 6
 
 
-def folder_values(run_start: str) -> dict[str, str]:
+def folder_values(run_start: str) -> dict[str, Column]:
     """The zero-padded texts that name an interval's folder, by partition column."""
-    minute = f"pmod(unix_seconds({run_start}), {HOUR_SECONDS}) div 60"
+    minute = (_seconds_into(run_start, HOUR_SECONDS) / 60).cast("int")
     return {
-        "date": f"string({utc_date(run_start)})",
-        "hour": f"lpad(string({hour_of_day(run_start)}), 2, '0')",
-        "minute": f"lpad(string({minute}), 2, '0')",
+        "date": utc_date(run_start).cast("string"),
+        "hour": F.lpad(hour_of_day(run_start).cast("string"), 2, "0"),
+        "minute": F.lpad(minute.cast("string"), 2, "0"),
     }
 
 
-def folder_path(run_start: str) -> str:
-    """An interval's folder below its table: `date=2024-03-01/hour=09/minute=20/`."""
-    values = ", ".join(folder_values(run_start).values())
-    return f"format_string('date=%s/hour=%s/minute=%s/', {values})"
+def folder_path(table: str, run_start: str) -> Column:
+    """An interval's folder: `<table>/date=2024-03-01/hour=09/minute=20/`."""
+    parts = folder_values(run_start).values()
+    return F.format_string("%s/date=%s/hour=%s/minute=%s/", F.lit(table), *parts)
 
 
-def run_start_text(run_start: str) -> str:
+def run_start_text(run_start: str) -> Column:
     """An interval's start as `2024-03-01T09:20:00Z`."""
-    return "concat({date}, 'T', {hour}, ':', {minute}, ':00Z')".format(**folder_values(run_start))
-
-
-def epoch_list(run_starts: Collection[datetime]) -> str:
-    return ", ".join(f"{int(run_start.timestamp())}L" for run_start in run_starts)
+    return F.format_string("%sT%s:%s:00Z", *folder_values(run_start).values())
 
 
-def within_intervals(ts: str, run_starts: Collection[datetime]) -> str:
-    """True if `ts` lies in one of the intervals.
+def within_intervals(ts: str, run_starts: Collection[datetime]) -> Column:
+    """True if the column `ts` lies in one of the intervals.
 
     The set lookup decides. The ranges in front of it say the same more coarsely, in a form that
-    Parquet can check against row-group statistics.
+    Parquet can check against row-group statistics. Both are written as SQL because `isin` makes a
+    call to the JVM for every value.
     """
     if not run_starts:
-        return "false"
+        return F.lit(False)
     ranges = " OR ".join(
-        f"({ts} >= {instant(start)} AND {ts} < {instant(end)})"
-        for start, end in covering_spans(run_starts)
+        f"{ts} >= timestamp_seconds({to_epoch(start)}) "
+        f"AND {ts} < timestamp_seconds({to_epoch(end)})"
+        for start, end in covering_spans(run_starts, _MAX_SCAN_RANGES)
     )
-    return f"(({ranges}) AND unix_seconds({interval_start(ts)}) IN ({epoch_list(run_starts)}))"
+    numbers = ", ".join(str(to_epoch(start) // INTERVAL_SECONDS) for start in run_starts)
+    return F.expr(f"({ranges}) AND floor(unix_seconds({ts}) / {INTERVAL_SECONDS}) IN ({numbers})")

@@ -1,28 +1,40 @@
-"""Small DataFrame idioms used throughout the operators."""
+"""Small DataFrame idioms used throughout the library."""
 
-from __future__ import annotations
-
-from collections.abc import Collection, Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 from functools import reduce
+from operator import and_, or_
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
-from celltally.functions import clock
-from celltally.intervals import from_epoch
+from celltally.intervals import from_epoch, to_epoch
+
+
+def all_of(conditions: Iterable[Column]) -> Column:
+    return reduce(and_, conditions, F.lit(True))
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    return reduce(or_, conditions, F.lit(False))
 
 
-def aggregate(rows: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
-    """GROUP BY, with keys and aggregates written in SQL."""
-    return rows.groupBy(*map(F.expr, keys)).agg(*map(F.expr, aggregates))
+def names_where(conditions: Mapping[str, Column]) -> Column:
+    """An array of the names whose condition is true, in the order given."""
+    names = (F.when(condition, name).otherwise("") for name, condition in conditions.items())
+    return F.array_remove(F.array(*names), "")
 
 
-def aggregate_sets(rows: DataFrame, sets: Sequence[Sequence[str]], *aggregates: str) -> DataFrame:
+def one_row_each(values: Mapping[str, Column], label: str, value: str) -> Column:
+    """A generator of one row per entry of `values`, in the two columns `label` and `value`."""
+    pairs = (part for name, column in values.items() for part in (F.lit(name), column))
+    return F.stack(F.lit(len(values)), *pairs).alias(label, value)
+
+
+def grouping_sets(rows: DataFrame, sets: Sequence[Sequence[str]]) -> GroupedData:
     """Several groupings in one pass. Columns outside a row's own grouping are null."""
-    keys = dict.fromkeys(key for grouping in sets for key in grouping)
-    return rows.groupingSets(sets, *keys).agg(*map(F.expr, aggregates))
+    return rows.groupingSets(sets, *dict.fromkeys(key for keys in sets for key in keys))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -36,14 +48,14 @@ def tally(keys: Sequence[str], *frames: DataFrame) -> DataFrame:
     This does the work of aggregating each frame and outer-joining them, in a single shuffle.
     """
     rows = union_all(frames)
-    counts = [column for column in rows.columns if column not in keys]
-    return aggregate(rows, keys, *(f"nvl(sum({column}), 0) AS {column}" for column in counts))
+    counts = (column for column in rows.columns if column not in keys)
+    return rows.groupBy(*keys).agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts))
 
 
 def side_by_side(*frames: DataFrame) -> DataFrame:
     """One row with the columns of frames that have at most one row each."""
     rows = union_all(frames)
-    return rows.selectExpr(*(f"max({column}) AS {column}" for column in rows.columns))
+    return rows.agg(*(F.max(column).alias(column) for column in rows.columns))
 
 
 def ranked(
@@ -61,22 +73,28 @@ def ranked(
         rows = rows.orderBy(*order).limit(limit)
     rank = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
     numbered = rows.select(rank.alias("rank_no"), "*")
-    return numbered.where(f"rank_no <= {limit}") if limit is not None and within else numbered
+    return numbered.where(F.col("rank_no") <= limit) if limit is not None and within else numbered
 
 
 def empty(spark: SparkSession, schema: str) -> DataFrame:
-    return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0")
+    """A frame without rows. The limit tells the optimizer so, and it drops the frame from plans."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
+def value_frame(spark: SparkSession, name: str, values: Iterable[object]) -> DataFrame:
+    """A few constants as the column `name`, without the Python workers of `createDataFrame`."""
+    return spark.tvf.explode(F.lit(list(values))).toDF(name)
 
 
 def interval_frame(spark: SparkSession, run_starts: Collection[datetime]) -> DataFrame:
     """One `run_start` row for each of the given intervals."""
-    seconds = f"CAST(array({clock.epoch_list(run_starts)}) AS array<bigint>)"
-    return spark.sql(f"SELECT timestamp_seconds(col) AS run_start FROM explode({seconds})")
+    seconds = F.from_json(F.lit(str([to_epoch(start) for start in run_starts])), "array<bigint>")
+    return spark.tvf.explode(seconds).select(F.timestamp_seconds("col").alias("run_start"))
 
 
 def rows_per_interval(rows: DataFrame) -> dict[datetime, int]:
     """Count rows by `run_start`. The calendar bounds the result: 144 entries a day."""
-    counts = aggregate(rows, ["unix_seconds(run_start)"], "count(*)").collect()
+    counts = rows.groupBy(F.unix_seconds("run_start")).count().collect()
     return {from_epoch(seconds): count for seconds, count in sorted(counts)}
 
 

@@ -1,88 +1,140 @@
-"""Usage measures as SQL fragments.
+"""The usage measures, defined once for every report.
 
-A *usage row* is a fact, or any total of facts, in the columns of `FACT_USAGE`. `TOTALS` turns
+A *usage row* is a fact, or any total of facts, in the columns of `fact_usage`. `totals` turns
 usage rows into coarser usage rows, so reports can be drawn from facts and from roll-ups alike.
 Units are converted and rounded only for display, in exact integer arithmetic.
+
+Columns are immutable and slow to build from Python, so the fixed ones are built only once.
 """
 
+from functools import cache
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from celltally.schemas import EVENT_TYPES
 
 MEGABYTE = 1024**2
 GIGABYTE = 1024**3
 
-# Bytes travel as whole kibibytes plus a remainder. A few trillion facts overflow one 64-bit sum,
-# and two 64-bit sums are much cheaper than one decimal sum.
-FACT_USAGE = (
-    "1L AS event_count",
-    "shiftright(nvl(bytes_up, 0), 10) + shiftright(nvl(bytes_down, 0), 10) AS whole_kib",
-    "(nvl(bytes_up, 0) & 1023) + (nvl(bytes_down, 0) & 1023) AS spare_bytes",
-    "bigint(nvl(duration_sec, 0)) AS voice_seconds",
-    "bigint(nvl(sms_count, 0)) AS sms_messages",
-    "event_ts AS first_event",
-    "event_ts AS last_event",
-)
 ADDITIVE_COLUMNS = ("event_count", "whole_kib", "spare_bytes", "voice_seconds", "sms_messages")
-SUMS = tuple(f"sum({column}) AS {column}" for column in ADDITIVE_COLUMNS)
-TOTALS = (*SUMS, "min(first_event) AS first_event", "max(last_event) AS last_event")
+TYPE_COUNT_COLUMNS = {event_type: f"{event_type}_events" for event_type in EVENT_TYPES}
+
+Columns = tuple[Column, ...]
+
+
+@cache
+def fact_usage() -> Columns:
+    """One fact as a usage row; null metrics count as 0.
+
+    Bytes travel as whole kibibytes plus a remainder. A few trillion facts overflow one 64-bit sum,
+    and two 64-bit sums are much cheaper than one decimal sum.
+    """
+    up, down = F.zeroifnull("bytes_up"), F.zeroifnull("bytes_down")
+    return (
+        F.lit(1).cast("long").alias("event_count"),
+        (F.shiftright(up, 10) + F.shiftright(down, 10)).alias("whole_kib"),
+        (up.bitwiseAND(1023) + down.bitwiseAND(1023)).alias("spare_bytes"),
+        F.zeroifnull("duration_sec").cast("long").alias("voice_seconds"),
+        F.zeroifnull("sms_count").cast("long").alias("sms_messages"),
+        F.col("event_ts").alias("first_event"),
+        F.col("event_ts").alias("last_event"),
+    )
+
+
+@cache
+def sums() -> Columns:
+    """Aggregates that add up the `ADDITIVE_COLUMNS` of usage rows."""
+    return tuple(F.sum(column).alias(column) for column in ADDITIVE_COLUMNS)
+
+
+@cache
+def totals() -> Columns:
+    """`sums`, and the time of the first and the last event."""
+    first, last = F.min("first_event"), F.max("last_event")
+    return (*sums(), first.alias("first_event"), last.alias("last_event"))
+
+
+@cache
+def type_counts() -> Columns:
+    """Aggregates that count the events of each usage type."""
+    events, event_type = F.col("event_count"), F.col("event_type")
+    return tuple(
+        F.sum(F.when(event_type == name, events).otherwise(0)).alias(column)
+        for name, column in TYPE_COUNT_COLUMNS.items()
+    )
+
+
+def unique_subscribers() -> Column:
+    return F.count_distinct("subscriber_key").alias("unique_subscribers")
+
 
-UNIQUE_SUBSCRIBERS = "count(DISTINCT subscriber_key) AS unique_subscribers"
-ACTIVE_TOWERS = "count(DISTINCT tower_key) AS active_towers"
+def active_towers() -> Column:
+    return F.count_distinct("tower_key").alias("active_towers")
 
-TYPE_COUNT_COLUMNS = tuple(f"{event_type}_events" for event_type in EVENT_TYPES)
-TYPE_COUNTS = tuple(
-    f"sum(if(event_type = '{event_type}', event_count, 0)) AS {column}"
-    for event_type, column in zip(EVENT_TYPES, TYPE_COUNT_COLUMNS)
-)
 
-TOTAL_BYTES = "(CAST(whole_kib AS decimal(19, 0)) * 1024 + spare_bytes)"
+@cache
+def total_bytes() -> Column:
+    return F.col("whole_kib").cast("decimal(19, 0)") * 1024 + F.col("spare_bytes")
 
 
-def rounded_ratio(numerator: str, denominator: str | int, places: int) -> str:
+def rounded_ratio(numerator: Column, denominator: Column | int, places: int) -> Column:
     """The exact quotient of two integers, rounded half up, as a double; null if dividing by 0.
 
     The quotient is cut off one digit past `places`, which is all that rounding half up looks at.
     Dividing doubles first would move ties such as 1.005 to the wrong side.
     """
-    scale = 10 ** (places + 1)
-    digits = f"(CAST({numerator} AS decimal(28, 0)) * {scale}) div nullif({denominator}, 0)"
-    return f"(round({digits}, -1) / {scale})"
+    scale, divisor = 10 ** (places + 1), F.lit(denominator)
+    scaled = numerator.cast("decimal(28, 0)") * scale
+    return F.round(F.call_function("div", scaled, F.when(divisor != 0, divisor)), -1) / scale
+
+
+def percent(part: Column, whole: Column, places: int) -> Column:
+    return rounded_ratio(part * 100, whole, places)
+
+
+@cache
+def data_mb() -> Column:
+    return rounded_ratio(total_bytes(), MEGABYTE, 2).alias("data_mb")
 
 
-def data_mb(per: str = "1") -> str:
-    """Megabytes moved, optionally averaged over a count."""
-    return rounded_ratio(TOTAL_BYTES, f"{MEGABYTE}L * {per}", 2)
+@cache
+def data_gb(places: int = 2) -> Column:
+    return rounded_ratio(total_bytes(), GIGABYTE, places).alias("data_gb")
 
 
-def data_gb(places: int = 2) -> str:
-    return rounded_ratio(TOTAL_BYTES, GIGABYTE, places)
+@cache
+def voice_minutes() -> Column:
+    return rounded_ratio(F.col("voice_seconds"), 60, 2).alias("voice_minutes")
 
 
-def voice_minutes(per: str = "1") -> str:
-    """Minutes of calls, optionally averaged over a count."""
-    return rounded_ratio("voice_seconds", f"60L * {per}", 2)
+@cache
+def data_mb_per(count: str) -> Column:
+    """Megabytes moved, averaged over the column `count`."""
+    return rounded_ratio(total_bytes(), F.col(count) * MEGABYTE, 2)
 
 
-def averages(data_users: str, voice_users: str) -> tuple[str, str]:
+@cache
+def averages(data_users: str, voice_users: str) -> Columns:
     """Average megabytes and call minutes, each over its own count of subscribers."""
-    return (
-        f"{data_mb(per=data_users)} AS avg_data_mb",
-        f"{voice_minutes(per=voice_users)} AS avg_voice_minutes",
-    )
+    minutes = rounded_ratio(F.col("voice_seconds"), F.col(voice_users) * 60, 2)
+    return data_mb_per(data_users).alias("avg_data_mb"), minutes.alias("avg_voice_minutes")
+
+
+def volumes_mb() -> Columns:
+    return data_mb(), voice_minutes(), F.col("sms_messages")
 
 
-def rate_percent(rate: str) -> str:
+def volumes_gb(places: int = 2) -> Columns:
+    return data_gb(places), voice_minutes(), F.col("sms_messages")
+
+
+@cache
+def rate_percent(rate: str) -> Column:
     """A stored rate in percent, to two places.
 
     The double is read as a decimal of 15 significant digits, so 0.01875 gives 1.88 although the
     nearest double lies just below the tie.
     """
-    decimal = f"try_cast(format_string('%.14e', {rate}) AS decimal(32, 22))"
-    return f"double(round({decimal} * 100, 2))"
-
-
-DATA_MB = f"{data_mb()} AS data_mb"
-DATA_GB = f"{data_gb()} AS data_gb"
-VOICE_MINUTES = f"{voice_minutes()} AS voice_minutes"
-VOLUMES_MB = (DATA_MB, VOICE_MINUTES, "sms_messages")
-VOLUMES_GB = (DATA_GB, VOICE_MINUTES, "sms_messages")
-FINE_VOLUMES_GB = (f"{data_gb(places=3)} AS data_gb", VOICE_MINUTES, "sms_messages")
+    decimal = F.format_string("%.14e", rate).try_cast("decimal(32, 22)")
+    return F.round(decimal * 100, 2).cast("double")

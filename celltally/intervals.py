@@ -1,15 +1,14 @@
 """The ten-minute UTC grid on which logs land and loads run, for job arguments."""
 
-from __future__ import annotations
-
 from collections.abc import Iterable
-from datetime import datetime, timedelta, timezone
+from datetime import UTC, datetime, timedelta
+from heapq import nlargest
+from itertools import pairwise
 
 INTERVAL_SECONDS = 600
 INTERVAL = timedelta(seconds=INTERVAL_SECONDS)
 HOUR = timedelta(hours=1)
-DAY = timedelta(days=1)
-EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 Instant = datetime | str
 
@@ -21,7 +20,7 @@ def on_grid(value: Instant, step: timedelta = INTERVAL) -> datetime:
         raise ValueError(f"{value} is not in UTC; write it like 2024-03-01T09:20:00Z")
     if (moment - EPOCH) % step:
         raise ValueError(f"{value} is not aligned to a step of {step}")
-    return moment
+    return moment.astimezone(UTC)
 
 
 def checked_run_starts(values: Iterable[Instant]) -> list[datetime]:
@@ -33,6 +32,15 @@ def from_epoch(seconds: int) -> datetime:
     return EPOCH + timedelta(seconds=seconds)
 
 
+def to_epoch(moment: datetime) -> int:
+    return (moment - EPOCH) // timedelta(seconds=1)
+
+
+def last_finished(step: timedelta = INTERVAL) -> datetime:
+    """The start of the latest interval, or other `step`, that is over."""
+    return EPOCH + ((datetime.now(UTC) - EPOCH) // step - 1) * step
+
+
 def between(start: Instant, end: Instant) -> list[datetime]:
     """Every interval start in [start, end)."""
     first, stop = on_grid(start), on_grid(end)
@@ -48,17 +56,16 @@ def hours_ending(last_hour: Instant | None, hours: int) -> list[datetime]:
     """
     if hours < 1:
         raise ValueError("a backfill covers at least one hour")
-    if last_hour is None:
-        end = EPOCH + (datetime.now(timezone.utc) - EPOCH) // HOUR * HOUR
-    else:
-        end = on_grid(last_hour, HOUR) + HOUR
+    end = on_grid(last_hour or last_finished(HOUR), HOUR) + HOUR
     return between(end - hours * HOUR, end)
 
 
-def covering_spans(run_starts: Iterable[datetime]) -> list[tuple[datetime, datetime]]:
-    """A few half-open ranges that cover the intervals, bridging gaps of up to a day."""
-    spans: list[tuple[datetime, datetime]] = []
-    for run_start in sorted(run_starts):
-        bridged = spans and run_start - spans[-1][1] <= DAY
-        spans.append((spans.pop()[0] if bridged else run_start, run_start + INTERVAL))
-    return spans
+def covering_spans(run_starts: Iterable[datetime], most: int) -> list[tuple[datetime, datetime]]:
+    """At most `most` half-open ranges that cover the intervals and skip the widest gaps."""
+    starts = sorted(run_starts)
+    if not starts:
+        return []
+    gaps = [(left + INTERVAL, right) for left, right in pairwise(starts) if right - left > INTERVAL]
+    widest = sorted(nlargest(most - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    edges = [starts[0], *(edge for gap in widest for edge in gap), starts[-1] + INTERVAL]
+    return list(zip(edges[::2], edges[1::2]))

@@ -1,33 +1,37 @@
 """Threshold alerts on headline figures. An alert fires when its rule starts to hold."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from celltally.functions import clock, measures
-from celltally.operators import quality, usage
-from celltally.operators.frames import aggregate
+from celltally.functions.frames import one_row_each
+from celltally.operators import runs, usage
 from celltally.selection import EVERYTHING, Selection
 from celltally.sources.star import Star
 
 TRAFFIC_FIGURES = ("total_events", "data_gb", "voice_minutes", "sms_messages", "active_towers")
 
+_UNKNOWN_FIGURE = "unknown"
 
-def traffic_figures(rows: DataFrame, period: str) -> DataFrame:
-    """The `TRAFFIC_FIGURES` of usage rows for each value of their `period` column."""
-    return aggregate(rows, [period], *measures.SUMS, measures.ACTIVE_TOWERS).selectExpr(
-        period, "event_count AS total_events", *measures.VOLUMES_GB, "active_towers"
-    )
+
+def traffic_figures(totals: DataFrame, period: str) -> DataFrame:
+    """The `TRAFFIC_FIGURES` of usage totals that have `active_towers`, beside their `period`."""
+    events = F.col("event_count").alias("total_events")
+    return totals.select(period, events, *measures.volumes_gb(), "active_towers")
 
 
 def hourly_figures(star: Star, selection: Selection = EVERYTHING) -> DataFrame:
     """Every figure that a rule can watch, for each hour that has traffic."""
-    traffic = traffic_figures(usage.usage_rows(star, selection, "hour_utc", "tower_key"), "hour_utc")
-    rates = aggregate(
-        quality.quarantine_trend(star.run_metrics, selection),
-        [f"{clock.hour_start('interval_start')} AS hour_utc"],
-        "max_by(quarantine_rate_pct, interval_start) AS quarantine_rate_pct",
+    rows = usage.usage_rows(star, selection, "hour_utc", "tower_key")
+    totals = rows.groupBy("hour_utc").agg(*measures.sums(), measures.active_towers())
+    rates = (
+        runs.quarantine_trend(star.run_metrics, selection)
+        .groupBy(clock.hour_start("interval_start").alias("hour_utc"))
+        .agg(F.max_by("quarantine_rate_pct", "interval_start").alias("quarantine_rate_pct"))
     )
-    active = usage.selected_subscribers(star, selection).selectExpr("count_if(is_active)")
-    return traffic.join(rates, "hour_utc", "left").withColumn("active_subscribers", active.scalar())
+    active = usage.selected_subscribers(star, selection).select(F.count_if("is_active")).scalar()
+    hours = traffic_figures(totals, "hour_utc").join(rates, "hour_utc", "left")
+    return hours.withColumn("active_subscribers", active)
 
 
 def check_rules(figures: DataFrame, rules: DataFrame, period: str) -> DataFrame:
@@ -36,23 +40,20 @@ def check_rules(figures: DataFrame, rules: DataFrame, period: str) -> DataFrame:
     Each rule's window holds one row per period, however many facts there are.
     """
     names = [column for column in figures.columns if column != period]
-    values = ", ".join(f"'{name}', double(nvl({name}, 0))" for name in names)
-    observed = figures.selectExpr(
-        period, f"stack({len(names) + 1}, {values}, 'unknown', 0D) AS (figure, observed)"
-    )
-    known = ", ".join(f"'{name}'" for name in names)
-    watching = rules.selectExpr("*", f"if(metric IN ({known}), metric, 'unknown') AS figure")
-    checks = observed.join(watching, "figure").selectExpr(
-        "rule_id",
-        period,
-        "observed",
-        "if(comparator = '>', observed > threshold, observed < threshold) AS triggered",
+    values = {name: F.zeroifnull(name).cast("double") for name in names}
+    values[_UNKNOWN_FIGURE] = F.lit(0.0)
+    readings = figures.select(period, one_row_each(values, "figure", "observed"))
+    watched = F.when(F.col("metric").isin(names), F.col("metric")).otherwise(_UNKNOWN_FIGURE)
+
+    observed, threshold = F.col("observed"), F.col("threshold")
+    holds = F.when(F.col("comparator") == ">", observed > threshold).otherwise(observed < threshold)
+    held_before = F.lag(holds, default=False).over(Window.partitionBy("rule_id").orderBy(period))
+    return readings.join(rules.withColumn("figure", watched), "figure").select(
+        "rule_id", period, observed, holds.alias("triggered"), (holds & ~held_before).alias("fired")
     )
-    held_before = f"lag(triggered, 1, false) OVER (PARTITION BY rule_id ORDER BY {period})"
-    return checks.selectExpr("*", f"triggered AND NOT {held_before} AS fired")
 
 
 def raised_alerts(figures: DataFrame, rules: DataFrame, period: str) -> DataFrame:
     """The periods in which a rule on one of the `TRAFFIC_FIGURES` starts to hold."""
-    checks = check_rules(figures, rules.where(f"metric IN {TRAFFIC_FIGURES}"), period)
-    return checks.where("fired").selectExpr("rule_id", period, "observed")
+    checks = check_rules(figures, rules.where(F.col("metric").isin(*TRAFFIC_FIGURES)), period)
+    return checks.where("fired").select("rule_id", period, "observed")

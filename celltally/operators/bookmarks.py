@@ -1,50 +1,95 @@
-"""Evaluate a whole table of saved selections in one pass over the facts."""
+"""Evaluate a whole table of saved selections in one pass over the facts.
+
+Selections are tested on the dimensions, not on the facts. Each has one bit in a block of 64, and
+each tower, subscriber and day gets a mask of the selections that accept it. A fact belongs to the
+selections whose bit is set in all three of its masks.
+"""
+
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from celltally.functions.frames import one_row_each
+from celltally.functions.joins import lookup
 from celltally.operators import network, usage
-from celltally.operators.lookup import lookup
+from celltally.schemas import EVENT_TYPES
 from celltally.selection import EVERYTHING
+from celltally.session import concurrently
+from celltally.sources.scratch import staged
 from celltally.sources.star import Star
 
-# Each list of a saved selection and the column it restricts, the most selective first.
-_LISTS = {
-    "subscribers": "subscriber_id",
-    "towers": "cell_tower_id",
-    "cities": "city",
-    "regions": "region",
-    "plans": "plan_type",
-    "event_types": "event_type",
-}
+_BLOCK = "shiftright(selection_id, 6) AS block"
+_BIT = "shiftleft(1L, int(selection_id & 63)) AS bit"
+_SELECTION_ID = "block * 64 + bit_no AS selection_id"
+_LISTS = ("event_types", "regions", "plans", "cities", "towers", "subscribers")
 
 
-def saved_selection_kpis(star: Star, selections: DataFrame) -> DataFrame:
-    """The network headline figures of every saved selection.
+def _accepted_values(selections: DataFrame, calendar: DataFrame) -> DataFrame:
+    """One row per selection, list and listed value; a list that accepts all has the value null.
 
-    A selection is indexed under the values of its most selective list. Usage looks up its own
-    values in that index, so it meets only the selections that may want it, and each at most once.
+    The dates become one more list, of the calendar's days between them.
     """
-    anchors = " ".join(
-        f"WHEN size({name}) > 0 THEN transform(array_distinct({name}), v -> concat('{place}', v))"
-        for place, name in enumerate(_LISTS)
+    first_day = F.greatest("date_from", calendar.select(F.min("full_date")).scalar())
+    last_day = F.least("date_to", calendar.select(F.max("full_date")).scalar())
+    dated = selections.withColumns({"date_from": first_day, "date_to": last_day})
+    lists = {name: F.col(name) for name in _LISTS}
+    lists["days"] = F.sequence("date_from", "date_to").cast("array<string>")
+    return (
+        dated.where("date_from <= date_to")
+        .select("selection_id", one_row_each(lists, "list_name", "listed"))
+        .selectExpr(_BLOCK, _BIT, "list_name", "explode_outer(listed) AS value")
+        .groupBy("block", "list_name", "value")
+        .agg(F.bit_or("bit").alias("bits"))
     )
-    index = selections.selectExpr("*", f"explode(CASE {anchors} ELSE array('') END) AS anchor")
 
-    totals = usage.usage_by(
-        star, EVERYTHING, "subscriber_key", "tower_key", "event_type", "event_date"
+
+def _masks(
+    accepted: DataFrame, dimension: DataFrame, keys: Sequence[str], lists: Mapping[str, str]
+) -> DataFrame:
+    """Per row of `dimension` and block, the selections whose `lists` accept the row's columns."""
+    values = {name: F.array(F.col(column).cast("string"), F.lit(None)) for name, column in lists.items()}
+    offers = dimension.select(*keys, one_row_each(values, "offered_to", "offers")).withColumn(
+        "offer", F.explode("offers")
     )
-    named = lookup(lookup(totals, star.towers, "tower_key"), star.subscribers, "subscriber_key")
-    own = ", ".join(f"concat('{place}', {column})" for place, column in enumerate(_LISTS.values()))
-    candidates = lookup(named.selectExpr("*", f"explode(array({own}, '')) AS anchor"), index, "anchor")
-
-    conditions = [
-        "nvl(event_date >= date_from, true)",
-        "nvl(event_date <= date_to, true)",
-        *(
-            f"if(size({name}) > 0, array_contains({name}, {column}), true)"
-            for name, column in _LISTS.items()
+    matches = offers.join(accepted, F.expr("offered_to = list_name AND offer <=> value"))
+    per_list = (F.bit_or(F.when(F.col("list_name") == name, F.col("bits"))) for name in lists)
+    mask = reduce(lambda a, b: a.bitwiseAND(b), per_list).alias("accepted_by")
+    masks = matches.groupBy(*keys, "block").agg(mask)
+    return staged(masks.where("accepted_by != 0"), "selection-masks")
+
+
+def saved_selection_kpis(star: Star, selections: DataFrame) -> DataFrame:
+    """The network headline figures of every saved selection."""
+    accepted = staged(_accepted_values(selections, star.calendar), "accepted-values")
+    services = star.calendar.select(
+        F.col("full_date").alias("event_date"),
+        F.explode(F.lit(list(EVENT_TYPES))).alias("event_type"),
+    )
+    dimensions = [
+        (services, ["event_date", "event_type"], {"days": "event_date", "event_types": "event_type"}),
+        (star.towers, ["tower_key"], {"regions": "region", "towers": "cell_tower_id"}),
+        (
+            star.subscribers,
+            ["subscriber_key"],
+            {"plans": "plan_type", "cities": "city", "subscribers": "subscriber_id"},
         ),
     ]
-    reach = usage.with_reach(candidates.where(" AND ".join(conditions)), "selection_id")
+    by_day, by_tower, by_subscriber = concurrently(
+        selections.sparkSession, (partial(_masks, accepted, *dimension) for dimension in dimensions)
+    )
+
+    rows = usage.usage_rows(star, EVERYTHING, "event_date")
+    rows = lookup(rows, by_day, ["event_date", "event_type"]).withColumnRenamed("accepted_by", "mask")
+    for masks, key in ((by_tower, "tower_key"), (by_subscriber, "subscriber_key")):
+        rows = lookup(rows, masks, [key, "block"])
+        rows = rows.withColumn("mask", F.expr("mask & accepted_by")).drop("accepted_by")
+    chosen = (
+        rows.withColumn("bit_no", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        .where("bit_get(mask, bit_no) = 1")
+        .selectExpr("*", _SELECTION_ID)
+    )
+    reach = usage.with_reach(chosen, "selection_id")
     every_selection = selections.select("selection_id").join(reach, "selection_id", "left")
     return network.network_kpis(every_selection, "selection_id")

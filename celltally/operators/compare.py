@@ -1,10 +1,11 @@
 """Headline figures of a selection, and the comparison of a pinned selection A with a current B."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from celltally.functions import measures
-from celltally.operators import customers, network, quality, usage
-from celltally.operators.frames import side_by_side, tally
+from celltally.functions.frames import one_row_each, side_by_side, tally
+from celltally.operators import customers, network, runs, usage
 from celltally.schemas import EVENT_TYPES
 from celltally.selection import EVERYTHING, Selection
 from celltally.sources.star import Star
@@ -21,7 +22,7 @@ FLAT_WITHIN_PCT = 0.05
 
 
 def headline_figures(star: Star, selection: Selection = EVERYTHING) -> DataFrame:
-    """The network and customer headline figures in one row.
+    """The network and customer headline figures in one row. Unused ones aren't computed.
 
     `active_subscribers` counts accounts flagged active; `subscribers_with_traffic` counts those
     who appear in the selected facts, and is what the averages are taken over.
@@ -29,47 +30,32 @@ def headline_figures(star: Star, selection: Selection = EVERYTHING) -> DataFrame
     averages = measures.averages("unique_subscribers", "unique_subscribers")
     return side_by_side(
         network.network_kpis(usage.reach_by(star, selection), *averages),
-        quality.latest_quality(star.run_metrics, selection),
+        runs.latest_quality(star.run_metrics, selection),
         customers.base_size(usage.selected_subscribers(star, selection)),
     )
 
 
-def compared_figures(star: Star, selection: Selection) -> DataFrame:
-    """Only the `COMPARED_FIGURES`, which are cheaper for needing no distinct count."""
-    totals = usage.usage_by(star, selection)
-    return side_by_side(
-        totals.selectExpr("event_count AS total_events", *measures.VOLUMES_GB),
-        quality.latest_quality(star.run_metrics, selection),
-        customers.base_size(usage.selected_subscribers(star, selection)),
-    ).selectExpr(*COMPARED_FIGURES)
-
-
 def compare_figures(pinned: DataFrame, current: DataFrame) -> DataFrame:
     """One row per compared figure of two headline rows, with the change from A to B in percent."""
-    figures = ", ".join(f"'{name}', double({name})" for name in COMPARED_FIGURES)
-    stacked = f"stack({len(COMPARED_FIGURES)}, {figures})"
+    figures = {name: F.col(name).cast("double") for name in COMPARED_FIGURES}
     values = tally(
         ["metric"],
-        pinned.selectExpr(f"{stacked} AS (metric, value_a)"),
-        current.selectExpr(f"{stacked} AS (metric, value_b)"),
+        pinned.select(one_row_each(figures, "metric", "value_a")),
+        current.select(one_row_each(figures, "metric", "value_b")),
     )
-    delta = """
-        CASE WHEN value_a != 0 THEN 100 * (value_b - value_a) / value_a
-             WHEN value_b != 0 THEN 100D
-             ELSE 0D END AS delta_pct"""
-    direction = f"""
-        CASE WHEN delta_pct > {FLAT_WITHIN_PCT}D THEN 'up'
-             WHEN delta_pct < -{FLAT_WITHIN_PCT}D THEN 'down'
-             ELSE 'flat' END AS direction"""
-    return values.selectExpr("*", delta).selectExpr("*", direction)
+    a, b = F.col("value_a"), F.col("value_b")
+    delta = F.when(a != 0, 100 * (b - a) / a).when(b != 0, 100.0).otherwise(0.0)
+    direction = F.when(F.abs(delta) <= FLAT_WITHIN_PCT, "flat").when(delta > 0, "up")
+    return values.withColumns({"delta_pct": delta, "direction": direction.otherwise("down")})
 
 
 def compare_trend(pinned_hours: DataFrame, current_hours: DataFrame) -> DataFrame:
     """B's hourly events by type, with A's total in the very same hours laid over them."""
-    by_type = (f"if(event_type = '{name}', event_count, 0) AS b_{name}" for name in EVENT_TYPES)
+    events, event_type = F.col("event_count"), F.col("event_type")
+    by_type = (F.when(event_type == name, events).alias(f"b_{name}") for name in EVENT_TYPES)
     hours = tally(
         ["hour_utc"],
-        current_hours.selectExpr("hour_utc", "event_count AS b_total", *by_type),
-        pinned_hours.selectExpr("hour_utc", "event_count AS a_total"),
+        current_hours.select("hour_utc", events.alias("b_total"), *by_type),
+        pinned_hours.select("hour_utc", events.alias("a_total")),
     )
     return hours.where("b_total > 0").drop("b_total")

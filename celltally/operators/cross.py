@@ -1,29 +1,20 @@
 """Cross analysis: a governed measure by the top values of one field, split by another."""
 
-from __future__ import annotations
-
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from celltally.functions import measures
-from celltally.operators.frames import aggregate, aggregate_sets, ranked, union_all
+from celltally.functions.frames import grouping_sets, one_row_each, ranked, union_all
 from celltally.operators.usage import usage_by, usage_rows
 from celltally.selection import EVERYTHING, FIELD_COLUMNS, Selection, require_choice
 from celltally.sources.scratch import checkpointed, staged
 from celltally.sources.star import Star
 
-# Each measure's value, given usage totals and their `unique_subscribers`.
-MEASURES = {
-    "events": "event_count",
-    "data_mb": measures.data_mb(),
-    "voice_minutes": measures.voice_minutes(),
-    "sms_messages": "sms_messages",
-    "subscribers": "unique_subscribers",
-}
+MEASURES = ("events", "data_mb", "voice_minutes", "sms_messages", "subscribers")
 SPLIT_FIELDS = ("event_type", "region", "tower", "plan", "city")
 DRILL_PATHS = {
     "geography": ("region", "tower"),
@@ -48,65 +39,72 @@ class CrossChoice:
     def __post_init__(self) -> None:
         require_choice("dimension", self.dimension, FIELD_COLUMNS)
         if self.split is not None:
-            require_choice("split", self.split, [f for f in FIELD_COLUMNS if f != self.dimension])
+            others = [field for field in FIELD_COLUMNS if field != self.dimension]
+            require_choice("split", self.split, others)
         require_choice("measure", self.measure, MEASURES)
         require_choice("limit", self.limit, LIMITS)
 
 
-def _measured(
-    star: Star, selection: Selection, levels: Sequence[Sequence[str]], measure: str
-) -> DataFrame:
-    """The measure as `metric_value` for several nested groupings, the last being the finest.
+def _measure_values() -> dict[str, Column]:
+    """Each measure's value, given usage totals and their `unique_subscribers`."""
+    return {
+        "events": F.col("event_count"),
+        "data_mb": measures.data_mb(),
+        "voice_minutes": measures.voice_minutes(),
+        "sms_messages": F.col("sms_messages"),
+        "subscribers": F.col("unique_subscribers"),
+    }
+
+
+def _measured(star: Star, selection: Selection, columns: Sequence[str], measure: str) -> DataFrame:
+    """The measure as `metric_value` by the first of `columns`, by the first two, and so on.
 
     A coarser value is never a sum of finer ones, which would repeat rounding errors and count a
     subscriber twice. Facts are totalled at the finest level before being copied to the others.
     """
-    columns = levels[-1]
-    distinct = ["subscriber_key"] if measure == "subscribers" else []
-    figures = [measures.UNIQUE_SUBSCRIBERS] if distinct else measures.SUMS
-    if len(levels) == 1:
-        totals = aggregate(usage_rows(star, selection, *columns, *distinct), columns, *figures)
+    is_distinct = measure == "subscribers"
+    finest = [*columns, "subscriber_key"] if is_distinct else columns
+    if len(columns) == 1:
+        groups = usage_rows(star, selection, *finest).groupBy(*columns)
     else:
-        totals = aggregate_sets(usage_by(star, selection, *columns, *distinct), levels, *figures)
-    return totals.selectExpr(*columns, f"{MEASURES[measure]} AS metric_value")
+        levels = [columns[: depth + 1] for depth in range(len(columns))]
+        groups = grouping_sets(usage_by(star, selection, *finest), levels)
+    figures = [measures.unique_subscribers()] if is_distinct else measures.sums()
+    return groups.agg(*figures).select(*columns, _measure_values()[measure].alias("metric_value"))
+
+
+def _leaders(totals: DataFrame, limit: int, within: Sequence[str] = ()) -> DataFrame:
+    return ranked(totals, [F.desc("metric_value"), "dimension_value"], limit, within)
 
 
 def cross_analysis(star: Star, choice: CrossChoice, selection: Selection = EVERYTHING) -> DataFrame:
     """One row per leading value and series, with the value's rank and unsplit total."""
-    dimension = FIELD_COLUMNS[choice.dimension]
+    columns = [FIELD_COLUMNS[field] for field in (choice.dimension, choice.split) if field]
+    values = _measured(star, selection, columns, choice.measure)
     if choice.split is None:
-        totals = _measured(star, selection, [[dimension]], choice.measure)
-        return ranked(totals, [F.desc("metric_value"), dimension], choice.limit).selectExpr(
-            "rank_no",
-            f"{dimension} AS dimension_value",
-            f"'{WHOLE_SERIES}' AS series_value",
-            "metric_value",
-            "metric_value AS total_value",
+        cells = _leaders(values.toDF("dimension_value", "metric_value"), choice.limit).withColumns(
+            {"series_value": F.lit(WHOLE_SERIES), "total_value": F.col("metric_value")}
         )
-
-    split = FIELD_COLUMNS[choice.split]
-    levels = [[dimension], [dimension, split]]
-    values = checkpointed(_measured(star, selection, levels, choice.measure))
-    totals = values.where(f"{split} IS NULL").selectExpr(dimension, "metric_value AS total_value")
-    leaders = ranked(totals, [F.desc("total_value"), dimension], choice.limit)
-    cells = values.where(f"{split} IS NOT NULL").join(F.broadcast(leaders), dimension)
-    return cells.selectExpr(
-        "rank_no",
-        f"{dimension} AS dimension_value",
-        f"{split} AS series_value",
-        "metric_value",
-        "total_value",
-    )
+    else:
+        values = checkpointed(values.toDF("dimension_value", "series_value", "metric_value"))
+        leaders = _leaders(values.where("series_value IS NULL"), choice.limit).selectExpr(
+            "rank_no", "dimension_value", "metric_value AS total_value"
+        )
+        # There are at most 20 leaders.
+        cells = values.where("series_value IS NOT NULL").join(
+            F.broadcast(leaders), "dimension_value"
+        )
+    return cells.select("rank_no", "dimension_value", "series_value", "metric_value", "total_value")
 
 
-def pivot_series(analysis: DataFrame, series: dict[str, str]) -> DataFrame:
+def pivot_series(analysis: DataFrame, series: Mapping[str, str]) -> DataFrame:
     """Lay a cross analysis out with one column per series; `series` maps values to column names."""
     grid = (
         analysis.groupBy("rank_no", "dimension_value", "total_value")
         .pivot("series_value", list(series))
         .sum("metric_value")
     )
-    named = grid.withColumnsRenamed(series).fillna(0)
+    named = grid.withColumnsRenamed(dict(series)).fillna(0)
     return named.select("rank_no", "dimension_value", *series.values(), "total_value")
 
 
@@ -120,65 +118,86 @@ def drill(
     """Follow a drill path downwards, at each level into the value ranked first.
 
     All levels come from one pass over the facts: each parent's best children are ranked, and the
-    children of parents that weren't drilled into are then left out. To drill into another value,
-    add it to the selection.
+    children of parents that weren't drilled into are then left out of those short lists. To drill
+    into another value, add it to the selection.
     """
     require_choice("drill path", path, DRILL_PATHS)
     require_choice("measure", measure, MEASURES)
     require_choice("limit", limit, LIMITS)
     fields = DRILL_PATHS[path]
     columns = [FIELD_COLUMNS[field] for field in fields]
-    levels = [columns[:depth] for depth in range(1, len(columns) + 1)]
-    nodes = (
-        _measured(star, selection, levels, measure)
-        .selectExpr(f"array_compact(array({', '.join(columns)})) AS trail", "metric_value")
-        .selectExpr(
-            "size(trail) AS level_no",
-            "slice(trail, 1, size(trail) - 1) AS parents",
-            "element_at(trail, -1) AS dimension_value",
-            "metric_value",
-        )
+    trail = F.array_compact(F.array(*columns))
+    nodes = _measured(star, selection, columns, measure).select(
+        F.size(trail).alias("level_no"),
+        F.slice(trail, 1, F.size(trail) - 1).alias("parents"),
+        F.element_at(trail, -1).alias("dimension_value"),
+        "metric_value",
     )
-    nodes = ranked(nodes, [F.desc("metric_value"), "dimension_value"], limit, within=["parents"])
-    for level in range(1, len(columns)):
-        drilled = f"max(if(level_no = {level} AND rank_no = 1, dimension_value, NULL)) OVER ()"
-        nodes = nodes.withColumn("drilled", F.expr(drilled)).where(
-            f"level_no <= {level} OR try_element_at(parents, {level}) = drilled"
+
+    nodes, level_no = _leaders(nodes, limit, within=["parents"]), F.col("level_no")
+    for level in range(1, len(fields)):
+        first = F.when((level_no == level) & (F.col("rank_no") == 1), F.col("dimension_value"))
+        nodes = nodes.withColumn("drilled", F.max(first).over(Window.partitionBy())).where(
+            (level_no <= level) | (F.get("parents", level - 1) == F.col("drilled"))
         )
-    return nodes.selectExpr(
-        "level_no",
-        f"element_at(array{fields}, level_no) AS dimension_name",
-        "rank_no",
-        "dimension_value",
-        "metric_value",
+    name = F.element_at(F.lit(list(fields)), level_no).alias("dimension_name")
+    return nodes.select("level_no", name, "rank_no", "dimension_value", "metric_value")
+
+
+def _grain(*fields: str) -> str:
+    """How finely totals must tell usage types and places apart to be laid out by `fields`."""
+    place = "tower" if "tower" in fields else "region" if "region" in fields else "any"
+    return f"{'event_type' if 'event_type' in fields else 'any'}/{place}"
+
+
+def _subscriber_totals(star: Star, selection: Selection) -> DataFrame:
+    """Every subscriber's totals at each of the six values of `_grain`, with all field columns."""
+    places, types = ([], ["region"], ["region", "cell_tower_id"]), ([], ["event_type"])
+    sets = [["subscriber_key", *place, *kind] for place, kind in product(places, types)]
+    finest = usage_by(star, selection, "subscriber_key", "tower_key", "event_type")
+    totals = grouping_sets(finest.join(star.towers, "tower_key"), sets).agg(*measures.sums())
+
+    def first_present(*fields: str) -> Column:
+        present = (F.when(F.isnotnull(FIELD_COLUMNS[field]), field) for field in fields)
+        return F.coalesce(*present, F.lit("any"))
+
+    grain = F.concat_ws("/", first_present("event_type"), first_present("tower", "region"))
+    named = staged(totals.withColumn("grain", grain), "subscriber-totals").join(
+        star.subscribers, "subscriber_key"
     )
+    return named.withColumn("unique_subscribers", F.lit(1).cast("long"))
 
 
-def _layout_cells(totals: DataFrame, dimensions: Sequence[str]) -> DataFrame:
-    """Copy each row of `totals` to the layouts whose fields are exactly as fine as the row."""
-    layouts = []
-    for dimension, split in product(dimensions, (NO_SPLIT, *SPLIT_FIELDS)):
-        if dimension == split:
-            continue
-        used = {dimension, split} | ({"region"} if "tower" in (dimension, split) else set())
-        fits = " AND ".join(
-            f"{FIELD_COLUMNS[field]} IS {'NOT NULL' if field in used else 'NULL'}"
-            for field in ("event_type", "region", "tower")
+def _laid_out(totals: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """Copy each row of `totals` to every pair of dimension and split that needs its grain."""
+    layouts = [
+        F.struct(
+            F.lit(_grain(dimension, split)).alias("grain"),
+            F.lit(dimension).alias("dimension_name"),
+            F.lit(split).alias("split_name"),
         )
-        series = FIELD_COLUMNS.get(split, f"'{WHOLE_SERIES}'")
-        layouts.append(f"{fits}, '{dimension}', '{split}', {FIELD_COLUMNS[dimension]}, {series}")
-    names = "fits, dimension_name, split_name, dimension_value, series_value"
-    return totals.selectExpr(
-        f"stack({len(layouts)}, {', '.join(layouts)}) AS ({names})",
+        for dimension, split in product(dimensions, (NO_SPLIT, *SPLIT_FIELDS))
+        if dimension != split
+    ]
+
+    def value_of(name: Column, fields: Sequence[str]) -> Column:
+        values = (F.when(name == field, F.col(FIELD_COLUMNS[field])) for field in fields)
+        return F.coalesce(*values, F.lit(WHOLE_SERIES))
+
+    pairs = F.broadcast(totals.sparkSession.tvf.inline(F.array(*layouts)))
+    return totals.join(pairs, "grain").select(
+        "dimension_name",
+        "split_name",
+        value_of(F.col("dimension_name"), dimensions).alias("dimension_value"),
+        value_of(F.col("split_name"), SPLIT_FIELDS).alias("series_value"),
         *measures.ADDITIVE_COLUMNS,
         "unique_subscribers",
-    ).where("fits")
+    )
 
 
 def _by_measure(totals: DataFrame, *keys: str) -> DataFrame:
-    values = ", ".join(f"'{name}', double({value})" for name, value in MEASURES.items())
-    stacked = f"stack({len(MEASURES)}, {values}) AS (measure_name, metric_value)"
-    return totals.selectExpr(*keys, stacked)
+    values = {name: value.cast("double") for name, value in _measure_values().items()}
+    return totals.select(*keys, one_row_each(values, "measure_name", "metric_value"))
 
 
 def all_choices(
@@ -188,44 +207,31 @@ def all_choices(
 
     A subscriber has one plan and one city, so even distinct counts add up over those two. Only
     place (tower, region, any) and usage type (one, any) need subscribers counted separately: six
-    groupings rather than one for each of the 31 layouts.
+    groupings rather than one for each of the 31 layouts. Subscribers themselves are split only
+    once the few leading ones are known.
     """
     require_choice("limit", limit, LIMITS)
-    places, types = ([], ["region"], ["region", "cell_tower_id"]), ([], ["event_type"])
-    sets = [["subscriber_key", *place, *kind] for place, kind in product(places, types)]
-    finest = usage_by(star, selection, "subscriber_key", "tower_key", "event_type")
-    per_subscriber = staged(
-        aggregate_sets(finest.join(star.towers, "tower_key"), sets, *measures.SUMS), "cross"
-    ).selectExpr("*", "1L AS unique_subscribers")
-    per_subscriber = per_subscriber.join(star.subscribers, "subscriber_key")
-
-    figures = (*measures.SUMS, "sum(unique_subscribers) AS unique_subscribers")
-    cell = ["dimension_name", "split_name", "dimension_value", "series_value"]
-    segments = aggregate(per_subscriber, [FIELD_COLUMNS[f] for f in SPLIT_FIELDS], *figures)
-    cells = checkpointed(aggregate(_layout_cells(segments, SPLIT_FIELDS), cell, *figures))
-
-    subscriber_totals = per_subscriber.where("event_type IS NULL AND region IS NULL").selectExpr(
-        "'subscriber' AS dimension_name", "subscriber_id AS dimension_value", "*"
-    )
-    totals = union_all([cells.where(f"split_name = '{NO_SPLIT}'"), subscriber_totals])
-    leaders = checkpointed(
-        ranked(
-            _by_measure(totals, "dimension_name", "dimension_value"),
-            [F.desc("metric_value"), "dimension_value"],
-            limit,
-            within=["dimension_name", "measure_name"],
-        ).withColumnRenamed("metric_value", "total_value")
+    per_subscriber = _subscriber_totals(star, selection)
+    figures = (*measures.sums(), F.sum("unique_subscribers").alias("unique_subscribers"))
+    cell = ("dimension_name", "split_name", "dimension_value", "series_value")
+    segments = per_subscriber.groupBy("grain", *map(FIELD_COLUMNS.get, SPLIT_FIELDS)).agg(*figures)
+    cells = checkpointed(_laid_out(segments, SPLIT_FIELDS).groupBy(*cell).agg(*figures))
+
+    subscribers = per_subscriber.where(F.col("grain") == _grain()).withColumns(
+        {"dimension_name": F.lit("subscriber"), "dimension_value": F.col("subscriber_id")}
     )
+    unsplit = union_all([cells.where(F.col("split_name") == NO_SPLIT), subscribers])
+    totals = _by_measure(unsplit, "dimension_name", "dimension_value")
+    leaders = checkpointed(_leaders(totals, limit, within=["dimension_name", "measure_name"]))
 
     # There are at most `limit` leaders per dimension and measure, so they are safe to broadcast.
     leading_ids = leaders.where("dimension_name = 'subscriber'").selectExpr(
         "dimension_value AS subscriber_id"
     )
     leading = per_subscriber.join(F.broadcast(leading_ids), "subscriber_id", "left_semi")
-    values = _by_measure(union_all([cells, _layout_cells(leading, ["subscriber"])]), *cell)
-    return values.join(
-        F.broadcast(leaders), ["dimension_name", "measure_name", "dimension_value"]
-    ).selectExpr(
+    values = _by_measure(union_all([cells, _laid_out(leading, ["subscriber"])]), *cell)
+    ranks = F.broadcast(leaders.withColumnRenamed("metric_value", "total_value"))
+    return values.join(ranks, ["dimension_name", "measure_name", "dimension_value"]).select(
         "dimension_name",
         "split_name",
         "measure_name",

@@ -8,25 +8,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from celltally.functions import measures
-from celltally.operators.frames import aggregate, ranked, side_by_side, tally
+from celltally.functions.frames import ranked, side_by_side, tally
 
 TOP_SUBSCRIBERS = 15
 SUBSCRIBER_TABLE_ROWS = 50
 
 _CUSTOMER = ("subscriber_id", "plan_type", "city")
+_PLAN_BYTES = ("plan_type", "whole_kib", "spare_bytes")
 
 
 def base_size(subscribers: DataFrame) -> DataFrame:
     """How many subscribers there are, and how many are flagged active, whatever their traffic."""
-    return subscribers.selectExpr(
-        "count(*) AS total_subscribers", "count_if(is_active) AS active_subscribers"
+    return subscribers.agg(
+        F.count("*").alias("total_subscribers"), F.count_if("is_active").alias("active_subscribers")
     )
 
 
 def usage_averages(users: DataFrame) -> DataFrame:
     """Data and voice use per subscriber with any traffic."""
-    totals = users.selectExpr(*measures.SUMS, "count(*) AS unique_subscribers")
-    return totals.selectExpr(*measures.averages("unique_subscribers", "unique_subscribers"))
+    totals = users.agg(*measures.sums(), F.count("*").alias("unique_subscribers"))
+    return totals.select(*measures.averages("unique_subscribers", "unique_subscribers"))
 
 
 def dashboard_kpis(subscribers: DataFrame, users: DataFrame, dated: bool) -> DataFrame:
@@ -35,38 +36,35 @@ def dashboard_kpis(subscribers: DataFrame, users: DataFrame, dated: bool) -> Dat
     Over all time its averages are per subscriber. Within dates they are per subscriber who used
     that service in the period.
     """
-    totals = users.selectExpr(
-        *measures.SUMS,
-        "count_if(data_events > 0) AS data_users",
-        "count_if(voice_events > 0) AS voice_users",
+    totals = users.agg(
+        *measures.sums(),
+        F.count_if(F.col("data_events") > 0).alias("data_users"),
+        F.count_if(F.col("voice_events") > 0).alias("voice_users"),
     )
     bases = ("data_users", "voice_users") if dated else ("total_subscribers", "total_subscribers")
-    return side_by_side(base_size(subscribers), totals).fillna(0).selectExpr(
-        "total_subscribers", "active_subscribers", *measures.averages(*bases)
-    )
+    figures = side_by_side(base_size(subscribers), totals).fillna(0)
+    return figures.select("total_subscribers", "active_subscribers", *measures.averages(*bases))
 
 
 def plan_usage(users: DataFrame) -> DataFrame:
     """Events, subscribers with traffic and data volume per plan."""
-    totals = aggregate(users, ["plan_type"], *measures.SUMS, "count(*) AS active_users")
-    return totals.selectExpr("plan_type", "event_count", "active_users", measures.DATA_GB)
+    totals = users.groupBy("plan_type").agg(*measures.sums(), F.count("*").alias("active_users"))
+    return totals.select("plan_type", "event_count", "active_users", measures.data_gb())
 
 
 def _plan_data(*parts: DataFrame) -> DataFrame:
-    return tally(["plan_type"], *parts).selectExpr(
+    return tally(["plan_type"], *parts).select(
         "plan_type",
-        f"{measures.data_mb(per='subscriber_count')} AS avg_mb_per_subscriber",
-        f"{measures.data_mb()} AS total_data_mb",
+        measures.data_mb_per("subscriber_count").alias("avg_mb_per_subscriber"),
+        measures.data_mb().alias("total_data_mb"),
         "subscriber_count",
     )
 
 
 def plan_data_of_all(subscribers: DataFrame, data_usage: DataFrame) -> DataFrame:
     """Data use per plan, averaged over all its subscribers. `data_usage` has `plan_type`."""
-    return _plan_data(
-        subscribers.selectExpr("plan_type", "1 AS subscriber_count"),
-        data_usage.selectExpr("plan_type", "whole_kib", "spare_bytes"),
-    )
+    members = subscribers.select("plan_type", F.lit(1).alias("subscriber_count"))
+    return _plan_data(members, data_usage.select(*_PLAN_BYTES))
 
 
 def plan_data_card(subscribers: DataFrame, users: DataFrame, dated: bool) -> DataFrame:
@@ -74,28 +72,28 @@ def plan_data_card(subscribers: DataFrame, users: DataFrame, dated: bool) -> Dat
     data_users = users.where("data_events > 0")
     if not dated:
         return plan_data_of_all(subscribers, data_users)
-    return _plan_data(
-        data_users.selectExpr("plan_type", "whole_kib", "spare_bytes", "1 AS subscriber_count")
-    )
+    return _plan_data(data_users.select(*_PLAN_BYTES, F.lit(1).alias("subscriber_count")))
 
 
 def city_sizes(subscribers: DataFrame) -> DataFrame:
     """The customer base and its active share in each city, largest first."""
-    counts = aggregate(
-        subscribers,
-        ["city"],
-        "count(*) AS subscriber_count",
-        "count_if(is_active) AS active_subscribers",
+    everyone, active = F.count("*"), F.count_if("is_active")
+    cities = subscribers.groupBy("city").agg(
+        everyone.alias("subscriber_count"),
+        active.alias("active_subscribers"),
+        measures.percent(active, everyone, 2).alias("active_rate_pct"),
     )
-    rate = measures.rounded_ratio("100 * active_subscribers", "subscriber_count", 2)
-    cities = counts.selectExpr("*", f"{rate} AS active_rate_pct")
     return ranked(cities, [F.desc("subscriber_count"), "city"])
 
 
 def subscriber_table(users: DataFrame, limit: int = SUBSCRIBER_TABLE_ROWS) -> DataFrame:
     """The most active subscribers with their volumes and last activity."""
-    return ranked(users, [F.desc("event_count"), "subscriber_id"], limit).selectExpr(
-        "rank_no", *_CUSTOMER, "event_count", *measures.VOLUMES_MB, "last_event AS last_activity"
+    return ranked(users, [F.desc("event_count"), "subscriber_id"], limit).select(
+        "rank_no",
+        *_CUSTOMER,
+        "event_count",
+        *measures.volumes_mb(),
+        F.col("last_event").alias("last_activity"),
     )
 
 
@@ -107,12 +105,12 @@ def top_subscribers(users: DataFrame, limit: int = TOP_SUBSCRIBERS) -> DataFrame
 
 def subscriber_detail(users: DataFrame) -> DataFrame:
     """Every subscriber's account, usage by type, volumes and last activity."""
-    return users.selectExpr(
+    return users.select(
         *_CUSTOMER,
         "activation_date",
         "is_active",
         "event_count",
-        *measures.TYPE_COUNT_COLUMNS,
-        *measures.VOLUMES_MB,
-        "last_event AS last_activity_utc",
+        *measures.TYPE_COUNT_COLUMNS.values(),
+        *measures.volumes_mb(),
+        F.col("last_event").alias("last_activity_utc"),
     )

@@ -1,19 +1,18 @@
 """Build and merge dimension rows."""
 
-from __future__ import annotations
-
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from celltally.functions import clock
-from celltally.operators.frames import aggregate
+from celltally.functions.frames import any_of
 
-# The standard seed: its sizes, its calendar, and the attribute values it deals out in turn.
+# The standard seed: its sizes, its dates, and the attribute values it deals out in turn.
 SEED_SUBSCRIBERS = 5000
 SEED_TOWERS = 200
+SEED_FIRST_ACTIVATION = date(2020, 1, 1)
 SEED_FIRST_DAY = date(2025, 1, 1)
 SEED_LAST_DAY = date(2027, 12, 31)
 SEED_PLANS = ("prepaid", "postpaid", "business")
@@ -23,28 +22,31 @@ SEED_REGIONS = ("North", "South", "East", "West", "Central")
 _KEY_LANES = 1024
 
 
-def _in_turn(values: tuple[str, ...]) -> str:
-    return f"array{values}[int(id % {len(values)})]"
+def _in_turn(values: Sequence[str], number: Column) -> Column:
+    return F.get(F.lit(list(values)), (number % len(values)).cast("int"))
 
 
 def seed_subscribers(spark: SparkSession, count: int = SEED_SUBSCRIBERS) -> DataFrame:
     """Subscribers 1 to `count`, spread over plans, cities and five years of activations."""
-    return spark.range(1, count + 1).selectExpr(
-        "format_string('SUB-%06d', id) AS subscriber_id",
-        f"{_in_turn(SEED_PLANS)} AS plan_type",
-        f"{_in_turn(SEED_CITIES)} AS city",
-        "date_add(DATE '2020-01-01', int(id * 37 % 1825)) AS activation_date",
-        "id % 20 != 0 AS is_active",
+    number = F.col("id")
+    activation = F.date_add(F.lit(SEED_FIRST_ACTIVATION), (number * 37 % 1825).cast("int"))
+    return spark.range(1, count + 1).select(
+        F.format_string("SUB-%06d", number).alias("subscriber_id"),
+        _in_turn(SEED_PLANS, number).alias("plan_type"),
+        _in_turn(SEED_CITIES, number).alias("city"),
+        activation.alias("activation_date"),
+        (number % 20 != 0).alias("is_active"),
     )
 
 
 def seed_towers(spark: SparkSession, count: int = SEED_TOWERS) -> DataFrame:
     """Towers 1 to `count`, spread over the regions and the map."""
-    return spark.range(1, count + 1).selectExpr(
-        "format_string('TWR-%04d', id) AS cell_tower_id",
-        f"{_in_turn(SEED_REGIONS)} AS region",
-        "22 + id * 73 % 900 / 100 AS latitude",
-        "25 + id * 47 % 1000 / 100 AS longitude",
+    number = F.col("id")
+    return spark.range(1, count + 1).select(
+        F.format_string("TWR-%04d", number).alias("cell_tower_id"),
+        _in_turn(SEED_REGIONS, number).alias("region"),
+        (22 + number * 73 % 900 / 100).alias("latitude"),
+        (25 + number * 47 % 1000 / 100).alias("longitude"),
     )
 
 
@@ -52,22 +54,20 @@ def calendar_days(
     spark: SparkSession, first_day: date = SEED_FIRST_DAY, last_day: date = SEED_LAST_DAY
 ) -> DataFrame:
     """One calendar row for each day from `first_day` to `last_day`."""
-    days = spark.range((last_day - first_day).days + 1).selectExpr(
-        f"date_add(DATE '{first_day.isoformat()}', int(id)) AS full_date"
-    )
-    return days.selectExpr(
-        "year(full_date) * 10000L + month(full_date) * 100 + day(full_date) AS date_key",
-        "full_date",
-        "year(full_date) AS year_num",
-        "month(full_date) AS month_num",
-        "day(full_date) AS day_num",
-        f"{clock.iso_weekday('full_date')} AS day_of_week",
-        f"{clock.iso_weekday('full_date')} >= 6 AS is_weekend",
+    day = F.date_add(F.lit(first_day), F.col("id").cast("int"))
+    return spark.range((last_day - first_day).days + 1).select(
+        (F.year(day) * 10000 + F.month(day) * 100 + F.day(day)).cast("long").alias("date_key"),
+        day.alias("full_date"),
+        F.year(day).alias("year_num"),
+        F.month(day).alias("month_num"),
+        F.day(day).alias("day_num"),
+        clock.iso_weekday(day).alias("day_of_week"),
+        clock.is_weekend(day).alias("is_weekend"),
     )
 
 
-def _has_null(feed: DataFrame) -> str:
-    return " OR ".join(f"{column} IS NULL" for column in feed.columns)
+def _has_null(feed: DataFrame) -> Column:
+    return any_of(map(F.isnull, feed.columns))
 
 
 def incomplete_feed_rows(feed: DataFrame) -> DataFrame:
@@ -77,12 +77,10 @@ def incomplete_feed_rows(feed: DataFrame) -> DataFrame:
 
 def latest_feed_rows(feed: DataFrame, natural_key: str) -> DataFrame:
     """For each id, the complete feed row with the largest `feed_seq`."""
-    attributes = ", ".join(c for c in feed.columns if c not in ("feed_seq", natural_key))
-    return aggregate(
-        feed.where(f"NOT ({_has_null(feed)})"),
-        [natural_key],
-        f"max_by(struct({attributes}), feed_seq) AS latest",
-    ).selectExpr(natural_key, "latest.*")
+    attributes = [column for column in feed.columns if column not in ("feed_seq", natural_key)]
+    latest = F.max_by(F.struct(*attributes), "feed_seq").alias("latest")
+    complete = feed.where(~_has_null(feed))
+    return complete.groupBy(natural_key).agg(latest).select(natural_key, "latest.*")
 
 
 def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -91,18 +89,14 @@ def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFr
     `changes` has one row per key. A column that it lacks keeps its stored value, and is null in
     inserted rows.
     """
-    changed = set(changes.columns).difference(keys)
-    old = stored.selectExpr("*", "true AS is_stored").alias("old")
-    new = changes.selectExpr("*", "true AS is_changed").alias("new")
-    return old.join(new, list(keys), "full").selectExpr(
-        *(
-            f"if(is_changed, new.{name}, old.{name}) AS {name}" if name in changed else name
-            for name in stored.columns
-        ),
-        """CASE WHEN is_stored IS NULL THEN 'inserted'
-                WHEN is_changed THEN 'updated'
-                ELSE 'kept' END AS change_kind""",
-    )
+    changed = [column for column in changes.columns if column not in keys]
+    old = stored.withColumn("is_stored", F.lit(True))
+    new = changes.select(*keys, F.struct(*changed).alias("change"))
+    change, is_changed = F.col("change"), F.isnotnull("change")
+    values = {name: F.when(is_changed, change[name]).otherwise(F.col(name)) for name in changed}
+    kind = F.when(F.isnull("is_stored"), "inserted").when(is_changed, "updated").otherwise("kept")
+    merged = old.join(new, list(keys), "full").withColumns(values)
+    return merged.select(*stored.columns, kind.alias("change_kind"))
 
 
 def upsert_dimension(
@@ -113,10 +107,11 @@ def upsert_dimension(
     New ids are hashed to lanes, and lane `i` hands out the offsets `i`, `i + lanes`, and so on.
     That needs no global sort, and a retried task hands out the same keys again.
     """
-    lane = f"pmod(xxhash64({natural_key}), {_KEY_LANES})"
-    order = f"{surrogate_key} NULLS FIRST, {natural_key}"
-    place = f"row_number() OVER (PARTITION BY {lane} ORDER BY {order})"
-    first_free = stored.selectExpr(f"nvl(max({surrogate_key}), 0) + 1").scalar()
-    new_key = first_free + F.expr(f"({place} - 1L) * {_KEY_LANES} + {lane}")
+    lane = F.pmod(F.xxhash64(natural_key), F.lit(_KEY_LANES))
+    newcomers_first = Window.partitionBy(lane).orderBy(F.asc_nulls_first(surrogate_key), natural_key)
+    place = F.row_number().over(newcomers_first).cast("long") - 1
+    first_free = stored.select(F.zeroifnull(F.max(surrogate_key)) + 1).scalar()
     merged = upsert(stored, changes, [natural_key])
-    return merged.withColumn(surrogate_key, F.coalesce(surrogate_key, new_key))
+    return merged.withColumn(
+        surrogate_key, F.coalesce(surrogate_key, first_free + place * _KEY_LANES + lane)
+    )

@@ -1,61 +1,41 @@
-"""The filter panel: which values remain possible under a selection, and searches for values.
+"""The filter panel: which values remain possible under a selection.
 
 A field's own selection never restricts its own counts, so that its other values stay selectable.
 """
 
-from __future__ import annotations
-
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from celltally.operators.frames import aggregate, ranked, union_all
+from celltally.functions.frames import any_of, one_row_each, tally, value_frame
 from celltally.operators.usage import usage_by
 from celltally.schemas import EVENT_TYPES
-from celltally.selection import EVERYTHING, FIELD_COLUMNS, Selection, require_choice
+from celltally.selection import FIELD_COLUMNS, Selection
 from celltally.sources.star import Star
 
 LISTED_FIELDS = ("event_type", "region", "plan", "city")
-SEARCHED_FIELDS = ("tower", "subscriber")
-
-MAX_SEARCH_LENGTH = 64
-SEARCH_LIMITS = range(1, 101)
-DEFAULT_SEARCH_LIMIT = 30
-SMART_SEARCH_HITS = 12
-TOWER_PAGE_ROWS = 25
-
 
-def _contains(column: Column | str, text: Column) -> Column:
-    return F.contains(F.lower(column), F.lower(text))
 
-
-def _is_selected(selection: Selection, fields: Sequence[str]) -> Column:
+def _is_selected(selection: Selection) -> Column:
     name, value = F.col("field_name"), F.col("field_value")
-    chosen = (
+    return any_of(
         (name == field) & value.isin(*selection.values(field))
-        for field in filter(selection.values, fields)
+        for field in LISTED_FIELDS
+        if selection.values(field)
     )
-    return reduce(or_, chosen, F.lit(False))
 
 
-def _listed_values(star: Star, fields: Sequence[str]) -> DataFrame:
+def _offered_values(star: Star, fields: Sequence[str]) -> list[DataFrame]:
     """Every value that the fields offer, repeats included."""
-    types = star.facts.sparkSession.sql(f"SELECT explode(array{EVENT_TYPES}) AS event_type")
-    tables = {
-        "event_type": types,
-        "region": star.towers,
-        "plan": star.subscribers,
-        "city": star.subscribers,
-    }
-    return union_all(
-        tables[field].selectExpr(
-            f"'{field}' AS field_name", f"{FIELD_COLUMNS[field]} AS field_value", "true AS listed"
-        )
-        for field in fields
-    )
+    types = value_frame(star.facts.sparkSession, "event_type", EVENT_TYPES)
+    frames = []
+    for table in (types, star.towers, star.subscribers):
+        columns = {field: FIELD_COLUMNS[field] for field in fields}
+        if own := {field: F.col(name) for field, name in columns.items() if name in table.columns}:
+            values = one_row_each(own, "field_name", "field_value")
+            frames.append(table.select(values, F.lit(1).alias("offers")))
+    return frames
 
 
 def value_counts(
@@ -67,32 +47,29 @@ def value_counts(
     counts for every field whose fellow fields accept it.
     """
     cube = usage_by(star, selection.without(*fields), *(FIELD_COLUMNS[name] for name in fields))
+    events = F.col("event_count")
     per_field = (
         F.struct(
-            F.expr(f"'{field}' AS field_name"),
-            F.expr(f"{FIELD_COLUMNS[field]} AS field_value"),
-            F.when(selection.without(field).holds(*fields), F.col("event_count")).alias("events"),
+            F.lit(field).alias("field_name"),
+            F.col(FIELD_COLUMNS[field]).alias("field_value"),
+            F.when(selection.without(field).holds(*fields), events).alias("event_count"),
         )
         for field in fields
     )
-    counts = aggregate(
-        union_all([_listed_values(star, fields), cube.select(F.inline(F.array(*per_field)))]),
+    counts = tally(
         ["field_name", "field_value"],
-        "nvl(sum(events), 0) AS event_count",
-        "bool_or(listed) AS listed",
+        cube.select(F.inline(F.array(*per_field))),
+        *_offered_values(star, fields),
     )
-    return counts.where("listed").drop("listed")
+    return counts.where("offers > 0").drop("offers")
 
 
 def value_states(star: Star, selection: Selection) -> DataFrame:
     """Each listed value's event count, and whether it is selected, possible or excluded."""
-    counts = value_counts(star, selection)
-    return counts.withColumn("selected", _is_selected(selection, LISTED_FIELDS)).selectExpr(
-        "*",
-        "event_count > 0 AS possible",
-        """CASE WHEN selected THEN 'selected'
-                WHEN event_count > 0 THEN 'possible'
-                ELSE 'excluded' END AS value_state""",
+    selected, possible = _is_selected(selection), F.col("event_count") > 0
+    state = F.when(selected, "selected").when(possible, "possible").otherwise("excluded")
+    return value_counts(star, selection).withColumns(
+        {"selected": selected, "possible": possible, "value_state": state}
     )
 
 
@@ -100,108 +77,9 @@ def selection_bars(star: Star, selection: Selection) -> DataFrame:
     """Bars for regions and plans (events) and cities (subscribers), relative to the longest."""
     events = value_counts(star, selection, ("region", "plan"))
     cities = star.subscribers.groupBy(
-        F.expr("'city' AS field_name"), F.expr("city AS field_value")
+        F.lit("city").alias("field_name"), F.col("city").alias("field_value")
     ).agg(F.count_if(selection.holds("plan", "subscriber")).alias("bar_value"))
     bars = events.withColumnRenamed("event_count", "bar_value").unionByName(cities)
-    longest = "greatest(max(bar_value) OVER (PARTITION BY field_name), 1)"
-    return bars.selectExpr("*", f"100 * bar_value / {longest} AS width_pct").withColumn(
-        "selected", _is_selected(selection, ("region", "plan", "city"))
-    )
-
-
-def _id_counts(star: Star, selection: Selection, field: str) -> DataFrame:
-    """Events per tower or subscriber id, counted on the narrow keys and named afterwards."""
-    key = f"{field}_key"
-    dimension = star.towers if field == "tower" else star.subscribers
-    counts = usage_by(star, selection.without(field), key)
-    return counts.join(dimension, key).selectExpr(FIELD_COLUMNS[field], "event_count")
-
-
-def search_values(
-    star: Star,
-    field: str,
-    text: str = "",
-    selection: Selection = EVERYTHING,
-    limit: int = DEFAULT_SEARCH_LIMIT,
-) -> DataFrame:
-    """The busiest towers or subscribers whose id contains `text`, case ignored.
-
-    In the text, `_` stands for any one character and `%` for any run of characters.
-    """
-    require_choice("search field", field, SEARCHED_FIELDS)
-    require_choice("limit", limit, SEARCH_LIMITS)
-    if len(text) > MAX_SEARCH_LENGTH:
-        raise ValueError(f"a search text has at most {MAX_SEARCH_LENGTH} characters")
-    value = F.col(FIELD_COLUMNS[field])
-    pattern = "%{}%".format(text.replace("\\", "\\\\"))
-    matches = _id_counts(star, selection, field).where(value.ilike(pattern))
-    busiest = ranked(matches, [F.desc("event_count"), value], limit)
-    return busiest.withColumn("selected", value.isin(list(selection.values(field))))
-
-
-def smart_search(
-    star: Star,
-    texts: Sequence[str],
-    selection: Selection = EVERYTHING,
-    limit: int = SMART_SEARCH_HITS,
-) -> DataFrame:
-    """For each text, the first values of all six fields that contain it, case ignored.
-
-    Hits come in field order: listed values alphabetically, then towers and subscribers by traffic.
-    """
-    ids = (
-        _id_counts(star, selection, field).selectExpr(
-            f"'{field}' AS field_name", f"{FIELD_COLUMNS[field]} AS field_value", "event_count"
-        )
-        for field in SEARCHED_FIELDS
-    )
-    searches = F.lit(list(dict.fromkeys(texts))).cast("array<string>")
-    hits = (
-        union_all([value_counts(star, selection), *ids])
-        .withColumn("search_text", F.explode(searches))
-        .where(_contains("field_value", F.col("search_text")))
-    )
-    order = [
-        F.expr(f"array_position(array{tuple(FIELD_COLUMNS)}, field_name)"),
-        F.expr(f"if(field_name IN {SEARCHED_FIELDS}, -event_count, 0)"),
-        "field_value",
-    ]
-    return ranked(hits, order, limit, within=["search_text"]).selectExpr(
-        "search_text", "rank_no", "field_name", "field_value", "event_count"
-    )
-
-
-def search_table(
-    table: DataFrame,
-    text: str,
-    searched: Sequence[str],
-    sort_by: str,
-    descending: bool = False,
-    limit: int | None = None,
-) -> DataFrame:
-    """Keep the rows of a ranked table that contain `text`, and rank them anew by any column.
-
-    The text is looked for in the `searched` columns, literally and with case ignored. Ties keep
-    the table's own order, and the limit applies after the search.
-    """
-    require_choice("sort column", sort_by, table.columns)
-    hits = table.where(reduce(or_, (_contains(column, F.lit(text)) for column in searched)))
-    keyed = hits.selectExpr("* EXCEPT (rank_no)", f"{sort_by} AS sort_key", "rank_no AS place")
-    order = [F.desc("sort_key") if descending else F.asc("sort_key"), "place"]
-    return ranked(keyed, order, limit).drop("sort_key", "place")
-
-
-def search_tower_table(
-    table: DataFrame, text: str = "", sort_by: str = "rank_no", descending: bool = False
-) -> DataFrame:
-    """The first page of `network.tower_table`, searched by id or region."""
-    shown = table.drop("latitude", "longitude")
-    searched = ("cell_tower_id", "region")
-    return search_table(shown, text, searched, sort_by, descending, TOWER_PAGE_ROWS)
-
-
-def search_subscriber_table(
-    table: DataFrame, text: str = "", sort_by: str = "rank_no", descending: bool = False
-) -> DataFrame:
-    """`customers.subscriber_table`, searched by id, city or plan."""
-    return search_table(table, text, ("subscriber_id", "city", "plan_type"), sort_by, descending)
+    longest = F.max("bar_value").over(Window.partitionBy("field_name"))
+    width = F.zeroifnull(F.try_divide(100 * F.col("bar_value"), longest))
+    return bars.withColumns({"width_pct": width, "selected": _is_selected(selection)})

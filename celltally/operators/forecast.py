@@ -1,10 +1,10 @@
 """Forecast each region's hourly traffic for capacity planning."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from celltally.functions import clock
 from celltally.intervals import HOUR, Instant, on_grid
-from celltally.operators.frames import aggregate, tally
 from celltally.sources.scratch import checkpointed
 
 WEEK_HOURS = 168
@@ -13,58 +13,60 @@ WEEK_HOURS = 168
 _REGIONAL_PRIOR_EVENTS = 50
 
 
+def _mean(*keys: str) -> Column:
+    return F.avg("seen").over(Window.partitionBy(*keys))
+
+
+def _factor(part: Column, whole: Column) -> Column:
+    return F.coalesce(F.try_divide(part, whole), F.lit(1.0))
+
+
+def _regional_total(column: str) -> Column:
+    while_learning = F.when(F.isnotnull("seen"), F.col(column))
+    total = F.sum(while_learning).over(Window.partitionBy("region", "weekend", "hour"))
+    return F.zeroifnull(total) + _REGIONAL_PRIOR_EVENTS
+
+
 def forecast_hours(
     region_hours: DataFrame, learn_from: Instant, start: Instant, hours: int = WEEK_HOURS
 ) -> DataFrame:
     """Learn from [learn_from, start) and forecast the following `hours`, beside what happened.
 
-    `region_hours` has an `event_count` per `region` and `hour_utc`. The forecast is the product of
-    the region's mean, the network's factor for the weekday, the network's factor for the hour on
-    working days or weekends, and the region's own deviation in that hour. The deviation is shrunk
-    towards 1, so that a quiet region borrows the network's rhythm instead of fitting noise.
+    `region_hours` has one `event_count` per `region` and `hour_utc`, so it is small whatever the
+    traffic. The forecast is the product of the region's mean, the network's factor for the weekday,
+    the network's factor for the hour on working days or weekends, and the region's own deviation in
+    that hour. The deviation is shrunk towards 1, so that a quiet region borrows the network's
+    rhythm instead of fitting noise.
     """
     learn_from, start = on_grid(learn_from, HOUR), on_grid(start, HOUR)
     if learn_from >= start or hours < 1:
         raise ValueError("a forecast needs at least one hour to learn from and one to predict")
-    first, cut, last = map(clock.instant, (learn_from, start, start + (hours - 1) * HOUR))
+    first, last = clock.instant(learn_from), clock.instant(start + (hours - 1) * HOUR)
+    hour_utc, day = F.col("hour_utc"), clock.utc_date("hour_utc")
+    is_past = hour_utc < clock.instant(start)
 
     counts = checkpointed(
-        region_hours.where(f"hour_utc BETWEEN {first} AND {last}").selectExpr(
-            "region", "hour_utc", "event_count"
-        )
+        region_hours.where(hour_utc.between(first, last)).select("region", hour_utc, "event_count")
     )
-    regions = aggregate(counts.where(f"hour_utc < {cut}"), ["region"], "1 AS known")
-    grid = regions.selectExpr("*", f"explode(sequence({first}, {last}, INTERVAL 1 HOUR)) AS hour_utc")
-    weekday = clock.iso_weekday(clock.utc_date("hour_utc"))
-    series = (
-        tally(["region", "hour_utc"], grid, counts)
-        .where("known > 0")
-        .selectExpr(
-            "*",
-            f"if(hour_utc < {cut}, event_count, NULL) AS seen",
-            f"{weekday} AS weekday",
-            f"{weekday} >= 6 AS weekend",
-            f"{clock.hour_of_day('hour_utc')} AS hour",
-        )
+    regions = counts.where(is_past).select("region").distinct()
+    grid = regions.withColumn("hour_utc", F.explode(F.sequence(first, last, F.expr("INTERVAL 1 HOUR"))))
+    series = grid.join(counts, ["region", "hour_utc"], "left").withColumns(
+        {
+            "actual_events": F.zeroifnull("event_count"),
+            "seen": F.when(is_past, F.zeroifnull("event_count")),
+            "weekday": clock.iso_weekday(day),
+            "weekend": clock.is_weekend(day),
+            "hour": clock.hour_of_day(hour_utc),
+        }
     )
 
-    def mean(*keys: str) -> str:
-        return f"avg(seen) OVER ({'PARTITION BY ' + ', '.join(keys) if keys else ''})"
-
-    def regional_total(column: str) -> str:
-        total = f"sum(if(seen IS NULL, 0, {column})) OVER (PARTITION BY region, weekend, hour)"
-        return f"({total} + {_REGIONAL_PRIOR_EVENTS})"
-
-    seasonal = series.selectExpr(
-        "*",
-        f"{mean('region')} AS baseline_events",
-        f"nvl(try_divide({mean('weekday')}, {mean()}), 1) AS weekday_factor",
-        f"nvl(try_divide({mean('weekend', 'hour')}, {mean('weekend')}), 1) AS hour_factor",
-    ).selectExpr("*", "baseline_events * weekday_factor * hour_factor AS expected")
-    return seasonal.selectExpr(
-        "region",
-        "hour_utc",
-        "event_count AS actual_events",
-        "baseline_events",
-        f"expected * {regional_total('seen')} / {regional_total('expected')} AS forecast_events",
-    ).where(f"hour_utc >= {cut}")
+    weekday_factor = _factor(_mean("weekday"), _mean())
+    hour_factor = _factor(_mean("weekend", "hour"), _mean("weekend"))
+    seasonal = series.withColumn("baseline_events", _mean("region")).withColumn(
+        "expected", F.col("baseline_events") * weekday_factor * hour_factor
+    )
+    deviation = _regional_total("seen") / _regional_total("expected")
+    predicted = seasonal.withColumn("forecast_events", F.col("expected") * deviation)
+    return predicted.where(~is_past).select(
+        "region", "hour_utc", "actual_events", "baseline_events", "forecast_events"
+    )

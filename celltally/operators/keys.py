@@ -1,101 +1,120 @@
 """Look up the dimension keys of events, and find the events that the warehouse cannot take."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from celltally.functions import clock
-from celltally.operators.frames import aggregate, ranked, union_all
-from celltally.operators.lookup import fits_broadcast, lookup
+from celltally.functions.frames import any_of, names_where, ranked
+from celltally.functions.joins import fits_broadcast, lookup, possible_matches
 from celltally.schemas import FACT_COLUMNS, FACT_KEYS
 from celltally.sources.scratch import staged
 from celltally.sources.star import Star
 
 DIMENSION_KEYS = {"subscriber": "subscriber_key", "tower": "tower_key", "date": "date_key"}
-LACKS_KEY = f"({' OR '.join(f'{key} IS NULL' for key in FACT_KEYS)})"
-IS_UNRESOLVED = f"(is_valid AND {LACKS_KEY})"
 
 
-def resolve_keys(events: DataFrame, star: Star) -> DataFrame:
-    """Add the three dimension keys to parsed lines; a key is null where its dimension has none."""
-    lookups = {
-        "cell_tower_id": star.towers.selectExpr("cell_tower_id", "tower_key"),
-        "full_date": star.calendar.selectExpr("full_date", "date_key"),
-        "subscriber_id": star.subscribers.selectExpr("subscriber_id", "subscriber_key"),
+def lacks_key() -> Column:
+    return any_of(map(F.isnull, FACT_KEYS))
+
+
+def is_unresolved() -> Column:
+    """True for a valid line that names a subscriber, tower or date which the warehouse lacks."""
+    return F.col("is_valid") & lacks_key()
+
+
+def resolve_keys(checked: DataFrame, star: Star) -> DataFrame:
+    """Add the three dimension keys to checked lines; a key is null where its dimension has none."""
+    dimensions = {
+        "cell_tower_id": star.towers.select("cell_tower_id", "tower_key"),
+        "full_date": star.calendar.select("full_date", "date_key"),
+        "subscriber_id": star.subscribers.select("subscriber_id", "subscriber_key"),
     }
-    events = events.selectExpr("*", f"{clock.utc_date('event_ts')} AS full_date")
-    for natural_key, dimension in lookups.items():
-        events = lookup(events, dimension, natural_key, "left")
+    events = checked.withColumn("full_date", clock.utc_date("event_ts"))
+    for natural_key, dimension in dimensions.items():
+        events = lookup(events, dimension, [natural_key], "left")
     return events.drop("full_date")
 
 
 def as_facts(resolved: DataFrame) -> DataFrame:
     """The valid lines in the shape of the fact table, next to their `run_start`."""
     lowered = resolved.where("is_valid").withColumn("event_id", F.lower("event_id"))
-    return lowered.selectExpr("run_start", *FACT_COLUMNS)
+    return lowered.select("run_start", *FACT_COLUMNS)
 
 
 def one_fact_per_id(resolved: DataFrame) -> DataFrame:
     """The resolved facts, one per interval and id: that of the smallest line, by code point."""
-    known = resolved.where(f"is_valid AND NOT {LACKS_KEY}").selectExpr("*", "lower(event_id) AS id")
+    known = resolved.where(F.col("is_valid") & ~lacks_key()).withColumn("id", F.lower("event_id"))
     return as_facts(ranked(known, ["raw_record"], limit=1, within=["run_start", "id"]))
 
 
 def miss_counts(resolved: DataFrame) -> DataFrame:
     """Per interval, how many valid lines each dimension fails to resolve."""
-    return aggregate(
-        resolved,
-        ["run_start"],
-        "count_if(is_valid) AS valid_rows",
+    is_valid = F.col("is_valid")
+    return resolved.groupBy("run_start").agg(
+        F.count_if(is_valid).alias("valid_rows"),
         *(
-            f"count_if(is_valid AND {key} IS NULL) AS {name}_misses"
+            F.count_if(is_valid & F.isnull(key)).alias(f"{name}_misses")
             for name, key in DIMENSION_KEYS.items()
         ),
-        f"bool_or({IS_UNRESOLVED}) AS blocks_load",
+        F.bool_or(is_unresolved()).alias("blocks_load"),
+    )
+
+
+def unresolved_counts(resolved: DataFrame) -> DataFrame:
+    """Per interval, the valid lines and how many of them miss at least one dimension."""
+    return resolved.groupBy("run_start").agg(
+        F.count_if("is_valid").alias("valid_rows"), F.count_if(is_unresolved()).alias("unresolved")
     )
 
 
 def unresolved_events(resolved: DataFrame) -> DataFrame:
     """The valid lines that name something unknown, with the dimensions to repair."""
-    missing = ", ".join(f"if({key} IS NULL, '{name}', '')" for name, key in DIMENSION_KEYS.items())
-    return resolved.where(IS_UNRESOLVED).selectExpr(
+    missing = names_where({name: F.isnull(key) for name, key in DIMENSION_KEYS.items()})
+    return resolved.where(is_unresolved()).select(
         "run_start",
         "event_id",
         "subscriber_id",
         "cell_tower_id",
         "event_ts",
-        f"array_remove(array({missing}), '') AS missing_dimensions",
+        missing.alias("missing_dimensions"),
         "raw_record",
     )
 
 
-def contested_ids(new_facts: DataFrame, stored_facts: DataFrame) -> DataFrame:
-    """The ids that would break the fact table's key if `new_facts` replaced their intervals.
+def _claims(checked: DataFrame) -> DataFrame:
+    return checked.where("is_valid").select(F.lower("event_id").alias("event_id"), "run_start")
+
 
-    An id is contested if it is new twice, or is stored in another interval than its new one. A
-    stored copy in the same interval is about to be replaced and doesn't count.
+def contested_ids(checked: DataFrame, stored_facts: DataFrame) -> DataFrame:
+    """The ids that would break the fact table's key if the valid lines replaced their intervals.
 
-    A small load filters the stored ids as they are scanned, so history is never shuffled. A large
-    one meets them in a single aggregation, whose map side folds the copies of a hot id.
+    An id is contested if two lines have it, or if it is stored in another interval than that of its
+    line. A stored copy in the same interval is about to be replaced and doesn't count.
+
+    Stored ids are sieved as they are scanned, so history isn't shuffled. What is left meets the
+    lines in a single aggregation, whose map side folds the copies of a hot id. `checked` is read
+    twice.
     """
-    new = new_facts.selectExpr("event_id", "run_start")
-    stored = stored_facts.selectExpr(
-        "lower(event_id) AS event_id", f"{clock.interval_start('event_ts')} AS stored_in"
+    new = _claims(checked)
+    stored = stored_facts.select(
+        F.lower("event_id").alias("event_id"), clock.interval_start("event_ts").alias("run_start")
+    )
+    claims = new.withColumn("is_new", F.lit(True)).unionByName(
+        possible_matches(stored, new, "event_id").withColumn("is_new", F.lit(False))
     )
-    new_ids = new.select("event_id")
-    if fits_broadcast(new_ids):
-        stored = stored.join(F.broadcast(new_ids), "event_id", "left_semi")
-    claims = aggregate(
-        union_all([new, stored]),
-        ["event_id"],
-        "count(run_start) AS line_count",
-        "min(run_start) AS first_run_start",
-        "max(run_start) AS last_run_start",
-        "min(stored_in) AS stored_in",
+    per_id = claims.groupBy("event_id").agg(
+        F.count_if("is_new").alias("line_count"),
+        F.count_if(~F.col("is_new")).alias("stored_count"),
+        F.min("run_start").alias("first_interval"),
+        F.max("run_start").alias("last_interval"),
     )
-    return claims.where("line_count > 1 OR first_run_start != stored_in")
+    return per_id.where("line_count > 1 OR (line_count = 1 AND first_interval < last_interval)")
 
 
-def contested_facts(new_facts: DataFrame, stored_facts: DataFrame) -> DataFrame:
-    """The rows of `new_facts` whose id is contested."""
-    ids = staged(contested_ids(new_facts, stored_facts).select("event_id"), "contested-ids")
-    return lookup(new_facts, ids, "event_id", "left_semi")
+def contested_intervals(checked: DataFrame, stored_facts: DataFrame) -> DataFrame:
+    """The `run_start` of every interval with a contested id, once or more."""
+    ids = staged(contested_ids(checked, stored_facts).select("event_id"), "contested-ids")
+    claims = _claims(checked)
+    if fits_broadcast(ids):
+        return claims.join(F.broadcast(ids), "event_id", "left_semi").select("run_start")
+    return claims.distinct().join(ids, "event_id", "left_semi").select("run_start")

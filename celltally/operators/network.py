@@ -1,14 +1,16 @@
-"""Network figures. `towers` is the result of `usage.tower_usage`: at most one row per tower."""
+"""Network figures.
 
-from __future__ import annotations
+`towers` is the result of `usage.tower_usage`. It has at most one row per tower however many facts
+there are, which is why it may be ranked and scaled in a single window.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from celltally.functions import measures
-from celltally.operators.frames import aggregate, ranked
+from celltally.functions.frames import ranked
 
 TOP_TOWERS = 10
 PIVOT_REGIONS = ("North", "South", "East", "West", "Central")
@@ -21,20 +23,20 @@ def _busiest(name: str) -> list[Column | str]:
     return [F.desc("event_count"), name]
 
 
-def network_kpis(reach: DataFrame, *keys: str) -> DataFrame:
-    """The headline figures of `usage.reach_by` rows. Without facts, counts are 0 and totals null."""
-    return reach.selectExpr(
-        *keys,
-        "nvl(event_count, 0) AS total_events",
-        *measures.VOLUMES_GB,
-        "nvl(active_towers, 0) AS active_towers",
-        "nvl(unique_subscribers, 0) AS subscribers_with_traffic",
+def network_kpis(reach: DataFrame, *kept: Column | str) -> DataFrame:
+    """The headline figures of `usage.reach_by` rows; without facts, 0 counts and null totals."""
+    return reach.select(
+        *kept,
+        F.zeroifnull("event_count").alias("total_events"),
+        *measures.volumes_gb(),
+        F.zeroifnull("active_towers").alias("active_towers"),
+        F.zeroifnull("unique_subscribers").alias("subscribers_with_traffic"),
     )
 
 
 def _regions(towers: DataFrame) -> DataFrame:
-    totals = aggregate(towers, ["region"], *measures.SUMS, "count(*) AS active_towers")
-    return totals.selectExpr("region", "event_count", *measures.VOLUMES_GB, "active_towers")
+    totals = towers.groupBy("region").agg(*measures.sums(), F.count("*").alias("active_towers"))
+    return totals.select("region", "event_count", *measures.volumes_gb(), "active_towers")
 
 
 def regional_performance(towers: DataFrame) -> DataFrame:
@@ -50,40 +52,43 @@ def regions_by_data(towers: DataFrame) -> DataFrame:
 
 def top_towers(towers: DataFrame, limit: int = TOP_TOWERS) -> DataFrame:
     """The busiest towers with their volumes."""
-    shown = towers.selectExpr("cell_tower_id", "region", "event_count", *measures.VOLUMES_MB)
+    shown = towers.select("cell_tower_id", "region", "event_count", *measures.volumes_mb())
     return ranked(shown, _busiest("cell_tower_id"), limit)
 
 
 def tower_table(towers: DataFrame) -> DataFrame:
     """Every tower's position, traffic and reach, busiest first."""
-    shown = towers.selectExpr(*_PLACE, "event_count", "unique_subscribers", *measures.VOLUMES_MB)
+    shown = towers.select(*_PLACE, "event_count", "unique_subscribers", *measures.volumes_mb())
     return ranked(shown, _busiest("cell_tower_id"))
 
 
 def tower_detail(towers: DataFrame) -> DataFrame:
     """Every tower's full record, including its first and last event."""
-    return towers.selectExpr(
+    return towers.select(
         *_PLACE,
         "event_count",
         "unique_subscribers",
-        *measures.FINE_VOLUMES_GB,
-        "first_event AS first_event_utc",
-        "last_event AS last_event_utc",
+        *measures.volumes_gb(places=3),
+        F.col("first_event").alias("first_event_utc"),
+        F.col("last_event").alias("last_event_utc"),
     )
 
 
 def coverage_map(towers: DataFrame) -> DataFrame:
     """Positions and traffic, each scaled to between 0 and 1 over the towers shown."""
+    shown = Window.partitionBy()
 
-    def scaled(axis: str) -> str:
-        low, high = f"min({axis}) OVER ()", f"max({axis}) OVER ()"
-        return f"({axis} - {low}) / greatest({high} - {low}, {MIN_MAP_RANGE}D)"
+    def scaled(axis: str) -> Column:
+        low, high = F.min(axis).over(shown), F.max(axis).over(shown)
+        return (F.col(axis) - low) / F.greatest(high - low, F.lit(MIN_MAP_RANGE))
 
-    return towers.selectExpr(*_PLACE, "event_count", measures.DATA_MB).selectExpr(
-        "*",
-        f"{scaled('longitude')} AS x_scaled",
-        f"{scaled('latitude')} AS y_scaled",
-        "event_count / max(event_count) OVER () AS intensity",
+    return towers.select(
+        *_PLACE,
+        "event_count",
+        measures.data_mb(),
+        scaled("longitude").alias("x_scaled"),
+        scaled("latitude").alias("y_scaled"),
+        (F.col("event_count") / F.max("event_count").over(shown)).alias("intensity"),
     )
 
 

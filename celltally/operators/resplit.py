@@ -1,19 +1,18 @@
 """Move the lines of hour-sized files to the ten-minute intervals they belong to."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from celltally.functions import clock
-from celltally.operators.validation import parse_lines
 
 
-def resplit_hours(lines: DataFrame) -> DataFrame:
-    """Give each line its new `run_start`, and `moved` if that differs from the old one.
+def resplit_hours(parsed: DataFrame) -> DataFrame:
+    """Give each parsed line its new `run_start`, and `moved` if that differs from the old one.
 
     An hourly file lands in the folder of minute 00, where the load would reject five sixths of it.
     A line moves only out of such a folder, and only to a later interval of the same hour.
     """
-    moves = f"{clock.hour_start('event_ts')} = run_start"
-    target = f"if({moves}, {clock.interval_start('event_ts')}, run_start)"
-    return parse_lines(lines).selectExpr(
-        f"{target} AS run_start", "raw_record", f"{target} != run_start AS moved"
-    )
+    landed = F.col("run_start")
+    in_own_hour = clock.hour_start("event_ts") == landed
+    target = F.when(in_own_hour, clock.interval_start("event_ts")).otherwise(landed)
+    return parsed.withColumn("moved", target != landed).withColumn("run_start", target)

@@ -1,53 +1,59 @@
 """Group towers into service areas by how subscribers move between them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from celltally.operators.frames import aggregate
-from celltally.operators.lookup import lookup
-from celltally.sources.scratch import checkpointed, staged
+from celltally.functions.joins import lookup
+from celltally.sources.scratch import staged
 
 MAX_MOVE_SECONDS = 3600
-BUSY_SUBSCRIBER_EVENTS = 50_000
+BUSY_SUBSCRIBER_EVENTS = 20_000
 
+_SLICE_SECONDS = 60
+_JUMPS_PER_PASS = 5
 
-def tower_moves(facts: DataFrame, busy_above: int = BUSY_SUBSCRIBER_EVENTS) -> DataFrame:
-    """Count moves between each pair of towers, in either direction.
 
-    A move is two consecutive events of a subscriber, on different towers and at most an hour apart.
-    A busy subscriber's timeline is too long for one task and is cut into minutes. Each minute is
-    handed a copy of the last event before it, so every consecutive pair is still seen exactly once.
+def _sliced_timelines(facts: DataFrame, busy_above: int) -> DataFrame:
+    """The events with a `slice`, such that consecutive events always meet in one slice.
+
+    An ordinary subscriber's timeline is a single slice. A busy one's is too long for one task and
+    is cut into minutes, each of which is handed a copy of the last event before it.
     """
-    busy = aggregate(facts, ["subscriber_key"], f"count(*) > {busy_above} AS busy").where("busy")
-    events = facts.selectExpr("subscriber_key", "event_ts", "event_id", "tower_key")
-    sliced = lookup(events, staged(busy, "busy-subscribers"), "subscriber_key", "left").selectExpr(
-        "* EXCEPT (busy)", "if(busy, floor(unix_seconds(event_ts) / 60), NULL) AS slice"
+    sizes = facts.groupBy("subscriber_key").count()
+    busy = staged(sizes.where(F.col("count") > busy_above), "busy-subscribers")
+    events = facts.select("subscriber_key", "event_ts", "event_id", "tower_key")
+    minute = F.floor(F.unix_seconds("event_ts") / _SLICE_SECONDS)
+    sliced = lookup(events, busy, ["subscriber_key"], "left").select(
+        *events.columns, F.when(F.isnotnull("count"), minute).alias("slice")
     )
-    carried = (
-        aggregate(
-            sliced.where("slice IS NOT NULL"),
-            ["subscriber_key", "slice"],
-            "max(struct(event_ts, event_id, tower_key)) AS last",
-        )
-        .selectExpr(
-            "subscriber_key",
-            "last.*",
-            "lead(slice) OVER (PARTITION BY subscriber_key ORDER BY slice) AS slice",
-        )
-        .where("slice IS NOT NULL")
+
+    next_slice = F.lead("slice").over(Window.partitionBy("subscriber_key").orderBy("slice"))
+    handed_on = (
+        sliced.where("slice IS NOT NULL")
+        .groupBy("subscriber_key", "slice")
+        .agg(F.max(F.struct("event_ts", "event_id", "tower_key")).alias("last"))
+        .select("subscriber_key", "last.*", next_slice.alias("slice"))
     )
+    return sliced.unionByName(handed_on.where("slice IS NOT NULL"))
+
+
+def tower_moves(facts: DataFrame, busy_above: int = BUSY_SUBSCRIBER_EVENTS) -> DataFrame:
+    """Count moves between each pair of towers, in either direction.
 
-    timeline = "OVER (PARTITION BY subscriber_key, slice ORDER BY event_ts, event_id)"
-    steps = sliced.unionByName(carried).selectExpr(
+    A move is two consecutive events of a subscriber, on different towers and at most an hour apart.
+    """
+    timeline = Window.partitionBy("subscriber_key", "slice").orderBy("event_ts", "event_id")
+    micros = F.unix_micros("event_ts")
+    steps = _sliced_timelines(facts, busy_above).select(
         "tower_key",
-        f"lag(tower_key) {timeline} AS came_from",
-        f"unix_micros(event_ts) - unix_micros(lag(event_ts) {timeline}) AS micros",
+        F.lag("tower_key").over(timeline).alias("came_from"),
+        (micros - F.lag(micros).over(timeline) <= MAX_MOVE_SECONDS * 1_000_000).alias("in_time"),
     )
-    return aggregate(
-        steps.where(f"came_from != tower_key AND micros <= {MAX_MOVE_SECONDS * 1_000_000}L"),
-        ["least(tower_key, came_from) AS tower_a", "greatest(tower_key, came_from) AS tower_b"],
-        "count(*) AS moves",
+    pairs = steps.where("in_time AND came_from != tower_key").groupBy(
+        F.least("tower_key", "came_from").alias("tower_a"),
+        F.greatest("tower_key", "came_from").alias("tower_b"),
     )
+    return pairs.agg(F.count("*").alias("moves"))
 
 
 def main_neighbors(moves: DataFrame, towers: DataFrame) -> DataFrame:
@@ -56,43 +62,55 @@ def main_neighbors(moves: DataFrame, towers: DataFrame) -> DataFrame:
         "stack(2, tower_a, tower_b, tower_b, tower_a) AS (tower_key, other_key)", "moves"
     )
     others = towers.selectExpr("tower_key AS other_key", "cell_tower_id AS other_id")
-    best = aggregate(
-        both_ways.join(others, "other_key"),
-        ["tower_key"],
-        "min_by(other_id, struct(-moves, other_id)) AS main_neighbor",
-        "max(moves) AS moves",
+    best = (
+        both_ways.join(others, "other_key")
+        .groupBy("tower_key")
+        .agg(
+            F.min_by("other_id", F.struct(-F.col("moves"), "other_id")).alias("main_neighbor"),
+            F.max("moves").alias("moves"),
+        )
     )
-    return towers.join(best, "tower_key", "left").selectExpr(
-        "cell_tower_id", "main_neighbor", "nvl(moves, 0) AS neighbor_moves"
+    return towers.join(best, "tower_key", "left").select(
+        "cell_tower_id", "main_neighbor", F.zeroifnull("moves").alias("neighbor_moves")
     )
 
 
+def _jump(pointers: DataFrame) -> DataFrame:
+    """Follow the pointers several times over, noting who has arrived at the end of the chain."""
+    onward = pointers.selectExpr("cell_tower_id AS target", "target AS beyond")
+    for _ in range(_JUMPS_PER_PASS):
+        pointers = pointers.join(onward, "target").withColumns(
+            {"arrived": F.col("beyond") == F.col("target"), "target": F.col("beyond")}
+        )
+        pointers = pointers.drop("beyond")
+    return staged(pointers, "area-pointers")
+
+
 def linked_areas(neighbors: DataFrame) -> DataFrame:
     """Add `area_id` and `area_towers`: the groups of towers connected by main-neighbor links.
 
     Move counts are symmetric and ties are broken by id, so every chain of links ends at two towers
-    that name each other, or at a tower on its own. Each tower keeps a pointer along its chain and
-    the tower after that. Jumping to the target's own pointers doubles the distance covered, so the
-    longest chain is resolved in a logarithmic number of joins.
+    that name each other, or at a tower on its own. The smaller id of such a pair stands for the
+    area and points at itself. Every other tower jumps along the pointers of those ahead of it; each
+    pass multiplies the distance covered, so the longest chain takes a logarithmic number of passes.
     """
-    links = checkpointed(neighbors.selectExpr("*", "nvl(main_neighbor, cell_tower_id) AS target"))
-    answers = links.selectExpr("cell_tower_id AS target", "target AS answer")
-    pointers = links.join(answers, "target").selectExpr(
-        "* EXCEPT (answer)", "if(answer = cell_tower_id, least(answer, target), NULL) AS root"
-    )
-    while True:
-        onward = pointers.selectExpr("cell_tower_id AS target", "target AS next", "root AS found")
-        pointers = checkpointed(
-            pointers.join(onward, "target").selectExpr(
-                *neighbors.columns, "next AS target", "found AS root"
-            )
+    links = staged(neighbors, "main-neighbors")
+    answers = links.selectExpr("cell_tower_id AS main_neighbor", "main_neighbor AS answer")
+    tower, neighbor = F.col("cell_tower_id"), F.col("main_neighbor")
+    ends_chain = neighbor.isNull() | ((F.col("answer") == tower) & (tower < neighbor))
+    pointers = _jump(
+        links.join(answers, "main_neighbor", "left").select(
+            *links.columns, F.when(ends_chain, tower).otherwise(neighbor).alias("target")
         )
-        if pointers.where("root IS NULL").isEmpty():
-            break
-    return pointers.selectExpr(
-        *neighbors.columns,
-        "min(cell_tower_id) OVER (PARTITION BY root) AS area_id",
-        "count(*) OVER (PARTITION BY root) AS area_towers",
+    )
+    while not pointers.where("NOT arrived").isEmpty():
+        pointers = _jump(pointers)
+
+    area = Window.partitionBy("target")
+    return pointers.select(
+        *links.columns,
+        F.min(tower).over(area).alias("area_id"),
+        F.count("*").over(area).alias("area_towers"),
     )
 
 

@@ -1,14 +1,12 @@
 """Estimates from fixed-size sketches, for figures whose exact form needs a large shuffle."""
 
-from __future__ import annotations
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from celltally.functions import clock
+from celltally.functions.frames import one_row_each
+from celltally.functions.joins import lookup
 from celltally.operators import usage
-from celltally.operators.frames import aggregate
-from celltally.operators.lookup import lookup
 from celltally.selection import EVERYTHING, Selection
 from celltally.sources.star import Star
 
@@ -22,53 +20,47 @@ PERCENTILE_RANK_ERROR = 0.001
 
 
 def weekly_tower_subscribers(star: Star) -> DataFrame:
-    """Each tower's events and estimated distinct subscribers per week."""
-    weeks = aggregate(
-        star.facts,
-        ["tower_key", f"{clock.week_start(clock.utc_date('event_ts'))} AS week_start"],
-        "count(*) AS event_count",
-        f"hll_sketch_estimate(hll_sketch_agg(subscriber_key, {TOWER_SKETCH_BITS})) AS estimate",
+    """Each tower's events and estimated distinct subscribers per week, which starts on Monday."""
+    week_start = F.trunc(clock.utc_date("event_ts"), "week").alias("week_start")
+    sketch = F.hll_sketch_agg("subscriber_key", TOWER_SKETCH_BITS)
+    weeks = star.facts.groupBy("tower_key", week_start).agg(
+        F.count("*").alias("event_count"), F.hll_sketch_estimate(sketch).alias("approx_subscribers")
     )
-    return weeks.join(star.towers, "tower_key").selectExpr(
-        "cell_tower_id", "week_start", "event_count", "estimate AS approx_subscribers"
+    return weeks.join(star.towers, "tower_key").select(
+        "cell_tower_id", "week_start", "event_count", "approx_subscribers"
     )
 
 
 def daily_sketches(star: Star, period: Selection = EVERYTHING) -> DataFrame:
     """For each day of `period` and each region: its events and a sketch of its subscribers."""
-    return aggregate(
-        usage.usage_rows(star, period.only(), "event_date", "region", "subscriber_key"),
-        ["event_date", "region"],
-        "sum(event_count) AS event_count",
-        f"hll_sketch_agg(subscriber_key, {REGION_SKETCH_BITS}) AS subscribers",
+    rows = usage.usage_rows(star, period.only(), "event_date", "region", "subscriber_key")
+    return rows.groupBy("event_date", "region").agg(
+        F.sum("event_count").alias("event_count"),
+        F.hll_sketch_agg("subscriber_key", REGION_SKETCH_BITS).alias("subscribers"),
     )
 
 
 def _merged(sketches: DataFrame, *keys: str) -> DataFrame:
-    return aggregate(
-        sketches,
-        keys,
-        "nvl(sum(event_count), 0) AS event_count",
-        "hll_sketch_estimate(hll_union_agg(subscribers)) AS approx_subscribers",
+    return sketches.groupBy(*keys).agg(
+        F.zeroifnull(F.sum("event_count")).alias("event_count"),
+        F.hll_sketch_estimate(F.hll_union_agg("subscribers")).alias("approx_subscribers"),
     )
 
 
 def period_subscribers(sketches: DataFrame) -> DataFrame:
     """Distinct subscribers per day, week and month, by region and overall, from daily sketches."""
-    periods = sketches.selectExpr(
-        "*",
-        f"""stack(3, 'day', event_date, 'week', {clock.week_start("event_date")},
-                  'month', trunc(event_date, 'MM')) AS (grain, period_start)""",
-    ).withColumn("region", F.expr(f"explode(array(region, '{ALL_REGIONS}'))"))
-    return _merged(periods, "grain", "period_start", "region")
+    day = F.col("event_date")
+    starts = {"day": day, "week": F.trunc(day, "week"), "month": F.trunc(day, "month")}
+    periods = sketches.select("*", one_row_each(starts, "grain", "period_start"))
+    regions = periods.withColumn("region", F.explode(F.array("region", F.lit(ALL_REGIONS))))
+    return _merged(regions, "grain", "period_start", "region")
 
 
 def selection_subscribers(sketches: DataFrame, selection: Selection) -> DataFrame:
     """One estimate for the selection's dates and regions, from daily sketches."""
-    days = sketches.selectExpr(
-        "*", f"timestamp_seconds(unix_date(event_date) * {clock.DAY_SECONDS}L) AS day_utc"
-    )
-    return _merged(selection.keep(selection.keep_period(days, "day_utc"), "region"))
+    midnight = F.timestamp_seconds(F.unix_date("event_date").cast("long") * clock.DAY_SECONDS)
+    days = selection.keep_period(sketches.withColumn("day_utc", midnight), "day_utc")
+    return _merged(selection.keep(days, "region"))
 
 
 def heavy_subscribers(star: Star, share: float = 0.01) -> DataFrame:
@@ -79,37 +71,32 @@ def heavy_subscribers(star: Star, share: float = 0.01) -> DataFrame:
     """
     if not 0.001 <= share <= 1:
         raise ValueError("the share must lie between 0.001 and 1")
-    regions = aggregate(
-        usage.usage_rows(star, EVERYTHING, "region", "subscriber_key"),
-        ["region"],
-        "count(*) AS region_events",
-        f"approx_top_k(subscriber_key, {round(2 / share)}, {round(20 / share)}) AS frequent",
+    listed, tracked = F.lit(round(2 / share)), F.lit(round(20 / share))
+    facts = lookup(star.facts, star.towers.select("tower_key", "region"), ["tower_key"])
+    regions = facts.groupBy("region").agg(
+        F.count("*").alias("region_events"),
+        F.call_function("approx_top_k", F.col("subscriber_key"), listed, tracked).alias("frequent"),
     )
-    heavy = (
-        regions.selectExpr("*", "inline(frequent) AS (subscriber_key, approx_events)")
-        .where(f"approx_events >= {0.75 * share}D * region_events")
-        .join(star.subscribers, "subscriber_key")
+    candidates = regions.select("*", F.inline("frequent").alias("subscriber_key", "approx_events"))
+    heavy = candidates.where(F.col("approx_events") >= 0.75 * share * F.col("region_events"))
+    return heavy.join(star.subscribers, "subscriber_key").select(
+        "region", "subscriber_id", "approx_events", "region_events"
     )
-    return heavy.selectExpr("region", "subscriber_id", "approx_events", "region_events")
 
 
 def size_percentiles(star: Star) -> DataFrame:
     """Typical and extreme seconds, messages or bytes per event, by plan and usage type."""
-    sizes = star.facts.selectExpr(
-        "subscriber_key",
-        "event_type",
-        """CASE event_type WHEN 'voice' THEN nvl(duration_sec, 0)
-                           WHEN 'sms' THEN nvl(sms_count, 0)
-                           ELSE nvl(bytes_up, 0) + nvl(bytes_down, 0) END AS size""",
+    event_type = F.col("event_type")
+    size = (
+        F.when(event_type == "voice", F.zeroifnull("duration_sec"))
+        .when(event_type == "sms", F.zeroifnull("sms_count"))
+        .otherwise(F.zeroifnull("bytes_up") + F.zeroifnull("bytes_down"))
     )
-    plans = star.subscribers.selectExpr("subscriber_key", "plan_type")
-    levels, accuracy = tuple(PERCENTILES.values()), round(1 / PERCENTILE_RANK_ERROR)
-    groups = aggregate(
-        lookup(sizes, plans, "subscriber_key"),
-        ["plan_type", "event_type"],
-        "count(*) AS event_count",
-        f"percentile_approx(size, array{levels}, {accuracy}) AS sizes",
-        "max(size) AS max_size",
+    sizes = F.percentile_approx(size, list(PERCENTILES.values()), round(1 / PERCENTILE_RANK_ERROR))
+    plans = star.subscribers.select("subscriber_key", "plan_type")
+    groups = lookup(star.facts, plans, ["subscriber_key"]).groupBy("plan_type", "event_type")
+    return groups.agg(
+        F.count("*").alias("event_count"),
+        *(sizes[place].alias(name) for place, name in enumerate(PERCENTILES)),
+        F.max(size).alias("max_size"),
     )
-    named = (f"sizes[{place}] AS {name}" for place, name in enumerate(PERCENTILES))
-    return groups.selectExpr("plan_type", "event_type", "event_count", *named, "max_size")

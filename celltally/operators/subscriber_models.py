@@ -1,7 +1,5 @@
 """Models of subscribers, learned with MLlib from one row of usage totals per subscriber."""
 
-from __future__ import annotations
-
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -9,19 +7,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from celltally.functions import clock, measures
-from celltally.operators.frames import aggregate
 from celltally.sources.scratch import checkpointed
 
 SEGMENTS = 4
 RECENT_DAYS = 7
 
 _SEED = 7
-_POINTS_PER_TASK = 200_000
+_MIN_TASKS = 4
+_POINTS_PER_TASK = 100_000
 _SEGMENT_INPUTS = ("data_mb", "voice_minutes", "sms_messages")
 
 
-def _vector(*features: str) -> Column:
-    return array_to_vector(F.expr(f"CAST(array({', '.join(features)}) AS array<double>)"))
+def _vector(*features: Column) -> Column:
+    return array_to_vector(F.array(*features).cast("array<double>"))
+
+
+def _standardised(value: Column, mean: float, deviation: float) -> Column:
+    """The last digits of a distributed sum depend on the order of tasks, and are dropped."""
+    mean, deviation = round(mean, 9), round(deviation, 9)
+    return (value - mean) / deviation if deviation else F.lit(0.0)
 
 
 def usage_segments(users: DataFrame, segments: int = SEGMENTS) -> DataFrame:
@@ -31,26 +35,22 @@ def usage_segments(users: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     data, so the points are first laid out in an order that depends on nothing but their ids.
     """
     volumes = checkpointed(
-        users.selectExpr(
+        users.select(
             "subscriber_id",
-            f"double({measures.TOTAL_BYTES}) / {measures.MEGABYTE} AS data_mb",
-            "voice_seconds / 60 AS voice_minutes",
+            (measures.total_bytes().cast("double") / measures.MEGABYTE).alias("data_mb"),
+            (F.col("voice_seconds") / 60).alias("voice_minutes"),
             "sms_messages",
         )
     )
-    count, *spreads = volumes.selectExpr(
-        "count(*)",
-        *(f"struct(avg(log1p({name})), stddev_pop(log1p({name})))" for name in _SEGMENT_INPUTS),
-    ).first()
+    logarithms = [F.log1p(name) for name in _SEGMENT_INPUTS]
+    moments = (F.struct(F.avg(value), F.stddev_pop(value)) for value in logarithms)
+    count, *spreads = volumes.agg(F.count("*"), *moments).first()
     if count == 0:
-        return volumes.selectExpr("*", "0 AS segment_no")
+        return volumes.withColumn("segment_no", F.lit(0))
 
-    scores = (
-        f"(log1p({name}) - {mean!r}D) / {deviation!r}D" if deviation > 1e-12 else "0"
-        for name, (mean, deviation) in zip(_SEGMENT_INPUTS, spreads)
-    )
+    scores = (_standardised(value, *spread) for value, spread in zip(logarithms, spreads))
     points = volumes.withColumn("features", _vector(*scores))
-    ordered = points.repartition(1 + count // _POINTS_PER_TASK, "subscriber_id")
+    ordered = points.repartition(_MIN_TASKS + count // _POINTS_PER_TASK, "subscriber_id")
     learner = KMeans(k=segments, seed=_SEED, maxIter=100, tol=1e-3, predictionCol="segment_no")
     model = learner.fit(ordered.sortWithinPartitions("subscriber_id"))
     return model.transform(points).drop("features")
@@ -62,28 +62,22 @@ def activity_profiles(facts: DataFrame, subscribers: DataFrame) -> DataFrame:
     Recency is measured from the last day in the facts. Someone never seen has been quiet since
     before the first.
     """
-    days = facts.selectExpr("subscriber_key", f"unix_date({clock.utc_date('event_ts')}) AS day")
-    first_day, last_day = days.selectExpr("nvl(min(day), 0)", "nvl(max(day), 0)").first()
-    activity = aggregate(
-        days,
-        ["subscriber_key"],
-        "count(*) AS event_count",
-        f"count_if(day > {last_day - RECENT_DAYS}) AS recent_events",
-        f"{last_day} - max(day) AS quiet_days",
-        f"({last_day} - avg(day)) / {last_day - first_day + 1} AS mean_age",
+    day = F.unix_date(clock.utc_date("event_ts"))
+    first_day, last_day = facts.agg(F.zeroifnull(F.min(day)), F.zeroifnull(F.max(day))).first()
+    age, span = last_day - day, last_day - first_day + 1
+    activity = facts.groupBy("subscriber_key").agg(
+        F.count("*").alias("event_count"),
+        F.count_if(age < RECENT_DAYS).alias("recent_events"),
+        F.min(age).alias("quiet_days"),
+        (F.avg(age) / span).alias("mean_age"),
     )
-    never_seen = {
-        "event_count": 0,
-        "recent_events": 0,
-        "quiet_days": last_day - first_day + 1,
-        "mean_age": 1.0,
-    }
+    never_seen = {"event_count": 0, "recent_events": 0, "quiet_days": span, "mean_age": 1.0}
     features = _vector(
-        "log1p(event_count)",
-        "log1p(recent_events)",
-        "log1p(quiet_days)",
-        "mean_age",
-        "recent_events / (event_count + 1)",
+        F.log1p("event_count"),
+        F.log1p("recent_events"),
+        F.log1p("quiet_days"),
+        F.col("mean_age"),
+        F.col("recent_events") / (F.col("event_count") + 1),
     )
     profiles = subscribers.join(activity, "subscriber_key", "left").fillna(never_seen)
     return profiles.select("subscriber_id", "is_active", "event_count", features.alias("features"))
@@ -96,12 +90,13 @@ def inactivity_risk(profiles: DataFrame, held_out: Column) -> DataFrame:
     same smoothed rate.
     """
     profiles = checkpointed(profiles)
-    training = profiles.where(~held_out).selectExpr("features", "double(NOT is_active) AS label")
+    is_inactive = ~F.col("is_active")
+    training = profiles.where(~held_out).withColumn("label", is_inactive.cast("double"))
     scored = profiles.where(held_out)
-    examples, inactive = training.selectExpr("count(*)", "count_if(label = 1)").first()
+    examples, inactive = training.agg(F.count("*"), F.count_if(is_inactive)).first()
     if 0 < inactive < examples:
         model = LogisticRegression(regParam=0.01, maxIter=50, tol=1e-4).fit(training)
         scored = model.transform(scored).withColumn("risk", vector_to_array("probability")[1])
     else:
         scored = scored.withColumn("risk", F.lit((inactive + 1) / (examples + 2)))
-    return scored.selectExpr("subscriber_id", "is_active", "event_count", "risk")
+    return scored.select("subscriber_id", "is_active", "event_count", "risk")

@@ -1,41 +1,36 @@
 """Traffic over time, from `usage.hourly_usage` and `usage.daily_usage`."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from celltally.functions import clock, measures
-from celltally.operators.frames import aggregate, tally
-from celltally.schemas import EVENT_TYPES
+from celltally.functions.frames import one_row_each, tally, value_frame
 from celltally.selection import require_choice
 
-_DAY_TYPE = "if(is_weekend, 'Weekend', 'Weekday') AS day_type"
+
+def _day_type() -> Column:
+    return F.when(F.col("is_weekend"), "Weekend").otherwise("Weekday").alias("day_type")
 
 
 def traffic_by_type(hours: DataFrame) -> DataFrame:
     """Events per hour and usage type; a pair without traffic has no row."""
-    return hours.selectExpr("hour_utc", "event_type", "event_count")
+    return hours.select("hour_utc", "event_type", "event_count")
 
 
 def dense_trend(hours: DataFrame, grain: str = "hour") -> DataFrame:
     """One complete series per usage type over the hours or days that have any traffic."""
     require_choice("grain", grain, clock.GRAIN_SECONDS)
-    period = f"{clock.floor_to('hour_utc', clock.GRAIN_SECONDS[grain])} AS {grain}_utc"
-    series = ", ".join(
-        f"'{event_type}', {column}"
-        for event_type, column in zip(EVENT_TYPES, measures.TYPE_COUNT_COLUMNS)
-    )
-    return aggregate(hours, [period], *measures.TYPE_COUNTS).selectExpr(
-        f"{grain}_utc", f"stack({len(EVENT_TYPES)}, {series}) AS (event_type, event_count)"
-    )
+    period = clock.floor_to("hour_utc", clock.GRAIN_SECONDS[grain]).alias(f"{grain}_utc")
+    series = {name: F.col(column) for name, column in measures.TYPE_COUNT_COLUMNS.items()}
+    periods = hours.groupBy(period).agg(*measures.type_counts())
+    return periods.select(f"{grain}_utc", one_row_each(series, "event_type", "event_count"))
 
 
 def service_mix(totals: DataFrame) -> DataFrame:
     """Each usage type's events and share of all events, from any totals by `event_type`."""
-    share = measures.rounded_ratio("100 * event_count", "all_events", 1)
-    return (
-        aggregate(totals, ["event_type"], "sum(event_count) AS event_count")
-        .selectExpr("*", "sum(event_count) OVER () AS all_events")
-        .selectExpr("event_type", "event_count", f"{share} AS share_pct")
-    )
+    types = tally(["event_type"], totals.select("event_type", "event_count"))
+    all_events = F.sum("event_count").over(Window.partitionBy())
+    return types.withColumn("share_pct", measures.percent(F.col("event_count"), all_events, 1))
 
 
 def heatmap(hours: DataFrame) -> DataFrame:
@@ -43,24 +38,25 @@ def heatmap(hours: DataFrame) -> DataFrame:
     grid = hours.sparkSession.range(7 * 24, numPartitions=1).selectExpr(
         "int(id div 24) + 1 AS day_of_week", "int(id % 24) AS hour_of_day"
     )
-    traffic = hours.selectExpr(
-        f"{clock.iso_weekday(clock.utc_date('hour_utc'))} AS day_of_week",
-        f"{clock.hour_of_day('hour_utc')} AS hour_of_day",
+    traffic = hours.select(
+        clock.iso_weekday(clock.utc_date("hour_utc")).alias("day_of_week"),
+        clock.hour_of_day("hour_utc").alias("hour_of_day"),
         "event_count",
     )
-    return tally(["day_of_week", "hour_of_day"], grid, traffic).selectExpr(
-        "*", "event_count / greatest(max(event_count) OVER (), 1) AS intensity"
-    )
+    busiest = F.max("event_count").over(Window.partitionBy())
+    cells = tally(["day_of_week", "hour_of_day"], grid, traffic)
+    return cells.withColumn("intensity", F.zeroifnull(F.try_divide("event_count", busiest)))
 
 
 def day_type_usage(days: DataFrame) -> DataFrame:
     """Weekday and weekend volumes for each usage type."""
-    return aggregate(days, [_DAY_TYPE, "event_type"], *measures.SUMS).selectExpr(
-        "day_type", "event_type", "event_count", *measures.FINE_VOLUMES_GB
-    )
+    totals = days.groupBy(_day_type(), "event_type").agg(*measures.sums())
+    return totals.select("day_type", "event_type", "event_count", *measures.volumes_gb(places=3))
 
 
 def day_type_grid(days: DataFrame) -> DataFrame:
     """Event counts as a complete grid: weekday and weekend by usage type."""
-    both = days.sparkSession.sql(f"SELECT {_DAY_TYPE} FROM VALUES false, true AS t(is_weekend)")
-    return tally(["day_type"], both, aggregate(days, [_DAY_TYPE], *measures.TYPE_COUNTS))
+    both = value_frame(days.sparkSession, "is_weekend", [False, True])
+    counts = days.select("is_weekend", "event_type", "event_count")
+    complete = counts.unionByName(both, allowMissingColumns=True)
+    return complete.groupBy(_day_type()).agg(*measures.type_counts())

@@ -4,22 +4,25 @@ These are the only steps of the dashboards and reports that touch the fact table
 is shown is derived from their far smaller results.
 """
 
-from __future__ import annotations
-
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from celltally.functions import clock, measures
-from celltally.operators.frames import aggregate
-from celltally.operators.lookup import fits_broadcast, lookup
+from celltally.functions.frames import grouping_sets
+from celltally.functions.joins import fits_broadcast, lookup
 from celltally.selection import CUSTOMER_FIELDS, EVERYTHING, FIELD_COLUMNS, TOWER_FIELDS, Selection
+from celltally.sources.scratch import checkpointed
 from celltally.sources.star import Star
 
-TIME_COLUMNS = {
-    "hour_utc": clock.hour_start("event_ts"),
-    "event_date": clock.utc_date("event_ts"),
-}
+TIME_COLUMNS = {"hour_utc": clock.hour_start, "event_date": clock.utc_date}
+DATA_ONLY = Selection(event_type="data")
+
+# The grains at which a `Rollup` can keep totals.
+BY_TOWER = ("tower_key", "subscriber_key")
+BY_HOUR = ("hour_utc", "date_key", "event_type")
+BY_SUBSCRIBER = ("subscriber_key", "event_type")
 
 
 def selected_facts(star: Star, selection: Selection) -> DataFrame:
@@ -47,38 +50,39 @@ def usage_rows(star: Star, selection: Selection, *columns: str) -> DataFrame:
     facts are first totalled per subscriber, which shrinks the join and removes its skew; a row may
     therefore stand for many facts.
     """
-    times = [f"{value} AS {name}" for name, value in TIME_COLUMNS.items() if name in columns]
-    rows = selected_facts(star, selection).selectExpr("*", *times, *measures.FACT_USAGE)
+    times = (cut("event_ts").alias(name) for name, cut in TIME_COLUMNS.items() if name in columns)
+    rows = selected_facts(star, selection).select("*", *times, *measures.fact_usage())
 
     of_tower = _columns_of(TOWER_FIELDS, columns)
     if of_tower or selection.restricts(*TOWER_FIELDS):
-        towers = selection.keep(star.towers, *TOWER_FIELDS).selectExpr("tower_key", *of_tower)
-        rows = lookup(rows, towers, "tower_key")
+        towers = selection.keep(star.towers, *TOWER_FIELDS).select("tower_key", *of_tower)
+        rows = lookup(rows, towers, ["tower_key"])
 
     of_customer = _columns_of(CUSTOMER_FIELDS, columns)
     if of_customer or selection.restricts(*CUSTOMER_FIELDS):
-        customers = selected_subscribers(star, selection).selectExpr("subscriber_key", *of_customer)
+        customers = selected_subscribers(star, selection).select("subscriber_key", *of_customer)
         if fits_broadcast(customers):
-            return rows.join(customers.hint("broadcast"), "subscriber_key")
-        keys = dict.fromkeys(["subscriber_key", *(c for c in columns if c not in of_customer)])
-        return aggregate(rows, list(keys), *measures.TOTALS).join(customers, "subscriber_key")
+            return rows.join(F.broadcast(customers), "subscriber_key")
+        keys = dict.fromkeys(key for key in ("subscriber_key", *columns) if key not in of_customer)
+        return rows.groupBy(*keys).agg(*measures.totals()).join(customers, "subscriber_key")
     return rows
 
 
 def usage_by(star: Star, selection: Selection, *columns: str) -> DataFrame:
     """The selected facts summed by `columns`."""
-    return aggregate(usage_rows(star, selection, *columns), columns, *measures.SUMS)
+    return usage_rows(star, selection, *columns).groupBy(*columns).agg(*measures.sums())
 
 
 def reach_by(star: Star, selection: Selection, *columns: str) -> DataFrame:
     """Like `usage_by`, with the exact `active_towers` and `unique_subscribers` of each row."""
-    return with_reach(usage_by(star, selection, *columns, "tower_key", "subscriber_key"), *columns)
+    rows = usage_rows(star, selection, *columns, "tower_key", "subscriber_key")
+    return with_reach(rows, *columns)
 
 
 def with_reach(rows: DataFrame, *columns: str) -> DataFrame:
     """Sum usage rows by `columns`, counting their distinct towers and subscribers."""
-    distinct_counts = (measures.ACTIVE_TOWERS, measures.UNIQUE_SUBSCRIBERS)
-    return aggregate(rows, columns, *measures.SUMS, *distinct_counts)
+    distinct_counts = (measures.active_towers(), measures.unique_subscribers())
+    return rows.groupBy(*columns).agg(*measures.sums(), *distinct_counts)
 
 
 def hourly_usage(star: Star, selection: Selection = EVERYTHING) -> DataFrame:
@@ -93,13 +97,60 @@ def daily_usage(star: Star, selection: Selection = EVERYTHING) -> DataFrame:
 
 def tower_usage(star: Star, selection: Selection = EVERYTHING) -> DataFrame:
     """Totals and `unique_subscribers` of each tower with traffic, with the tower's columns."""
-    rows = usage_rows(star, selection, "tower_key", "subscriber_key")
-    totals = aggregate(rows, ["tower_key"], *measures.TOTALS, measures.UNIQUE_SUBSCRIBERS)
+    rows = usage_rows(star, selection, *BY_TOWER)
+    totals = rows.groupBy("tower_key").agg(*measures.totals(), measures.unique_subscribers())
     return totals.join(star.towers, "tower_key")
 
 
 def subscriber_usage(star: Star, selection: Selection = EVERYTHING) -> DataFrame:
     """Totals and counts by type of each subscriber with traffic, with the subscriber's columns."""
-    rows = usage_rows(star, selection, "subscriber_key", "event_type")
-    totals = aggregate(rows, ["subscriber_key"], *measures.TOTALS, *measures.TYPE_COUNTS)
+    return _per_subscriber(star, usage_rows(star, selection, *BY_SUBSCRIBER))
+
+
+def _per_subscriber(star: Star, rows: DataFrame) -> DataFrame:
+    totals = rows.groupBy("subscriber_key").agg(*measures.totals(), *measures.type_counts())
     return totals.join(star.subscribers, "subscriber_key")
+
+
+class Rollup:
+    """The selected facts totalled at several grains in one scan, for a whole report to draw on.
+
+    The totals are computed at once and checkpointed. Each method needs the grain that it names.
+    """
+
+    def __init__(self, star: Star, selection: Selection, *grains: Sequence[str]):
+        self.star = star
+        self.selection = selection
+        keys = list(dict.fromkeys(key for grain in grains for key in grain))
+        totals = grouping_sets(usage_rows(star, selection, *keys), grains).agg(*measures.totals())
+        if BY_TOWER in grains:
+            # A tower's rows, one for each of its subscribers, fold into one row with their number.
+            outside_towers = F.when(F.isnull("tower_key"), F.col("subscriber_key"))
+            totals = (
+                totals.withColumn("subscriber_key", outside_towers)
+                .groupBy(*keys)
+                .agg(*measures.totals(), F.count("*").alias("unique_subscribers"))
+            )
+        self._totals = checkpointed(totals)
+
+    def towers(self) -> DataFrame:
+        """From `BY_TOWER`, the same as `tower_usage`."""
+        return self._totals.join(self.star.towers, "tower_key")
+
+    def hours(self) -> DataFrame:
+        """From `BY_HOUR`, the same as `hourly_usage`."""
+        return self._totals.where("hour_utc IS NOT NULL")
+
+    def days(self, types: Selection = EVERYTHING) -> DataFrame:
+        """From `BY_HOUR`, totals of the selected usage `types` with the calendar's columns."""
+        return types.keep(self.hours(), "event_type").join(self.star.calendar, "date_key")
+
+    def users(self, types: Selection = EVERYTHING) -> DataFrame:
+        """From `BY_SUBSCRIBER`, the same as `subscriber_usage` of the selected usage `types`."""
+        return _per_subscriber(self.star, types.keep(self._totals, "event_type"))
+
+    def overall(self) -> DataFrame:
+        """From `BY_TOWER`, the one row of `reach_by`; its subscribers need `BY_SUBSCRIBER`."""
+        of_tower = F.isnotnull("tower_key")
+        once = {name: F.when(of_tower, F.col(name)) for name in measures.ADDITIVE_COLUMNS}
+        return with_reach(self._totals.withColumns(once))

@@ -2,11 +2,18 @@
 
 Input is a frame of `run_start` (the interval a line landed in) and `raw_record`. All of this is
 row-by-row built-in expressions: it needs no shuffle and works on streams as well.
+
+The JSON parse and the verdict each go through a generator that yields a single row. As plain
+projections they would be copied into every filter that Catalyst pushes through them, and run many
+times for each line.
 """
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from celltally.functions.frames import all_of, any_of, names_where
 from celltally.intervals import INTERVAL_SECONDS
 from celltally.schemas import (
     EVENT_COLUMNS,
@@ -18,11 +25,10 @@ from celltally.schemas import (
     TOWER_ID_FORMAT,
 )
 
+FIELDS = (*REQUIRED_FIELDS, *METRIC_TYPES)
 MALFORMED = "malformed_json"
 OUTSIDE_INTERVAL = "event_ts_outside_run_interval"
 
-HAS_TEXT = r"(raw_record RLIKE r'(?U)\S')"
-
 # The only accepted spellings of a time and of an integer. The calendar has no year 0000.
 _TIMESTAMP_FORMAT = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z"
 _INTEGER_FORMAT = "-?[0-9]+"
@@ -35,86 +41,107 @@ _METRIC_MINIMA = {
 }
 
 # Every field is read as text, which keeps a value of the wrong type distinct from a null.
-_JSON_SCHEMA = ", ".join(f"{name} string" for name in (*REQUIRED_FIELDS, *METRIC_TYPES, "unread"))
+_JSON_SCHEMA = ", ".join(f"{name} string" for name in (*FIELDS, "unread"))
 _STRICT_JSON = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": "unread",
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
 }
+_TEXT_COLUMNS = {field: f"{field}_text" for field in FIELDS}
 
 
-def _written_as(field: str, pattern: str) -> str:
-    return rf"json.{field} RLIKE r'\A{pattern}\z'"
-
-
-def _typed(field: str, pattern: str, sql_type: str) -> str:
-    value = f"try_cast(json.{field} AS {sql_type})"
-    return f"if({_written_as(field, pattern)}, {value}, NULL) AS {field}"
-
-
-def _metrics_suit_type() -> str:
-    branches = []
-    for event_type, minima in _METRIC_MINIMA.items():
-        demands = (
-            f"{metric} >= {minima[metric]}" if metric in minima else f"json.{metric} IS NULL"
-            for metric in METRIC_TYPES
-        )
-        branches.append(f"WHEN '{event_type}' THEN {' AND '.join(demands)}")
-    return f"CASE event_type {' '.join(branches)} END"
-
-
-# Each reason, in reporting order, with what must be true of a line to avoid it.
-_RULES = {
-    MALFORMED: "NOT is_malformed",
-    "missing_required_field": " AND ".join(f"trim(json.{name}) != ''" for name in REQUIRED_FIELDS),
-    "invalid_event_id": _written_as("event_id", EVENT_ID_FORMAT),
-    "invalid_subscriber_id": _written_as("subscriber_id", SUBSCRIBER_ID_FORMAT),
-    "invalid_cell_tower_id": _written_as("cell_tower_id", TOWER_ID_FORMAT),
-    "invalid_event_type": f"event_type IN {EVENT_TYPES}",
-    "invalid_event_ts": "event_ts IS NOT NULL",
-    OUTSIDE_INTERVAL: (
-        "event_ts IS NULL OR "
-        f"unix_seconds(event_ts) - unix_seconds(run_start) BETWEEN 0 AND {INTERVAL_SECONDS - 1}"
-    ),
-    "invalid_event_metrics": _metrics_suit_type(),
-}
-REASONS = tuple(_RULES)
-
-
-def _with_fields(lines: DataFrame) -> DataFrame:
-    # Exploding a one-element array pins the parse down: as a plain projection it would be copied
-    # into every filter that Catalyst pushes through it, and run many times per line.
-    parsed = F.from_json("raw_record", _JSON_SCHEMA, _STRICT_JSON)
-    return lines.withColumn("json", F.explode(F.array(parsed))).selectExpr(
-        "*",
-        "json IS NULL OR json.unread IS NOT NULL AS is_malformed",
-        *(f"json.{name} AS {name}" for name in REQUIRED_FIELDS if name != "event_ts"),
-        _typed("event_ts", _TIMESTAMP_FORMAT, "timestamp"),
-        *(_typed(name, _INTEGER_FORMAT, sql_type) for name, sql_type in METRIC_TYPES.items()),
+def has_text() -> Column:
+    """True for a line that isn't empty or only white space."""
+    return F.col("raw_record").rlike(r"(?U)\S")
+
+
+def _text(field: str) -> Column:
+    return F.col(_TEXT_COLUMNS[field])
+
+
+def _written_as(field: str, pattern: str) -> Column:
+    return _text(field).rlike(rf"\A{pattern}\z")
+
+
+@cache
+def _whole_texts() -> dict[str, Column]:
+    """The parser keeps the fields ahead of some syntax errors; a malformed line is to have none."""
+    is_object = F.col("unread").isNull() & F.col("raw_record").contains("{")
+    texts = {column: F.when(is_object, F.col(column)) for column in _TEXT_COLUMNS.values()}
+    return texts | {"is_malformed": ~is_object.eqNullSafe(True)}
+
+
+@cache
+def _typed_fields() -> dict[str, Column]:
+    def converted(field: str, pattern: str, sql_type: str) -> Column:
+        return F.when(_written_as(field, pattern), _text(field).try_cast(sql_type))
+
+    fields = {field: _text(field) for field in REQUIRED_FIELDS}
+    fields["event_ts"] = converted("event_ts", _TIMESTAMP_FORMAT, "timestamp")
+    for metric, sql_type in METRIC_TYPES.items():
+        fields[metric] = converted(metric, _INTEGER_FORMAT, sql_type)
+    return fields
+
+
+def _has_metrics_of(event_type: str) -> Column:
+    minima = _METRIC_MINIMA[event_type]
+    return (F.col("event_type") == event_type) & all_of(
+        F.col(metric) >= minima[metric] if metric in minima else _text(metric).isNull()
+        for metric in METRIC_TYPES
     )
 
 
+@cache
+def _broken_rules() -> Column:
+    offset = F.unix_seconds("event_ts") - F.unix_seconds("run_start")
+    # Each reason, in reporting order, with what must be true of a line to avoid it.
+    demands = {
+        MALFORMED: ~F.col("is_malformed"),
+        "missing_required_field": all_of(F.ltrim(_text(name)) != "" for name in REQUIRED_FIELDS),
+        "invalid_event_id": _written_as("event_id", EVENT_ID_FORMAT),
+        "invalid_subscriber_id": _written_as("subscriber_id", SUBSCRIBER_ID_FORMAT),
+        "invalid_cell_tower_id": _written_as("cell_tower_id", TOWER_ID_FORMAT),
+        "invalid_event_type": F.col("event_type").isin(*EVENT_TYPES),
+        "invalid_event_ts": F.col("event_ts").isNotNull(),
+        OUTSIDE_INTERVAL: F.col("event_ts").isNull() | offset.between(0, INTERVAL_SECONDS - 1),
+        "invalid_event_metrics": any_of(map(_has_metrics_of, EVENT_TYPES)),
+    }
+    return names_where({reason: ~demand.eqNullSafe(True) for reason, demand in demands.items()})
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add `is_malformed` and the nine typed fields. What cannot be read is null; nothing fails."""
-    return _with_fields(lines).drop("json")
+    """Add `is_malformed` and the nine `FIELDS`, typed and as written (`<field>_text`).
+
+    What cannot be read is null; nothing fails.
+    """
+    record = F.from_json("raw_record", _JSON_SCHEMA, _STRICT_JSON)
+    texts = lines.select("*", F.inline(F.array(record)).alias(*_TEXT_COLUMNS.values(), "unread"))
+    return texts.withColumns(_whole_texts()).withColumns(_typed_fields()).drop("unread")
+
+
+def check_parsed(parsed: DataFrame) -> DataFrame:
+    """Add `invalid_reasons` (every broken rule, in order) and `is_valid` to parsed lines."""
+    checked = parsed.withColumn("invalid_reasons", F.explode(F.array(_broken_rules())))
+    is_valid = F.size("invalid_reasons") == 0
+    return checked.withColumn("is_valid", is_valid).drop(*_TEXT_COLUMNS.values())
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
-    """Parse the lines, and add `invalid_reasons` (every broken rule, in order) and `is_valid`."""
-    verdicts = ", ".join(f"if({demand}, '', '{reason}')" for reason, demand in _RULES.items())
-    return (
-        _with_fields(lines)
-        .selectExpr("*", f"explode(array(array_remove(array({verdicts}), ''))) AS invalid_reasons")
-        .selectExpr("* EXCEPT (json)", "size(invalid_reasons) = 0 AS is_valid")
-    )
+    """Parse the lines and check them."""
+    return check_parsed(parse_lines(lines))
 
 
 def valid_events(checked: DataFrame) -> DataFrame:
     """The typed events of the valid lines, repeats included."""
-    return checked.where("is_valid").selectExpr("run_start", *EVENT_COLUMNS)
+    return checked.where("is_valid").select("run_start", *EVENT_COLUMNS)
 
 
 def rejected_lines(checked: DataFrame) -> DataFrame:
     """The invalid lines, untouched, with their reasons."""
-    return checked.where("NOT is_valid").selectExpr("run_start", "raw_record", "invalid_reasons")
+    return checked.where("NOT is_valid").select("run_start", "raw_record", "invalid_reasons")
+
+
+def without_valid_text(checked: DataFrame) -> DataFrame:
+    """Checked lines fit for caching: only rejected ones keep their text, the widest column."""
+    return checked.withColumn("raw_record", F.when(~F.col("is_valid"), F.col("raw_record")))

@@ -1,9 +1,10 @@
 """Jobs on raw lines that leave the fact table alone."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from celltally.functions.frames import cached, intervals_of
 from celltally.operators import validation
-from celltally.operators.frames import aggregate, cached, intervals_of
 from celltally.operators.resplit import resplit_hours
 from celltally.sources.interval_folders import Quarantine, RawLogs
 from celltally.sources.scratch import checkpointed
@@ -11,11 +12,8 @@ from celltally.sources.scratch import checkpointed
 
 def write_quarantine(lines: DataFrame, quarantine: Quarantine) -> None:
     """Replace the quarantine of every interval in `lines` by its rejected lines, even by none."""
-    checked = validation.check_lines(lines).selectExpr(
-        "run_start", "is_valid", "invalid_reasons", "if(is_valid, NULL, raw_record) AS raw_record"
-    )
-    with cached(checked):
-        quarantine.replace(validation.rejected_lines(checked), intervals_of(checked))
+    with cached(validation.rejected_lines(validation.check_lines(lines))) as rejected:
+        quarantine.replace(rejected, intervals_of(lines))
 
 
 def resplit_hourly_files(lines: DataFrame, target: RawLogs) -> DataFrame:
@@ -25,14 +23,12 @@ def resplit_hourly_files(lines: DataFrame, target: RawLogs) -> DataFrame:
     """
     if set(lines.inputFiles()) & set(target.read().inputFiles()):
         raise ValueError("the original files must stay as they are; choose another target")
-    checked = validation.check_lines(resplit_hours(lines))
-    with cached(checked.selectExpr("run_start", "raw_record", "moved", "is_valid")) as resplit:
-        target.replace(resplit.selectExpr("run_start", "raw_record"))
-        counts = aggregate(
-            resplit,
-            ["run_start"],
-            "count(*) AS raw_rows",
-            "count_if(moved) AS moved_in",
-            "count_if(is_valid) AS valid_rows",
+    checked = validation.check_parsed(resplit_hours(validation.parse_lines(lines)))
+    with cached(checked.select("run_start", "raw_record", "moved", "is_valid")) as resplit:
+        target.replace(resplit)
+        counts = resplit.groupBy("run_start").agg(
+            F.count("*").alias("raw_rows"),
+            F.count_if("moved").alias("moved_in"),
+            F.count_if("is_valid").alias("valid_rows"),
         )
         return checkpointed(counts)

@@ -1,34 +1,37 @@
 """Set a warehouse up and keep its dimensions current. Every job here can be repeated safely."""
 
-from __future__ import annotations
-
 import logging
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from celltally import schemas
 from celltally.functions import clock
+from celltally.functions.frames import intervals_of
 from celltally.operators import dimensions, keys, validation
-from celltally.operators.frames import aggregate, intervals_of
 from celltally.plans.load import LoadJob
 from celltally.session import concurrently
 from celltally.sources import files
 from celltally.sources.scratch import checkpointed
 from celltally.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
-_NATURAL_AND_SURROGATE_KEYS = {
-    schemas.SUBSCRIBERS: ("subscriber_id", "subscriber_key"),
-    schemas.TOWERS: ("cell_tower_id", "tower_key"),
-}
-_FED_DIMENSIONS = {schemas.SUBSCRIBER_FEED: schemas.SUBSCRIBERS, schemas.TOWER_FEED: schemas.TOWERS}
 SEEDS = {
     schemas.SUBSCRIBERS: dimensions.seed_subscribers,
     schemas.TOWERS: dimensions.seed_towers,
     schemas.CALENDAR: dimensions.calendar_days,
 }
+FED_DIMENSIONS = {schemas.SUBSCRIBER_FEED: schemas.SUBSCRIBERS, schemas.TOWER_FEED: schemas.TOWERS}
+
+_NATURAL_KEYS = {
+    schemas.SUBSCRIBERS: "subscriber_id",
+    schemas.TOWERS: "cell_tower_id",
+    schemas.CALENDAR: "date_key",
+}
+_SURROGATE_KEYS = {schemas.SUBSCRIBERS: "subscriber_key", schemas.TOWERS: "tower_key"}
+
+log = logging.getLogger(__name__)
 
 
 def migrate(warehouse: Warehouse) -> None:
@@ -41,8 +44,7 @@ def migrate(warehouse: Warehouse) -> None:
     source = metrics if metrics.exists() else legacy
     if source.exists():
         runs = source.read_as_stored()
-        outdated = "run_hour" in runs.columns and "run_start" not in runs.columns
-        if outdated:
+        if "run_hour" in runs.columns and "run_start" not in runs.columns:
             metrics.write(runs.withColumnRenamed("run_hour", "run_start"))
         elif source is legacy:
             metrics.write(runs)
@@ -53,59 +55,52 @@ def migrate(warehouse: Warehouse) -> None:
 
 
 def merge_dimension(warehouse: Warehouse, name: str, changes: DataFrame) -> DataFrame:
-    """Upsert `changes` into a stored dimension and return it with each row's `change_kind`."""
-    table = warehouse.table(name)
-    if name == schemas.CALENDAR:
-        merged = dimensions.upsert(table.read(), changes, ["date_key"])
+    """Upsert `changes` into a stored dimension, creating it if need be.
+
+    Returns what the dimension then holds, led by its natural key and with each `change_kind`.
+    """
+    table, natural_key = warehouse.table(name), _NATURAL_KEYS[name]
+    stored = table.read()
+    if name in _SURROGATE_KEYS:
+        table.write(dimensions.upsert_dimension(stored, changes, natural_key, _SURROGATE_KEYS[name]))
     else:
-        merged = dimensions.upsert_dimension(
-            table.read(), changes, *_NATURAL_AND_SURROGATE_KEYS[name]
-        )
-    table.write(merged)
-    return table.read_with_changes()
+        table.write(dimensions.upsert(stored, changes, [natural_key]))
+    merged = table.read_with_changes()
+    return merged.select(natural_key, *(name for name in merged.columns if name != natural_key))
 
 
-def seed_dimension(warehouse: Warehouse, name: str) -> int:
-    """Merge the standard rows into a dimension, creating it if need be; returns their number."""
+def seed_dimension(warehouse: Warehouse, name: str) -> tuple[DataFrame, int]:
+    """Merge the standard rows into a dimension. Returns it, and the number of rows seeded."""
     merged = merge_dimension(warehouse, name, SEEDS[name](warehouse.spark))
     seeded = merged.where("change_kind != 'kept'").count()
     log.info("seeded %d rows into %s", seeded, name)
-    return seeded
+    return merged.drop("change_kind"), seeded
 
 
 def merge_feed(warehouse: Warehouse, feed_name: str, feed: DataFrame) -> DataFrame:
     """Merge a subscriber or tower feed into its dimension, setting rows with nulls aside."""
-    name = _FED_DIMENSIONS[feed_name]
-    changes = dimensions.latest_feed_rows(feed, _NATURAL_AND_SURROGATE_KEYS[name][0])
-    rejected = dimensions.incomplete_feed_rows(feed)
-    merged, _ = concurrently(
-        warehouse.spark,
-        [
-            partial(merge_dimension, warehouse, name, changes),
-            partial(warehouse.rejected_rows(feed_name).write, rejected),
-        ],
-    )
+    name = FED_DIMENSIONS[feed_name]
+    changes = dimensions.latest_feed_rows(feed, _NATURAL_KEYS[name])
+    writes = [
+        partial(merge_dimension, warehouse, name, changes),
+        partial(warehouse.rejected_rows(feed_name).write, dimensions.incomplete_feed_rows(feed)),
+    ]
+    merged, _ = concurrently(warehouse.spark, writes)
     return merged
 
 
 def _unresolved_counts(lines: DataFrame, warehouse: Warehouse, name: str) -> DataFrame:
-    return aggregate(
-        keys.resolve_keys(validation.check_lines(lines), warehouse.star()),
-        ["run_start"],
-        "count_if(is_valid) AS valid_rows",
-        f"count_if({keys.IS_UNRESOLVED}) AS {name}",
-    )
+    resolved = keys.resolve_keys(validation.check_lines(lines), warehouse.star())
+    return keys.unresolved_counts(resolved).withColumnRenamed("unresolved", name)
 
 
 def retry_blocked(
-    warehouse: Warehouse, feeds: dict[str, DataFrame], lines: DataFrame | None = None
+    warehouse: Warehouse, lines: DataFrame, feeds: Mapping[str, DataFrame]
 ) -> DataFrame:
-    """Merge the feeds, then load again the intervals that only a dimension miss had held up.
+    """Merge the feeds, then load the intervals of `lines` that a dimension miss no longer blocks.
 
-    Looks at `lines`, or else at all raw folders. Returns every interval that had unresolved lines,
-    with their number before and after the merge.
+    Returns every interval that had unresolved lines, with their number before and after the merge.
     """
-    lines = warehouse.raw.read() if lines is None else lines
     before = _unresolved_counts(lines, warehouse, "unresolved_before")
     before = checkpointed(before.where("unresolved_before > 0"))
     concurrently(warehouse.spark, (partial(merge_feed, warehouse, *feed) for feed in feeds.items()))
@@ -113,7 +108,7 @@ def retry_blocked(
     blocked = lines.where(clock.within_intervals("run_start", intervals_of(before)))
     after = _unresolved_counts(blocked, warehouse, "unresolved_after").drop("valid_rows")
     report = checkpointed(
-        before.join(after, "run_start").selectExpr("*", "unresolved_after = 0 AS now_resolves")
+        before.join(after, "run_start").withColumn("now_resolves", F.col("unresolved_after") == 0)
     )
     if repaired := intervals_of(report.where("now_resolves")):
         LoadJob(warehouse, lines=lines).run(repaired)

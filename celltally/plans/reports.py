@@ -1,23 +1,21 @@
 """Dashboards and reports.
 
-Each is a mapping from section names to DataFrames, for `outputs.publish`. The facts are rolled up
-once, in a single pass, and every section is drawn from that result.
+Each is a mapping from section names to DataFrames, for `outputs.publish`. The selected facts are
+rolled up in a single pass, and the sections are drawn from that result.
 """
 
-from __future__ import annotations
-
-from dataclasses import dataclass, replace
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from celltally.functions import clock, measures
-from celltally.operators import compare, cross, customers, filters, network, quality, traffic, usage
-from celltally.operators.frames import aggregate, aggregate_sets, side_by_side
+from celltally.functions import clock
+from celltally.functions.frames import side_by_side
+from celltally.operators import compare, cross, customers, filters, network, runs, traffic, usage
+from celltally.operators.usage import BY_HOUR, BY_SUBSCRIBER, BY_TOWER, Rollup
 from celltally.selection import CUSTOMER_FIELDS, EVERYTHING, Selection, require_choice
 from celltally.session import concurrently
-from celltally.sources.scratch import checkpointed
 from celltally.sources.star import Star
 
 Sections = dict[str, DataFrame]
@@ -25,95 +23,26 @@ Sections = dict[str, DataFrame]
 DEFAULT_CROSS = cross.CrossChoice("region", "event_type", "events")
 
 
-@dataclass(frozen=True)
-class _NetworkTotals:
-    overall: DataFrame
-    towers: DataFrame
-    hours: DataFrame
-
-
-def _network_totals(star: Star, selection: Selection) -> _NetworkTotals:
-    sets = [["subscriber_key"], ["tower_key", "subscriber_key"], ["hour_utc", "event_type"]]
-    rows = usage.usage_rows(star, selection, *sets[1], *sets[2])
-    totals = checkpointed(
-        aggregate(
-            aggregate_sets(rows, sets, *measures.TOTALS),
-            ["tower_key", "hour_utc", "event_type"],
-            *measures.TOTALS,
-            "count(subscriber_key) AS unique_subscribers",
-        )
-    )
-    is_overall = "FILTER (WHERE tower_key IS NULL AND hour_utc IS NULL)"
-    columns = (*measures.ADDITIVE_COLUMNS, "unique_subscribers")
-    return _NetworkTotals(
-        overall=totals.selectExpr(
-            *(f"sum({column}) {is_overall} AS {column}" for column in columns),
-            "count(tower_key) AS active_towers",
-        ),
-        towers=totals.join(star.towers, "tower_key"),
-        hours=totals.where("hour_utc IS NOT NULL"),
-    )
-
-
 def network_dashboard(star: Star, selection: Selection = EVERYTHING) -> Sections:
     """The thirteen network cards, six of them in `headline`. Dates, types and regions apply."""
     selection = selection.only("event_type", "region")
-    totals = _network_totals(star, selection)
-    return {
-        "headline": side_by_side(
-            network.network_kpis(totals.overall).drop("subscribers_with_traffic"),
-            quality.latest_quality(star.run_metrics, selection).select("quarantine_rate_pct"),
-        ),
-        "hourly_traffic_by_type": traffic.traffic_by_type(totals.hours),
-        "service_mix_share": traffic.service_mix(totals.hours),
-        "regional_performance": network.regional_performance(totals.towers),
-        "tower_coverage_map": network.coverage_map(totals.towers),
-        "top_towers": network.top_towers(totals.towers),
-        "tower_performance_detail": network.tower_detail(totals.towers),
-        "quarantine_rate_trend": quality.quarantine_trend(star.run_metrics, selection),
-    }
-
-
-def network_report(star: Star, selection: Selection = EVERYTHING, grain: str = "hour") -> Sections:
-    """The network report, to which all six filter fields apply."""
-    require_choice("grain", grain, clock.GRAIN_SECONDS)
-    totals = _network_totals(star, selection)
-    towers = network.tower_table(totals.towers)
+    rollup = Rollup(star, selection, BY_TOWER, BY_HOUR)
+    towers, hours = rollup.towers(), rollup.hours()
     return {
         "headline": side_by_side(
-            network.network_kpis(totals.overall),
-            quality.latest_quality(star.run_metrics, selection),
+            network.network_kpis(rollup.overall()).drop("subscribers_with_traffic"),
+            runs.latest_quality(star.run_metrics, selection).select("quarantine_rate_pct"),
         ),
-        "traffic_trend": traffic.dense_trend(totals.hours, grain),
-        "heatmap": traffic.heatmap(totals.hours),
-        "regions": network.regional_performance(totals.towers),
-        "service_mix": traffic.service_mix(totals.hours),
-        "towers": towers,
-        "top_towers": towers.where(f"rank_no <= {network.TOP_TOWERS}"),
-        "quarantine_trend": quality.quarantine_trend(star.run_metrics, selection),
+        "hourly_traffic_by_type": traffic.traffic_by_type(hours),
+        "service_mix_share": traffic.service_mix(hours),
+        "regional_performance": network.regional_performance(towers),
+        "tower_coverage_map": network.coverage_map(towers),
+        "top_towers": network.top_towers(towers),
+        "tower_performance_detail": network.tower_detail(towers),
+        "quarantine_rate_trend": runs.quarantine_trend(star.run_metrics, selection),
     }
 
 
-@dataclass(frozen=True)
-class _CustomerTotals:
-    star: Star
-    by_type: DataFrame
-
-    def users(self, selection: Selection = EVERYTHING) -> DataFrame:
-        rows = selection.keep(self.by_type, "event_type").where("subscriber_key IS NOT NULL")
-        totals = aggregate(rows, ["subscriber_key"], *measures.TOTALS, *measures.TYPE_COUNTS)
-        return totals.join(self.star.subscribers, "subscriber_key")
-
-    def days(self, selection: Selection = EVERYTHING) -> DataFrame:
-        return selection.keep(self.by_type, "event_type").join(self.star.calendar, "date_key")
-
-
-def _customer_totals(star: Star, selection: Selection) -> _CustomerTotals:
-    rows = usage.usage_rows(star, selection, "subscriber_key", "date_key", "event_type")
-    sets = [["subscriber_key", "event_type"], ["date_key", "event_type"]]
-    return _CustomerTotals(star, checkpointed(aggregate_sets(rows, sets, *measures.TOTALS)))
-
-
 def customer_dashboard(star: Star, selection: Selection = EVERYTHING) -> Sections:
     """The nine customer cards, four of them in `headline`.
 
@@ -122,19 +51,43 @@ def customer_dashboard(star: Star, selection: Selection = EVERYTHING) -> Section
     """
     any_type = selection.only("plan", "city")
     subscribers = usage.selected_subscribers(star, any_type)
-    totals = _customer_totals(star, any_type)
-    all_users, users = totals.users(), totals.users(selection)
+    rollup = Rollup(star, any_type, BY_SUBSCRIBER, BY_HOUR)
+    all_users, users = rollup.users(), rollup.users(types=selection)
     dated = selection.is_dated
     return {
         "headline": customers.dashboard_kpis(subscribers, all_users, dated),
         "plan_data_of_data_users": customers.plan_data_card(subscribers, all_users, dated),
         "subscribers_by_city": customers.city_sizes(subscribers),
-        "weekday_weekend_usage": traffic.day_type_usage(totals.days(selection)),
+        "weekday_weekend_usage": traffic.day_type_usage(rollup.days(types=selection)),
         "top_subscribers": customers.top_subscribers(users),
         "subscriber_usage_detail": customers.subscriber_detail(users),
     }
 
 
+def network_report(star: Star, selection: Selection = EVERYTHING, grain: str = "hour") -> Sections:
+    """The network report, to which all six filter fields apply."""
+    require_choice("grain", grain, clock.GRAIN_SECONDS)
+    return _network_sections(Rollup(star, selection, BY_TOWER, BY_HOUR, BY_SUBSCRIBER), grain)
+
+
+def _network_sections(rollup: Rollup, grain: str) -> Sections:
+    run_metrics, selection = rollup.star.run_metrics, rollup.selection
+    towers, hours = rollup.towers(), rollup.hours()
+    tower_table = network.tower_table(towers)
+    return {
+        "headline": side_by_side(
+            network.network_kpis(rollup.overall()), runs.latest_quality(run_metrics, selection)
+        ),
+        "traffic_trend": traffic.dense_trend(hours, grain),
+        "heatmap": traffic.heatmap(hours),
+        "regions": network.regional_performance(towers),
+        "service_mix": traffic.service_mix(hours),
+        "towers": tower_table,
+        "top_towers": tower_table.where(F.col("rank_no") <= network.TOP_TOWERS),
+        "quarantine_trend": runs.quarantine_trend(run_metrics, selection),
+    }
+
+
 def plan_data(star: Star, selection: Selection = EVERYTHING) -> DataFrame:
     """Data use per plan over all selected subscribers. Only dates and customer fields apply."""
     data_only = replace(selection.only(*CUSTOMER_FIELDS), event_type="data")
@@ -145,19 +98,43 @@ def plan_data(star: Star, selection: Selection = EVERYTHING) -> DataFrame:
 
 def customer_report(star: Star, selection: Selection = EVERYTHING) -> Sections:
     """The customer report. Figures on the customer base follow only the customer fields."""
-    subscribers = usage.selected_subscribers(star, selection)
-    totals = _customer_totals(star, selection)
-    users = totals.users()
+    return _customer_sections(Rollup(star, selection, BY_SUBSCRIBER, BY_HOUR))
+
+
+def _customer_sections(rollup: Rollup) -> Sections:
+    star, selection = rollup.star, rollup.selection
+    subscribers, users = usage.selected_subscribers(star, selection), rollup.users()
+    if selection == selection.only(*CUSTOMER_FIELDS):
+        data_per_plan = customers.plan_data_of_all(subscribers, rollup.users(types=usage.DATA_ONLY))
+    else:
+        data_per_plan = plan_data(star, selection)
     return {
         "headline": side_by_side(customers.base_size(subscribers), customers.usage_averages(users)),
         "plan_usage": customers.plan_usage(users),
-        "plan_data_all_subscribers": plan_data(star, selection),
+        "plan_data_all_subscribers": data_per_plan,
         "subscribers_by_city": customers.city_sizes(subscribers),
-        "weekday_weekend": traffic.day_type_grid(totals.days()),
+        "weekday_weekend": traffic.day_type_grid(rollup.days()),
         "top_subscribers": customers.subscriber_table(users),
     }
 
 
+def _prefixed(part: str, sections: Sections) -> Sections:
+    return {f"{part}/{name}": rows for name, rows in sections.items()}
+
+
+def _both_reports(star: Star, selection: Selection, grain: str, role: str) -> Sections:
+    rollup = Rollup(star, selection, BY_TOWER, BY_HOUR, BY_SUBSCRIBER)
+    of_network = _prefixed(f"{role}/network", _network_sections(rollup, grain))
+    return of_network | _prefixed(f"{role}/customer", _customer_sections(rollup))
+
+
+def _exploration(star: Star, selection: Selection, choice: cross.CrossChoice) -> Sections:
+    return {
+        "filter_states": filters.value_states(star, selection),
+        "cross_analysis": cross.cross_analysis(star, choice, selection),
+    }
+
+
 def full_refresh(
     star: Star,
     selection: Selection = EVERYTHING,
@@ -165,40 +142,30 @@ def full_refresh(
     choice: cross.CrossChoice = DEFAULT_CROSS,
     grain: str = "hour",
 ) -> Sections:
-    """Everything that one change of selection redraws, with sections named `<part>/<section>`.
+    """Everything that one change of selection redraws: both reports, filter states, cross analysis.
 
-    With a `pinned` selection, its two reports and the comparison of headline figures come too.
+    The reports' sections are named like `current/network/heatmap`. With a `pinned` selection, its
+    two reports and the `comparison` of headline figures come too.
     """
-
-    def explore() -> Sections:
-        return {
-            "filter_states": filters.value_states(star, selection),
-            "cross_analysis": cross.cross_analysis(star, choice, selection),
-        }
-
-    builders = {
-        "network": partial(network_report, star, selection, grain),
-        "customer": partial(customer_report, star, selection),
-        "explore": explore,
-    }
-    if pinned is not None:
-        builders["pinned_network"] = partial(network_report, star, pinned, grain)
-        builders["pinned_customer"] = partial(customer_report, star, pinned)
-    parts = dict(zip(builders, concurrently(star.facts.sparkSession, builders.values())))
-    sections = {f"{part}/{name}": rows for part in parts for name, rows in parts[part].items()}
+    require_choice("grain", grain, clock.GRAIN_SECONDS)
+    roles = {"current": selection} if pinned is None else {"pinned": pinned, "current": selection}
+    parts = [partial(_both_reports, star, chosen, grain, role) for role, chosen in roles.items()]
+    parts.append(partial(_exploration, star, selection, choice))
+    built = concurrently(star.facts.sparkSession, parts)
+    sections = {name: rows for part in built for name, rows in part.items()}
 
     if pinned is not None:
-        a, b = (
-            side_by_side(sections[f"{role}network/headline"], sections[f"{role}customer/headline"])
-            for role in ("pinned_", "")
+        headlines = (
+            side_by_side(sections[f"{role}/network/headline"], sections[f"{role}/customer/headline"])
+            for role in roles
         )
-        sections["explore/comparison"] = compare.compare_figures(a, b)
+        sections["comparison"] = compare.compare_figures(*headlines)
     return sections
 
 
 def executive_summary(star: Star, selection: Selection = EVERYTHING) -> DataFrame:
     """The headline figures in one row for export, with what was selected and when."""
-    figures = compare.headline_figures(star, selection).selectExpr(
+    return compare.headline_figures(star, selection).select(
         "total_events",
         "data_gb",
         "voice_minutes",
@@ -212,7 +179,6 @@ def executive_summary(star: Star, selection: Selection = EVERYTHING) -> DataFram
         "total_subscribers",
         "avg_data_mb",
         "avg_voice_minutes",
-    )
-    return figures.withColumns(
-        {"selection": F.lit(selection.describe()), "exported_at": F.current_timestamp()}
+        F.lit(selection.describe()).alias("selection"),
+        F.current_timestamp().alias("exported_at"),
     )

@@ -1,18 +1,18 @@
 """What a scheduler runs every ten minutes: load, apply the quality gate, record passing runs."""
 
-from __future__ import annotations
-
 from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from celltally import schemas
 from celltally.functions import clock
+from celltally.functions.frames import cached, intervals_of
 from celltally.intervals import Instant, checked_run_starts
-from celltally.operators import quality
+from celltally.operators import verdicts
 from celltally.operators.dimensions import upsert
-from celltally.plans.load import load_intervals
+from celltally.plans.load import load_intervals, screen_lines
 from celltally.sources.scratch import checkpointed
 from celltally.sources.warehouse import Warehouse
 
@@ -26,32 +26,38 @@ class QualityGateError(RuntimeError):
 def record_runs(warehouse: Warehouse, runs: DataFrame) -> DataFrame:
     """Upsert the counts of `runs` into the metrics table and return it with each `change_kind`."""
     table = warehouse.table(schemas.RUN_METRICS)
-    changes = runs.selectExpr(
-        "run_start",
-        "raw_rows",
-        "quarantine_rows",
-        "quarantine_rate",
-        "fact_rows",
-        "current_timestamp() AS load_ts",
-    )
-    table.write(upsert(table.read(), changes, ["run_start"]))
+    stored = table.read()
+    changes = runs.withColumn("load_ts", F.current_timestamp()).select(*stored.columns)
+    table.write(upsert(stored, changes, ["run_start"]))
     return table.read_with_changes()
 
 
+def record_passing_runs(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    """Record the intervals of `lines` that can load and pass the gate, leaving the facts alone.
+
+    This rebuilds lost or outdated metrics from the logs without repeating the loads.
+    """
+    star = warehouse.star()
+    with cached(screen_lines(lines, star)) as resolved:
+        judged = verdicts.load_verdicts(resolved, star.facts, intervals_of(resolved))
+        figures = verdicts.expected_gate_figures(judged)
+        return record_runs(warehouse, figures.where(verdicts.passes_gate()))
+
+
 def _stored_figures(warehouse: Warehouse, run_starts: list[datetime]) -> DataFrame:
     """Recount what is really stored, so that the gate doesn't take the load's word for it."""
-    lines = quality.written_line_counts(
-        warehouse.raw.read(run_starts), warehouse.quarantine.read(run_starts)
+    lines = verdicts.written_line_counts(
+        warehouse.raw.read_with_folders(run_starts), warehouse.quarantine.read(run_starts)
     )
-    return quality.gate_figures(lines, warehouse.facts.read(run_starts), run_starts)
+    return verdicts.gate_figures(lines, warehouse.facts.read(run_starts), run_starts)
 
 
 def enforce_gate(warehouse: Warehouse, run_starts: Iterable[Instant]) -> DataFrame:
     """Check the intervals as stored. Returns the verdicts, or raises if any check failed."""
     figures = _stored_figures(warehouse, checked_run_starts(run_starts))
-    checks = checkpointed(quality.gate_checks(figures))
-    failure = f"concat({clock.run_start_text('run_start')}, ' ', check_name, '=', observed) AS text"
-    failures = checks.where("NOT passed").selectExpr(failure).orderBy("text")
+    checks = checkpointed(verdicts.gate_checks(figures))
+    text = F.format_string("%s %s=%s", clock.run_start_text("run_start"), "check_name", "observed")
+    failures = checks.where("NOT passed").select(text.alias("text")).orderBy("text")
     if named := [row.text for row in failures.take(_FAILURES_NAMED)]:
         raise QualityGateError(f"{failures.count()} failed checks, first: {'; '.join(named)}")
     return checks
@@ -60,11 +66,11 @@ def enforce_gate(warehouse: Warehouse, run_starts: Iterable[Instant]) -> DataFra
 def load_and_gate(warehouse: Warehouse, run_starts: Iterable[Instant]) -> DataFrame:
     """Run the scheduled intervals end to end and return the `outcome` of each.
 
-    A failed gate doesn't undo the load; it only keeps the run out of the metrics table. Retrying
-    any interval is safe.
+    Only intervals whose raw files have arrived are loaded. A failed gate doesn't undo the load; it
+    only keeps the run out of the metrics table. Retrying any interval is safe.
     """
     scheduled = checked_run_starts(run_starts)
-    verdicts = load_intervals(warehouse, scheduled)
-    outcomes = checkpointed(quality.run_outcomes(verdicts, _stored_figures(warehouse, scheduled)))
-    record_runs(warehouse, outcomes.where("outcome = 'passed'"))
+    report = load_intervals(warehouse, warehouse.raw.intervals(among=scheduled))
+    outcomes = checkpointed(verdicts.run_outcomes(report, _stored_figures(warehouse, scheduled)))
+    record_runs(warehouse, outcomes.where(F.col("outcome") == verdicts.PASSED))
     return outcomes

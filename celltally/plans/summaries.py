@@ -1,12 +1,10 @@
 """Stored daily subscriber sketches, which answer distinct counts without rereading facts."""
 
-from __future__ import annotations
-
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from celltally.operators.frames import empty
+from celltally.functions.frames import empty
 from celltally.operators.sketches import daily_sketches
 from celltally.selection import EVERYTHING, Selection
 from celltally.sources import files
@@ -31,8 +29,8 @@ class DailySummaries:
         writer = sketches.repartition("event_date").write.partitionBy("event_date")
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
         if stored:
-            written = {day for day, in sketches.select("event_date").distinct().collect()}
-            for day in stored - written:
+            written = sketches.select("event_date").distinct().collect()
+            for day in stored - {row.event_date for row in written}:
                 folder = f"{self.path}/{_FOLDER_PREFIX}{day}"
                 empty(self.spark, _SCHEMA).write.parquet(folder, mode="overwrite")
 

@@ -4,9 +4,10 @@ from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from celltally.operators import customers, filters, traffic, usage
-from celltally.operators.frames import union_all
+from celltally.functions.frames import union_all
+from celltally.operators import customers, search, traffic, usage
 from celltally.plans import reports
 from celltally.queries import presets
 from celltally.selection import EVERYTHING, Selection
@@ -30,7 +31,7 @@ def customer_dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
     def refresh(name: str) -> DataFrame:
         cards = publish(reports.customer_dashboard(star, periods[name]), f"{output}/{name}")
-        return cards["headline"].selectExpr(f"'{name}' AS period_name", "*")
+        return cards["headline"].select(F.lit(name).alias("period_name"), "*")
 
     return union_all(concurrently(spark, (partial(refresh, name) for name in periods)))
 
@@ -96,4 +97,4 @@ def top_subscriber_export(spark: SparkSession, folder: str) -> DataFrame:
 def subscriber_table_search(spark: SparkSession, folder: str) -> DataFrame:
     """The top-fifty table, searched for "PAID" and sorted by plan."""
     table = customers.subscriber_table(_users(spark, folder))
-    return filters.search_subscriber_table(table, "PAID", "plan_type")
+    return search.search_subscriber_table(table, "PAID", "plan_type")

@@ -53,5 +53,5 @@ def subscriber_inactivity_risk(spark: SparkSession, folder: str) -> DataFrame:
     """The inactivity risk of the subscribers whose id ends in 0 to 2, learned from the rest."""
     star = Star.from_folder(spark, folder)
     profiles = subscriber_models.activity_profiles(star.facts, star.subscribers)
-    held_out = F.expr("right(subscriber_id, 1) IN ('0', '1', '2')")
+    held_out = F.substring("subscriber_id", -1, 1).isin("0", "1", "2")
     return subscriber_models.inactivity_risk(profiles, held_out)

@@ -5,21 +5,23 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from celltally.functions.measures import TYPE_COUNT_COLUMNS
-from celltally.operators import alerts, bookmarks, compare, cross, filters, usage
+from celltally.operators import alerts, bookmarks, compare, cross, filters, search, usage
 from celltally.operators.cross import CrossChoice
 from celltally.plans import reports
 from celltally.queries import presets
-from celltally.schemas import ALERT_RULES, EVENT_TYPES, SAVED_SELECTIONS
+from celltally.schemas import ALERT_RULES, SAVED_SELECTIONS
 from celltally.selection import Selection
-from celltally.sources.outputs import as_documents
+from celltally.sources.outputs import as_documents, publish
+from celltally.sources.scratch import scratch_folder
 from celltally.sources.star import Star
 from celltally.sources.tables import read_table
 
 
 def analytics_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole answer to one change of selection, with a pinned comparison: JSON rows by section."""
+    """Write all that a change of selection redraws, beside a pinned week; JSON rows by section."""
     star = Star.from_folder(spark, folder)
-    return as_documents(reports.full_refresh(star, presets.CURRENT_WEEK, presets.PINNED_WEEK))
+    sections = reports.full_refresh(star, presets.CURRENT_WEEK, presets.PINNED_WEEK)
+    return as_documents(publish(sections, scratch_folder(spark, "full-refresh")))
 
 
 def filter_value_states(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,18 +38,18 @@ def selection_bar_shares(spark: SparkSession, folder: str) -> DataFrame:
 def tower_value_search(spark: SparkSession, folder: str) -> DataFrame:
     """The busiest towers of the focus plans whose id matches a pattern."""
     selection = replace(presets.FOCUS_CUSTOMERS.only("plan"), tower=("TWR-0118", "TWR-0150"))
-    return filters.search_values(Star.from_folder(spark, folder), "tower", "twr-_1", selection)
+    return search.search_values(Star.from_folder(spark, folder), "tower", "twr-_1", selection)
 
 
 def subscriber_value_search(spark: SparkSession, folder: str) -> DataFrame:
     """The busiest users of the core services whose id contains a text."""
     selection = replace(presets.CORE_NETWORK, region=presets.WIDER_REGIONS, subscriber="SUB-004217")
-    return filters.search_values(Star.from_folder(spark, folder), "subscriber", "1", selection)
+    return search.search_values(Star.from_folder(spark, folder), "subscriber", "1", selection)
 
 
 def smart_search(spark: SparkSession, folder: str) -> DataFrame:
     """The first twelve matching values of all six fields, for four search texts."""
-    return filters.smart_search(Star.from_folder(spark, folder), ["OR", "st", "118", "sub"])
+    return search.smart_search(Star.from_folder(spark, folder), ["OR", "st", "118", "sub"])
 
 
 def cross_region_by_type_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,7 +86,7 @@ def cross_subscriber_type_pivot(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most active subscribers, with one column of events per usage type."""
     choice = CrossChoice("subscriber", "event_type", "events")
     analysis = cross.cross_analysis(Star.from_folder(spark, folder), choice)
-    return cross.pivot_series(analysis, dict(zip(EVENT_TYPES, TYPE_COUNT_COLUMNS)))
+    return cross.pivot_series(analysis, TYPE_COUNT_COLUMNS)
 
 
 def cross_all_choices(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,8 +113,8 @@ def compare_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Six headline figures of the pinned week against the current one."""
     star = Star.from_folder(spark, folder)
     return compare.compare_figures(
-        compare.compared_figures(star, presets.PINNED_WEEK),
-        compare.compared_figures(star, presets.CURRENT_WEEK),
+        compare.headline_figures(star, presets.PINNED_WEEK),
+        compare.headline_figures(star, presets.CURRENT_WEEK),
     )
 
 
@@ -121,7 +123,9 @@ def compare_traffic_trend(spark: SparkSession, folder: str) -> DataFrame:
     star = Star.from_folder(spark, folder)
     pinned = Selection("2024-02-05", "2024-02-18", region="North")
     current = Selection("2024-02-12", "2024-02-25", region=("South", "East"))
-    return compare.compare_trend(usage.hourly_usage(star, pinned), usage.hourly_usage(star, current))
+    return compare.compare_trend(
+        usage.hourly_usage(star, pinned), usage.hourly_usage(star, current)
+    )
 
 
 def kpi_alert_checks(spark: SparkSession, folder: str) -> DataFrame:

@@ -72,13 +72,15 @@ FROM resolved WHERE unresolved"""
 CONTESTED_EVENT_IDS = f"""
 WITH {CHECKED_LINES}, {FACTS},
 ids AS (
-    SELECT lower(event_id) AS event_id, count(*) AS line_count,
-        min(run_start) AS first_run_start, max(run_start) AS last_run_start
+    SELECT lower(event_id) AS id, count(*) AS line_count,
+        min(run_start) AS earliest, max(run_start) AS latest
     FROM checked WHERE is_valid GROUP BY 1
 )
-SELECT ids.*, facts.run_start AS stored_in
-FROM ids LEFT JOIN facts ON ids.event_id = lower(facts.event_id)
-WHERE line_count > 1 OR facts.run_start != first_run_start"""
+SELECT id AS event_id, line_count, count(run_start) AS stored_count,
+    min(least(earliest, run_start)) AS first_interval,
+    max(greatest(latest, run_start)) AS last_interval
+FROM ids LEFT JOIN facts ON id = lower(facts.event_id)
+GROUP BY id, line_count HAVING line_count > 1 OR bool_or(run_start != earliest)"""
 
 INTERVAL_QUALITY_GATE = f"""
 WITH {CHECKED_LINES}, {FACTS},

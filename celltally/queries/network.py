@@ -3,8 +3,9 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from celltally.operators import filters, network, quality, traffic, usage
+from celltally.operators import network, runs, search, traffic, usage
 from celltally.plans import reports
 from celltally.queries import presets
 from celltally.selection import EVERYTHING, Selection
@@ -106,12 +107,12 @@ def tower_table_export(spark: SparkSession, folder: str) -> DataFrame:
 def tower_table_search(spark: SparkSession, folder: str) -> DataFrame:
     """The first page of the tower table, searched for "TH" and sorted by data volume."""
     table = network.tower_table(_towers(spark, folder))
-    return filters.search_tower_table(table, "TH", "data_mb", descending=True)
+    return search.search_tower_table(table, "TH", "data_mb", descending=True)
 
 
 def quarantine_rate_trend(spark: SparkSession, folder: str) -> DataFrame:
     """The recorded counts and rejection rate of each interval in the reporting period."""
     run_metrics = Star.from_folder(spark, folder).run_metrics
-    counts = (f"int({name}) AS {name}" for name in ("raw_rows", "fact_rows", "quarantine_rows"))
-    trend = quality.quarantine_trend(run_metrics, presets.REPORTING_PERIOD)
-    return trend.selectExpr("interval_start", *counts, "quarantine_rate_pct")
+    trend = runs.quarantine_trend(run_metrics, presets.REPORTING_PERIOD)
+    counts = ("raw_rows", "fact_rows", "quarantine_rows")
+    return trend.withColumns({name: F.col(name).cast("int") for name in counts})

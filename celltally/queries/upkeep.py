@@ -14,37 +14,28 @@ def _merged(spark: SparkSession, folder: str, feed: str) -> DataFrame:
 
 
 def _seeded(spark: SparkSession, folder: str, dimension: str) -> DataFrame:
-    warehouse = Warehouse.scratch(spark, folder)
-    maintenance.seed_dimension(warehouse, dimension)
-    return warehouse.read(dimension)
+    rows, _ = maintenance.seed_dimension(Warehouse.scratch(spark, folder), dimension)
+    return rows
 
 
 def subscriber_dimension_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The subscribers after merging their feed, with the keys that facts refer to unchanged."""
-    return _merged(spark, folder, schemas.SUBSCRIBER_FEED).selectExpr(
-        "subscriber_id", "* EXCEPT (subscriber_id)"
-    )
+    return _merged(spark, folder, schemas.SUBSCRIBER_FEED)
 
 
 def tower_dimension_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The towers after merging their feed, with the keys that facts refer to unchanged."""
-    return _merged(spark, folder, schemas.TOWER_FEED).selectExpr(
-        "cell_tower_id", "* EXCEPT (cell_tower_id)"
-    )
+    return _merged(spark, folder, schemas.TOWER_FEED)
 
 
 def subscriber_dimension_seed(spark: SparkSession, folder: str) -> DataFrame:
     """The subscribers after seeding the standard 5,000 over them."""
-    return _seeded(spark, folder, schemas.SUBSCRIBERS).selectExpr(
-        "subscriber_id", "* EXCEPT (subscriber_id)"
-    )
+    return _seeded(spark, folder, schemas.SUBSCRIBERS)
 
 
 def tower_dimension_seed(spark: SparkSession, folder: str) -> DataFrame:
     """The towers after seeding the standard 200 over them."""
-    return _seeded(spark, folder, schemas.TOWERS).selectExpr(
-        "cell_tower_id", "* EXCEPT (cell_tower_id)"
-    )
+    return _seeded(spark, folder, schemas.TOWERS)
 
 
 def calendar_dimension_seed(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,9 +54,6 @@ def metrics_table_migration(spark: SparkSession, folder: str) -> DataFrame:
 
 def blocked_interval_retry(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh the dimensions from their feeds, and retry the intervals that missed a key."""
-    feeds = {
-        name: read_table(spark, folder, name)
-        for name in (schemas.SUBSCRIBER_FEED, schemas.TOWER_FEED)
-    }
+    feeds = {name: read_table(spark, folder, name) for name in maintenance.FED_DIMENSIONS}
     lines = read_table(spark, folder, schemas.LOG_LINES)
-    return maintenance.retry_blocked(Warehouse.scratch(spark, folder), feeds, lines)
+    return maintenance.retry_blocked(Warehouse.scratch(spark, folder), lines, feeds)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from celltally.functions import clock
+from celltally.functions.frames import all_of
 from celltally.schemas import EVENT_TYPES, SUBSCRIBER_ID_FORMAT, TOWER_ID_FORMAT
 
 # Filter fields, in the order they are shown, and the column behind each.
@@ -94,10 +95,11 @@ class Selection:
 
     def holds(self, *fields: str) -> Column:
         """True for rows whose columns for `fields` meet the selection."""
-        condition = F.lit(True)
-        for field in filter(self.values, fields):
-            condition &= F.col(FIELD_COLUMNS[field]).isin(*self.values(field))
-        return condition
+        return all_of(
+            F.col(FIELD_COLUMNS[field]).isin(*self.values(field))
+            for field in fields
+            if self.values(field)
+        )
 
     def keep(self, rows: DataFrame, *fields: str) -> DataFrame:
         """The rows that meet the selection in `fields`."""
@@ -106,9 +108,9 @@ class Selection:
     def keep_period(self, rows: DataFrame, timestamp: str) -> DataFrame:
         """The rows within the dates, as plain comparisons that reach the file scan."""
         if self.date_from is not None:
-            rows = rows.where(f"{timestamp} >= {clock.midnight(self.date_from)}")
+            rows = rows.where(F.col(timestamp) >= clock.midnight(self.date_from))
         if self.date_to is not None:
-            rows = rows.where(f"{timestamp} < {clock.midnight(self.date_to, days_later=1)}")
+            rows = rows.where(F.col(timestamp) < clock.midnight(self.date_to, days_later=1))
         return rows
 
     def describe(self) -> str:
@@ -117,7 +119,8 @@ class Selection:
         parts = [f"{word} {day}" for word, day in bounds if day]
         parts += [
             f"{field}: {', '.join(self.values(field))}"
-            for field in filter(self.values, FIELD_COLUMNS)
+            for field in FIELD_COLUMNS
+            if self.values(field)
         ]
         return "; ".join(parts) or "all data"
 

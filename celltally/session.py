@@ -1,7 +1,5 @@
 """Spark session defaults, and a way to submit independent Spark actions side by side."""
 
-from __future__ import annotations
-
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -14,12 +12,18 @@ T = TypeVar("T")
 MAX_CONCURRENT_ACTIONS = 8
 
 # No result depends on these settings; they only suit the workload.
-SESSION_DEFAULTS = {
+RUNTIME_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Room for a million subscribers, which is as many as their ids can number.
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
     # Unlike the INT96 default, this type carries the statistics that let scans skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+STARTUP_SETTINGS = {
+    # Recording the call site of every column makes plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A report has more stages than the 100 compiled classes that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 
@@ -27,11 +31,19 @@ SESSION_DEFAULTS = {
 def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
-    """Get or create a session. Without `master`, spark-submit's choice stands."""
+    """Get or create a session.
+
+    `settings` win over everything else. The master and any of the `RUNTIME_DEFAULTS` that
+    spark-submit or the cluster has set are left as they are.
+    """
     builder = SparkSession.builder.appName("celltally")
     if master:
         builder = builder.master(master)
-    return builder.config(map=SESSION_DEFAULTS | (settings or {})).getOrCreate()
+    spark = builder.config(map=STARTUP_SETTINGS | (settings or {})).getOrCreate()
+    for key, value in RUNTIME_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -24,3 +24,9 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 def make_folder(spark: SparkSession, folder: str) -> None:
     file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)
+
+
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below `folder` that match a glob pattern, sorted."""
+    file_system, location = _locate(spark, f"{folder}/{pattern}")
+    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())

@@ -1,33 +1,34 @@
 """Tables laid out as `date=YYYY-MM-DD/hour=HH/minute=MM` folders and replaced by the interval."""
 
-from __future__ import annotations
-
-import math
 import posixpath
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import datetime
 from functools import partial
 from itertools import groupby
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from celltally import schemas
 from celltally.functions import clock
+from celltally.functions.frames import empty, intervals_of, rows_per_interval
+from celltally.functions.joins import estimated_bytes
 from celltally.intervals import checked_run_starts
-from celltally.operators.frames import empty, rows_per_interval
 from celltally.session import concurrently
 from celltally.sources import files
 
 RunStarts = Collection[datetime]
 
 _FOLDER_FORMAT = "date=%Y-%m-%d/hour=%H/minute=%M"
-_FILE_IN_FOLDER = re.compile(r"/date=([0-9-]{10})/hour=([0-9]{2})/minute=([0-9]{2})/[^/]+$")
+_FILE_IN_FOLDER = re.compile(r"/date=([0-9-]{10})/hour=([0-9]{2})/minute=([0-5]0)/[^/]+$")
 _FOLDER_SCHEMA = "date string, hour string, minute string"
 _FOLDER_START = (
     "timestamp_seconds(unix_date(date(date)) * 86400L + int(hour) * 3600 + int(minute) * 60)"
     " AS run_start"
 )
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+_MEBIBYTE = 1024**2
 
 
 class IntervalFolders:
@@ -35,7 +36,7 @@ class IntervalFolders:
 
     file_format: str
     schema: str
-    options: dict[str, str] = {}
+    options: Mapping[str, str] = {}
     rows_per_file = 5_000_000
 
     def __init__(self, spark: SparkSession, path: str):
@@ -47,9 +48,7 @@ class IntervalFolders:
 
     def intervals(self, among: RunStarts | None = None) -> list[datetime]:
         """The intervals that have a file, from the listing alone."""
-        matches = map(_FILE_IN_FOLDER.search, self._scan(among).inputFiles())
-        found = checked_run_starts("{}T{}:{}:00Z".format(*m.groups()) for m in matches if m)
-        return found if among is None else sorted(set(among).intersection(found))
+        return _listed_intervals(self._scan(among), among)
 
     def read(self, run_starts: RunStarts | None = None) -> DataFrame:
         """The rows of the given intervals, or of all. No other interval's files are opened."""
@@ -65,17 +64,19 @@ class IntervalFolders:
     def replace(self, rows: DataFrame, run_starts: RunStarts = ()) -> list[datetime]:
         """Make `rows` the whole content of their intervals, and empty the rest of `run_starts`.
 
-        Other folders aren't touched. `rows` are evaluated twice, first only to count them.
-        Returns the intervals that received rows.
+        Other folders aren't touched. `rows` are counted and sampled before they are written, so
+        costly ones should be cached. Returns the intervals that received rows.
         """
         counts = rows_per_interval(rows)
         filled = checked_run_starts(counts)
         # A partition overwrite skips folders that get no rows, so those are written one by one.
-        emptied = self._to_empty([start for start in run_starts if start not in counts])
-        writes = [partial(self._write_empty, run_start) for run_start in emptied]
-        if counts:
-            writes.insert(0, partial(self._write_partitions, self._spread(rows, counts)))
-        concurrently(self.spark, writes)
+        unfilled = [start for start in run_starts if start not in counts]
+        emptied = self._occupied(unfilled) if unfilled else []
+        if filled:
+            # A new table has nothing to replace, and is spared the moves out of a staging folder.
+            mode = "overwrite" if files.exists(self.spark, self.path) else "errorifexists"
+            self._write(self._spread(rows, sum(counts.values())), mode, self.rows_per_file)
+        concurrently(self.spark, (partial(self._write_empty, start) for start in emptied))
         return filled
 
     def _scan(self, run_starts: RunStarts | None) -> DataFrame:
@@ -83,9 +84,8 @@ class IntervalFolders:
         roots = [root for root in self._roots(run_starts) if files.exists(self.spark, root)]
         if not roots:
             return empty(self.spark, schema)
-        return self.spark.read.load(
-            roots, self.file_format, schema, basePath=self.path, **self.options
-        )
+        reader = self.spark.read.format(self.file_format).schema(schema)
+        return reader.options(basePath=self.path, **self.options).load(roots)
 
     def _roots(self, run_starts: RunStarts | None) -> list[str]:
         """The folders to list: for each day, the deepest one that holds its wanted intervals."""
@@ -95,38 +95,37 @@ class IntervalFolders:
         folders = ([start.strftime(_FOLDER_FORMAT) for start in day] for _, day in days)
         return [f"{self.path}/{posixpath.commonpath(names)}" for names in folders]
 
-    def _spread(self, rows: DataFrame, counts: dict[datetime, int]) -> DataFrame:
-        """Give each interval to one writing task, or to several if it exceeds a task's share."""
-        total = sum(counts.values())
-        tasks = max(self.spark.sparkContext.defaultParallelism, total // self.rows_per_file)
-        share = max(total / tasks / 2, self.rows_per_file / 100)
-        pieces = ", ".join(
-            f"{clock.instant(run_start)}, {math.ceil(count / share)}"
-            for run_start, count in counts.items()
-            if count > share
-        )
-        if not pieces:
-            return rows.repartition(tasks, "run_start")
-        piece = f"pmod(spark_partition_id(), try_element_at(map({pieces}), run_start)) AS piece"
-        return rows.selectExpr("*", piece).repartition(tasks, "run_start", "piece").drop("piece")
+    def _occupied(self, run_starts: list[datetime]) -> list[datetime]:
+        """Those of the intervals that may hold rows."""
+        return self.intervals(among=run_starts)
+
+    def _spread(self, rows: DataFrame, total: int) -> DataFrame:
+        """Cut the rows into equal shares in time order, one per writing task.
 
-    def _to_empty(self, run_starts: list[datetime]) -> list[datetime]:
-        return self.intervals(among=run_starts) if run_starts else []
+        A small interval then makes one file, while a large one is split over many tasks.
+        """
+        tasks = max(self.spark.sparkContext.defaultParallelism, total // self.rows_per_file + 1)
+        pieces = rows.withColumn("piece", F.spark_partition_id())
+        return pieces.repartitionByRange(tasks, "run_start", "piece").drop("piece")
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format(self.file_format).mode("overwrite").options(**self.options)
+    def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
+        return rows.write.format(self.file_format).mode(mode).options(**self.options)
 
-    def _write_partitions(self, rows: DataFrame) -> None:
+    def _write(self, rows: DataFrame, mode: str, rows_per_file: int) -> None:
         folders = clock.folder_values("run_start")
-        filed = rows.selectExpr(
-            "* EXCEPT (run_start)", *(f"{value} AS {name}" for name, value in folders.items())
-        )
-        self._writer(filed).partitionBy(*folders).save(
-            self.path, partitionOverwriteMode="dynamic", maxRecordsPerFile=self.rows_per_file
+        writer = self._writer(rows.withColumns(folders).drop("run_start"), mode)
+        writer.partitionBy(*folders).save(
+            self.path, partitionOverwriteMode="dynamic", maxRecordsPerFile=rows_per_file
         )
 
     def _write_empty(self, run_start: datetime) -> None:
-        self._writer(empty(self.spark, self.schema)).save(self.folder(run_start))
+        self._writer(empty(self.spark, self.schema), "overwrite").save(self.folder(run_start))
+
+
+def _listed_intervals(scan: DataFrame, among: RunStarts | None) -> list[datetime]:
+    folders = {match.groups() for match in map(_FILE_IN_FOLDER.search, scan.inputFiles()) if match}
+    found = checked_run_starts("{}T{}:{}:00Z".format(*folder) for folder in folders)
+    return found if among is None else sorted(set(among).intersection(found))
 
 
 class RawLogs(IntervalFolders):
@@ -136,27 +135,48 @@ class RawLogs(IntervalFolders):
     schema = "raw_record string"
     options = {"compression": "gzip", "lineSep": "\n"}
     rows_per_file = 1_000_000
-    large_file_bytes = 64 * 1024**2
 
     def read(self, run_starts: RunStarts | None = None) -> DataFrame:
         """The lines of the intervals.
 
-        Gzip cannot be split, so one task unpacks each file. The lines of large files are then dealt
-        out to all tasks, which share the far more costly parsing.
+        Gzip cannot be split, so one task unpacks each file. If a file is large for one task's share
+        of the input, its lines are then dealt out to all tasks, which share the costly parsing.
         """
         lines = super().read(run_starts)
-        if not lines.inputFiles():
+        size = estimated_bytes(lines)
+        if size <= _MEBIBYTE:
             return lines
-        is_large = f"_metadata.file_size > {self.large_file_bytes}"
-        large = lines.where(is_large).selectExpr("*", "monotonically_increasing_id() AS line_no")
-        return lines.where(f"NOT {is_large}").union(large.repartition("line_no").drop("line_no"))
+        share = size // self.spark.sparkContext.defaultParallelism
+        is_large = F.col("_metadata.file_size") > min(max(share // 8, _MEBIBYTE), 128 * _MEBIBYTE)
+        large = lines.where(is_large).withColumn("line_no", F.monotonically_increasing_id())
+        return lines.where(~is_large).union(large.repartition("line_no").drop("line_no"))
 
     def read_stream(self, **options: object) -> DataFrame:
         """The lines of all present and future files, as a stream."""
-        schema = f"{self.schema}, {_FOLDER_SCHEMA}"
-        lines = self.spark.readStream.load(self.path, "text", schema, **self.options, **options)
+        reader = self.spark.readStream.schema(f"{self.schema}, {_FOLDER_SCHEMA}")
+        lines = reader.options(**self.options, **options).format("text").load(self.path)
         return lines.selectExpr(_FOLDER_START, "raw_record")
 
+    def replace(self, rows: DataFrame, run_starts: RunStarts = ()) -> list[datetime]:
+        lines = rows.select("run_start", "raw_record")
+        is_marked = F.col("raw_record").startswith(_BYTE_ORDER_MARK)
+        marked = intervals_of(lines.where(is_marked))
+        if not marked:
+            return super().replace(lines, run_starts)
+        filled = super().replace(lines.where(~is_marked), checked_run_starts([*run_starts, *marked]))
+        self._append_marked(lines.where(is_marked))
+        return sorted({*filled, *marked})
+
+    def _append_marked(self, lines: DataFrame) -> None:
+        """Land lines that start with a byte order mark, which readers drop at the start of a file.
+
+        They go to files of their own, up to a thousand in each, behind a mark that may be dropped.
+        """
+        file_no = F.floor(F.monotonically_increasing_id() / 1000)
+        text = F.concat(F.lit(_BYTE_ORDER_MARK), F.listagg("raw_record", "\n"))
+        chunks = lines.withColumn("file_no", file_no).groupBy("run_start", "file_no")
+        self._write(chunks.agg(text.alias("text")).drop("file_no"), "append", rows_per_file=1)
+
 
 class Quarantine(IntervalFolders):
     """Rejected lines with their reasons, as gzip JSON lines."""
@@ -170,12 +190,12 @@ class Quarantine(IntervalFolders):
     rows_per_file = 1_000_000
 
     def replace(self, rows: DataFrame, run_starts: RunStarts = ()) -> list[datetime]:
-        records = rows.selectExpr(
+        records = rows.select(
             "run_start",
             "raw_record",
             "invalid_reasons",
-            f"{clock.run_start_text('run_start')} AS run_start_utc",
-            "current_timestamp() AS quarantine_ts",
+            clock.run_start_text("run_start").alias("run_start_utc"),
+            F.current_timestamp().alias("quarantine_ts"),
         )
         return super().replace(records, run_starts)
 
@@ -203,35 +223,34 @@ class FactTable(IntervalFolders):
 
     def __init__(self, spark: SparkSession, path: str, history: str | None = None):
         super().__init__(spark, path)
-        self.history = history
+        self.history = history if history and files.exists(spark, history) else None
 
     def read(self, run_starts: RunStarts | None = None) -> DataFrame:
-        return self.read_loaded(run_starts).unionByName(self._inherited(run_starts))
+        loaded = self.read_loaded(run_starts)
+        if self.history is None:
+            return loaded
+        inherited = self._inherited(superseded=_listed_intervals(loaded, run_starts))
+        if run_starts is not None:
+            inherited = inherited.where(clock.within_intervals("event_ts", run_starts))
+        return loaded.unionByName(inherited)
 
     def read_loaded(self, run_starts: RunStarts | None = None) -> DataFrame:
         """Only the intervals that have a folder here, without any history."""
         return super().read(run_starts)
 
     def replace(self, rows: DataFrame, run_starts: RunStarts = ()) -> list[datetime]:
-        stamped = rows.selectExpr(
-            "run_start", *schemas.FACT_COLUMNS, "current_timestamp() AS load_ts"
-        )
-        return super().replace(stamped, run_starts)
+        load_ts = F.current_timestamp().alias("load_ts")
+        return super().replace(rows.select("run_start", *schemas.FACT_COLUMNS, load_ts), run_starts)
 
     def absorb_history(self) -> None:
         """Copy what is left of the history into interval folders; it isn't needed afterwards."""
-        super().replace(self._inherited(None))
-
-    def _inherited(self, run_starts: RunStarts | None) -> DataFrame:
-        if self.history and files.exists(self.spark, self.history):
-            facts = self.spark.read.schema(self.schema).parquet(self.history)
-            superseded = clock.within_intervals("event_ts", self.intervals(among=run_starts))
-            facts = facts.where(f"NOT {superseded}")
-        else:
-            facts = empty(self.spark, self.schema)
-        if run_starts is not None:
-            facts = facts.where(clock.within_intervals("event_ts", run_starts))
-        return facts.selectExpr(f"{clock.interval_start('event_ts')} AS run_start", "*")
+        if self.history is not None:
+            super().replace(self._inherited(superseded=self.intervals()))
+
+    def _inherited(self, superseded: RunStarts) -> DataFrame:
+        facts = self.spark.read.schema(self.schema).parquet(self.history)
+        current = facts.where(~clock.within_intervals("event_ts", superseded))
+        return current.select(clock.interval_start("event_ts").alias("run_start"), "*")
 
-    def _to_empty(self, run_starts: list[datetime]) -> list[datetime]:
-        return run_starts
+    def _occupied(self, run_starts: list[datetime]) -> list[datetime]:
+        return super()._occupied(run_starts) if self.history is None else run_starts

@@ -1,20 +1,19 @@
 """Deliver results: report sections as Parquet or JSON, exports as CSV."""
 
-from __future__ import annotations
-
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from celltally.operators.frames import union_all
+from celltally.functions.frames import union_all
 from celltally.session import concurrently
 
-# A header, every cell in quotes, quotes doubled, nothing trimmed, times in UTC.
+# A header, quotes doubled, nothing trimmed, times in UTC.
 _CSV_DIALECT = {
     "header": True,
     "escape": '"',
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timeZone": "UTC",
@@ -28,26 +27,34 @@ def _write_section(rows: DataFrame, path: str) -> DataFrame:
 
 
 def publish(sections: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """Write each section to `<folder>/<name>`, replacing its earlier output, and reopen it."""
+    """Write each section to `<folder>/<name>.parquet` in place of its earlier output; reopen it."""
     spark = next(iter(sections.values())).sparkSession
-    writes = (partial(_write_section, rows, f"{folder}/{name}") for name, rows in sections.items())
+    writes = (
+        partial(_write_section, rows, f"{folder}/{name}.parquet") for name, rows in sections.items()
+    )
     return dict(zip(sections, concurrently(spark, writes)))
 
 
+def json_document() -> Column:
+    """A whole row as a JSON object, with its nulls and with times in UTC."""
+    return F.to_json(F.struct("*"), {"timeZone": "UTC", "ignoreNullFields": "false"})
+
+
 def as_documents(sections: Mapping[str, DataFrame]) -> DataFrame:
-    """All sections in one frame, for a client to draw: each row as JSON under its section's name."""
-    document = F.to_json(F.struct("*"), {"timeZone": "UTC", "ignoreNullFields": "false"})
+    """All sections in one frame, for a client to draw: each row as JSON beside its section."""
+    document = json_document().alias("document")
     return union_all(
-        rows.select(F.lit(name).alias("section"), document.alias("document"))
-        for name, rows in sections.items()
+        rows.select(F.lit(name).alias("section"), document) for name, rows in sections.items()
     )
 
 
 def export_csv(rows: DataFrame, path: str) -> DataFrame:
-    """Write `rows` as CSV in their present order, nulls as empty cells, and read the files back.
+    """Write `rows` as CSV to the new folder `path`, and read the files back.
 
-    An empty cell reads back as empty text in a text column and as null in any other.
+    Every cell is quoted, nulls are empty cells, and ranked rows are written in rank order. An empty
+    cell reads back as empty text in a text column and as null in any other.
     """
-    rows.write.mode("overwrite").options(quoteAll=True, **_CSV_DIALECT).csv(path)
+    ordered = rows.orderBy("rank_no") if "rank_no" in rows.columns else rows
+    ordered.write.options(quoteAll=True, **_CSV_DIALECT).csv(path)
     reader = rows.sparkSession.read.schema(rows.schema)
     return reader.options(multiLine=True, mode="FAILFAST", **_CSV_DIALECT).csv(path).fillna("")

@@ -1,12 +1,10 @@
 """Parquet tables that are read or rewritten whole."""
 
-from __future__ import annotations
-
 import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from celltally.operators.frames import empty
+from celltally.functions.frames import empty
 from celltally.schemas import SCHEMAS
 from celltally.sources import files
 

@@ -1,12 +1,11 @@
 """Pass each event id on once, however far apart its copies arrive."""
 
-from __future__ import annotations
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from celltally.functions.frames import empty
 from celltally.operators import validation
-from celltally.operators.frames import aggregate, empty
 from celltally.schemas import EVENT_COLUMNS
 from celltally.sources import files
 from celltally.streaming.runner import start
@@ -40,14 +39,16 @@ class UniqueEvents:
         the same `current_timestamp`, also on replay; an id is new if it has only one such time.
         """
         events = validation.valid_events(validation.check_lines(lines))
-        details = ", ".join(column for column in EVENT_COLUMNS if column != "event_id")
-        seen = aggregate(
-            events.selectExpr("*", "current_timestamp() AS batch_time"),
-            ["lower(event_id) AS event_id"],
-            f"first(struct({details})) AS event",
-            "min(batch_time) = max(batch_time) AS is_new",
+        details = F.struct(*(column for column in EVENT_COLUMNS if column != "event_id"))
+        seen = (
+            events.withColumn("batch_time", F.current_timestamp())
+            .groupBy(F.lower("event_id").alias("event_id"))
+            .agg(
+                F.first(details).alias("event"),
+                (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+            )
         )
-        new_events = seen.where("is_new").selectExpr("event_id", "event.*")
+        new_events = seen.where("is_new").select("event_id", "event.*")
         return start(new_events, self.folder, self._append, every, _STATE_ON_DISK)
 
     def read(self) -> DataFrame:

@@ -1,24 +1,27 @@
 """Tables of figures that streams keep current. None has a watermark: no row is ever too late."""
 
-from __future__ import annotations
-
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from celltally.functions import clock, measures
+from celltally.functions.joins import lookup
 from celltally.intervals import INTERVAL_SECONDS
-from celltally.operators import alerts, quality, usage, validation
+from celltally.operators import alerts, audits, usage, validation
 from celltally.operators.dimensions import upsert
-from celltally.operators.frames import aggregate
-from celltally.operators.lookup import lookup
 from celltally.sources.tables import VersionedTable
-from celltally.streaming.runner import Journal, start
+from celltally.streaming.journal import Journal
+from celltally.streaming.runner import start
 
 # These states hold a few rows per interval whatever the traffic. Reading and partial aggregation
 # still use the whole cluster; more state stores would only add files to commit in every batch.
-_SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+_SMALL_STATE = {"spark.sql.shuffle.partitions": "8"}
+
+
+def _as_usage(facts: DataFrame) -> DataFrame:
+    return facts.select("*", *measures.fact_usage())
 
 
 class LiveTable:
@@ -49,20 +52,18 @@ class TenMinuteCounts(LiveTable):
     keys = ("window_start", "event_type")
 
     def start(self, facts: DataFrame, every: str | None = None) -> StreamingQuery:
-        windows = aggregate(
-            facts.selectExpr("event_ts", "event_type", *measures.FACT_USAGE),
-            [f"window(event_ts, '{INTERVAL_SECONDS} seconds')", "event_type"],
-            *measures.SUMS,
-        ).selectExpr(
-            "window.start AS window_start",
-            "window.end AS window_end",
+        window = F.window("event_ts", f"{INTERVAL_SECONDS} seconds")
+        totals = _as_usage(facts).groupBy(window, "event_type").agg(*measures.sums())
+        counts = totals.select(
+            F.col("window.start").alias("window_start"),
+            F.col("window.end").alias("window_end"),
             "event_type",
             "event_count",
-            f"bigint({measures.TOTAL_BYTES}) AS total_bytes",
+            measures.total_bytes().cast("long").alias("total_bytes"),
             "voice_seconds",
             "sms_messages",
         )
-        return start(windows, self.folder, self._merge, every, _SMALL_STATE)
+        return start(counts, self.folder, self._merge, every, _SMALL_STATE)
 
 
 class IntervalQuality(LiveTable):
@@ -75,15 +76,15 @@ class IntervalQuality(LiveTable):
     keys = ("run_start",)
 
     def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
-        counts = quality.interval_quality(validation.check_lines(lines))
+        counts = audits.interval_quality(validation.check_lines(lines))
         return start(counts, self.folder, self._merge, every, _SMALL_STATE)
 
 
 class RegionFigures(LiveTable):
     """Hourly figures per region, with exact distinct counts.
 
-    Each batch is reduced to totals per hour, tower and subscriber and journalled; the hours that it
-    touches are then counted again from the journal.
+    An hour's subscribers are too many for one state row. Each batch is instead reduced to totals
+    per hour, tower and subscriber and journalled, and the hours that it touches are counted again.
     """
 
     schema = (
@@ -92,32 +93,36 @@ class RegionFigures(LiveTable):
     )
     keys = ("hour_utc", "region")
 
-    def start(self, facts: DataFrame, towers: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, facts: DataFrame, towers: DataFrame, every: str | None = None
+    ) -> StreamingQuery:
         journal = Journal(self.spark, f"{self.folder}/journal")
-        regions = towers.selectExpr("tower_key", "region")
-        members = [f"{clock.hour_start('event_ts')} AS run_start", "tower_key", "subscriber_key"]
+        regions = towers.select("tower_key", "region")
+        members = (clock.hour_start("event_ts").alias("run_start"), "tower_key", "subscriber_key")
 
         def recount_hours(batch: DataFrame, batch_id: int) -> None:
-            _, totals = journal.add(aggregate(batch, members, *measures.SUMS), batch_id)
-            hours = usage.with_reach(lookup(totals, regions, "tower_key"), "run_start", "region")
-            figures = hours.selectExpr(
-                "run_start AS hour_utc",
+            _, totals = journal.add(batch.groupBy(*members).agg(*measures.sums()), batch_id)
+            hours = usage.with_reach(lookup(totals, regions, ["tower_key"]), "run_start", "region")
+            figures = hours.select(
+                F.col("run_start").alias("hour_utc"),
                 "region",
                 "event_count",
-                *measures.VOLUMES_MB,
+                *measures.volumes_mb(),
                 "active_towers",
                 "unique_subscribers",
             )
             self._merge(figures, batch_id)
 
-        return start(facts.selectExpr("*", *measures.FACT_USAGE), self.folder, recount_hours, every)
+        needed = ("event_ts", "tower_key", "subscriber_key", *measures.ADDITIVE_COLUMNS)
+        return start(_as_usage(facts).select(*needed), self.folder, recount_hours, every)
 
 
 class TrafficAlerts(LiveTable):
     """The figures of each ten-minute interval, and the alerts that rules raise on them.
 
-    A late fact can raise or withdraw an alert in its own interval and in the next one, so alerts
-    are derived anew after each batch. That reads only the figures: 144 rows a day.
+    An interval's state holds its sums and the set of its towers, which the size of the network
+    bounds. A late fact can raise or withdraw an alert in its own interval and in the next one, so
+    alerts are derived anew after each batch. That reads only the figures: 144 rows a day.
     """
 
     schema = (
@@ -133,12 +138,12 @@ class TrafficAlerts(LiveTable):
         )
 
     def start(self, facts: DataFrame, rules: DataFrame, every: str | None = None) -> StreamingQuery:
-        journal = Journal(self.spark, f"{self.folder}/journal")
-        members = [f"{clock.interval_start('event_ts')} AS run_start", "tower_key"]
+        active_towers = F.size(F.collect_set("tower_key")).cast("long").alias("active_towers")
+        intervals = _as_usage(facts).groupBy(clock.interval_start("event_ts").alias("run_start"))
+        figures = alerts.traffic_figures(intervals.agg(*measures.sums(), active_towers), "run_start")
 
-        def revise_alerts(batch: DataFrame, batch_id: int) -> None:
-            _, totals = journal.add(aggregate(batch, members, *measures.SUMS), batch_id)
-            self._merge(alerts.traffic_figures(totals, "run_start"), batch_id)
+        def revise_alerts(changed: DataFrame, batch_id: int) -> None:
+            self._merge(changed, batch_id)
             self.alerts.write(alerts.raised_alerts(self.read(), rules, "run_start"))
 
-        return start(facts.selectExpr("*", *measures.FACT_USAGE), self.folder, revise_alerts, every)
+        return start(figures, self.folder, revise_alerts, every, _SMALL_STATE)

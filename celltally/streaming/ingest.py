@@ -1,15 +1,17 @@
 """The load as a stream. Unresolved lines are flagged instead of blocking their interval."""
 
-from __future__ import annotations
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from celltally.functions.frames import cached
 from celltally.operators import keys, validation
-from celltally.operators.frames import cached
 from celltally.session import concurrently
+from celltally.sources.interval_folders import IntervalFolders
 from celltally.sources.warehouse import Warehouse
-from celltally.streaming.runner import Journal, start
+from celltally.streaming.journal import Journal
+from celltally.streaming.runner import start
 
 
 def ingest(lines: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -25,18 +27,16 @@ def ingest(lines: DataFrame, warehouse: Warehouse, every: str | None = None) ->
     def rebuild_intervals(batch: DataFrame, batch_id: int) -> None:
         touched, checked = journal.add(batch, batch_id)
         resolved = keys.resolve_keys(checked.where("is_valid"), warehouse.star())
+        contents = {
+            warehouse.facts: keys.one_fact_per_id(resolved),
+            warehouse.quarantine: validation.rejected_lines(checked),
+            warehouse.flagged: keys.unresolved_events(resolved),
+        }
 
-        def replace_facts() -> None:
-            with cached(keys.one_fact_per_id(resolved)) as facts:
-                warehouse.facts.replace(facts, touched)
-
-        concurrently(
-            warehouse.spark,
-            [
-                replace_facts,
-                lambda: warehouse.quarantine.replace(validation.rejected_lines(checked), touched),
-                lambda: warehouse.flagged.replace(keys.unresolved_events(resolved), touched),
-            ],
-        )
+        def replace(table: IntervalFolders) -> None:
+            with cached(contents[table]) as rows:
+                table.replace(rows, touched)
+
+        concurrently(warehouse.spark, (partial(replace, table) for table in contents))
 
     return start(validation.check_lines(lines), folder, rebuild_intervals, every)

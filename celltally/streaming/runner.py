@@ -1,18 +1,12 @@
-"""What all streams share: their file source, their start, and the journal of earlier batches."""
+"""What all streams share: their file source and the way they start."""
 
-from __future__ import annotations
-
-from collections.abc import Callable, Collection, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from celltally.functions import clock
-from celltally.operators.frames import empty, intervals_of
 from celltally.schemas import SCHEMAS
-from celltally.sources import files
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -56,43 +50,3 @@ def start(
     writer = stream.writeStream.outputMode("update").foreachBatch(handle_batch).trigger(**trigger)
     with _session_settings(stream.sparkSession, settings or {}):
         return writer.start(checkpointLocation=f"{folder}/progress")
-
-
-class Journal:
-    """What each batch contributed to each `run_start`, in folders by day and batch.
-
-    A result that needs all rows of a period, however late some arrive, is recomputed from here
-    for just the periods that a batch touches. Unlike streaming state without a watermark, the
-    journal costs nothing for the periods that no longer receive data.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-
-    def add(self, rows: DataFrame, batch_id: int) -> tuple[list[datetime], DataFrame]:
-        """Store a batch, replacing an earlier attempt at it.
-
-        Returns the `run_start` values that it touches, and their rows from all batches so far.
-        """
-        filed = rows.selectExpr(
-            "*", f"{clock.utc_date('run_start')} AS day", f"{batch_id}L AS batch"
-        )
-        writer = filed.write.partitionBy("day", "batch").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite")
-
-        schema = filed.schema.toDDL()
-        days = [
-            f"{self.path}/{day}"
-            for day in files.child_names(self.spark, self.path)
-            if day.startswith("day=")
-            and files.exists(self.spark, f"{self.path}/{day}/batch={batch_id}")
-        ]
-        touched = intervals_of(self._read([f"{day}/batch={batch_id}" for day in days], schema))
-        return touched, self._read(days, schema).where(clock.within_intervals("run_start", touched))
-
-    def _read(self, folders: Collection[str], schema: str) -> DataFrame:
-        if not folders:
-            return empty(self.spark, schema).drop("day", "batch")
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*folders).drop("day", "batch")
