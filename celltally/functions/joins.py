@@ -5,9 +5,11 @@ All broadcasts here are bounded by the session's `spark.sql.autoBroadcastJoinThr
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from celltally.functions.sizes import broadcast_limit, fits_broadcast
+
 SALTS = 32
 
 _SIEVE_ROW_BYTES = 24
@@ -17,20 +19,6 @@ _SIEVE_BITS = """
     shiftleft(1L, int(shiftright(digest, 52))) | shiftleft(1L, int(shiftright(digest, 58)))"""
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's estimate of a frame's size, which is reliable for files and cached frames."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def broadcast_limit(spark: SparkSession) -> int:
-    """The session's broadcast threshold in bytes; negative if broadcasting is switched off."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
-
-
 def lookup(
     rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

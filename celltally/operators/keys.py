@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from celltally.functions import clock
 from celltally.functions.frames import any_of, names_where, ranked
-from celltally.functions.joins import fits_broadcast, lookup, possible_matches
+from celltally.functions.joins import lookup, possible_matches
+from celltally.functions.sizes import fits_broadcast
 from celltally.schemas import FACT_COLUMNS, FACT_KEYS
 from celltally.sources.scratch import staged
 from celltally.sources.star import Star

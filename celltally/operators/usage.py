@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from celltally.functions import clock, measures
 from celltally.functions.frames import grouping_sets
-from celltally.functions.joins import fits_broadcast, lookup
+from celltally.functions.joins import lookup
+from celltally.functions.sizes import fits_broadcast
 from celltally.selection import CUSTOMER_FIELDS, EVERYTHING, FIELD_COLUMNS, TOWER_FIELDS, Selection
 from celltally.sources.scratch import checkpointed
 from celltally.sources.star import Star

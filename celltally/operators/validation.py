@@ -1,7 +1,7 @@
 """Parse raw log lines and check them against the line rules.
 
 Input is a frame of `run_start` (the interval a line landed in) and `raw_record`. All of this is
-row-by-row built-in expressions: it needs no shuffle and works on streams as well.
+row-by-row built-in expressions, so it works on streams as well.
 
 The JSON parse and the verdict each go through a generator that yields a single row. As plain
 projections they would be copied into every filter that Catalyst pushes through them, and run many
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from celltally.functions.frames import all_of, any_of, names_where
+from celltally.functions.sizes import over_idle_cores
 from celltally.intervals import INTERVAL_SECONDS
 from celltally.schemas import (
     EVENT_COLUMNS,
@@ -116,7 +117,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     What cannot be read is null; nothing fails.
     """
     record = F.from_json("raw_record", _JSON_SCHEMA, _STRICT_JSON)
-    texts = lines.select("*", F.inline(F.array(record)).alias(*_TEXT_COLUMNS.values(), "unread"))
+    fields = F.inline(F.array(record)).alias(*_TEXT_COLUMNS.values(), "unread")
+    texts = over_idle_cores(lines).select("*", fields)
     return texts.withColumns(_whole_texts()).withColumns(_typed_fields()).drop("unread")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from celltally import schemas
 from celltally.functions import clock
 from celltally.functions.frames import empty, intervals_of, rows_per_interval
-from celltally.functions.joins import estimated_bytes
+from celltally.functions.sizes import MEBIBYTE, bytes_per_core, leaves_cores_idle
 from celltally.intervals import checked_run_starts
 from celltally.session import concurrently
 from celltally.sources import files
@@ -28,7 +28,7 @@ _FOLDER_START = (
     " AS run_start"
 )
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-_MEBIBYTE = 1024**2
+_LARGE_GZIP_BYTES = 128 * MEBIBYTE
 
 
 class IntervalFolders:
@@ -139,15 +139,14 @@ class RawLogs(IntervalFolders):
     def read(self, run_starts: RunStarts | None = None) -> DataFrame:
         """The lines of the intervals.
 
-        Gzip cannot be split, so one task unpacks each file. If a file is large for one task's share
-        of the input, its lines are then dealt out to all tasks, which share the costly parsing.
+        Gzip cannot be split, so one task unpacks each file. If a file is large for one core's share
+        of the input, its lines are then dealt out to all tasks, which share the costly parsing. A
+        small input is left to the parser, which deals all of it out.
         """
         lines = super().read(run_starts)
-        size = estimated_bytes(lines)
-        if size <= _MEBIBYTE:
+        if leaves_cores_idle(lines):
             return lines
-        share = size // self.spark.sparkContext.defaultParallelism
-        is_large = F.col("_metadata.file_size") > min(max(share // 8, _MEBIBYTE), 128 * _MEBIBYTE)
+        is_large = F.col("_metadata.file_size") > min(bytes_per_core(lines) // 8, _LARGE_GZIP_BYTES)
         large = lines.where(is_large).withColumn("line_no", F.monotonically_increasing_id())
         return lines.where(~is_large).union(large.repartition("line_no").drop("line_no"))
 

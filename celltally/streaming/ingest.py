@@ -25,7 +25,7 @@ def ingest(lines: DataFrame, warehouse: Warehouse, every: str | None = None) ->
     journal = Journal(warehouse.spark, f"{folder}/journal")
 
     def rebuild_intervals(batch: DataFrame, batch_id: int) -> None:
-        touched, checked = journal.add(batch, batch_id)
+        touched, checked = journal.add(validation.check_lines(batch), batch_id)
         resolved = keys.resolve_keys(checked.where("is_valid"), warehouse.star())
         contents = {
             warehouse.facts: keys.one_fact_per_id(resolved),
@@ -39,4 +39,4 @@ def ingest(lines: DataFrame, warehouse: Warehouse, every: str | None = None) ->
 
         concurrently(warehouse.spark, (partial(replace, table) for table in contents))
 
-    return start(validation.check_lines(lines), folder, rebuild_intervals, every)
+    return start(lines, folder, rebuild_intervals, every)
