@@ -22,9 +22,12 @@ def _vector(*features: Column) -> Column:
     return array_to_vector(F.array(*features).cast("array<double>"))
 
 
-def _standardised(value: Column, mean: float, deviation: float) -> Column:
+def _mean_and_deviation(value: Column) -> Column:
     """The last digits of a distributed sum depend on the order of tasks, and are dropped."""
-    mean, deviation = round(mean, 9), round(deviation, 9)
+    return F.struct(F.round(F.avg(value), 9), F.round(F.stddev_pop(value), 9))
+
+
+def _standardised(value: Column, mean: float, deviation: float) -> Column:
     return (value - mean) / deviation if deviation else F.lit(0.0)
 
 
@@ -43,9 +46,9 @@ def usage_segments(users: DataFrame, segments: int = SEGMENTS) -> DataFrame:
         )
     )
     logarithms = [F.log1p(name) for name in _SEGMENT_INPUTS]
-    moments = (F.struct(F.avg(value), F.stddev_pop(value)) for value in logarithms)
-    count, *spreads = volumes.agg(F.count("*"), *moments).first()
-    if count == 0:
+    count, *spreads = volumes.agg(F.count("*"), *map(_mean_and_deviation, logarithms)).first()
+    if not any(deviation for _, deviation in spreads):
+        # K-means needs at least two different points.
         return volumes.withColumn("segment_no", F.lit(0))
 
     scores = (_standardised(value, *spread) for value, spread in zip(logarithms, spreads))

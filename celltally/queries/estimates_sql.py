@@ -71,3 +71,8 @@ WITH {STAR}
 SELECT subscriber_id, {BYTES} / 1048576 AS data_mb, {SECONDS} / 60 AS voice_minutes,
     {MESSAGES} AS sms_messages
 FROM usage GROUP BY subscriber_id"""
+
+HELD_OUT_SUBSCRIBERS = """
+SELECT subscriber_id, is_active, count(event_id) AS event_count
+FROM dim_subscriber LEFT JOIN fact_usage_events USING (subscriber_key)
+WHERE subscriber_id[-1] IN ('0', '1', '2') GROUP BY ALL"""
