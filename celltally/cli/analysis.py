@@ -5,10 +5,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from celltally.cli.common import Command, add_command, open_warehouse, print_rows
+from celltally.cli.common import Command, add_command, add_period, open_warehouse, print_rows
 from celltally.functions.clock import GRAIN_SECONDS
-from celltally.operators import cross, customers, filters, network, search, usage
+from celltally.operators import cross, customers, filters, network, search, sketches, usage
 from celltally.plans import reports
+from celltally.plans.summaries import DailySummaries
 from celltally.queries.catalog import QUERIES
 from celltally.selection import FIELD_COLUMNS, Selection
 from celltally.sources.outputs import export_csv, publish
@@ -80,6 +81,13 @@ def find(spark: SparkSession, args: Namespace) -> None:
     print_rows(hits.orderBy("rank_no"))
 
 
+def reach(spark: SparkSession, args: Namespace) -> None:
+    """Estimate the distinct subscribers of a period and regions, without reading any facts."""
+    summaries = DailySummaries(spark, open_warehouse(spark, args).summaries_path)
+    selection = Selection(args.date_from, args.date_to, region=args.region)
+    print_rows(sketches.selection_subscribers(summaries.read(), selection))
+
+
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a folder of tables and write its result as Parquet."""
     QUERIES[args.name](spark, args.tables).write.parquet(args.output)
@@ -87,11 +95,10 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 def _add_selecting_command(commands, name: str, run: Command) -> ArgumentParser:
     parser = add_command(commands, name, run)
-    selection = parser.add_argument_group("selection", "repeat a field to select several values")
-    selection.add_argument("--from", dest="date_from", help="the first UTC day, like 2024-02-05")
-    selection.add_argument("--to", dest="date_to", help="the last UTC day")
+    add_period(parser)
     for field in FIELD_COLUMNS:
-        selection.add_argument(f"--{field.replace('_', '-')}", action="append")
+        option = f"--{field.replace('_', '-')}"
+        parser.add_argument(option, action="append", help="repeat it to select several values")
     return parser
 
 
@@ -122,6 +129,10 @@ def add_commands(commands) -> None:
     parser.add_argument("--field", choices=search.SEARCHED_FIELDS)
     parser.add_argument("--limit", type=int, default=search.DEFAULT_SEARCH_LIMIT)
 
+    parser = add_command(commands, "reach", reach)
+    add_period(parser)
+    parser.add_argument("--region", action="append", help="repeat it to select several values")
+
     parser = add_command(commands, "query", query, warehouse=False)
     parser.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
     parser.add_argument("tables", help="a folder of <name>.parquet tables")

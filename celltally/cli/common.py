@@ -21,6 +21,11 @@ def add_command(commands, name: str, run: Command, warehouse: bool = True) -> Ar
     return parser
 
 
+def add_period(parser: ArgumentParser) -> None:
+    parser.add_argument("--from", dest="date_from", help="the first UTC day, like 2024-02-05")
+    parser.add_argument("--to", dest="date_to", help="the last UTC day")
+
+
 def open_warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, args.base)
 

@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from celltally import intervals, schemas
-from celltally.cli.common import add_command, open_warehouse, print_rows
+from celltally.cli.common import add_command, add_period, open_warehouse, print_rows
 from celltally.functions import clock
 from celltally.operators.verdicts import LOADED, PASSED
 from celltally.plans import landing, load, maintenance, schedule
-from celltally.sources.interval_folders import RawLogs
+from celltally.plans.summaries import DailySummaries
+from celltally.selection import Selection
+from celltally.sources.logs import RawLogs
 from celltally.streaming.ingest import ingest
 from celltally.streaming.runner import MAX_BATCH_BYTES
 
@@ -47,12 +49,12 @@ def land(spark: SparkSession, args: Namespace) -> None:
     run_start = clock.instant(intervals.on_grid(args.run_start)).alias("run_start")
     text = spark.read.text(args.files, lineSep="\n")
     lines = text.select(run_start, F.col("value").alias("raw_record"))
-    open_warehouse(spark, args).raw.replace(lines)
+    open_warehouse(spark, args).raw.land(lines)
 
 
 def resplit(spark: SparkSession, args: Namespace) -> None:
     """Copy the raw lines to new folders, splitting hour-sized files into their intervals."""
-    lines = open_warehouse(spark, args).raw.read()
+    lines = open_warehouse(spark, args).raw.read_for_parsing()
     counts = landing.resplit_hourly_files(lines, RawLogs(spark, args.target))
     print_rows(counts.orderBy("run_start"))
 
@@ -98,7 +100,7 @@ def merge_feeds(spark: SparkSession, args: Namespace) -> None:
     """Merge new and changed subscribers and towers into their dimensions."""
     warehouse, feeds = open_warehouse(spark, args), _feeds(spark, args)
     if args.retry:
-        lines = warehouse.raw.read(intervals.between(*args.retry))
+        lines = warehouse.raw.read_for_parsing(intervals.between(*args.retry))
         print_rows(maintenance.retry_blocked(warehouse, lines, feeds).orderBy("run_start"))
     else:
         for name, feed in feeds.items():
@@ -112,6 +114,13 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     ingest(lines, warehouse, args.every).awaitTermination()
 
 
+def summarize(spark: SparkSession, args: Namespace) -> None:
+    """Recompute the daily subscriber sketches, from which `reach` estimates distinct counts."""
+    warehouse = open_warehouse(spark, args)
+    period = Selection(args.date_from, args.date_to)
+    DailySummaries(spark, warehouse.summaries_path).refresh(warehouse.star(), period)
+
+
 def add_commands(commands) -> None:
     parser = add_command(commands, "init", init)
     parser.add_argument("--seed", action="store_true", help="also seed the three dimensions")
@@ -129,7 +138,7 @@ def add_commands(commands) -> None:
 
     parser = add_command(commands, "resume", resume)
     parser.add_argument("job_id")
-    parser.add_argument("--rerun", action="store_true", help="load its finished intervals again too")
+    parser.add_argument("--rerun", action="store_true", help="repeat its finished intervals too")
 
     parser = add_command(commands, "backfill", backfill)
     parser.add_argument("--last-hour", help="the last hour to load; by default the last full one")
@@ -151,3 +160,5 @@ def add_commands(commands) -> None:
 
     parser = add_command(commands, "stream", stream)
     parser.add_argument("--every", help='such as "10 minutes"; by default it stops when caught up')
+
+    add_period(add_command(commands, "summarize", summarize))

@@ -1,5 +1,6 @@
 """Small DataFrame idioms used throughout the library."""
 
+import json
 from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
@@ -8,8 +9,9 @@ from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
-from celltally.intervals import from_epoch, to_epoch
+from celltally.intervals import from_epoch
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
@@ -81,15 +83,16 @@ def empty(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def value_frame(spark: SparkSession, name: str, values: Iterable[object]) -> DataFrame:
-    """A few constants as the column `name`, without the Python workers of `createDataFrame`."""
-    return spark.tvf.explode(F.lit(list(values))).toDF(name)
+def literal_frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A frame of constants. Unlike `createDataFrame`, it needs no Python workers."""
+    row_type = StructType.fromDDL(schema)
+    text = json.dumps([dict(zip(row_type.names, row)) for row in rows], default=datetime.isoformat)
+    return spark.tvf.inline(F.from_json(F.lit(text), ArrayType(row_type)))
 
 
 def interval_frame(spark: SparkSession, run_starts: Collection[datetime]) -> DataFrame:
     """One `run_start` row for each of the given intervals."""
-    seconds = F.from_json(F.lit(str([to_epoch(start) for start in run_starts])), "array<bigint>")
-    return spark.tvf.explode(seconds).select(F.timestamp_seconds("col").alias("run_start"))
+    return literal_frame(spark, "run_start timestamp", zip(run_starts))
 
 
 def rows_per_interval(rows: DataFrame) -> dict[datetime, int]:

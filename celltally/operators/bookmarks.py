@@ -1,17 +1,18 @@
 """Evaluate a whole table of saved selections in one pass over the facts.
 
-Selections are tested on the dimensions, not on the facts. Each has one bit in a block of 64, and
-each tower, subscriber and day gets a mask of the selections that accept it. A fact belongs to the
-selections whose bit is set in all three of its masks.
+Selections are tested on the dimensions, not on the facts. A selection's id gives it one bit in a
+block of 64, and each tower, subscriber and day gets a mask of the selections that accept it. A
+fact belongs to the selections whose bit is set in all three of its masks.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from celltally.functions.frames import one_row_each
+from celltally.functions import measures
+from celltally.functions.frames import grouping_sets, one_row_each
 from celltally.functions.joins import lookup
 from celltally.operators import network, usage
 from celltally.schemas import EVENT_TYPES
@@ -20,76 +21,93 @@ from celltally.session import concurrently
 from celltally.sources.scratch import staged
 from celltally.sources.star import Star
 
-_BLOCK = "shiftright(selection_id, 6) AS block"
-_BIT = "shiftleft(1L, int(selection_id & 63)) AS bit"
-_SELECTION_ID = "block * 64 + bit_no AS selection_id"
-_LISTS = ("event_types", "regions", "plans", "cities", "towers", "subscribers")
+# Each list of a saved selection and the column that it restricts.
+_LISTS = {
+    "days": "event_date",
+    "event_types": "event_type",
+    "regions": "region",
+    "towers": "cell_tower_id",
+    "plans": "plan_type",
+    "cities": "city",
+    "subscribers": "subscriber_id",
+}
 
 
 def _accepted_values(selections: DataFrame, calendar: DataFrame) -> DataFrame:
-    """One row per selection, list and listed value; a list that accepts all has the value null.
+    """For each column and value, the `bits` of the selections that list it.
 
-    The dates become one more list, of the calendar's days between them.
+    Those that don't restrict the column stand under the value null. A selection's dates become the
+    list of the calendar's days between them.
     """
     first_day = F.greatest("date_from", calendar.select(F.min("full_date")).scalar())
     last_day = F.least("date_to", calendar.select(F.max("full_date")).scalar())
-    dated = selections.withColumns({"date_from": first_day, "date_to": last_day})
-    lists = {name: F.col(name) for name in _LISTS}
-    lists["days"] = F.sequence("date_from", "date_to").cast("array<string>")
+    lists = {column: F.col(name) for name, column in _LISTS.items()}
     return (
-        dated.where("date_from <= date_to")
-        .select("selection_id", one_row_each(lists, "list_name", "listed"))
-        .selectExpr(_BLOCK, _BIT, "list_name", "explode_outer(listed) AS value")
-        .groupBy("block", "list_name", "value")
+        selections.withColumns({"date_from": first_day, "date_to": last_day})
+        .where("date_from <= date_to")
+        .withColumn("days", F.sequence("date_from", "date_to").cast("array<string>"))
+        .select("selection_id", one_row_each(lists, "restricted", "listed"))
+        .selectExpr(
+            "shiftright(selection_id, 6) AS block",
+            "shiftleft(1L, int(selection_id & 63)) AS bit",
+            "restricted",
+            "explode_outer(listed) AS value",
+        )
+        .groupBy("block", "restricted", "value")
         .agg(F.bit_or("bit").alias("bits"))
     )
 
 
-def _masks(
-    accepted: DataFrame, dimension: DataFrame, keys: Sequence[str], lists: Mapping[str, str]
-) -> DataFrame:
-    """Per row of `dimension` and block, the selections whose `lists` accept the row's columns."""
-    values = {name: F.array(F.col(column).cast("string"), F.lit(None)) for name, column in lists.items()}
-    offers = dimension.select(*keys, one_row_each(values, "offered_to", "offers")).withColumn(
-        "offer", F.explode("offers")
+def _masks(accepted: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per row of `dimension` and block, the selections that accept all of the row's columns."""
+    columns = [column for column in _LISTS.values() if column in dimension.columns]
+    own_or_any = {column: F.array(F.col(column).cast("string"), F.lit(None)) for column in columns}
+    offers = dimension.select(*keys, one_row_each(own_or_any, "offered", "offers"))
+    matches = offers.withColumn("offer", F.explode("offers")).join(
+        accepted, F.expr("offered = restricted AND offer <=> value")
     )
-    matches = offers.join(accepted, F.expr("offered_to = list_name AND offer <=> value"))
-    per_list = (F.bit_or(F.when(F.col("list_name") == name, F.col("bits"))) for name in lists)
-    mask = reduce(lambda a, b: a.bitwiseAND(b), per_list).alias("accepted_by")
-    masks = matches.groupBy(*keys, "block").agg(mask)
-    return staged(masks.where("accepted_by != 0"), "selection-masks")
+    per_column = (F.bit_or(F.when(F.col("offered") == name, F.col("bits"))) for name in columns)
+    mask = reduce(lambda a, b: a.bitwiseAND(b), per_column).alias("accepted_by")
+    return staged(matches.groupBy(*keys, "block").agg(mask).where("accepted_by != 0"), "masks")
 
 
-def saved_selection_kpis(star: Star, selections: DataFrame) -> DataFrame:
-    """The network headline figures of every saved selection."""
+def _masked_usage(star: Star, selections: DataFrame) -> DataFrame:
+    """The facts as usage rows, with the `block` and `mask` of the selections that want them."""
     accepted = staged(_accepted_values(selections, star.calendar), "accepted-values")
-    services = star.calendar.select(
+    service_days = star.calendar.select(
         F.col("full_date").alias("event_date"),
         F.explode(F.lit(list(EVENT_TYPES))).alias("event_type"),
     )
-    dimensions = [
-        (services, ["event_date", "event_type"], {"days": "event_date", "event_types": "event_type"}),
-        (star.towers, ["tower_key"], {"regions": "region", "towers": "cell_tower_id"}),
-        (
-            star.subscribers,
-            ["subscriber_key"],
-            {"plans": "plan_type", "cities": "city", "subscribers": "subscriber_id"},
-        ),
-    ]
     by_day, by_tower, by_subscriber = concurrently(
-        selections.sparkSession, (partial(_masks, accepted, *dimension) for dimension in dimensions)
+        selections.sparkSession,
+        [
+            partial(_masks, accepted, service_days, service_days.columns),
+            partial(_masks, accepted, star.towers, ["tower_key"]),
+            partial(_masks, accepted, star.subscribers, ["subscriber_key"]),
+        ],
     )
 
-    rows = usage.usage_rows(star, EVERYTHING, "event_date")
-    rows = lookup(rows, by_day, ["event_date", "event_type"]).withColumnRenamed("accepted_by", "mask")
+    rows = lookup(usage.usage_rows(star, EVERYTHING, "event_date"), by_day, service_days.columns)
+    rows = rows.withColumnRenamed("accepted_by", "mask")
     for masks, key in ((by_tower, "tower_key"), (by_subscriber, "subscriber_key")):
         rows = lookup(rows, masks, [key, "block"])
         rows = rows.withColumn("mask", F.expr("mask & accepted_by")).drop("accepted_by")
-    chosen = (
-        rows.withColumn("bit_no", F.explode(F.sequence(F.lit(0), F.lit(63))))
+    return rows
+
+
+def saved_selection_kpis(star: Star, selections: DataFrame) -> DataFrame:
+    """The network headline figures of every saved selection.
+
+    Facts are totalled by their whole mask; only those totals are copied to each selection.
+    """
+    sets = [["block", "mask", "tower_key"], ["block", "mask", "subscriber_key"]]
+    totals = (
+        grouping_sets(_masked_usage(star, selections), sets)
+        .agg(*measures.sums())
+        .withColumn("bit_no", F.explode(F.sequence(F.lit(0), F.lit(63))))
         .where("bit_get(mask, bit_no) = 1")
-        .selectExpr("*", _SELECTION_ID)
+        .withColumn("selection_id", F.expr("block * 64 + bit_no"))
     )
-    reach = usage.with_reach(chosen, "selection_id")
+    reach = usage.reach_from_totals(totals, "selection_id")
     every_selection = selections.select("selection_id").join(reach, "selection_id", "left")
     return network.network_kpis(every_selection, "selection_id")

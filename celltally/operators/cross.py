@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from celltally.functions import measures
-from celltally.functions.frames import grouping_sets, one_row_each, ranked, union_all
+from celltally.functions.frames import grouping_sets, literal_frame, one_row_each, ranked, union_all
 from celltally.operators.usage import usage_by, usage_rows
 from celltally.selection import EVERYTHING, FIELD_COLUMNS, Selection, require_choice
 from celltally.sources.scratch import checkpointed, staged
@@ -170,22 +170,18 @@ def _subscriber_totals(star: Star, selection: Selection) -> DataFrame:
 
 def _laid_out(totals: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     """Copy each row of `totals` to every pair of dimension and split that needs its grain."""
-    layouts = [
-        F.struct(
-            F.lit(_grain(dimension, split)).alias("grain"),
-            F.lit(dimension).alias("dimension_name"),
-            F.lit(split).alias("split_name"),
-        )
-        for dimension, split in product(dimensions, (NO_SPLIT, *SPLIT_FIELDS))
-        if dimension != split
-    ]
+    pairs = product(dimensions, (NO_SPLIT, *SPLIT_FIELDS))
+    layouts = literal_frame(
+        totals.sparkSession,
+        "grain string, dimension_name string, split_name string",
+        [(_grain(field, split), field, split) for field, split in pairs if field != split],
+    )
 
     def value_of(name: Column, fields: Sequence[str]) -> Column:
         values = (F.when(name == field, F.col(FIELD_COLUMNS[field])) for field in fields)
         return F.coalesce(*values, F.lit(WHOLE_SERIES))
 
-    pairs = F.broadcast(totals.sparkSession.tvf.inline(F.array(*layouts)))
-    return totals.join(pairs, "grain").select(
+    return totals.join(F.broadcast(layouts), "grain").select(
         "dimension_name",
         "split_name",
         value_of(F.col("dimension_name"), dimensions).alias("dimension_value"),

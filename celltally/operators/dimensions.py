@@ -108,8 +108,8 @@ def upsert_dimension(
     That needs no global sort, and a retried task hands out the same keys again.
     """
     lane = F.pmod(F.xxhash64(natural_key), F.lit(_KEY_LANES))
-    newcomers_first = Window.partitionBy(lane).orderBy(F.asc_nulls_first(surrogate_key), natural_key)
-    place = F.row_number().over(newcomers_first).cast("long") - 1
+    new_first = Window.partitionBy(lane).orderBy(F.asc_nulls_first(surrogate_key), natural_key)
+    place = F.row_number().over(new_first).cast("long") - 1
     first_free = stored.select(F.zeroifnull(F.max(surrogate_key)) + 1).scalar()
     merged = upsert(stored, changes, [natural_key])
     return merged.withColumn(

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from celltally.functions.frames import any_of, one_row_each, tally, value_frame
+from celltally.functions.frames import any_of, literal_frame, one_row_each, tally
 from celltally.operators.usage import usage_by
 from celltally.schemas import EVENT_TYPES
 from celltally.selection import FIELD_COLUMNS, Selection
@@ -28,10 +28,10 @@ def _is_selected(selection: Selection) -> Column:
 
 def _offered_values(star: Star, fields: Sequence[str]) -> list[DataFrame]:
     """Every value that the fields offer, repeats included."""
-    types = value_frame(star.facts.sparkSession, "event_type", EVENT_TYPES)
+    types = literal_frame(star.facts.sparkSession, "event_type string", zip(EVENT_TYPES))
+    columns = {field: FIELD_COLUMNS[field] for field in fields}
     frames = []
     for table in (types, star.towers, star.subscribers):
-        columns = {field: FIELD_COLUMNS[field] for field in fields}
         if own := {field: F.col(name) for field, name in columns.items() if name in table.columns}:
             values = one_row_each(own, "field_name", "field_value")
             frames.append(table.select(values, F.lit(1).alias("offers")))

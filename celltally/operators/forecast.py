@@ -49,7 +49,7 @@ def forecast_hours(
         region_hours.where(hour_utc.between(first, last)).select("region", hour_utc, "event_count")
     )
     regions = counts.where(is_past).select("region").distinct()
-    grid = regions.withColumn("hour_utc", F.explode(F.sequence(first, last, F.expr("INTERVAL 1 HOUR"))))
+    grid = regions.withColumn("hour_utc", F.explode(F.sequence(first, last, F.lit(HOUR))))
     series = grid.join(counts, ["region", "hour_utc"], "left").withColumns(
         {
             "actual_events": F.zeroifnull("event_count"),

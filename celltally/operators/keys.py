@@ -61,11 +61,28 @@ def miss_counts(resolved: DataFrame) -> DataFrame:
     )
 
 
-def unresolved_counts(resolved: DataFrame) -> DataFrame:
-    """Per interval, the valid lines and how many of them miss at least one dimension."""
-    return resolved.groupBy("run_start").agg(
-        F.count_if("is_valid").alias("valid_rows"), F.count_if(is_unresolved()).alias("unresolved")
+def pending_lookups(resolved: DataFrame) -> DataFrame:
+    """The valid `lines` counted by interval, and the unresolved ones also by the ids they name."""
+    ids = (F.when(lacks_key(), F.col(id_)).alias(id_) for id_ in ("subscriber_id", "cell_tower_id"))
+    groups = resolved.where("is_valid").groupBy("run_start", *ids)
+    return groups.agg(F.count("*").alias("lines"), F.min("event_ts").alias("event_ts"))
+
+
+def repeat_lookups(pending: DataFrame, star: Star) -> DataFrame:
+    """Each interval with `pending_lookups`: its unresolved lines then, and in `star` now."""
+
+    def lines_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("lines")).otherwise(0))
+
+    was_unresolved = F.isnotnull("subscriber_id")
+    intervals = resolve_keys(pending, star).groupBy("run_start")
+    counts = intervals.agg(
+        F.sum("lines").alias("valid_rows"),
+        lines_where(was_unresolved).alias("unresolved_before"),
+        lines_where(was_unresolved & lacks_key()).alias("unresolved_after"),
     )
+    blocked = counts.where("unresolved_before > 0")
+    return blocked.withColumn("now_resolves", F.col("unresolved_after") == 0)
 
 
 def unresolved_events(resolved: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from celltally.functions import clock, measures
-from celltally.functions.frames import one_row_each, tally, value_frame
+from celltally.functions.frames import literal_frame, one_row_each, tally
 from celltally.selection import require_choice
 
 
@@ -56,7 +56,7 @@ def day_type_usage(days: DataFrame) -> DataFrame:
 
 def day_type_grid(days: DataFrame) -> DataFrame:
     """Event counts as a complete grid: weekday and weekend by usage type."""
-    both = value_frame(days.sparkSession, "is_weekend", [False, True])
+    both = literal_frame(days.sparkSession, "is_weekend boolean", [(False,), (True,)])
     counts = days.select("is_weekend", "event_type", "event_count")
     complete = counts.unionByName(both, allowMissingColumns=True)
     return complete.groupBy(_day_type()).agg(*measures.type_counts())

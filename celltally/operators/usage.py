@@ -86,6 +86,13 @@ def with_reach(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.groupBy(*columns).agg(*measures.sums(), *distinct_counts)
 
 
+def reach_from_totals(totals: DataFrame, *columns: str) -> DataFrame:
+    """`with_reach` for grouping sets that hold the same facts once by tower and by subscriber."""
+    of_tower = F.isnotnull("tower_key")
+    counted_once = {name: F.when(of_tower, F.col(name)) for name in measures.ADDITIVE_COLUMNS}
+    return with_reach(totals.withColumns(counted_once), *columns)
+
+
 def hourly_usage(star: Star, selection: Selection = EVERYTHING) -> DataFrame:
     """Totals per `hour_utc` and `event_type`."""
     return usage_by(star, selection, "hour_utc", "event_type")
@@ -152,6 +159,4 @@ class Rollup:
 
     def overall(self) -> DataFrame:
         """From `BY_TOWER`, the one row of `reach_by`; its subscribers need `BY_SUBSCRIBER`."""
-        of_tower = F.isnotnull("tower_key")
-        once = {name: F.when(of_tower, F.col(name)) for name in measures.ADDITIVE_COLUMNS}
-        return with_reach(self._totals.withColumns(once))
+        return reach_from_totals(self._totals)

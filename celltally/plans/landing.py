@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from celltally.functions.frames import cached, intervals_of
 from celltally.operators import validation
 from celltally.operators.resplit import resplit_hours
-from celltally.sources.interval_folders import Quarantine, RawLogs
+from celltally.sources.logs import Quarantine, RawLogs
 from celltally.sources.scratch import checkpointed
 
 
@@ -25,7 +25,7 @@ def resplit_hourly_files(lines: DataFrame, target: RawLogs) -> DataFrame:
         raise ValueError("the original files must stay as they are; choose another target")
     checked = validation.check_parsed(resplit_hours(validation.parse_lines(lines)))
     with cached(checked.select("run_start", "raw_record", "moved", "is_valid")) as resplit:
-        target.replace(resplit)
+        target.land(resplit)
         counts = resplit.groupBy("run_start").agg(
             F.count("*").alias("raw_rows"),
             F.count_if("moved").alias("moved_in"),

@@ -5,10 +5,8 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from celltally import schemas
-from celltally.functions import clock
 from celltally.functions.frames import intervals_of
 from celltally.operators import dimensions, keys, validation
 from celltally.plans.load import LoadJob
@@ -62,11 +60,12 @@ def merge_dimension(warehouse: Warehouse, name: str, changes: DataFrame) -> Data
     table, natural_key = warehouse.table(name), _NATURAL_KEYS[name]
     stored = table.read()
     if name in _SURROGATE_KEYS:
-        table.write(dimensions.upsert_dimension(stored, changes, natural_key, _SURROGATE_KEYS[name]))
+        surrogate_key = _SURROGATE_KEYS[name]
+        table.write(dimensions.upsert_dimension(stored, changes, natural_key, surrogate_key))
     else:
         table.write(dimensions.upsert(stored, changes, [natural_key]))
     merged = table.read_with_changes()
-    return merged.select(natural_key, *(name for name in merged.columns if name != natural_key))
+    return merged.select(natural_key, *merged.drop(natural_key).columns)
 
 
 def seed_dimension(warehouse: Warehouse, name: str) -> tuple[DataFrame, int]:
@@ -89,11 +88,6 @@ def merge_feed(warehouse: Warehouse, feed_name: str, feed: DataFrame) -> DataFra
     return merged
 
 
-def _unresolved_counts(lines: DataFrame, warehouse: Warehouse, name: str) -> DataFrame:
-    resolved = keys.resolve_keys(validation.check_lines(lines), warehouse.star())
-    return keys.unresolved_counts(resolved).withColumnRenamed("unresolved", name)
-
-
 def retry_blocked(
     warehouse: Warehouse, lines: DataFrame, feeds: Mapping[str, DataFrame]
 ) -> DataFrame:
@@ -101,15 +95,11 @@ def retry_blocked(
 
     Returns every interval that had unresolved lines, with their number before and after the merge.
     """
-    before = _unresolved_counts(lines, warehouse, "unresolved_before")
-    before = checkpointed(before.where("unresolved_before > 0"))
+    resolved = keys.resolve_keys(validation.check_lines(lines), warehouse.star())
+    pending = checkpointed(keys.pending_lookups(resolved))
     concurrently(warehouse.spark, (partial(merge_feed, warehouse, *feed) for feed in feeds.items()))
 
-    blocked = lines.where(clock.within_intervals("run_start", intervals_of(before)))
-    after = _unresolved_counts(blocked, warehouse, "unresolved_after").drop("valid_rows")
-    report = checkpointed(
-        before.join(after, "run_start").withColumn("now_resolves", F.col("unresolved_after") == 0)
-    )
+    report = checkpointed(keys.repeat_lookups(pending, warehouse.star()))
     if repaired := intervals_of(report.where("now_resolves")):
         LoadJob(warehouse, lines=lines).run(repaired)
     return report

@@ -156,7 +156,7 @@ def full_refresh(
 
     if pinned is not None:
         headlines = (
-            side_by_side(sections[f"{role}/network/headline"], sections[f"{role}/customer/headline"])
+            side_by_side(*(sections[f"{role}/{part}/headline"] for part in ("network", "customer")))
             for role in roles
         )
         sections["comparison"] = compare.compare_figures(*headlines)

@@ -2,7 +2,16 @@
 
 import inspect
 
-from celltally.queries import customers, estimates, explore, lines, loading, network, streams, upkeep
+from celltally.queries import (
+    customers,
+    estimates,
+    explore,
+    lines,
+    loading,
+    network,
+    streams,
+    upkeep,
+)
 
 MODULES = (lines, loading, upkeep, network, customers, explore, streams, estimates)
 

@@ -8,7 +8,8 @@ MESSAGES = "sum(coalesce(sms_count, 0))::BIGINT"
 def half_up(numerator: str, denominator: str | int, places: int = 2) -> str:
     """An exact integer quotient, rounded half up; null if the denominator is 0."""
     scale, divisor = 10**places, f"nullif(({denominator})::HUGEINT, 0)"
-    return f"((({numerator})::HUGEINT * {2 * scale} + {divisor}) // (2 * {divisor}))::DOUBLE / {scale}"
+    digits = f"(({numerator})::HUGEINT * {2 * scale} + {divisor}) // (2 * {divisor})"
+    return f"({digits})::DOUBLE / {scale}"
 
 
 def utc(column: str) -> str:
@@ -79,7 +80,7 @@ def _field(name: str) -> str:
 
 
 def _integer(text: str, sql_type: str) -> str:
-    return f"CASE WHEN regexp_full_match({text}, '-?[0-9]+') THEN try_cast({text} AS {sql_type}) END"
+    return f"if(regexp_full_match({text}, '-?[0-9]+'), try_cast({text} AS {sql_type}), NULL)"
 
 
 # A line's object is its shortest prefix that ends at a closing brace and is valid JSON.
@@ -87,7 +88,8 @@ PARSED_LINES = rf"""
 objects AS (
     SELECT {utc("run_start")} AS run_start, raw_record, string_split(raw_record, '}}') AS pieces,
         CASE WHEN regexp_matches(raw_record, '^[ \t\r\n]*\{{') THEN list_filter(
-            list_transform(range(1, len(pieces)), lambda n: array_to_string(pieces[:n], '}}') || '}}'),
+            list_transform(range(1, len(pieces)),
+                lambda n: array_to_string(pieces[:n], '}}') || '}}'),
             lambda prefix: json_valid(prefix))[1] END AS object
     FROM usage_log_lines
 ),

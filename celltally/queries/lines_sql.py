@@ -48,7 +48,8 @@ GROUP BY run_start, event_interval"""
 
 MISSING_INTERVALS = f"""
 WITH {SCHEDULE}
-SELECT run_start, strftime(run_start, 'raw/usage_logs/date=%Y-%m-%d/hour=%H/minute=%M/') AS raw_prefix
+SELECT run_start,
+    strftime(run_start, 'raw/usage_logs/date=%Y-%m-%d/hour=%H/minute=%M/') AS raw_prefix
 FROM schedule WHERE run_start NOT IN (SELECT {utc("run_start")} FROM usage_log_lines)"""
 
 USAGE_KEY_RESOLUTION = f"WITH {RESOLVED_LINES} SELECT {FACT_ROW} FROM resolved WHERE is_valid"
@@ -111,7 +112,8 @@ found(constraint_name, violations) AS (
     SELECT 'event_id_unique', count(*) FROM candidates
     WHERE event_id IN (SELECT event_id FROM candidates GROUP BY 1 HAVING count(*) > 1)
     UNION ALL
-    SELECT 'subscriber_known', count(*) FROM candidates ANTI JOIN dim_subscriber USING (subscriber_key)
+    SELECT 'subscriber_known', count(*)
+    FROM candidates ANTI JOIN dim_subscriber USING (subscriber_key)
     UNION ALL SELECT 'tower_known', count(*) FROM candidates ANTI JOIN dim_tower USING (tower_key)
     UNION ALL SELECT 'date_known', count(*) FROM candidates ANTI JOIN dim_date USING (date_key)
     UNION ALL SELECT 'required_not_null', count(*) FROM candidates
@@ -123,7 +125,8 @@ FROM found"""
 
 FACT_METRICS_RECONCILIATION = f"""
 WITH {STAR}
-SELECT run_start, 'not_recorded' AS finding, count(*) AS stored_facts, NULL::BIGINT AS recorded_facts
+SELECT run_start, 'not_recorded' AS finding, count(*) AS stored_facts,
+    NULL::BIGINT AS recorded_facts
 FROM facts ANTI JOIN runs USING (run_start)
 WHERE run_start >= (SELECT min(run_start) FROM runs) GROUP BY run_start
 UNION ALL

@@ -75,7 +75,9 @@ FROM fact_usage_events GROUP BY event_type"""
 
 TRAFFIC_HEATMAP = f"""
 WITH {STAR},
-grid AS (SELECT (range // 24 + 1)::INT AS day_of_week, (range % 24)::INT AS hour_of_day FROM range(168))
+grid AS (
+    SELECT (range // 24 + 1)::INT AS day_of_week, (range % 24)::INT AS hour_of_day FROM range(168)
+)
 SELECT day_of_week, hour_of_day, count(event_id) AS event_count,
     event_count / greatest(max(event_count) OVER (), 1) AS intensity
 FROM grid LEFT JOIN facts ON isodow(event_ts) = day_of_week AND hour(event_ts) = hour_of_day

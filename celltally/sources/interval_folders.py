@@ -1,34 +1,57 @@
 """Tables laid out as `date=YYYY-MM-DD/hour=HH/minute=MM` folders and replaced by the interval."""
 
+import math
 import posixpath
 import re
 from collections.abc import Collection, Mapping
 from datetime import datetime
 from functools import partial
-from itertools import groupby
+from itertools import accumulate, groupby
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from celltally import schemas
 from celltally.functions import clock
-from celltally.functions.frames import empty, intervals_of, rows_per_interval
-from celltally.functions.sizes import MEBIBYTE, bytes_per_core, leaves_cores_idle
+from celltally.functions.frames import empty, literal_frame, rows_per_interval
 from celltally.intervals import checked_run_starts
 from celltally.session import concurrently
 from celltally.sources import files
 
 RunStarts = Collection[datetime]
+Sizes = Mapping[datetime, int]
 
-_FOLDER_FORMAT = "date=%Y-%m-%d/hour=%H/minute=%M"
-_FILE_IN_FOLDER = re.compile(r"/date=([0-9-]{10})/hour=([0-9]{2})/minute=([0-5]0)/[^/]+$")
-_FOLDER_SCHEMA = "date string, hour string, minute string"
-_FOLDER_START = (
+FOLDER_SCHEMA = "date string, hour string, minute string"
+FOLDER_START = (
     "timestamp_seconds(unix_date(date(date)) * 86400L + int(hour) * 3600 + int(minute) * 60)"
     " AS run_start"
 )
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-_LARGE_GZIP_BYTES = 128 * MEBIBYTE
+
+_FOLDER_FORMAT = "date=%Y-%m-%d/hour=%H/minute=%M"
+_FILE_IN_FOLDER = re.compile(r"/date=([0-9-]{10})/hour=([0-9]{2})/minute=([0-5]0)/[^/]+$")
+
+
+def intervals_with_files(scan: DataFrame, among: RunStarts | None) -> list[datetime]:
+    """The intervals whose folders hold the files that were listed for `scan`."""
+    folders = {match.groups() for match in map(_FILE_IN_FOLDER.search, scan.inputFiles()) if match}
+    found = checked_run_starts("{}T{}:{}:00Z".format(*folder) for folder in folders)
+    return found if among is None else sorted(set(among).intersection(found))
+
+
+def _in_equal_shares(rows: DataFrame, sizes: Sizes, tasks: int) -> DataFrame:
+    """Line the intervals in `sizes` up one after another, and cut their rows into equal shares.
+
+    Small intervals then share a task, while a hot one is split over as many tasks as it fills. A
+    row's place within its interval follows from its content and its input partition, so it stays
+    the same on a retry, and even identical rows are spread.
+    """
+    spans = zip(sizes, accumulate(sizes.values(), initial=0), sizes.values())
+    # One row per interval: 144 a day.
+    layout = literal_frame(rows.sparkSession, "run_start timestamp, first long, size long", spans)
+    first, size = F.col("first"), F.col("size")
+    place = first + F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), size)
+    task = F.floor(place / sum(sizes.values()) * tasks).cast("int")
+    placed = rows.join(F.broadcast(layout), "run_start").select(*rows.columns, task.alias("task"))
+    return placed.repartitionById(tasks, "task").drop("task")
 
 
 class IntervalFolders:
@@ -48,7 +71,7 @@ class IntervalFolders:
 
     def intervals(self, among: RunStarts | None = None) -> list[datetime]:
         """The intervals that have a file, from the listing alone."""
-        return _listed_intervals(self._scan(among), among)
+        return intervals_with_files(self._scan(among), among)
 
     def read(self, run_starts: RunStarts | None = None) -> DataFrame:
         """The rows of the given intervals, or of all. No other interval's files are opened."""
@@ -56,31 +79,46 @@ class IntervalFolders:
 
     def read_with_folders(self, run_starts: RunStarts | None = None) -> DataFrame:
         """Like `read`, keeping the `date`, `hour` and `minute` texts of each row's folder."""
-        rows = self._scan(run_starts).selectExpr(_FOLDER_START, "*")
+        rows = self._scan(run_starts).selectExpr(FOLDER_START, "*")
         if run_starts is None:
             return rows
         return rows.where(clock.within_intervals("run_start", run_starts))
 
-    def replace(self, rows: DataFrame, run_starts: RunStarts = ()) -> list[datetime]:
+    def replace(self, rows: DataFrame, run_starts: RunStarts = ()) -> None:
         """Make `rows` the whole content of their intervals, and empty the rest of `run_starts`.
 
-        Other folders aren't touched. `rows` are counted and sampled before they are written, so
-        costly ones should be cached. Returns the intervals that received rows.
+        `rows` are counted before they are written, so costly ones should be cached.
+        """
+        self.replace_counted(rows, dict.fromkeys(run_starts, 0) | rows_per_interval(rows))
+
+    def replace_counted(self, rows: DataFrame, sizes: Sizes) -> None:
+        """Replace the intervals in `sizes`, which says how many of `rows` each of them has.
+
+        Rows of other intervals are ignored, and other folders aren't touched.
         """
-        counts = rows_per_interval(rows)
-        filled = checked_run_starts(counts)
+        run_starts = checked_run_starts(sizes)
+        filled = {start: sizes[start] for start in run_starts if sizes[start]}
         # A partition overwrite skips folders that get no rows, so those are written one by one.
-        unfilled = [start for start in run_starts if start not in counts]
+        unfilled = [start for start in run_starts if start not in filled]
         emptied = self._occupied(unfilled) if unfilled else []
         if filled:
+            cores = self.spark.sparkContext.defaultParallelism
+            tasks = max(cores, math.ceil(sum(filled.values()) / self.rows_per_file))
             # A new table has nothing to replace, and is spared the moves out of a staging folder.
             mode = "overwrite" if files.exists(self.spark, self.path) else "errorifexists"
-            self._write(self._spread(rows, sum(counts.values())), mode, self.rows_per_file)
+            self._write(self._as_stored(_in_equal_shares(rows, filled, tasks)), mode)
         concurrently(self.spark, (partial(self._write_empty, start) for start in emptied))
-        return filled
+
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        """The rows in the table's `schema`, next to their `run_start`."""
+        return rows
+
+    def _occupied(self, run_starts: list[datetime]) -> list[datetime]:
+        """Those of the intervals that may hold rows."""
+        return self.intervals(among=run_starts)
 
     def _scan(self, run_starts: RunStarts | None) -> DataFrame:
-        schema = f"{self.schema}, {_FOLDER_SCHEMA}"
+        schema = f"{self.schema}, {FOLDER_SCHEMA}"
         roots = [root for root in self._roots(run_starts) if files.exists(self.spark, root)]
         if not roots:
             return empty(self.spark, schema)
@@ -95,161 +133,13 @@ class IntervalFolders:
         folders = ([start.strftime(_FOLDER_FORMAT) for start in day] for _, day in days)
         return [f"{self.path}/{posixpath.commonpath(names)}" for names in folders]
 
-    def _occupied(self, run_starts: list[datetime]) -> list[datetime]:
-        """Those of the intervals that may hold rows."""
-        return self.intervals(among=run_starts)
-
-    def _spread(self, rows: DataFrame, total: int) -> DataFrame:
-        """Cut the rows into equal shares in time order, one per writing task.
-
-        A small interval then makes one file, while a large one is split over many tasks.
-        """
-        tasks = max(self.spark.sparkContext.defaultParallelism, total // self.rows_per_file + 1)
-        pieces = rows.withColumn("piece", F.spark_partition_id())
-        return pieces.repartitionByRange(tasks, "run_start", "piece").drop("piece")
-
     def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
         return rows.write.format(self.file_format).mode(mode).options(**self.options)
 
-    def _write(self, rows: DataFrame, mode: str, rows_per_file: int) -> None:
+    def _write(self, rows: DataFrame, mode: str, **options: object) -> None:
         folders = clock.folder_values("run_start")
         writer = self._writer(rows.withColumns(folders).drop("run_start"), mode)
-        writer.partitionBy(*folders).save(
-            self.path, partitionOverwriteMode="dynamic", maxRecordsPerFile=rows_per_file
-        )
+        writer.partitionBy(*folders).save(self.path, partitionOverwriteMode="dynamic", **options)
 
     def _write_empty(self, run_start: datetime) -> None:
         self._writer(empty(self.spark, self.schema), "overwrite").save(self.folder(run_start))
-
-
-def _listed_intervals(scan: DataFrame, among: RunStarts | None) -> list[datetime]:
-    folders = {match.groups() for match in map(_FILE_IN_FOLDER.search, scan.inputFiles()) if match}
-    found = checked_run_starts("{}T{}:{}:00Z".format(*folder) for folder in folders)
-    return found if among is None else sorted(set(among).intersection(found))
-
-
-class RawLogs(IntervalFolders):
-    """Landed log lines, exactly as they arrived, in gzip text files."""
-
-    file_format = "text"
-    schema = "raw_record string"
-    options = {"compression": "gzip", "lineSep": "\n"}
-    rows_per_file = 1_000_000
-
-    def read(self, run_starts: RunStarts | None = None) -> DataFrame:
-        """The lines of the intervals.
-
-        Gzip cannot be split, so one task unpacks each file. If a file is large for one core's share
-        of the input, its lines are then dealt out to all tasks, which share the costly parsing. A
-        small input is left to the parser, which deals all of it out.
-        """
-        lines = super().read(run_starts)
-        if leaves_cores_idle(lines):
-            return lines
-        is_large = F.col("_metadata.file_size") > min(bytes_per_core(lines) // 8, _LARGE_GZIP_BYTES)
-        large = lines.where(is_large).withColumn("line_no", F.monotonically_increasing_id())
-        return lines.where(~is_large).union(large.repartition("line_no").drop("line_no"))
-
-    def read_stream(self, **options: object) -> DataFrame:
-        """The lines of all present and future files, as a stream."""
-        reader = self.spark.readStream.schema(f"{self.schema}, {_FOLDER_SCHEMA}")
-        lines = reader.options(**self.options, **options).format("text").load(self.path)
-        return lines.selectExpr(_FOLDER_START, "raw_record")
-
-    def replace(self, rows: DataFrame, run_starts: RunStarts = ()) -> list[datetime]:
-        lines = rows.select("run_start", "raw_record")
-        is_marked = F.col("raw_record").startswith(_BYTE_ORDER_MARK)
-        marked = intervals_of(lines.where(is_marked))
-        if not marked:
-            return super().replace(lines, run_starts)
-        filled = super().replace(lines.where(~is_marked), checked_run_starts([*run_starts, *marked]))
-        self._append_marked(lines.where(is_marked))
-        return sorted({*filled, *marked})
-
-    def _append_marked(self, lines: DataFrame) -> None:
-        """Land lines that start with a byte order mark, which readers drop at the start of a file.
-
-        They go to files of their own, up to a thousand in each, behind a mark that may be dropped.
-        """
-        file_no = F.floor(F.monotonically_increasing_id() / 1000)
-        text = F.concat(F.lit(_BYTE_ORDER_MARK), F.listagg("raw_record", "\n"))
-        chunks = lines.withColumn("file_no", file_no).groupBy("run_start", "file_no")
-        self._write(chunks.agg(text.alias("text")).drop("file_no"), "append", rows_per_file=1)
-
-
-class Quarantine(IntervalFolders):
-    """Rejected lines with their reasons, as gzip JSON lines."""
-
-    file_format = "json"
-    schema = (
-        "raw_record string, invalid_reasons array<string>, run_start_utc string, "
-        "quarantine_ts timestamp"
-    )
-    options = {"compression": "gzip", "timeZone": "UTC"}
-    rows_per_file = 1_000_000
-
-    def replace(self, rows: DataFrame, run_starts: RunStarts = ()) -> list[datetime]:
-        records = rows.select(
-            "run_start",
-            "raw_record",
-            "invalid_reasons",
-            clock.run_start_text("run_start").alias("run_start_utc"),
-            F.current_timestamp().alias("quarantine_ts"),
-        )
-        return super().replace(records, run_starts)
-
-
-class FlaggedEvents(IntervalFolders):
-    """Valid lines that the continuous load set aside because a dimension doesn't know them."""
-
-    file_format = "parquet"
-    schema = (
-        "event_id string, subscriber_id string, cell_tower_id string, event_ts timestamp, "
-        "missing_dimensions array<string>, raw_record string"
-    )
-
-
-class FactTable(IntervalFolders):
-    """The facts, one folder per loaded interval, so that a load writes only its own intervals.
-
-    An existing fact table can be adopted as read-only `history` instead of being copied. It
-    supplies the intervals that have no folder here; an interval's folder, even an empty one,
-    supersedes it.
-    """
-
-    file_format = "parquet"
-    schema = schemas.SCHEMAS[schemas.FACTS]
-
-    def __init__(self, spark: SparkSession, path: str, history: str | None = None):
-        super().__init__(spark, path)
-        self.history = history if history and files.exists(spark, history) else None
-
-    def read(self, run_starts: RunStarts | None = None) -> DataFrame:
-        loaded = self.read_loaded(run_starts)
-        if self.history is None:
-            return loaded
-        inherited = self._inherited(superseded=_listed_intervals(loaded, run_starts))
-        if run_starts is not None:
-            inherited = inherited.where(clock.within_intervals("event_ts", run_starts))
-        return loaded.unionByName(inherited)
-
-    def read_loaded(self, run_starts: RunStarts | None = None) -> DataFrame:
-        """Only the intervals that have a folder here, without any history."""
-        return super().read(run_starts)
-
-    def replace(self, rows: DataFrame, run_starts: RunStarts = ()) -> list[datetime]:
-        load_ts = F.current_timestamp().alias("load_ts")
-        return super().replace(rows.select("run_start", *schemas.FACT_COLUMNS, load_ts), run_starts)
-
-    def absorb_history(self) -> None:
-        """Copy what is left of the history into interval folders; it isn't needed afterwards."""
-        if self.history is not None:
-            super().replace(self._inherited(superseded=self.intervals()))
-
-    def _inherited(self, superseded: RunStarts) -> DataFrame:
-        facts = self.spark.read.schema(self.schema).parquet(self.history)
-        current = facts.where(~clock.within_intervals("event_ts", superseded))
-        return current.select(clock.interval_start("event_ts").alias("run_start"), "*")
-
-    def _occupied(self, run_starts: list[datetime]) -> list[datetime]:
-        return super()._occupied(run_starts) if self.history is None else run_starts

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from celltally import schemas
-from celltally.sources.interval_folders import FactTable, FlaggedEvents, Quarantine, RawLogs
+from celltally.sources.facts import FactTable
+from celltally.sources.logs import FlaggedEvents, Quarantine, RawLogs
 from celltally.sources.scratch import scratch_folder
 from celltally.sources.star import Star
 from celltally.sources.tables import VersionedTable, table_path
@@ -28,6 +29,7 @@ class Warehouse:
         self.quarantine = Quarantine(spark, f"{root}/quarantine/usage_logs")
         self.flagged = FlaggedEvents(spark, f"{root}/flagged/usage_logs")
         self.facts = FactTable(spark, self._path(schemas.FACTS), self._in_base(schemas.FACTS))
+        self.summaries_path = f"{root}/summaries/daily_subscribers"
 
     @classmethod
     def scratch(cls, spark: SparkSession, base: str | None = None) -> Warehouse:

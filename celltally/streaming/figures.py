@@ -140,7 +140,8 @@ class TrafficAlerts(LiveTable):
     def start(self, facts: DataFrame, rules: DataFrame, every: str | None = None) -> StreamingQuery:
         active_towers = F.size(F.collect_set("tower_key")).cast("long").alias("active_towers")
         intervals = _as_usage(facts).groupBy(clock.interval_start("event_ts").alias("run_start"))
-        figures = alerts.traffic_figures(intervals.agg(*measures.sums(), active_towers), "run_start")
+        totals = intervals.agg(*measures.sums(), active_towers)
+        figures = alerts.traffic_figures(totals, "run_start")
 
         def revise_alerts(changed: DataFrame, batch_id: int) -> None:
             self._merge(changed, batch_id)

@@ -78,7 +78,8 @@ def fact(number=1, when=START, subscriber=101, tower=11, kind="voice", size=60):
         "sms": (None, size, None, None),
         "data": (None, None, size and size // 4, size),
     }
-    return (event_id(number), subscriber, tower, date_key(when), when, kind, *metrics[kind], LONG_AGO)
+    keys = (subscriber, tower, date_key(when))
+    return (event_id(number), *keys, when, kind, *metrics[kind], LONG_AGO)
 
 
 def arrow_table(schema, rows):

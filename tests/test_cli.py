@@ -49,6 +49,8 @@ def test_a_day_in_the_life_of_a_new_warehouse(run, tmp_path):
     assert [row["raw_rows"] for row in run("resplit", root, tmp_path / "resplit")] == [2]
     [minutes] = run("cross", root, "--measure", "voice_minutes", "--from", "2026-07-14")
     assert (minutes["dimension_value"], minutes["metric_value"]) == ("South", 2.0)
+    run("summarize", root)
+    assert run("reach", root, "--region", "South") == [{"event_count": 2, "approx_subscribers": 2}]
 
 
 def test_analysis_of_existing_tables(spark, run, odd_tables, tmp_path):

@@ -210,7 +210,8 @@ def test_risks_do_not_depend_on_the_held_out_flags(odd_star):
     def risks(is_active):
         subscribers = odd_star.subscribers.withColumn("is_active", is_active)
         profiles = subscriber_models.activity_profiles(odd_star.facts, subscribers)
-        return rows_of(subscriber_models.inactivity_risk(profiles, held_out), "subscriber_id", "risk")
+        scored = subscriber_models.inactivity_risk(profiles, held_out)
+        return rows_of(scored, "subscriber_id", "risk")
 
     assert risks(F.col("is_active")) == risks(F.col("is_active") != held_out)
     assert len({risk for _, risk in risks(F.lit(True))}) == 1

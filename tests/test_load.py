@@ -10,7 +10,8 @@ from celltally import Warehouse
 from celltally.plans import schedule
 from celltally.plans.load import LoadJob, backfill, load_intervals
 from celltally.schemas import FACT_COLUMNS, RUN_METRICS
-from celltally.sources.interval_folders import FactTable, Quarantine
+from celltally.sources.facts import FactTable
+from celltally.sources.logs import Quarantine
 from tests.support import LONG_AGO, at, data_files, event_id, fact, landed, log_lines, rows_of
 
 STORED = [fact(1, at(1)), fact(2, at(2)), fact(3, at(11)), fact(4, at(21)), fact(5, at(61))]
@@ -40,7 +41,7 @@ QUARANTINE_AFTERWARDS = [(at(0), "garbage"), (at(10), ""), (at(20), "more garbag
 @pytest.fixture
 def warehouse(spark, make_warehouse):
     warehouse = make_warehouse(fact_usage_events=STORED)
-    warehouse.raw.replace(log_lines(spark, LINES))
+    warehouse.raw.land(log_lines(spark, LINES))
     return warehouse
 
 
@@ -54,7 +55,9 @@ def reopened(warehouse):
 
 
 @pytest.mark.parametrize("broadcast_limit", ["10m", "1200"])
-def test_each_interval_is_judged_and_replaced_on_its_own(warehouse, limit_broadcasts, broadcast_limit):
+def test_each_interval_is_judged_and_replaced_on_its_own(
+    warehouse, limit_broadcasts, broadcast_limit
+):
     limit_broadcasts(broadcast_limit)
     assert rows_of(load_intervals(warehouse, ALL)) == [
         (at(0), 3, 2, 1, 1 / 3, "loaded", 2, 2),
@@ -81,7 +84,7 @@ def test_only_new_facts_are_stamped_and_other_folders_stay(warehouse):
 def test_a_reload_without_valid_lines_empties_the_interval(spark, make_warehouse):
     warehouse = make_warehouse()
     for rows in (landed(0, 1, 2), [(at(0), "garbage")]):
-        warehouse.raw.replace(log_lines(spark, rows))
+        warehouse.raw.land(log_lines(spark, rows))
         report = load_intervals(warehouse, [at(0)])
     assert rows_of(report, "deleted_fact_rows", "inserted_fact_rows") == [(2, 0)]
     assert warehouse.facts.read().isEmpty()
@@ -92,9 +95,8 @@ def test_a_run_record_has_the_counts_and_paths(warehouse):
     job.run([at(50)])
     folder = "usage_logs/date=2024-03-01/hour=09/minute=50/"
     columns = ("run_start", "status", "inserted_fact_rows", "raw_path", "quarantine_path")
-    assert rows_of(job.records(), *columns) == [
-        (at(50), "loaded", 1, f"{warehouse.root}/raw/{folder}", f"{warehouse.root}/quarantine/{folder}")
-    ]
+    paths = (f"{warehouse.root}/{zone}/{folder}" for zone in ("raw", "quarantine"))
+    assert rows_of(job.records(), *columns) == [(at(50), "loaded", 1, *paths)]
     with pytest.raises(ValueError, match="started before"):
         job.run([at(50)])
 
@@ -126,7 +128,7 @@ def test_a_job_that_crashed_between_its_writes_resumes(warehouse, monkeypatch, t
         raise OSError("a failure made up for the test")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(table, "replace", crash)
+        patch.setattr(table, "replace_counted", crash)
         LoadJob(warehouse, "job").run(ALL)
     assert LoadJob(reopened(warehouse), "job").resume().count() == len(ALL)
     assert_fully_loaded(warehouse)
@@ -148,7 +150,7 @@ def test_a_load_survives_failing_tasks(spark, make_warehouse):
 def test_a_backfill_loads_only_what_landed_in_its_hours(spark, make_warehouse):
     warehouse = make_warehouse()
     rows = [*landed(-10, 1), *landed(0, 2), *landed(110, 3), *landed(120, 3)]
-    warehouse.raw.replace(log_lines(spark, rows))
+    warehouse.raw.land(log_lines(spark, rows))
     report = backfill(warehouse, last_hour=at(60), hours=2)
     assert rows_of(report, "run_start", "status") == [(at(0), "loaded"), (at(110), "loaded")]
     assert rows_of(warehouse.facts.read(), "event_id") == [(event_id(2),), (event_id(3),)]
@@ -176,7 +178,7 @@ def gated(spark, make_warehouse):
         *landed(30, 1, cell_tower_id="TWR-9999"),
         *landed(50, 2),
     ]
-    warehouse.raw.replace(log_lines(spark, rows))
+    warehouse.raw.land(log_lines(spark, rows))
     return warehouse
 
 

@@ -51,7 +51,8 @@ def test_network_cards_follow_dates_types_and_regions_only(odd_star):
 def test_customer_cards_each_follow_their_own_filters(odd_star):
     selection = replace(BROAD, event_type="sms")
     chosen, any_type = selection.only("event_type", "plan", "city"), selection.only("plan", "city")
-    users, base = usage.subscriber_usage(odd_star, chosen), usage.selected_subscribers(odd_star, chosen)
+    base = usage.selected_subscribers(odd_star, chosen)
+    users = usage.subscriber_usage(odd_star, chosen)
     all_users = usage.subscriber_usage(odd_star, any_type)
     cards = {
         "plan_data_of_data_users": customers.plan_data_card(base, all_users, dated=True),
@@ -116,7 +117,8 @@ def test_a_full_refresh_delivers_every_part_in_agreement(spark, odd_tables):
     _, comparison = run_sql(odd_tables, explore_sql.COMPARE_KPIS)
     assert_same_rows([row.values() for row in sections["comparison"]], comparison)
     total = sections["current/network/headline"][0]["total_events"]
-    for name in ("network/towers", "network/heatmap", "network/traffic_trend", "customer/plan_usage"):
+    counted = ("network/towers", "network/heatmap", "network/traffic_trend", "customer/plan_usage")
+    for name in counted:
         assert sum(row["event_count"] for row in sections[f"current/{name}"]) == total
     assert sum(row["metric_value"] for row in sections["cross_analysis"]) == total
     chosen = [row["event_count"] for row in sections["filter_states"] if row["selected"]]
@@ -147,7 +149,8 @@ def test_a_comparison_with_nothing_is_a_full_rise_or_fall(odd_star):
     columns = ("metric", "delta_pct", "direction")
     rise = set(rows_of(compare.compare_figures(nothing, calls), *columns))
     assert rise >= {("total_events", 100, "up"), ("sms_messages", 0, "flat")}
-    assert ("total_events", -100, "down") in rows_of(compare.compare_figures(calls, nothing), *columns)
+    fall = rows_of(compare.compare_figures(calls, nothing), *columns)
+    assert ("total_events", -100, "down") in fall
 
 
 def test_a_cross_analysis_may_split_by_subscriber_under_any_limit(odd_star, odd_tables):

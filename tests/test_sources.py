@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from celltally.functions import clock
 from celltally.plans import landing
-from celltally.sources.interval_folders import Quarantine, RawLogs
+from celltally.sources.logs import Quarantine, RawLogs
 from celltally.sources.outputs import export_csv
 from celltally.sources.scratch import CHECKPOINT_SETTING, scratch_folder, staged
 from celltally.sources.tables import VersionedTable
@@ -32,7 +32,7 @@ def raw(spark, tmp_path):
 def test_landed_lines_come_back_character_for_character(spark, raw):
     rows = [(at(0), text) for text in AWKWARD_LINES] + [(at(900), "")]
     for _ in range(2):
-        assert raw.replace(log_lines(spark, rows)) == [at(0), at(900)]
+        assert raw.land(log_lines(spark, rows)) == [at(0), at(900)]
         assert rows_of(raw.read()) == sorted(rows)
     assert set(rows_of(raw.read_with_folders(), "date", "hour", "minute")) == {
         ("2024-03-01", "09", "00"),
@@ -43,26 +43,26 @@ def test_landed_lines_come_back_character_for_character(spark, raw):
 def test_byte_order_marks_survive_at_the_start_of_a_line(spark, raw):
     rows = [(at(0), f"{MARK}a"), (at(0), "b"), (at(10), MARK), (at(10), f"{MARK}{MARK}c")]
     for _ in range(2):
-        assert raw.replace(log_lines(spark, rows)) == [at(0), at(10)]
+        assert raw.land(log_lines(spark, rows)) == [at(0), at(10)]
         assert rows_of(raw.read()) == sorted(rows)
 
 
 def test_raw_files_are_plain_gzip_text(spark, raw):
-    raw.replace(log_lines(spark, [(at(20), "é")]))
+    raw.land(log_lines(spark, [(at(20), "é")]))
     [path] = data_files(f"{raw.path}/date=2024-03-01/hour=09/minute=20")
     assert gzip.decompress(path.read_bytes()) == "é\n".encode()
 
 
 def test_landing_an_interval_again_touches_no_other(spark, raw):
-    raw.replace(log_lines(spark, [(at(0), "old"), (at(10), "other")]))
+    raw.land(log_lines(spark, [(at(0), "old"), (at(10), "other")]))
     untouched = data_files(raw.folder(at(10)))
-    raw.replace(log_lines(spark, [(at(0), "new")]))
+    raw.land(log_lines(spark, [(at(0), "new")]))
     assert rows_of(raw.read()) == [(at(0), "new"), (at(10), "other")]
     assert data_files(raw.folder(at(10))) == untouched
 
 
 def test_reading_some_intervals_opens_no_others(spark, raw):
-    raw.replace(log_lines(spark, [(at(0), "a"), (at(20), "c")]))
+    raw.land(log_lines(spark, [(at(0), "a"), (at(20), "c")]))
     Path(raw.folder(at(10))).mkdir()
     Path(raw.folder(at(10)), "part-0.gz").write_bytes(b"deliberately not gzip")
     assert rows_of(raw.read([at(0), at(20), at(5000)])) == [(at(0), "a"), (at(20), "c")]
@@ -73,7 +73,7 @@ def test_a_hot_interval_is_written_by_several_tasks(spark, raw):
     raw.rows_per_file = 10_000
     hot = F.when(F.col("id") % 3 > 0, clock.instant(at(0))).otherwise(clock.instant(at(10)))
     rows = spark.range(60_000, numPartitions=24)
-    raw.replace(rows.select(hot.alias("run_start"), F.col("id").cast("string").alias("raw_record")))
+    raw.land(rows.select(hot.alias("run_start"), F.col("id").cast("string").alias("raw_record")))
     writers = {path.name.split("-")[1] for path in data_files(raw.folder(at(0)))}
     assert len(writers) >= 4
     assert rows_of(raw.read().agg(F.count_distinct("raw_record"), F.count("*"))) == [(60_000,) * 2]
@@ -85,7 +85,7 @@ def test_the_lines_of_a_large_gzip_file_are_shared_out(raw, monkeypatch):
     for minutes, content in ((0, "\n".join(texts)), (10, "small")):
         Path(raw.folder(at(minutes))).mkdir(parents=True)
         Path(raw.folder(at(minutes)), "part-0.gz").write_bytes(gzip.compress(content.encode(), 1))
-    found = rows_of(raw.read(), "raw_record", F.spark_partition_id())
+    found = rows_of(raw.read_for_parsing(), "raw_record", F.spark_partition_id())
     assert [text for text, _ in found] == sorted([*texts, "small"])
     assert len({task for _, task in found}) > 2
 
@@ -115,7 +115,7 @@ def test_a_clean_rerun_clears_only_its_own_quarantine(spark, tmp_path):
 
 def test_resplitting_moves_only_later_lines_of_the_same_hour(spark, raw, tmp_path):
     texts = [line(1, at(9)), line(2, at(25)), line(3, at(29), sms_count=1), line(4, at(60)), "?"]
-    raw.replace(log_lines(spark, [*((at(0), text) for text in texts), (at(10), line(5, at(30)))]))
+    raw.land(log_lines(spark, [*((at(0), text) for text in texts), (at(10), line(5, at(30)))]))
     originals = data_files(raw.path)
     once, twice = (RawLogs(spark, str(tmp_path / name)) for name in ("once", "twice"))
 
@@ -133,7 +133,7 @@ def test_a_failed_write_leaves_a_versioned_table_as_it_was(spark, tmp_path):
     assert not table.exists() and rows_of(table.read()) == []
     table.write(spark.range(2))
     with pytest.raises((PySparkException, Py4JJavaError)):
-        table.write(spark.range(1).selectExpr("id + raise_error('a failure made up for the test') id"))
+        table.write(spark.range(1).selectExpr("id + raise_error('made up for the test') AS id"))
     assert rows_of(table.read()) == [(0,), (1,)]
     table.write(table.read().selectExpr("id + 5 AS id"))
     assert rows_of(table.read()) == [(5,), (6,)]
