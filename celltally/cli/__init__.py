@@ -8,7 +8,7 @@ import argparse
 import logging
 from collections.abc import Sequence
 
-from celltally.cli import analysis, jobs
+from celltally.cli import analysis, jobs, monitoring
 from celltally.session import build_session
 
 
@@ -17,6 +17,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="a Spark master; by default that of spark-submit")
     commands = parser.add_subparsers(title="commands", metavar="COMMAND", required=True)
     jobs.add_commands(commands)
+    monitoring.add_commands(commands)
     analysis.add_commands(commands)
     return parser
 

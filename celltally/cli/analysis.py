@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from celltally.cli.common import Command, add_command, add_period, open_warehouse, print_rows
 from celltally.functions.clock import GRAIN_SECONDS
-from celltally.operators import cross, customers, filters, network, search, sketches, usage
+from celltally.operators import alerts, cross, customers, filters, network, search, sketches, usage
 from celltally.plans import reports
 from celltally.plans.summaries import DailySummaries
 from celltally.queries.catalog import QUERIES
+from celltally.schemas import ALERT_RULES, SCHEMAS
 from celltally.selection import FIELD_COLUMNS, Selection
 from celltally.sources.outputs import export_csv, publish
 from celltally.sources.star import Star
@@ -81,6 +82,13 @@ def find(spark: SparkSession, args: Namespace) -> None:
     print_rows(hits.orderBy("rank_no"))
 
 
+def check_alerts(spark: SparkSession, args: Namespace) -> None:
+    """Check alert rules hour by hour, and show when each of them fired."""
+    rules = spark.read.schema(SCHEMAS[ALERT_RULES]).parquet(args.rules)
+    checks = alerts.check_rules(alerts.hourly_figures(*_scope(spark, args)), rules, "hour_utc")
+    print_rows(checks.where("fired").drop("triggered", "fired").orderBy("hour_utc", "rule_id"))
+
+
 def reach(spark: SparkSession, args: Namespace) -> None:
     """Estimate the distinct subscribers of a period and regions, without reading any facts."""
     summaries = DailySummaries(spark, open_warehouse(spark, args).summaries_path)
@@ -129,6 +137,9 @@ def add_commands(commands) -> None:
     parser.add_argument("--field", choices=search.SEARCHED_FIELDS)
     parser.add_argument("--limit", type=int, default=search.DEFAULT_SEARCH_LIMIT)
 
+    parser = _add_selecting_command(commands, "alerts", check_alerts)
+    parser.add_argument("rules", help="a Parquet file or folder of alert rules")
+
     parser = add_command(commands, "reach", reach)
     add_period(parser)
     parser.add_argument("--region", action="append", help="repeat it to select several values")

@@ -26,6 +26,10 @@ def add_period(parser: ArgumentParser) -> None:
     parser.add_argument("--to", dest="date_to", help="the last UTC day")
 
 
+def add_trigger(parser: ArgumentParser) -> None:
+    parser.add_argument("--every", help='such as "10 minutes"; by default it stops when caught up')
+
+
 def open_warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, args.base)
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from celltally import intervals, schemas
-from celltally.cli.common import add_command, add_period, open_warehouse, print_rows
+from celltally.cli.common import add_command, add_period, add_trigger, open_warehouse, print_rows
 from celltally.functions import clock
 from celltally.operators.verdicts import LOADED, PASSED
 from celltally.plans import landing, load, maintenance, schedule
@@ -39,6 +39,8 @@ def init(spark: SparkSession, args: Namespace) -> None:
     """Create or migrate the warehouse's tables."""
     warehouse = open_warehouse(spark, args)
     maintenance.migrate(warehouse)
+    if args.absorb:
+        warehouse.facts.absorb_history()
     if args.seed:
         for name in maintenance.SEEDS:
             maintenance.seed_dimension(warehouse, name)
@@ -124,6 +126,7 @@ def summarize(spark: SparkSession, args: Namespace) -> None:
 def add_commands(commands) -> None:
     parser = add_command(commands, "init", init)
     parser.add_argument("--seed", action="store_true", help="also seed the three dimensions")
+    parser.add_argument("--absorb", action="store_true", help="copy the facts of --base in")
 
     parser = add_command(commands, "land", land)
     parser.add_argument("run_start", help=_RUN_START_HELP)
@@ -158,7 +161,5 @@ def add_commands(commands) -> None:
         "--retry", nargs=2, metavar=("START", "END"), help="retry this range's blocked intervals"
     )
 
-    parser = add_command(commands, "stream", stream)
-    parser.add_argument("--every", help='such as "10 minutes"; by default it stops when caught up')
-
+    add_trigger(add_command(commands, "stream", stream))
     add_period(add_command(commands, "summarize", summarize))

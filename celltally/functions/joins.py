@@ -12,7 +12,8 @@ from celltally.functions.sizes import broadcast_limit, fits_broadcast
 
 SALTS = 32
 
-_SIEVE_ROW_BYTES = 24
+_WORDS_PER_ROW = 16
+_SIEVE_ROW_BYTES = 8 * _WORDS_PER_ROW + 56
 # Four bits of a 64-bit word, picked by the top 24 bits of a hash. Shifts count modulo 64.
 _SIEVE_BITS = """
     shiftleft(1L, int(shiftright(digest, 40))) | shiftleft(1L, int(shiftright(digest, 46))) |
@@ -40,18 +41,23 @@ def possible_matches(rows: DataFrame, members: DataFrame, key: str) -> DataFrame
     """Thin `rows` out as they are scanned, keeping every row whose `key` is among `members`.
 
     This spares a huge table the shuffle of an exact join. The members are hashed into a blocked
-    Bloom filter, which is a table of as many 64-bit words as may be broadcast. More members don't
-    make it larger; it only lets more of the other rows through, for the exact join to discard.
+    Bloom filter, which is a table of as many 64-bit words as may be broadcast. With a byte of the
+    limit for each member it stops over 90% of the other rows. More members don't make it larger; it
+    only lets more rows through, for the exact join to discard.
     """
-    words = broadcast_limit(rows.sparkSession) // _SIEVE_ROW_BYTES
-    if words < 1 or fits_broadcast(rows):
+    sieve_rows = broadcast_limit(rows.sparkSession) // _SIEVE_ROW_BYTES
+    if sieve_rows < 1 or fits_broadcast(rows):
         return rows
+    address = {
+        "row_no": F.pmod(F.shiftright("digest", 4), F.lit(sieve_rows)),
+        "word_no": F.pmod("digest", F.lit(_WORDS_PER_ROW)).cast("int"),
+        "bits": F.expr(_SIEVE_BITS),
+    }
 
     def hashed(frame: DataFrame) -> DataFrame:
-        return frame.withColumn("digest", F.xxhash64(key)).withColumns(
-            {"word": F.pmod("digest", F.lit(words)), "bits": F.expr(_SIEVE_BITS)}
-        )
+        return frame.withColumn("digest", F.xxhash64(key)).withColumns(address)
 
-    sieve = hashed(members).groupBy("word").agg(F.bit_or("bits").alias("bits_seen"))
-    probed = hashed(rows).join(F.broadcast(sieve), "word")
-    return probed.where("bits_seen & bits = bits").select(*rows.columns)
+    words = (F.expr(f"bit_or(if(word_no = {n}, bits, 0))") for n in range(_WORDS_PER_ROW))
+    sieve = hashed(members).groupBy("row_no").agg(F.array(*words).alias("words"))
+    probed = hashed(rows).join(F.broadcast(sieve), "row_no")
+    return probed.where("words[word_no] & bits = bits").select(*rows.columns)

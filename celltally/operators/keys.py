@@ -23,29 +23,36 @@ def is_unresolved() -> Column:
     return F.col("is_valid") & lacks_key()
 
 
-def resolve_keys(checked: DataFrame, star: Star) -> DataFrame:
-    """Add the three dimension keys to checked lines; a key is null where its dimension has none."""
+def _with_dimension_keys(events: DataFrame, star: Star) -> DataFrame:
     dimensions = {
         "cell_tower_id": star.towers.select("cell_tower_id", "tower_key"),
         "full_date": star.calendar.select("full_date", "date_key"),
         "subscriber_id": star.subscribers.select("subscriber_id", "subscriber_key"),
     }
-    events = checked.withColumn("full_date", clock.utc_date("event_ts"))
+    events = events.withColumn("full_date", clock.utc_date("event_ts"))
     for natural_key, dimension in dimensions.items():
         events = lookup(events, dimension, [natural_key], "left")
     return events.drop("full_date")
 
 
+def resolve_keys(checked: DataFrame, star: Star) -> DataFrame:
+    """Add the fact table's keys to checked lines: the lower-cased `fact_id` and one per dimension.
+
+    A dimension key is null where its dimension has no such row.
+    """
+    return _with_dimension_keys(checked, star).withColumn("fact_id", F.lower("event_id"))
+
+
 def as_facts(resolved: DataFrame) -> DataFrame:
     """The valid lines in the shape of the fact table, next to their `run_start`."""
-    lowered = resolved.where("is_valid").withColumn("event_id", F.lower("event_id"))
-    return lowered.select("run_start", *FACT_COLUMNS)
+    facts = resolved.where("is_valid").withColumn("event_id", F.col("fact_id"))
+    return facts.select("run_start", *FACT_COLUMNS)
 
 
 def one_fact_per_id(resolved: DataFrame) -> DataFrame:
     """The resolved facts, one per interval and id: that of the smallest line, by code point."""
-    known = resolved.where(F.col("is_valid") & ~lacks_key()).withColumn("id", F.lower("event_id"))
-    return as_facts(ranked(known, ["raw_record"], limit=1, within=["run_start", "id"]))
+    known = resolved.where(F.col("is_valid") & ~lacks_key())
+    return as_facts(ranked(known, ["raw_record"], limit=1, within=["run_start", "fact_id"]))
 
 
 def miss_counts(resolved: DataFrame) -> DataFrame:
@@ -75,7 +82,7 @@ def repeat_lookups(pending: DataFrame, star: Star) -> DataFrame:
         return F.sum(F.when(condition, F.col("lines")).otherwise(0))
 
     was_unresolved = F.isnotnull("subscriber_id")
-    intervals = resolve_keys(pending, star).groupBy("run_start")
+    intervals = _with_dimension_keys(pending, star).groupBy("run_start")
     counts = intervals.agg(
         F.sum("lines").alias("valid_rows"),
         lines_where(was_unresolved).alias("unresolved_before"),
@@ -99,21 +106,21 @@ def unresolved_events(resolved: DataFrame) -> DataFrame:
     )
 
 
-def _claims(checked: DataFrame) -> DataFrame:
-    return checked.where("is_valid").select(F.lower("event_id").alias("event_id"), "run_start")
+def _claims(resolved: DataFrame) -> DataFrame:
+    return resolved.where("is_valid").selectExpr("fact_id AS event_id", "run_start")
 
 
-def contested_ids(checked: DataFrame, stored_facts: DataFrame) -> DataFrame:
+def contested_ids(resolved: DataFrame, stored_facts: DataFrame) -> DataFrame:
     """The ids that would break the fact table's key if the valid lines replaced their intervals.
 
     An id is contested if two lines have it, or if it is stored in another interval than that of its
     line. A stored copy in the same interval is about to be replaced and doesn't count.
 
     Stored ids are sieved as they are scanned, so history isn't shuffled. What is left meets the
-    lines in a single aggregation, whose map side folds the copies of a hot id. `checked` is read
+    lines in a single aggregation, whose map side folds the copies of a hot id. `resolved` is read
     twice.
     """
-    new = _claims(checked)
+    new = _claims(resolved)
     stored = stored_facts.select(
         F.lower("event_id").alias("event_id"), clock.interval_start("event_ts").alias("run_start")
     )
@@ -129,10 +136,10 @@ def contested_ids(checked: DataFrame, stored_facts: DataFrame) -> DataFrame:
     return per_id.where("line_count > 1 OR (line_count = 1 AND first_interval < last_interval)")
 
 
-def contested_intervals(checked: DataFrame, stored_facts: DataFrame) -> DataFrame:
+def contested_intervals(resolved: DataFrame, stored_facts: DataFrame) -> DataFrame:
     """The `run_start` of every interval with a contested id, once or more."""
-    ids = staged(contested_ids(checked, stored_facts).select("event_id"), "contested-ids")
-    claims = _claims(checked)
+    ids = staged(contested_ids(resolved, stored_facts).select("event_id"), "contested-ids")
+    claims = _claims(resolved)
     if fits_broadcast(ids):
         return claims.join(F.broadcast(ids), "event_id", "left_semi").select("run_start")
     return claims.distinct().join(ids, "event_id", "left_semi").select("run_start")

@@ -8,11 +8,12 @@ from datetime import datetime
 from functools import partial
 from itertools import accumulate, groupby
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from celltally.functions import clock
 from celltally.functions.frames import empty, literal_frame, rows_per_interval
+from celltally.functions.sizes import estimated_bytes
 from celltally.intervals import checked_run_starts
 from celltally.session import concurrently
 from celltally.sources import files
@@ -20,12 +21,11 @@ from celltally.sources import files
 RunStarts = Collection[datetime]
 Sizes = Mapping[datetime, int]
 
-FOLDER_SCHEMA = "date string, hour string, minute string"
-FOLDER_START = (
+_FOLDER_SCHEMA = "date string, hour string, minute string"
+_FOLDER_START = (
     "timestamp_seconds(unix_date(date(date)) * 86400L + int(hour) * 3600 + int(minute) * 60)"
     " AS run_start"
 )
-
 _FOLDER_FORMAT = "date=%Y-%m-%d/hour=%H/minute=%M"
 _FILE_IN_FOLDER = re.compile(r"/date=([0-9-]{10})/hour=([0-9]{2})/minute=([0-5]0)/[^/]+$")
 
@@ -37,6 +37,12 @@ def intervals_with_files(scan: DataFrame, among: RunStarts | None) -> list[datet
     return found if among is None else sorted(set(among).intersection(found))
 
 
+def run_start_of_file() -> Column:
+    """The interval that the path of a row's file names."""
+    text = F.regexp_replace("_metadata.file_path", f"^.*{_FILE_IN_FOLDER.pattern}", "$1T$2:$3:00Z")
+    return text.cast("timestamp").alias("run_start")
+
+
 def _in_equal_shares(rows: DataFrame, sizes: Sizes, tasks: int) -> DataFrame:
     """Line the intervals in `sizes` up one after another, and cut their rows into equal shares.
 
@@ -79,7 +85,7 @@ class IntervalFolders:
 
     def read_with_folders(self, run_starts: RunStarts | None = None) -> DataFrame:
         """Like `read`, keeping the `date`, `hour` and `minute` texts of each row's folder."""
-        rows = self._scan(run_starts).selectExpr(FOLDER_START, "*")
+        rows = self._scan(run_starts).selectExpr(_FOLDER_START, "*")
         if run_starts is None:
             return rows
         return rows.where(clock.within_intervals("run_start", run_starts))
@@ -118,12 +124,15 @@ class IntervalFolders:
         return self.intervals(among=run_starts)
 
     def _scan(self, run_starts: RunStarts | None) -> DataFrame:
-        schema = f"{self.schema}, {FOLDER_SCHEMA}"
+        schema = f"{self.schema}, {_FOLDER_SCHEMA}"
         roots = [root for root in self._roots(run_starts) if files.exists(self.spark, root)]
-        if not roots:
-            return empty(self.spark, schema)
-        reader = self.spark.read.format(self.file_format).schema(schema)
-        return reader.options(basePath=self.path, **self.options).load(roots)
+        if roots:
+            reader = self.spark.read.format(self.file_format).schema(schema)
+            rows = reader.options(basePath=self.path, **self.options).load(roots)
+            # In folders without files, Spark would take the folder columns for columns of the data.
+            if estimated_bytes(rows) > 0:
+                return rows
+        return empty(self.spark, schema)
 
     def _roots(self, run_starts: RunStarts | None) -> list[str]:
         """The folders to list: for each day, the deepest one that holds its wanted intervals."""

@@ -8,12 +8,8 @@ from pyspark.sql import functions as F
 from celltally.functions import clock
 from celltally.functions.sizes import MEBIBYTE, bytes_per_core, leaves_cores_idle
 from celltally.intervals import from_epoch
-from celltally.sources.interval_folders import (
-    FOLDER_SCHEMA,
-    FOLDER_START,
-    IntervalFolders,
-    RunStarts,
-)
+from celltally.sources import files
+from celltally.sources.interval_folders import IntervalFolders, RunStarts, run_start_of_file
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _MARKED_LINES_PER_FILE = 1000
@@ -56,10 +52,14 @@ class RawLogs(IntervalFolders):
         return lines.where(~is_large).union(large.repartition("line_no").drop("line_no"))
 
     def read_stream(self, **options: object) -> DataFrame:
-        """The lines of all present and future files, as a stream."""
-        reader = self.spark.readStream.schema(f"{self.schema}, {FOLDER_SCHEMA}")
-        lines = reader.options(**self.options, **options).format("text").load(self.path)
-        return lines.selectExpr(FOLDER_START, "raw_record")
+        """The lines of all present and future files, as a stream.
+
+        It may start before the first file has landed, when there are no folder columns to discover.
+        """
+        files.make_folder(self.spark, self.path)
+        reader = self.spark.readStream.format(self.file_format).schema(self.schema)
+        lines = reader.options(recursiveFileLookup=True, **self.options, **options).load(self.path)
+        return lines.select(run_start_of_file(), "raw_record")
 
     def _append_marked(self, lines: DataFrame) -> None:
         """Land lines that start with a byte order mark, which readers drop at the start of a file.

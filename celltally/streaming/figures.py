@@ -12,7 +12,7 @@ from celltally.intervals import INTERVAL_SECONDS
 from celltally.operators import alerts, audits, usage, validation
 from celltally.operators.dimensions import upsert
 from celltally.sources.tables import VersionedTable
-from celltally.streaming.journal import Journal
+from celltally.streaming.journal import JOURNAL_SETTINGS, Journal
 from celltally.streaming.runner import start
 
 # These states hold a few rows per interval whatever the traffic. Reading and partial aggregation
@@ -114,7 +114,8 @@ class RegionFigures(LiveTable):
             self._merge(figures, batch_id)
 
         needed = ("event_ts", "tower_key", "subscriber_key", *measures.ADDITIVE_COLUMNS)
-        return start(_as_usage(facts).select(*needed), self.folder, recount_hours, every)
+        rows = _as_usage(facts).select(*needed)
+        return start(rows, self.folder, recount_hours, every, JOURNAL_SETTINGS)
 
 
 class TrafficAlerts(LiveTable):

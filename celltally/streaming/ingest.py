@@ -10,7 +10,7 @@ from celltally.operators import keys, validation
 from celltally.session import concurrently
 from celltally.sources.interval_folders import IntervalFolders
 from celltally.sources.warehouse import Warehouse
-from celltally.streaming.journal import Journal
+from celltally.streaming.journal import JOURNAL_SETTINGS, Journal
 from celltally.streaming.runner import start
 
 
@@ -39,4 +39,4 @@ def ingest(lines: DataFrame, warehouse: Warehouse, every: str | None = None) ->
 
         concurrently(warehouse.spark, (partial(replace, table) for table in contents))
 
-    return start(lines, folder, rebuild_intervals, every)
+    return start(lines, folder, rebuild_intervals, every, JOURNAL_SETTINGS)

@@ -10,6 +10,9 @@ from celltally.functions import clock
 from celltally.functions.frames import empty, intervals_of
 from celltally.sources import files
 
+# A day's files are skipped by their statistics on `run_start`, which Spark's default type lacks.
+JOURNAL_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 
 class Journal:
     """What each batch contributed to each `run_start`, in folders by day and batch.

@@ -8,6 +8,7 @@ import pytest
 
 from celltally.cli import main
 from celltally.schemas import SUBSCRIBER_FEED
+from celltally.streaming.figures import TrafficAlerts
 from tests.support import data_files, line, write_file
 
 MORNING = datetime(2026, 7, 14, 9, 0, tzinfo=UTC)
@@ -25,7 +26,7 @@ def run(spark, capsys):
     return run_command
 
 
-def test_a_day_in_the_life_of_a_new_warehouse(run, tmp_path):
+def test_a_day_in_the_life_of_a_new_warehouse(spark, run, tmp_path):
     root, logs, feed = tmp_path / "warehouse", tmp_path / "logs.json.gz", tmp_path / "feed.parquet"
     texts = [line(1, MORNING), line(2, MORNING, subscriber_id="SUB-700000")]
     logs.write_bytes(gzip.compress("\n".join(texts).encode()))
@@ -37,6 +38,8 @@ def test_a_day_in_the_life_of_a_new_warehouse(run, tmp_path):
     assert blocked["status"] == "dimension_miss"
     assert run("resume", root, "first-try") == []
     run("gate", root, FIRST, status=1)
+    run("audit", root, FIRST, SECOND, tmp_path / "audit")
+    assert spark.read.parquet(str(tmp_path / "audit/unresolved_events.parquet")).count() == 1
 
     [retried] = run("merge-feeds", root, "--subscriber-feed", feed, "--retry", FIRST, SECOND)
     assert retried["now_resolves"] and len(run("gate", root, FIRST)) == 3
@@ -72,6 +75,15 @@ def test_analysis_of_existing_tables(spark, run, odd_tables, tmp_path):
     assert spark.read.parquet(str(tmp_path / "top")).count() == 10
 
 
+def test_alerts_on_request_and_as_facts_arrive(spark, run, odd_tables, tmp_path):
+    rules = f"{odd_tables}/alert_rules.parquet"
+    fired = run("alerts", tmp_path / "warehouse", rules, "--base", odd_tables, "--to", "2024-02-02")
+    assert [alert["rule_id"] for alert in fired].count(5) == 1
+    run("watch", "traffic-alerts", odd_tables, tmp_path / "watch")
+    raised = TrafficAlerts(spark, str(tmp_path / "watch")).alerts.read()
+    assert raised.where("rule_id = 5").count() == 1
+
+
 @pytest.mark.parametrize(
     "command, arguments",
     [

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from celltally import Warehouse
 from celltally.plans import schedule
+from celltally.plans.audit import audit_intervals
 from celltally.plans.load import LoadJob, backfill, load_intervals
 from celltally.schemas import FACT_COLUMNS, RUN_METRICS
 from celltally.sources.facts import FactTable
@@ -156,6 +157,17 @@ def test_a_backfill_loads_only_what_landed_in_its_hours(spark, make_warehouse):
     assert rows_of(warehouse.facts.read(), "event_id") == [(event_id(2),), (event_id(3),)]
 
 
+def test_an_audit_explains_why_intervals_would_fail(warehouse):
+    findings = audit_intervals(warehouse, ALL)
+    assert rows_of(findings["missing_intervals"], "run_start") == [(at(60),)]
+    assert rows_of(findings["dimension_misses"]) == [(at(20), 2, 1, 0, 0, True)]
+    assert rows_of(findings["unresolved_events"], "subscriber_id") == [("SUB-999999",)]
+    assert rows_of(findings["contested_ids"]) == [
+        (event_id(2), 1, 1, at(0), at(40)),
+        (event_id(30), 2, 0, at(30), at(30)),
+    ]
+
+
 def test_an_absorbed_history_is_no_longer_needed(spark, warehouse):
     load_intervals(warehouse, ALL)
     before = rows_of(warehouse.facts.read(), *FACT_COLUMNS, "load_ts")

@@ -69,6 +69,11 @@ def test_reading_some_intervals_opens_no_others(spark, raw):
     assert raw.intervals(among=[at(10), at(30)]) == [at(10)]
 
 
+def test_a_folder_that_has_no_file_yet_reads_as_empty(raw):
+    Path(raw.folder(at(0))).mkdir(parents=True)
+    assert rows_of(raw.read()) == rows_of(raw.read([at(0)])) == raw.intervals() == []
+
+
 def test_a_hot_interval_is_written_by_several_tasks(spark, raw):
     raw.rows_per_file = 10_000
     hot = F.when(F.col("id") % 3 > 0, clock.instant(at(0))).otherwise(clock.instant(at(10)))

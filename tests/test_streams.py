@@ -98,8 +98,9 @@ def test_ingest_keeps_facts_quarantine_and_flags_complete(spark, odd_tables, run
 
 def test_ingest_follows_the_raw_folders_and_rewrites_only_touched_intervals(spark, make_warehouse):
     warehouse = make_warehouse()
+    opened_before_any_file = warehouse.raw.read_stream()
     warehouse.raw.land(log_lines(spark, [*landed(0, 1), *landed(10, 2)]))
-    ingest.ingest(warehouse.raw.read_stream(), warehouse).awaitTermination()
+    ingest.ingest(opened_before_any_file, warehouse).awaitTermination()
     untouched = data_files(warehouse.facts.folder(at(10)))
 
     Path(warehouse.raw.folder(at(0)), "straggler.json").write_text(landed(0, 3)[0][1])
