@@ -9,8 +9,6 @@ from tests import odd_network
 from tests.support import CALENDAR, SUBSCRIBERS, TOWERS, write_tables
 
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
-# Thousands of tiny jobs never repay the JVM's optimizing compiler.
-QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
@@ -21,7 +19,6 @@ def spark(tmp_path_factory):
         "local[*, 2]",
         {
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
-            "spark.driver.extraJavaOptions": QUICK_COMPILER,
             "spark.driver.memory": "4g",
             "spark.log.level": "ERROR",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
