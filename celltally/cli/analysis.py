@@ -1,7 +1,7 @@
 """Commands that answer questions about a warehouse, each under a selection."""
 
+import json
 from argparse import ArgumentParser, Namespace
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,9 +28,11 @@ def _subscriber_table(star: Star, selection: Selection) -> DataFrame:
 _REPORTS = {
     "network-dashboard": reports.network_dashboard,
     "customer-dashboard": reports.customer_dashboard,
+    "network": reports.network_report,
     "customer": reports.customer_report,
+    "full": reports.full_refresh,
 }
-_REPORTS_WITH_TREND = {"network": reports.network_report, "full": reports.full_refresh}
+_REPORT_OPTIONS = {"network": ("grain",), "full": ("grain", "pinned")}
 _EXPORTS = {
     "summary": reports.executive_summary,
     "towers": _tower_table,
@@ -38,6 +40,10 @@ _EXPORTS = {
 }
 
 
+def json_selection(text: str) -> Selection:
+    return Selection(**json.loads(text))
+
+
 def _scope(spark: SparkSession, args: Namespace) -> tuple[Star, Selection]:
     fields = {field: getattr(args, field) for field in FIELD_COLUMNS}
     return open_warehouse(spark, args).star(), Selection(args.date_from, args.date_to, **fields)
@@ -45,8 +51,8 @@ def _scope(spark: SparkSession, args: Namespace) -> tuple[Star, Selection]:
 
 def report(spark: SparkSession, args: Namespace) -> None:
     """Write every section of a dashboard or report as Parquet, replacing earlier ones."""
-    build = _REPORTS.get(args.name) or partial(_REPORTS_WITH_TREND[args.name], grain=args.grain)
-    publish(build(*_scope(spark, args)), args.output)
+    options = {name: getattr(args, name) for name in _REPORT_OPTIONS.get(args.name, ())}
+    publish(_REPORTS[args.name](*_scope(spark, args), **options), args.output)
 
 
 def export(spark: SparkSession, args: Namespace) -> None:
@@ -112,9 +118,12 @@ def _add_selecting_command(commands, name: str, run: Command) -> ArgumentParser:
 
 def add_commands(commands) -> None:
     parser = _add_selecting_command(commands, "report", report)
-    parser.add_argument("name", choices=[*_REPORTS, *_REPORTS_WITH_TREND])
+    parser.add_argument("name", choices=_REPORTS)
     parser.add_argument("output", help="the folder for the sections")
-    parser.add_argument("--grain", choices=GRAIN_SECONDS, default="hour")
+    parser.add_argument("--grain", choices=GRAIN_SECONDS, default="hour", help="of traffic trends")
+    parser.add_argument(
+        "--pinned", type=json_selection, help='for full to compare with, like {"region": "North"}'
+    )
 
     parser = _add_selecting_command(commands, "export", export)
     parser.add_argument("name", choices=_EXPORTS)

@@ -27,9 +27,8 @@ def _contains(column: str, text: Column) -> Column:
 def _id_counts(star: Star, selection: Selection, field: str) -> DataFrame:
     """Events per tower or subscriber id, counted on the narrow keys and named afterwards."""
     key = f"{field}_key"
-    dimension = star.towers if field == "tower" else star.subscribers
     counts = usage_by(star, selection.without(field), key)
-    return counts.join(dimension, key).select(FIELD_COLUMNS[field], "event_count")
+    return counts.join(star.dimension(key), key).select(FIELD_COLUMNS[field], "event_count")
 
 
 def search_values(

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from celltally.functions import clock, measures
 from celltally.functions.frames import grouping_sets
-from celltally.functions.joins import lookup
 from celltally.functions.sizes import fits_broadcast
 from celltally.selection import CUSTOMER_FIELDS, EVERYTHING, FIELD_COLUMNS, TOWER_FIELDS, Selection
 from celltally.sources.scratch import checkpointed
@@ -39,33 +38,36 @@ def selected_subscribers(star: Star, selection: Selection) -> DataFrame:
     return selection.keep(star.subscribers, *CUSTOMER_FIELDS)
 
 
-def _columns_of(fields: Sequence[str], wanted: Sequence[str]) -> list[str]:
-    return [FIELD_COLUMNS[field] for field in fields if FIELD_COLUMNS[field] in wanted]
+def _needed_dimensions(
+    star: Star, selection: Selection, columns: Sequence[str]
+) -> dict[str, DataFrame]:
+    """By key, the dimensions that are filtered or asked for, cut to those rows and columns."""
+    needed = {}
+    for key, fields in (("tower_key", TOWER_FIELDS), ("subscriber_key", CUSTOMER_FIELDS)):
+        shown = [FIELD_COLUMNS[field] for field in fields if FIELD_COLUMNS[field] in columns]
+        if shown or selection.restricts(*fields):
+            needed[key] = selection.keep(star.dimension(key), *fields).select(key, *shown)
+    return needed
 
 
 def usage_rows(star: Star, selection: Selection, *columns: str) -> DataFrame:
     """The selected facts as usage rows (see `measures`), ready to be grouped by `columns`.
 
-    These may be fact columns, `TIME_COLUMNS` or the column of any filter field. A dimension is
-    joined only if it is filtered or asked for. If the subscribers are too many to broadcast, the
-    facts are first totalled per subscriber, which shrinks the join and removes its skew; a row may
-    therefore stand for many facts.
+    These may be fact columns, `TIME_COLUMNS` or the column of any filter field. If a dimension is
+    too large to broadcast, the facts are first totalled by its key, which shrinks the join and
+    folds a hot key's rows; a row may therefore stand for many facts.
     """
     times = (cut("event_ts").alias(name) for name, cut in TIME_COLUMNS.items() if name in columns)
     rows = selected_facts(star, selection).select("*", *times, *measures.fact_usage())
-
-    of_tower = _columns_of(TOWER_FIELDS, columns)
-    if of_tower or selection.restricts(*TOWER_FIELDS):
-        towers = selection.keep(star.towers, *TOWER_FIELDS).select("tower_key", *of_tower)
-        rows = lookup(rows, towers, ["tower_key"])
-
-    of_customer = _columns_of(CUSTOMER_FIELDS, columns)
-    if of_customer or selection.restricts(*CUSTOMER_FIELDS):
-        customers = selected_subscribers(star, selection).select("subscriber_key", *of_customer)
-        if fits_broadcast(customers):
-            return rows.join(F.broadcast(customers), "subscriber_key")
-        keys = dict.fromkeys(key for key in ("subscriber_key", *columns) if key not in of_customer)
-        return rows.groupBy(*keys).agg(*measures.totals()).join(customers, "subscriber_key")
+    dimensions = _needed_dimensions(star, selection, columns)
+    unjoined = set(dimensions)
+    for key, dimension in dimensions.items():
+        if fits_broadcast(dimension):
+            rows = rows.join(F.broadcast(dimension), key)
+        else:
+            kept = [column for column in rows.columns if column in columns or column in unjoined]
+            rows = rows.groupBy(*kept).agg(*measures.totals()).join(dimension, key)
+        unjoined.remove(key)
     return rows
 
 

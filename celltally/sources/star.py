@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from celltally import schemas
 from celltally.sources.tables import read_table
 
+_DIMENSIONS = {"subscriber_key": "subscribers", "tower_key": "towers", "date_key": "calendar"}
+
 
 class Star:
     """The fact table, its three dimensions and the run metrics, each opened on first use.
@@ -45,3 +47,7 @@ class Star:
     @cached_property
     def run_metrics(self) -> DataFrame:
         return self._read(schemas.RUN_METRICS)
+
+    def dimension(self, key: str) -> DataFrame:
+        """The dimension that the facts' column `key` refers to."""
+        return getattr(self, _DIMENSIONS[key])

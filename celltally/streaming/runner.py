@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -12,6 +13,8 @@ BatchHandler = Callable[[DataFrame, int], None]
 
 MAX_BATCH_BYTES = 64 * 1024**3
 
+_one_start_at_a_time = Lock()
+
 
 def stream_table(spark: SparkSession, folder: str, name: str, **options: object) -> DataFrame:
     """The present and future files of `<folder>/<name>.parquet`, in batches of bounded size."""
@@ -51,5 +54,5 @@ def start(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(handle_batch).trigger(**trigger)
-    with _session_settings(stream.sparkSession, settings or {}):
+    with _one_start_at_a_time, _session_settings(stream.sparkSession, settings or {}):
         return writer.start(checkpointLocation=f"{folder}/progress")

@@ -71,6 +71,7 @@ def _lines():
         13: good(13, 901),
         14: good(14, 18, subscriber_id="SUB-888888", cell_tower_id="TWR-9999"),
         15: good(15, 19) + ["\N{BYTE ORDER MARK}" + good(15, 20)[0]],
+        16: good(16, 24, event_ts="1500-01-01T00:00:01Z") + good(16, 25),
         287: good(287, 21),
         288: good(288, 22),
     }
