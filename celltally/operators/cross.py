@@ -154,8 +154,7 @@ def _subscriber_totals(star: Star, selection: Selection) -> DataFrame:
     """Every subscriber's totals at each of the six values of `_grain`, with all field columns."""
     places, types = ([], ["region"], ["region", "cell_tower_id"]), ([], ["event_type"])
     sets = [["subscriber_key", *place, *kind] for place, kind in product(places, types)]
-    finest = usage_by(star, selection, "subscriber_key", "tower_key", "event_type")
-    totals = grouping_sets(finest.join(star.towers, "tower_key"), sets).agg(*measures.sums())
+    totals = grouping_sets(usage_by(star, selection, *sets[-1]), sets).agg(*measures.sums())
 
     def first_present(*fields: str) -> Column:
         present = (F.when(F.isnotnull(FIELD_COLUMNS[field]), field) for field in fields)

@@ -25,10 +25,9 @@ def _contains(column: str, text: Column) -> Column:
 
 
 def _id_counts(star: Star, selection: Selection, field: str) -> DataFrame:
-    """Events per tower or subscriber id, counted on the narrow keys and named afterwards."""
-    key = f"{field}_key"
-    counts = usage_by(star, selection.without(field), key)
-    return counts.join(star.dimension(key), key).select(FIELD_COLUMNS[field], "event_count")
+    """Events per tower or subscriber id, under the rest of the selection."""
+    column = FIELD_COLUMNS[field]
+    return usage_by(star, selection.without(field), column).select(column, "event_count")
 
 
 def search_values(

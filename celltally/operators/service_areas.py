@@ -11,6 +11,8 @@ BUSY_SUBSCRIBER_EVENTS = 20_000
 
 _SLICE_SECONDS = 60
 _JUMPS_PER_PASS = 5
+# Enough for a chain of billions of towers.
+_MAX_PASSES = 14
 
 
 def _sliced_timelines(facts: DataFrame, busy_above: int) -> DataFrame:
@@ -86,28 +88,31 @@ def _jump(pointers: DataFrame) -> DataFrame:
     return staged(pointers, "area-pointers")
 
 
+def _chain_ends(pointers: DataFrame) -> DataFrame:
+    """Move every `target` to the end of its chain. Each pass multiplies the distance covered."""
+    for _ in range(_MAX_PASSES):
+        pointers = _jump(pointers)
+        if pointers.where("NOT arrived").isEmpty():
+            return pointers
+    raise ValueError("the links run in a circle, so they aren't those of main neighbors")
+
+
 def linked_areas(neighbors: DataFrame) -> DataFrame:
     """Add `area_id` and `area_towers`: the groups of towers connected by main-neighbor links.
 
     Move counts are symmetric and ties are broken by id, so every chain of links ends at two towers
     that name each other, or at a tower on its own. The smaller id of such a pair stands for the
-    area and points at itself. Every other tower jumps along the pointers of those ahead of it; each
-    pass multiplies the distance covered, so the longest chain takes a logarithmic number of passes.
+    area and points at itself. Every other tower gets there along the pointers of those ahead of it.
     """
     links = staged(neighbors, "main-neighbors")
     answers = links.selectExpr("cell_tower_id AS main_neighbor", "main_neighbor AS answer")
     tower, neighbor = F.col("cell_tower_id"), F.col("main_neighbor")
     ends_chain = neighbor.isNull() | ((F.col("answer") == tower) & (tower < neighbor))
-    pointers = _jump(
-        links.join(answers, "main_neighbor", "left").select(
-            *links.columns, F.when(ends_chain, tower).otherwise(neighbor).alias("target")
-        )
+    pointers = links.join(answers, "main_neighbor", "left").select(
+        *links.columns, F.when(ends_chain, tower).otherwise(neighbor).alias("target")
     )
-    while not pointers.where("NOT arrived").isEmpty():
-        pointers = _jump(pointers)
-
     area = Window.partitionBy("target")
-    return pointers.select(
+    return _chain_ends(pointers).select(
         *links.columns,
         F.min(tower).over(area).alias("area_id"),
         F.count("*").over(area).alias("area_towers"),

@@ -24,6 +24,10 @@ BY_TOWER = ("tower_key", "subscriber_key")
 BY_HOUR = ("hour_utc", "date_key", "event_type")
 BY_SUBSCRIBER = ("subscriber_key", "event_type")
 
+# For each key of the facts: its dimension's filter fields, and the text id that is as fine as it.
+_FIELDS = {"tower_key": TOWER_FIELDS, "subscriber_key": CUSTOMER_FIELDS}
+_ID_COLUMNS = {"tower_key": "cell_tower_id", "subscriber_key": "subscriber_id"}
+
 
 def selected_facts(star: Star, selection: Selection) -> DataFrame:
     """The facts that meet the selection's dates and usage types."""
@@ -38,13 +42,18 @@ def selected_subscribers(star: Star, selection: Selection) -> DataFrame:
     return selection.keep(star.subscribers, *CUSTOMER_FIELDS)
 
 
+def _dimension_columns(key: str, columns: Sequence[str]) -> list[str]:
+    """Those of `columns` that come from the dimension of `key`."""
+    return [column for column in map(FIELD_COLUMNS.get, _FIELDS[key]) if column in columns]
+
+
 def _needed_dimensions(
     star: Star, selection: Selection, columns: Sequence[str]
 ) -> dict[str, DataFrame]:
     """By key, the dimensions that are filtered or asked for, cut to those rows and columns."""
     needed = {}
-    for key, fields in (("tower_key", TOWER_FIELDS), ("subscriber_key", CUSTOMER_FIELDS)):
-        shown = [FIELD_COLUMNS[field] for field in fields if FIELD_COLUMNS[field] in columns]
+    for key, fields in _FIELDS.items():
+        shown = _dimension_columns(key, columns)
         if shown or selection.restricts(*fields):
             needed[key] = selection.keep(star.dimension(key), *fields).select(key, *shown)
     return needed
@@ -72,8 +81,23 @@ def usage_rows(star: Star, selection: Selection, *columns: str) -> DataFrame:
 
 
 def usage_by(star: Star, selection: Selection, *columns: str) -> DataFrame:
-    """The selected facts summed by `columns`."""
-    return usage_rows(star, selection, *columns).groupBy(*columns).agg(*measures.sums())
+    """The selected facts summed by `columns`.
+
+    Where those tell single towers or subscribers apart anyway, the facts are grouped by the narrow
+    key, and only the totals are joined to get their texts.
+    """
+    named_later = {
+        key: _dimension_columns(key, columns)
+        for key, id_column in _ID_COLUMNS.items()
+        if key in columns or id_column in columns
+    }
+    texts = set().union(*named_later.values())
+    keys = dict.fromkeys([*named_later, *(column for column in columns if column not in texts)])
+    totals = usage_rows(star, selection, *keys).groupBy(*keys).agg(*measures.sums())
+    for key, names in named_later.items():
+        if names:
+            totals = totals.join(star.dimension(key).select(key, *names), key)
+    return totals.drop(*(key for key in named_later if key not in columns))
 
 
 def reach_by(star: Star, selection: Selection, *columns: str) -> DataFrame:

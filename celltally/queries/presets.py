@@ -5,9 +5,11 @@ from dataclasses import replace
 from celltally.intervals import between
 from celltally.selection import Selection
 
+# The two days whose landed logs the load queries schedule and backfill.
 SCHEDULE = between("2024-02-29T00:00:00Z", "2024-03-02T00:00:00Z")
 LAST_SCHEDULED_HOUR = "2024-03-01T23:00:00Z"
 
+# Three whole weeks. Operations watch the "core" network, and marketing the "focus" customers.
 REPORTING_PERIOD = Selection("2024-02-05", "2024-02-25")
 CORE_SERVICES = ("data", "voice")
 CORE_REGIONS = ("North", "South")
@@ -19,5 +21,6 @@ CORE_NETWORK = replace(REPORTING_PERIOD, event_type=CORE_SERVICES, region=CORE_R
 FOCUS_CUSTOMERS = replace(REPORTING_PERIOD, plan=FOCUS_PLANS, city=FOCUS_CITIES)
 FOCUS_ON_CORE = replace(CORE_NETWORK, plan=FOCUS_PLANS, city=FOCUS_CITIES)
 
+# The two sides of a comparison.
 PINNED_WEEK = Selection("2024-02-12", "2024-02-18", region="North", plan=FOCUS_PLANS)
 CURRENT_WEEK = Selection("2024-02-19", "2024-02-25", region=CORE_REGIONS, plan=FOCUS_PLANS)

@@ -1,4 +1,7 @@
-"""Intervals, selections and cross choices: what is accepted, and what is refused."""
+"""Intervals, selections and cross choices: what is accepted, and what is refused.
+
+The injection attempts among the refused values are made up for the tests.
+"""
 
 from datetime import UTC, date, datetime
 

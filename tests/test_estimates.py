@@ -159,6 +159,21 @@ def test_the_forecast_clearly_beats_the_mean(spark, folder):
     assert ((predicted - actual) ** 2).sum() <= 0.6 * ((baseline - actual) ** 2).sum()
 
 
+def test_the_forecast_repeats_a_planted_rhythm_and_skips_unseen_regions(spark):
+    def events(hour):
+        return 0 if hour.hour < 6 else 10 * hour.hour * (1 if hour.isoweekday() > 5 else 3)
+
+    hours = [at(60 * step) for step in range(4 * forecast.WEEK_HOURS)]
+    rows = [("North", hour, events(hour)) for hour in hours if events(hour)]
+    rows.append(("Newly built", hours[-1], 5))
+    counts = frame(spark, "region string, hour_utc timestamp, event_count bigint", rows)
+    last_week = hours[-forecast.WEEK_HOURS :]
+    result = forecast.forecast_hours(counts, hours[0], last_week[0])
+    assert rows_of(result, "region", "hour_utc", "forecast_events") == [
+        ("North", hour, pytest.approx(events(hour))) for hour in last_week
+    ]
+
+
 def test_the_forecast_never_sees_the_week_it_predicts(odd_star):
     def predict(selection):
         hours = usage.usage_by(odd_star, selection, "region", "hour_utc")
@@ -189,6 +204,39 @@ def test_segments_do_not_depend_on_how_the_input_is_partitioned(odd_star):
     assert rows_of(first) == rows_of(second)
 
 
+def numbered_star(spark, folder, facts, is_active):
+    subscribers = [
+        (key, f"SUB-{key:06d}", "prepaid", "Velmora", date(2020, 1, 1), active)
+        for key, active in enumerate(is_active)
+    ]
+    tables = write_tables(folder, fact_usage_events=facts, dim_subscriber=subscribers)
+    return Star.from_folder(spark, tables)
+
+
+def test_segments_find_planted_habits(spark, tmp_path):
+    habits = [("voice", 90_000), ("sms", 900), ("data", 2**33), ("data", None)]
+    facts = [
+        fact(key, subscriber=key, kind=kind, size=size and size + key)
+        for key, (kind, size) in enumerate(habits * 15)
+    ]
+    users = usage.subscriber_usage(numbered_star(spark, tmp_path, facts, [True] * 70))
+    found = [row[-1] for row in rows_of(subscriber_models.usage_segments(users))]
+    assert sorted(found[:4]) == [0, 1, 2, 3] and found == found[:4] * 15
+
+
+def test_risks_single_out_those_who_fell_quiet_or_never_appeared(spark, tmp_path):
+    active_days = [range(20), range(3, 20, 2), range(5), ()] * 20
+    facts = [
+        fact(100 * key + day, at(1440 * day), subscriber=key, size=None)
+        for key, days in enumerate(active_days)
+        for day in days
+    ]
+    star = numbered_star(spark, tmp_path, facts, [19 in days for days in active_days])
+    profiles = subscriber_models.activity_profiles(star.facts, star.subscribers)
+    scored = subscriber_models.inactivity_risk(profiles, F.col("subscriber_id") < "SUB-000020")
+    assert rows_of(scored, "is_active", F.col("risk") < 0.5) == [(0, 0)] * 10 + [(1, 1)] * 10
+
+
 def test_identical_subscribers_share_one_segment(spark, tmp_path):
     star = small_star(spark, tmp_path, [fact(1, subscriber=101), fact(2, subscriber=102)])
     segments = subscriber_models.usage_segments(usage.subscriber_usage(star))

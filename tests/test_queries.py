@@ -1,6 +1,7 @@
 """Every ready-made query whose result is fully determined, against its statement in DuckDB SQL."""
 
 from importlib import import_module
+from pathlib import Path
 
 import pytest
 
@@ -16,6 +17,12 @@ STATED = [name for name in QUERIES if statement_of(name)]
 OPEN_ENDED = [name for name in QUERIES if name not in STATED]
 
 
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs/queries.md").read_text("utf-8")
+    for name, query in QUERIES.items():
+        assert f"| `{name}` | {query.__doc__} |" in listing
+
+
 @pytest.mark.parametrize("name", STATED)
 def test_on_the_sample_tables(spark, sample_tables, name):
     assert_matches_sql(QUERIES[name](spark, sample_tables), sample_tables, statement_of(name))
