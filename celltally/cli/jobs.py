@@ -15,7 +15,6 @@ from celltally.plans.summaries import DailySummaries
 from celltally.selection import Selection
 from celltally.sources.logs import RawLogs
 from celltally.streaming.ingest import ingest
-from celltally.streaming.runner import MAX_BATCH_BYTES
 
 _RUN_START_HELP = "an interval's start in UTC, like 2024-03-01T09:20:00Z"
 
@@ -40,7 +39,7 @@ def init(spark: SparkSession, args: Namespace) -> None:
     warehouse = open_warehouse(spark, args)
     maintenance.migrate(warehouse)
     if args.absorb:
-        warehouse.facts.absorb_history()
+        maintenance.absorb_base(warehouse)
     if args.seed:
         for name in maintenance.SEEDS:
             maintenance.seed_dimension(warehouse, name)
@@ -112,8 +111,7 @@ def merge_feeds(spark: SparkSession, args: Namespace) -> None:
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Load raw files as they arrive."""
     warehouse = open_warehouse(spark, args)
-    lines = warehouse.raw.read_stream(maxBytesPerTrigger=MAX_BATCH_BYTES)
-    ingest(lines, warehouse, args.every).awaitTermination()
+    ingest(warehouse.raw.read_stream(), warehouse, args.every).awaitTermination()
 
 
 def summarize(spark: SparkSession, args: Namespace) -> None:
@@ -126,7 +124,7 @@ def summarize(spark: SparkSession, args: Namespace) -> None:
 def add_commands(commands) -> None:
     parser = add_command(commands, "init", init)
     parser.add_argument("--seed", action="store_true", help="also seed the three dimensions")
-    parser.add_argument("--absorb", action="store_true", help="copy the facts of --base in")
+    parser.add_argument("--absorb", action="store_true", help="copy the tables of --base in")
 
     parser = add_command(commands, "land", land)
     parser.add_argument("run_start", help=_RUN_START_HELP)

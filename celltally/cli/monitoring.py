@@ -8,10 +8,9 @@ from celltally import intervals, schemas
 from celltally.cli.common import add_command, add_trigger, open_warehouse
 from celltally.plans.audit import audit_intervals
 from celltally.sources.outputs import publish
-from celltally.sources.tables import read_table
+from celltally.sources.tables import read_table, stream_table
 from celltally.streaming import figures
 from celltally.streaming.dedupe import UniqueEvents
-from celltally.streaming.runner import stream_table
 
 # Each live table, the table that it follows, and the fixed tables that it consults.
 _LIVE_TABLES = {

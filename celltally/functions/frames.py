@@ -108,10 +108,9 @@ def intervals_of(rows: DataFrame) -> list[datetime]:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute `rows` once for the length of a block. Lost partitions are rebuilt from lineage."""
+    """Keep `rows` cached for the length of a block. Lost partitions are rebuilt from lineage."""
     rows.persist()
     try:
-        rows.count()
         yield rows
     finally:
         rows.unpersist()

@@ -22,6 +22,7 @@ SEEDS = {
 }
 FED_DIMENSIONS = {schemas.SUBSCRIBER_FEED: schemas.SUBSCRIBERS, schemas.TOWER_FEED: schemas.TOWERS}
 
+_WHOLE_TABLES = (*SEEDS, schemas.RUN_METRICS)
 _NATURAL_KEYS = {
     schemas.SUBSCRIBERS: "subscriber_id",
     schemas.TOWERS: "cell_tower_id",
@@ -48,10 +49,18 @@ def migrate(warehouse: Warehouse) -> None:
             metrics.write(runs)
 
     files.make_folder(warehouse.spark, warehouse.facts.path)
-    tables = map(warehouse.table, (*SEEDS, schemas.RUN_METRICS))
+    tables = map(warehouse.table, _WHOLE_TABLES)
     concurrently(warehouse.spark, (table.create_if_absent for table in tables))
 
 
+def absorb_base(warehouse: Warehouse) -> None:
+    """Copy in whatever the warehouse still reads from its base, which isn't needed afterwards."""
+    tables = map(warehouse.table, _WHOLE_TABLES)
+    borrowed = (table for table in tables if table.initial and table.location() == table.initial)
+    copies = [partial(table.write, table.read()) for table in borrowed]
+    concurrently(warehouse.spark, [warehouse.facts.absorb_history, *copies])
+
+
 def merge_dimension(warehouse: Warehouse, name: str, changes: DataFrame) -> DataFrame:
     """Upsert `changes` into a stored dimension, creating it if need be.
 

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from celltally.schemas import ALERT_RULES, FACTS, LOG_LINES, TOWERS
 from celltally.sources.scratch import scratch_folder
-from celltally.sources.tables import read_table
+from celltally.sources.tables import read_table, stream_table
 from celltally.sources.warehouse import Warehouse
 from celltally.streaming import figures
 from celltally.streaming.dedupe import UniqueEvents
 from celltally.streaming.ingest import ingest
-from celltally.streaming.runner import stream_table
 
 
 def stream_usage_ingest(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,10 @@
 
 from pyspark.sql import SparkSession
 
+# Streams take files in batches of bounded size. They also take files that were written long before
+# they arrived, which Spark would otherwise skip without a word after a week.
+STREAM_OPTIONS = {"maxBytesPerTrigger": 64 * 1024**3, "maxFileAge": "36500d"}
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

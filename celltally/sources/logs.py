@@ -51,14 +51,16 @@ class RawLogs(IntervalFolders):
         large = lines.where(is_large).withColumn("line_no", F.monotonically_increasing_id())
         return lines.where(~is_large).union(large.repartition("line_no").drop("line_no"))
 
-    def read_stream(self, **options: object) -> DataFrame:
+    def read_stream(self) -> DataFrame:
         """The lines of all present and future files, as a stream.
 
         It may start before the first file has landed, when there are no folder columns to discover.
         """
         files.make_folder(self.spark, self.path)
         reader = self.spark.readStream.format(self.file_format).schema(self.schema)
-        lines = reader.options(recursiveFileLookup=True, **self.options, **options).load(self.path)
+        lines = reader.load(
+            self.path, recursiveFileLookup=True, **self.options, **files.STREAM_OPTIONS
+        )
         return lines.select(run_start_of_file(), "raw_record")
 
     def _append_marked(self, lines: DataFrame) -> None:

@@ -1,4 +1,4 @@
-"""Parquet tables that are read or rewritten whole."""
+"""Parquet tables that are read, followed or rewritten whole."""
 
 import re
 
@@ -18,6 +18,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+def stream_table(spark: SparkSession, folder: str, name: str, **options: object) -> DataFrame:
+    """The present and future files of `<folder>/<name>.parquet`, as a stream."""
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**files.STREAM_OPTIONS | options)
+    # Written as a pattern, the path may be a single file; a plain path would have to be a folder.
+    return reader.parquet(f"{folder}/{{{name}.parquet}}")
+
+
 class VersionedTable:
     """A table whose every write goes to a new numbered folder; readers take the last finished one.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from celltally import schemas
+from celltally.sources import files
 from celltally.sources.facts import FactTable
 from celltally.sources.logs import FlaggedEvents, Quarantine, RawLogs
 from celltally.sources.scratch import scratch_folder
@@ -22,6 +23,8 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, root: str, base: str | None = None):
+        if base and not files.exists(spark, base):
+            raise ValueError(f"there is no folder of tables at {base}")
         self.spark = spark
         self.root = root
         self.base = base

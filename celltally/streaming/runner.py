@@ -1,4 +1,4 @@
-"""What all streams share: their file source and the way they start."""
+"""The way that all streams start and resume."""
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
@@ -7,23 +7,11 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from celltally.schemas import SCHEMAS
-
 BatchHandler = Callable[[DataFrame, int], None]
 
-MAX_BATCH_BYTES = 64 * 1024**3
-
 _one_start_at_a_time = Lock()
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, **options: object) -> DataFrame:
-    """The present and future files of `<folder>/<name>.parquet`, in batches of bounded size."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    reader = reader.options(**(options or {"maxBytesPerTrigger": MAX_BATCH_BYTES}))
-    # Written as a pattern, the path may be a single file; a plain path would have to be a folder.
-    return reader.parquet(f"{folder}/{{{name}.parquet}}")
-
-
 @contextmanager
 def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     previous = {key: spark.conf.get(key, None) for key in settings}

@@ -91,6 +91,7 @@ def test_alerts_on_request_and_as_facts_arrive(spark, run, odd_tables, tmp_path)
         ("load", ["2026-07-14T09:00:00+02:00"]),
         ("cross", ["--split", "region"]),
         ("filters", ["--tower", "7"]),
+        ("filters", ["--base", "/no/such/tables"]),
         ("report", ["full", "nowhere", "--pinned", '{"colour": "red"}']),
     ],
 )

@@ -7,13 +7,24 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from celltally import Warehouse
-from celltally.plans import schedule
+from celltally.plans import maintenance, schedule
 from celltally.plans.audit import audit_intervals
 from celltally.plans.load import LoadJob, backfill, load_intervals
 from celltally.schemas import FACT_COLUMNS, RUN_METRICS
 from celltally.sources.facts import FactTable
 from celltally.sources.logs import Quarantine
-from tests.support import LONG_AGO, at, data_files, event_id, fact, landed, log_lines, rows_of
+from celltally.sources.tables import VersionedTable
+from tests.support import (
+    LONG_AGO,
+    TOWERS,
+    at,
+    data_files,
+    event_id,
+    fact,
+    landed,
+    log_lines,
+    rows_of,
+)
 
 STORED = [fact(1, at(1)), fact(2, at(2)), fact(3, at(11)), fact(4, at(21)), fact(5, at(61))]
 LINES = [
@@ -148,6 +159,18 @@ def test_a_load_survives_failing_tasks(spark, make_warehouse):
     assert_fully_loaded(warehouse)
 
 
+def test_a_load_survives_losing_its_cached_lines(spark, warehouse, monkeypatch):
+    write = VersionedTable.write
+
+    def write_and_lose_the_cache(table, rows):
+        write(table, rows)
+        spark.catalog.clearCache()
+
+    monkeypatch.setattr(VersionedTable, "write", write_and_lose_the_cache)
+    load_intervals(warehouse, ALL)
+    assert_fully_loaded(warehouse)
+
+
 def test_a_backfill_loads_only_what_landed_in_its_hours(spark, make_warehouse):
     warehouse = make_warehouse()
     rows = [*landed(-10, 1), *landed(0, 2), *landed(110, 3), *landed(120, 3)]
@@ -168,12 +191,13 @@ def test_an_audit_explains_why_intervals_would_fail(warehouse):
     ]
 
 
-def test_an_absorbed_history_is_no_longer_needed(spark, warehouse):
+def test_an_absorbed_base_is_no_longer_needed(spark, warehouse):
     load_intervals(warehouse, ALL)
     before = rows_of(warehouse.facts.read(), *FACT_COLUMNS, "load_ts")
-    warehouse.facts.absorb_history()
+    maintenance.absorb_base(warehouse)
     alone = Warehouse(spark, warehouse.root)
     assert rows_of(alone.facts.read(), *FACT_COLUMNS, "load_ts") == before
+    assert rows_of(alone.star().towers) == TOWERS
 
 
 @pytest.fixture

@@ -1,5 +1,6 @@
 """Each stream gives its batch result whatever the order of arrival, batch sizes and restarts."""
 
+import os
 import random
 from pathlib import Path
 
@@ -9,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from celltally import Warehouse
 from celltally.queries import lines_sql, loading_sql, streams, streams_sql
 from celltally.schemas import ALERT_RULES, FACTS, LOG_LINES, TOWERS
-from celltally.sources.tables import read_table
+from celltally.sources.tables import read_table, stream_table
 from celltally.streaming import dedupe, figures, ingest, runner
 from tests import odd_network
 from tests.support import (
@@ -36,10 +37,12 @@ class Inbox:
 
     def deliver(self, rows):
         self.files += 1
-        write_file(self.folder / f"{self.name}.parquet/{self.files}.parquet", self.name, rows)
+        path = self.folder / f"{self.name}.parquet/{self.files}.parquet"
+        write_file(path, self.name, rows)
+        return path
 
     def stream(self):
-        return runner.stream_table(self.spark, str(self.folder), self.name, maxFilesPerTrigger=1)
+        return stream_table(self.spark, str(self.folder), self.name, maxBytesPerTrigger=1)
 
 
 @pytest.fixture
@@ -142,6 +145,16 @@ def test_ten_minute_counts_count_every_fact_once(spark, odd_tables, tmp_path, ru
     assert_matches_sql(table.read(), odd_tables, streams_sql.STREAM_TEN_MINUTE_COUNTS)
 
 
+def test_a_file_counts_however_long_ago_it_was_written(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, FACTS)
+    table = figures.TenMinuteCounts(spark, str(tmp_path / "counts"))
+    inbox.deliver([fact(1)])
+    table.start(inbox.stream()).awaitTermination()
+    os.utime(inbox.deliver([fact(2)]), (1e9, 1e9))
+    table.start(inbox.stream()).awaitTermination()
+    assert rows_of(table.read(), "event_count") == [(2,)]
+
+
 def test_interval_quality_counts_every_line_once(spark, odd_tables, tmp_path, run_roughly):
     table = figures.IntervalQuality(spark, str(tmp_path / "quality"))
     run_roughly(LOG_LINES, table.start)
