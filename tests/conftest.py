@@ -1,14 +1,13 @@
 """The Spark session and the folders of tables that the tests share."""
 
 import os
+from contextlib import ExitStack
 
 import pytest
 
 from celltally import Star, Warehouse, build_session
 from tests import odd_network
-from tests.support import CALENDAR, SUBSCRIBERS, TOWERS, write_tables
-
-BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+from tests.support import CALENDAR, SUBSCRIBERS, TOWERS, broadcast_limit, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -34,9 +33,8 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def limit_broadcasts(spark):
     """A function that sets the broadcast limit for the rest of the test."""
-    previous = spark.conf.get(BROADCAST_LIMIT)
-    yield lambda limit: spark.conf.set(BROADCAST_LIMIT, str(limit))
-    spark.conf.set(BROADCAST_LIMIT, previous)
+    with ExitStack() as until_the_end:
+        yield lambda limit: until_the_end.enter_context(broadcast_limit(spark, limit))
 
 
 @pytest.fixture(scope="session")

@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
@@ -109,6 +110,17 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+@contextmanager
+def broadcast_limit(spark, limit):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    previous = spark.conf.get(setting)
+    spark.conf.set(setting, str(limit))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, previous)
+
+
 def data_files(folder):
     """The data files below a folder, each with the time it was written."""
     paths = (path for path in Path(folder).rglob("part-*") if path.is_file())

@@ -1,12 +1,13 @@
 """Every ready-made query whose result is fully determined, against its statement in DuckDB SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from pathlib import Path
 
 import pytest
 
 from celltally.queries.catalog import QUERIES
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, broadcast_limit
 
 
 def statement_of(name):
@@ -16,27 +17,28 @@ def statement_of(name):
 STATED = [name for name in QUERIES if statement_of(name)]
 OPEN_ENDED = [name for name in QUERIES if name not in STATED]
 
+# On the odd tables nothing may be broadcast, so they also try the joins meant for large dimensions.
+BROADCAST_LIMITS = {"sample_tables": "10m", "odd_tables": -1, "empty_tables": "10m"}
 
-def test_every_query_is_documented():
-    listing = (Path(__file__).parents[1] / "docs/queries.md").read_text("utf-8")
-    for name, query in QUERIES.items():
-        assert f"| `{name}` | {query.__doc__} |" in listing
 
+@pytest.fixture(scope="module", params=BROADCAST_LIMITS)
+def comparisons(spark, request):
+    """The selected comparisons on one folder. Tiny jobs mostly wait, so several run at once."""
+    folder = request.getfixturevalue(request.param)
+    cases = (item.callspec.params for item in request.session.items if hasattr(item, "callspec"))
+    selected = [case["name"] for case in cases if case.get("comparisons") == request.param]
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_tables(spark, sample_tables, name):
-    assert_matches_sql(QUERIES[name](spark, sample_tables), sample_tables, statement_of(name))
-
+    def compare(name):
+        assert_matches_sql(QUERIES[name](spark, folder), folder, statement_of(name))
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_odd_rows_when_nothing_may_be_broadcast(spark, odd_tables, limit_broadcasts, name):
-    limit_broadcasts(-1)
-    assert_matches_sql(QUERIES[name](spark, odd_tables), odd_tables, statement_of(name))
+    with broadcast_limit(spark, BROADCAST_LIMITS[request.param]), ThreadPoolExecutor(5) as pool:
+        yield {name: pool.submit(compare, name) for name in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_empty_tables(spark, empty_tables, name):
-    assert_matches_sql(QUERIES[name](spark, empty_tables), empty_tables, statement_of(name))
+def test_a_query_gives_the_rows_of_its_statement(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", OPEN_ENDED)
@@ -48,3 +50,9 @@ def test_open_ended_queries_invent_nothing_on_empty_tables(spark, empty_tables,
         "analytics_full_refresh": 2 * (2 + 168 + 2) + 3 + 6,
     }
     assert QUERIES[name](spark, empty_tables).count() == fixed_rows.get(name, 0)
+
+
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs/queries.md").read_text("utf-8")
+    for name, query in QUERIES.items():
+        assert f"| `{name}` | {query.__doc__} |" in listing
