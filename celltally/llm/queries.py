@@ -1,20 +1,38 @@
 """Ready-made corpus jobs. Each takes a session and a folder of `<table>.parquet` tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from celltally.llm import byte_bpe, jaccard, packing, repeats, token_counts
+from celltally.llm import (
+    byte_bpe,
+    embedding_dedup,
+    jaccard,
+    language_model,
+    licenses,
+    neighbours,
+    packing,
+    repeats,
+    token_counts,
+    toxicity,
+)
 from celltally.llm.support.vocabularies import vocabulary_path
+from celltally.sources.scratch import scratch_folder
 from celltally.sources.tables import table_path
 
 CONTEXT_TOKENS = 2048
 END_OF_DOCUMENT_ID = 1
+TOXIC_FROM = 0.3
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, table))
 
 
+def held_out(folds: int) -> Column:
+    """Whether a document lies in the one of so many folds that no model learns from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == 2
+
+
 def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of each document without the runs of 13 words that an earlier one has."""
     cut = repeats.remove_repeats(read(spark, sf_dir, "documents"))
@@ -23,6 +41,45 @@ def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", digest)
 
 
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's log10 probability under a trigram model of six sevenths of them."""
+    documents = read(spark, sf_dir, "documents")
+    model = language_model.train(documents.where(~held_out(7)), scratch_folder(spark, "model"))
+    return model.score(documents).select(
+        "doc_id",
+        held_out(7).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def nearest_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five nearest of all vectors, by cosine, for every vector whose id is divisible by 50."""
+    embeddings = read(spark, sf_dir, "embeddings")
+    return neighbours.nearest_neighbours(embeddings.where(F.col("vec_id") % 50 == 0), embeddings)
+
+
+def toxicity_model(documents: DataFrame, sf_dir: str) -> toxicity.ToxicityModel:
+    """A model that has learned from three quarters of the folder's labels."""
+    labels = read(documents.sparkSession, sf_dir, "labels")
+    return toxicity.train(documents, labels.where(~held_out(4)))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, and how many of its sentences offend."""
+    documents = read(spark, sf_dir, "documents")
+    return toxicity_model(documents, sf_dir).score(documents, TOXIC_FROM).select(
+        "doc_id",
+        held_out(4).alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+        F.size("offending").alias("n_offending"),
+    )
+
+
 def ngram_jaccard_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's class of near duplicates, by five-word shingles and a similarity of 0.75."""
     join = jaccard.JaccardJoin(read(spark, sf_dir, "documents"))
@@ -50,6 +107,16 @@ def token_count(spark: SparkSession, sf_dir: str) -> DataFrame:
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
+def embedding_near_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each vector's class of near duplicates, by a cosine of 0.95, and the one kept of each."""
+    return embedding_dedup.EmbeddingJoin(read(spark, sf_dir, "embeddings")).classes()
+
+
+def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licence texts and notices in each document."""
+    return licenses.scan_licenses(read(spark, sf_dir, "documents"))
+
+
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Digests of each document's ids in the multilingual vocabulary, and of their decoded bytes."""
     ranks = vocabulary_path("byte_bpe_multi_50k.tiktoken")

@@ -64,3 +64,34 @@ SELECT doc_id, coalesce(n, 0) AS n_shingles, coalesce(component_id, doc_id) AS c
     (SELECT count(*) FROM links WHERE links.id = doc_id) AS n_links
 FROM documents LEFT JOIN sizes USING (doc_id) LEFT JOIN linked ON linked.id = doc_id
 """
+
+_USABLE_VECTORS = """
+usable AS (
+    SELECT vec_id, embedding::DOUBLE[] AS v FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+        AND len(list_filter(embedding, lambda x: x <> 0)) > 0
+)"""
+_COSINE = """list_dot_product(a.v, b.v)
+        / (sqrt(list_dot_product(a.v, a.v)) * sqrt(list_dot_product(b.v, b.v)))"""
+
+NEAREST_NEIGHBOURS = f"""
+WITH {_USABLE_VECTORS}, scored AS (
+    SELECT a.vec_id AS query_id, b.vec_id, {_COSINE} AS score
+    FROM usable a JOIN usable b ON a.vec_id <> b.vec_id
+    WHERE a.vec_id % 50 = 0
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank,
+    vec_id, score
+FROM scored QUALIFY rank <= 5
+"""
+
+EMBEDDING_NEAR_DEDUP = f"""
+WITH RECURSIVE {_USABLE_VECTORS}, links AS (
+    SELECT a.vec_id AS id, b.vec_id AS other FROM usable a JOIN usable b ON a.vec_id <> b.vec_id
+    WHERE {_COSINE} >= 0.95
+), {_COMPONENTS}
+SELECT vec_id, (SELECT count(*) FROM links WHERE links.id = vec_id) AS n_links,
+    coalesce(linked.component_id, vec_id) AS component_id,
+    coalesce(linked.component_id, vec_id) = vec_id AS kept
+FROM embeddings LEFT JOIN linked ON linked.id = vec_id
+"""

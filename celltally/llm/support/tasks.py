@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 import celltally
 from celltally.llm.support.arrays import run_starts
+from celltally.sources import files
 from celltally.sources.scratch import scratch_folder, staged
 
 # The text that a task turns into arrays at once. The arrays take about twenty times as much.
@@ -38,17 +39,23 @@ def supply_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as entries:
         for module in package.rglob("*.py"):
             entries.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{scratch_folder(spark, package.name)}.zip")
-    file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    stream = file_system.create(path)
+    path = f"{scratch_folder(spark, package.name)}.zip"
+    file_system, location = files.locate(spark, path)
+    stream = file_system.create(location)
     try:
         stream.write(archive.getvalue())
     finally:
         stream.close()
-    context.addPyFile(file_system.makeQualified(path).toUri().toString())
+    context.addPyFile(qualified(spark, path))
     _supplied.add(context)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and authority, so that it means the same on every machine."""
+    file_system, location = files.locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def release_shuffles(spark: SparkSession) -> None:
     """Have Spark drop the shuffle files of finished jobs now.
 
@@ -105,6 +112,18 @@ def bounded(
             yield batch.slice(start, end - start)
 
 
+def gathered(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """Join small batches into ones of about `rows` rows."""
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= rows:
+            yield pa.concat_batches(waiting)
+            waiting = []
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def map_batches(rows: DataFrame, work: Callable, schema: str | StructType) -> DataFrame:
     """`mapInArrow` for a function of this package."""
     supply_package(rows.sparkSession)
