@@ -1,4 +1,6 @@
-"""Folder listings through Hadoop's file system API, so any store that Spark reads will do."""
+"""Listings and short notes through Hadoop's file system API, so any store of Spark's will do."""
+
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -12,25 +14,70 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and authority, so that it means the same on every machine."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    file_system, location = locate(spark, folder)
+    file_system.mkdirs(location)
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of a folder's entries, sorted; none if the folder is absent."""
     file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
-
-
-def make_folder(spark: SparkSession, folder: str) -> None:
-    file_system, location = locate(spark, folder)
-    file_system.mkdirs(location)
+    return [path.rsplit("/", 1)[1] for path in _paths(spark, file_system.listStatus(location))]
 
 
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below `folder` that match a glob pattern, sorted."""
     file_system, location = locate(spark, f"{folder}/{pattern}")
-    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
+    return _paths(spark, file_system.globStatus(location))
+
+
+def _paths(spark: SparkSession, statuses) -> list[str]:
+    """The paths of a listing, fetched from the JVM at once rather than one by one."""
+    if not statuses:
+        return []
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
+    return sorted(spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n").split("\n"))
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small file, or None if there is no such file."""
+    file_system, location = locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def overwrite(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file in place. A reader may see it half written."""
+    file_system, location = locate(spark, path)
+    stream = file_system.create(location)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file so that it appears whole or not at all."""
+    draft = f"{path.rsplit('/', 1)[0]}/_draft-{uuid.uuid4().hex}"
+    overwrite(spark, draft, text.encode())
+    file_system, location = locate(spark, path)
+    if not file_system.rename(locate(spark, draft)[1], location):
+        raise OSError(f"{path} could not be created")
