@@ -55,7 +55,9 @@ def decode(encoded: DataFrame, rank_file: str, carry: Sequence[str] = ("doc_id",
     def decode_batches(batches) -> Iterator[pa.RecordBatch]:
         codec = _codec(ranks)
         for batch in batches:
-            decoded = pa.array([codec.decode(row.values) for row in batch["token_ids"]], pa.binary())
+            decoded = pa.array(
+                [codec.decode(row.values) for row in batch["token_ids"]], pa.binary()
+            )
             yield pa.record_batch({"decoded": decoded} | {name: batch[name] for name in carry})
 
     schema = tasks.schema_with("decoded binary", encoded, carry)

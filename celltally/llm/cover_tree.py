@@ -49,7 +49,9 @@ class CoverTree:
             starts = arrays.run_starts(centres[by_child])
             children = np.arange(nodes, nodes + len(starts))
             first_child[node], fanout[node], nodes = nodes, len(starts), nodes + len(starts)
-            begin[children], size[children] = begin[node] + starts, np.diff(starts, append=size[node])
+            begin[children], size[children] = begin[node] + starts, np.diff(
+                starts, append=size[node]
+            )
             radius[children] = np.maximum.reduceat(distances[by_child], starts)
             waiting.extend(children[size[children] > 1])
         self.ids, self.originals = ids[order], originals[order]
@@ -100,7 +102,7 @@ def linked_nodes(
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of nodes that together hold every pair of points with a cosine of at least `threshold`.
 
-    Each such pair of points lies in exactly one pair of nodes, and no other pair in any. Nodes whose
+    Each such pair of points is in exactly one pair of nodes, and no other pair in any. Nodes whose
     balls are too far apart are pruned, and those wholly in reach are reported without being opened,
     so a crowd of near copies costs little. Points too near the threshold for single precision to
     tell are decided in double precision.

@@ -76,7 +76,9 @@ class EmbeddingJoin:
 
     def _traverse(self, report: Callable, schema: str) -> DataFrame:
         roots = self.trees.drop("body")
-        earlier = roots.select("block", "centre", "radius").toDF("other", "far_centre", "far_radius")
+        earlier = roots.select("block", "centre", "radius").toDF(
+            "other", "far_centre", "far_radius"
+        )
         squares = F.zip_with("centre", "far_centre", lambda one, two: (one - two) * (one - two))
         distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
         gap = distance - F.col("radius") - F.col("far_radius")
@@ -121,7 +123,9 @@ def _traverse_tiles(threshold: float, report: Callable, batches) -> Iterator[pa.
         for tile in batch.to_pylist():
             left = pickle.loads(tile["body"])
             right = left if tile["block"] == tile["other"] else pickle.loads(tile["other_body"])
-            yield from map(pa.record_batch, report(left, right, linked_nodes(left, right, threshold)))
+            yield from map(
+                pa.record_batch, report(left, right, linked_nodes(left, right, threshold))
+            )
 
 
 def _pairs(left: CoverTree, right: CoverTree, node_pairs) -> Iterator[dict]:

@@ -32,7 +32,8 @@ _COLUMNS_AT_ONCE = 8192
 
 _SETS = """text_key binary, doc_id long, copies long, n_shingles long, signature long,
     shared binary"""
-_GROUPS = "group_id long, members long, smallest long, largest long, rarest array<long>, body binary"
+_GROUPS = """group_id long, members long, smallest long, largest long, rarest array<long>,
+    body binary"""
 _PAIRS = "left_id long, right_id long, jaccard double"
 
 
@@ -74,7 +75,9 @@ class JaccardJoin:
         linked = components.clusters(self._compare(_findings, components.FINDINGS))
         has_words = F.col("n_shingles") > 0
         own_copies = F.when(has_words, F.col("copies") - 1).otherwise(0)
-        of_texts = self.sets.select("text_key", F.col("doc_id").alias("node"), "copies", "n_shingles")
+        of_texts = self.sets.select(
+            "text_key", F.col("doc_id").alias("node"), "copies", "n_shingles"
+        )
         of_texts = of_texts.join(linked, "node", "left")
         component = F.when(has_words, F.coalesce("component_id", "node")).otherwise(F.col("doc_id"))
         return self.texts.join(of_texts, "text_key").select(
@@ -148,7 +151,9 @@ def _fold_copies(texts: pa.RecordBatch | pa.Table) -> pa.RecordBatch | pa.Table:
     order = pc.sort_indices(texts, [("text_key", "ascending"), ("doc_id", "ascending")]).to_numpy()
     firsts = arrays.run_starts(texts["text_key"].to_numpy(zero_copy_only=False)[order])
     copies = np.add.reduceat(texts["copies"].to_numpy()[order], firsts)
-    return texts.take(order[firsts]).drop_columns("copies").append_column("copies", pa.array(copies))
+    return texts.take(order[firsts]).drop_columns("copies").append_column(
+        "copies", pa.array(copies)
+    )
 
 
 @dataclass(frozen=True)
@@ -165,7 +170,7 @@ class _Shingler:
         return homes.claim_short_keys(homes.home_of(documents), keys, np.bincount(codes))
 
     def shared_sets(self, documents: pa.Table, answers: pa.Table) -> dict:
-        """Each text's size and, if it may have a link, its signature and shared tokens by rarity."""
+        """Each text's size and, if it may link, its signature and shared tokens by rarity."""
         texts = _fold_copies(documents)
         rows, codes, tokens = self._shingle(texts)
         (keys, totals), _ = parcels.unpack(answers, 2)
@@ -254,7 +259,9 @@ def _compare_groups(threshold: Fraction, report: Callable, batches) -> Iterator[
                 reports.append(report(queries, group, *links))
         if reports:
             names = reports[0]
-            yield pa.record_batch({name: np.concatenate([r[name] for r in reports]) for name in names})
+            yield pa.record_batch(
+                {name: np.concatenate([r[name] for r in reports]) for name in names}
+            )
 
 
 def _links(queries: _Group, group: _Group, threshold: Fraction) -> tuple[np.ndarray, ...] | None:
@@ -297,4 +304,6 @@ def _findings(queries: _Group, group: _Group, left, right, _similarities) -> dic
     right = right if queries is group else right + len(queries.ids)
     n_links = arrays.sums_by(np.append(left, right), copies[np.append(right, left)], len(ids))
     parents = ids[components.smallest_reachable(len(ids), left, right)]
-    return {"node": ids[n_links > 0], "parent": parents[n_links > 0], "n_links": n_links[n_links > 0]}
+    return {
+        "node": ids[n_links > 0], "parent": parents[n_links > 0], "n_links": n_links[n_links > 0]
+    }

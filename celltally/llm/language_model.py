@@ -59,7 +59,7 @@ class LanguageModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         summary = spark.read.parquet(f"{folder}/summary").first()
-        return cls(tasks.qualified(spark, folder), **summary.asDict())
+        return cls(files.qualified(spark, folder), **summary.asDict())
 
     def score(self, documents: DataFrame) -> DataFrame:
         """One row per `doc_id`, with the log10 probability of its whole text as `score`.
@@ -82,7 +82,9 @@ class LanguageModel:
         totals = sums.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in sums.columns[1:]))
 
         log_outcomes = math.log10(self.train_tokens + self.distinct_tokens + 1)
-        unknown_cost = (F.col("n_tokens") - F.col("n_known")) * round(log_outcomes * STEPS_PER_DECADE)
+        unknown_cost = (
+            F.col("n_tokens") - F.col("n_known")
+        ) * round(log_outcomes * STEPS_PER_DECADE)
         return totals.select(
             "doc_id",
             "n_tokens",
@@ -151,8 +153,10 @@ def train(
     entries = smoothing.entries(spark.read.parquet(f"{folder}/words"), grams)
 
     shards = tasks.share_count(spark, distinct + grams.count(), entries_per_shard)
-    summary = {"order": order, "shards": shards, "train_tokens": tokens, "distinct_tokens": distinct}
-    model = LanguageModel(tasks.qualified(spark, folder), **summary)
+    summary = {
+        "order": order, "shards": shards, "train_tokens": tokens, "distinct_tokens": distinct
+    }
+    model = LanguageModel(files.qualified(spark, folder), **summary)
     _write_tries(model, entries, smoothing.word_columns)
     figures = (F.lit(value).cast("long").alias(name) for name, value in summary.items())
     spark.range(1, numPartitions=1).select(*figures).write.parquet(f"{folder}/summary")
@@ -201,7 +205,8 @@ class _Smoothing:
     @property
     def counts_schema(self) -> str:
         words = ", ".join(f"{name} long" for name in self.word_columns)
-        return f"length long, {words}, count long, kept double, context_count long, context_kept double"
+        figures = "count long, kept double, context_count long, context_kept double"
+        return f"length long, {words}, {figures}"
 
     def send_grams(self, common: Broadcast, buckets: int, batch: pa.RecordBatch) -> dict:
         """Parcels with each distinct n-gram of the batch and its count."""
@@ -269,7 +274,9 @@ class _Smoothing:
             )
             levels.append(self._with_costs(tasks.finish_phase(level, "smoothed")))
         union = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), levels)
-        return union.select(*self.word_columns, "count", "cost", "backoff", "fallback").fillna(NO_WORD)
+        return union.select(
+            *self.word_columns, "count", "cost", "backoff", "fallback"
+        ).fillna(NO_WORD)
 
     def _weight(self, kept: str, count: str) -> Column:
         return 1 - F.col(kept) / (F.col(count) + self.strength)
@@ -314,7 +321,9 @@ def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return *arrays.factorize(keys), words.counts + 1
 
 
-def _grams(batch: pa.RecordBatch, common: _CommonWords, order: int) -> tuple[np.ndarray, np.ndarray]:
+def _grams(
+    batch: pa.RecordBatch, common: _CommonWords, order: int
+) -> tuple[np.ndarray, np.ndarray]:
     """A column of `order` word ids from each token on, and how many tokens each text has."""
     codes, keys, lengths = _tokens(batch)
     grams = np.empty((order, len(codes)), np.int64)
@@ -348,13 +357,17 @@ def _count_words(batch: pa.RecordBatch) -> dict:
 def _add_ids(common: Broadcast, batches) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keys = batch["key"].to_numpy()
-        yield batch.append_column("id", pa.array(common.value.look_up(keys, common.value.ids, keys)))
+        yield batch.append_column(
+            "id", pa.array(common.value.look_up(keys, common.value.ids, keys))
+        )
 
 
 def _sum_common_words(common: Broadcast, batch: pa.RecordBatch) -> dict:
     codes, keys, lengths = _tokens(batch)
     words = common.value
-    counts, costs = (words.look_up(keys, column, 0)[codes] for column in (words.counts, words.costs))
+    counts, costs = (
+        words.look_up(keys, column, 0)[codes] for column in (words.counts, words.costs)
+    )
     return _sums(np.repeat(batch["doc_id"].to_numpy(), lengths), 1, counts, costs)
 
 

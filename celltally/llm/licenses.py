@@ -27,7 +27,8 @@ MAX_TEMPLATE_BYTES = 16 * 1024**2
 # Each replacement has as many characters as what it replaces, so that positions stay true.
 _RESPELLINGS = {"licenc": "licens", "[\N{NO-BREAK SPACE}“”‘’«»–—©®•]": " "}
 _ROUNDING = 1e-9
-_MATCHES = "doc_id long, matches array<struct<license_id string, dice double, start long, length long>>"
+_MATCHES = """doc_id long,
+    matches array<struct<license_id string, dice double, start long, length long>>"""
 
 
 class _Passage(NamedTuple):
@@ -72,7 +73,9 @@ class _Scanner:
         texts = pa.array([text for _, text in templates], pa.string())
         if texts.nbytes > MAX_TEMPLATE_BYTES:
             raise ValueError(f"templates may hold at most {MAX_TEMPLATE_BYTES} bytes")
-        self.names, self.threshold = pa.array([name for name, _ in templates], pa.string()), threshold
+        self.names, self.threshold = pa.array(
+            [name for name, _ in templates], pa.string()
+        ), threshold
         words = _normalised(texts)
         begins = words.remaining() > 1
         codes, self.bigrams = arrays.factorize(words.gram_hashes(2)[begins])
@@ -103,7 +106,9 @@ class _Scanner:
         start, length = words.character_spans(first, last)
         dice = -np.array([passage.negative_dice for passage in chosen], np.float64)
         fields = {"license_id": self.names.take(templates), "dice": dice}
-        matches = arrays.struct_lists(words.rows[first], len(batch), **fields, start=start, length=length)
+        matches = arrays.struct_lists(
+            words.rows[first], len(batch), **fields, start=start, length=length
+        )
         return {"doc_id": batch["doc_id"], "matches": matches}
 
     def _candidates(self, rows: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -120,7 +125,7 @@ class _Scanner:
     def _passages(
         self, template: int, hits: np.ndarray, codes: np.ndarray, sentences: np.ndarray
     ) -> Iterator[_Passage]:
-        """From each sentence with a bigram of the template, the best passage if it is good enough."""
+        """From each sentence with a bigram of the template, the best passage, if good enough."""
         keys = codes << 32 | template
         postings = np.searchsorted(self.keys, keys).clip(max=len(self.keys) - 1)
         own = self.keys[postings] == keys
@@ -143,4 +148,6 @@ class _Scanner:
             dice = 2 * shared / (lasts[begin:end] - firsts[begin] + self.sizes[template])
             best = dice.argmax()
             if dice[best] >= self.threshold:
-                yield _Passage(-dice[best], -shared[best], template, firsts[begin], lasts[begin + best])
+                yield _Passage(
+                    -dice[best], -shared[best], template, firsts[begin], lasts[begin + best]
+                )

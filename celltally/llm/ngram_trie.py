@@ -77,13 +77,17 @@ class Trie(NamedTuple):
             gaps[firsts] = last[firsts] + 1
             pointers = arrays.offsets_of(np.bincount(contexts, minlength=node_count))
             figures = (Packed.of(figure[rows]) for figure in (cost, backoff, fallback))
-            levels.append(Level(EliasFano.of(pointers), EliasFano.of(arrays.offsets_of(gaps)), *figures))
+            levels.append(
+                Level(EliasFano.of(pointers), EliasFano.of(arrays.offsets_of(gaps)), *figures)
+            )
             nodes, node_count = np.searchsorted(keys[rows], keys), len(rows)
         return cls(words.view(np.uint64), Packed.of(counts), Packed.of(costs), levels)
 
     def save(self, uri: str) -> None:
         """Write under a name of its own and rename, so that task attempts can't mix their bytes."""
-        sequences = [self.word_counts, self.word_costs, *(s for level in self.levels for s in level)]
+        sequences = [
+            self.word_counts, self.word_costs, *(s for level in self.levels for s in level)
+        ]
         parts = [self.words, *(sequence.words for sequence in sequences)]
         batch = pa.record_batch({"part": pa.array(parts, pa.large_list(pa.uint64()))})
         store, path = fs.FileSystem.from_uri(uri)

@@ -40,22 +40,11 @@ def supply_package(spark: SparkSession) -> None:
         for module in package.rglob("*.py"):
             entries.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
     path = f"{scratch_folder(spark, package.name)}.zip"
-    file_system, location = files.locate(spark, path)
-    stream = file_system.create(location)
-    try:
-        stream.write(archive.getvalue())
-    finally:
-        stream.close()
-    context.addPyFile(qualified(spark, path))
+    files.overwrite(spark, path, archive.getvalue())
+    context.addPyFile(files.qualified(spark, path))
     _supplied.add(context)
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """The path with its scheme and authority, so that it means the same on every machine."""
-    file_system, location = files.locate(spark, path)
-    return file_system.makeQualified(location).toString()
-
-
 def release_shuffles(spark: SparkSession) -> None:
     """Have Spark drop the shuffle files of finished jobs now.
 

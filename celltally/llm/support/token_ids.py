@@ -98,5 +98,7 @@ def _treats_words_alone(settings: dict) -> bool:
         and not splitter["add_prefix_space"]
         and not any(map(settings["model"].get, ("continuing_subword_prefix", "end_of_word_suffix")))
         and not any(token[flag] for token in settings["added_tokens"] for flag in reaches_out)
-        and all(token["content"].split() == [token["content"]] for token in settings["added_tokens"])
+        and all(
+            token["content"].split() == [token["content"]] for token in settings["added_tokens"]
+        )
     )

@@ -36,7 +36,9 @@ def units(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def cosines(left: np.ndarray, rows: np.ndarray, right: np.ndarray, others: np.ndarray) -> np.ndarray:
+def cosines(
+    left: np.ndarray, rows: np.ndarray, right: np.ndarray, others: np.ndarray
+) -> np.ndarray:
     """The cosine of each `left[row]` with its `right[other]`. Equal pairs get equal results."""
     results, step = np.empty(len(rows)), max(1, _VALUES_AT_ONCE // left.shape[1])
     for at in range(0, len(rows), step):
@@ -47,7 +49,7 @@ def cosines(left: np.ndarray, rows: np.ndarray, right: np.ndarray, others: np.nd
 
 
 def _tamed(vectors: np.ndarray) -> np.ndarray:
-    """Doubles whose squares can't overflow or vanish. Scaling by a power of two changes no digit."""
+    """Doubles whose squares can't overflow or vanish. Scaling by a power of two is exact."""
     if vectors.dtype != np.float64:
         return vectors.astype(np.float64)
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])

@@ -99,6 +99,8 @@ class Words:
     def character_spans(self, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where runs of words start in their texts and how long they are, in characters."""
         continuations = np.flatnonzero((self.data & 0xC0) == 0x80)
-        places = np.stack([self.text_offsets[self.rows[first]], self.starts[first], self.ends[last]])
+        places = np.stack(
+            [self.text_offsets[self.rows[first]], self.starts[first], self.ends[last]]
+        )
         text_start, start, end = places - np.searchsorted(continuations, places)
         return start - text_start, end - start

@@ -39,7 +39,8 @@ _STEPS = 400
 # Imagined documents without cues, which keep the leak sensible when labels are few or absent.
 _PRIOR_TOXIC, _PRIOR_CLEAN = 0.5, 4.5
 
-_SCORES = "doc_id long, score double, offending array<struct<start long, length long, score double>>"
+_SCORES = """doc_id long, score double,
+    offending array<struct<start long, length long, score double>>"""
 
 
 @dataclass(frozen=True)
@@ -102,7 +103,9 @@ def train(
 
     cues = _telling_cues(examples, max_cues)
     schema = "toxic boolean, mentions array<struct<sentence long, cue long>>"
-    weights, leak = _fit(tasks.map_texts(examples, partial(_bags, cues), schema).toArrow(), len(cues))
+    weights, leak = _fit(
+        tasks.map_texts(examples, partial(_bags, cues), schema).toArrow(), len(cues)
+    )
     return ToxicityModel(cues[weights > 0], weights[weights > 0], leak)
 
 

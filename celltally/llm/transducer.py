@@ -84,7 +84,9 @@ class Merges:
             if node is None:
                 continue
             before, count = candidates[at + 1], candidates[at + 2]
-            if last is None and node in self.made and (before < 0 or self._stay_apart(before, node)):
+            if last is None and node in self.made and (
+                before < 0 or self._stay_apart(before, node)
+            ):
                 last, change = node, count + 1
             if node in self.extendable:
                 grown += (node, before, count)
@@ -179,7 +181,9 @@ def check_compilable(definition: str) -> dict:
         and not (steps[1]["add_prefix_space"] or steps[1]["use_regex"])
         and model.get("end_of_word_suffix")
         and not any(map(model.get, other_options))
-        and not any(token["normalized"] or token["single_word"] for token in settings["added_tokens"])
+        and not any(
+            token["normalized"] or token["single_word"] for token in settings["added_tokens"]
+        )
     ):
         raise ValueError("only lower-casing byte-level BPE with word ends can be compiled")
     return settings

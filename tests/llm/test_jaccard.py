@@ -20,7 +20,9 @@ def all_links(rows, threshold, size):
     sets = {doc_id: shingles(text, size) for doc_id, text in rows}
     pairs = combinations(sorted(doc_id for doc_id in sets if sets[doc_id]), 2)
     alike = {(a, b): Fraction(len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in pairs}
-    return {pair: float(value) for pair, value in alike.items() if value >= Fraction(str(threshold))}
+    return {
+        pair: float(value) for pair, value in alike.items() if value >= Fraction(str(threshold))
+    }
 
 
 def assert_exact(spark, rows, threshold=0.75, size=5):
@@ -64,7 +66,9 @@ def test_a_chain_is_one_component_and_the_threshold_itself_links(spark):
 
 def test_long_texts_are_compared_whole(spark):
     start, end = prose(1, 40_000), prose(2, 40_000)
-    assert_exact(spark, [(1, f"{start} {end}"), (2, f"{start} {prose(3, 40_000)}"), (3, end + start)])
+    assert_exact(
+        spark, [(1, f"{start} {end}"), (2, f"{start} {prose(3, 40_000)}"), (3, end + start)]
+    )
 
 
 def test_repeated_rows_are_copies_and_rows_without_an_id_are_left_out(spark):

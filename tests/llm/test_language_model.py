@@ -48,7 +48,9 @@ def test_scores_follow_the_formula(spark, tmp_path, order, discount, strength, c
     learned = [prose(n % 70, n % 40, 12) for n in range(100)] + [prose(1, 300, 200), *ODD_TEXTS]
     scored = [*learned, prose(500, 80, 14), "W1 never seen", prose(7, 100_000, 13)]
     folder = str(tmp_path / "a model")
-    train(documents(spark, enumerate(learned)), folder, order, discount, strength, common_words, 200)
+    train(
+        documents(spark, enumerate(learned)), folder, order, discount, strength, common_words, 200
+    )
     plain = PlainModel(learned, order, discount, strength)
 
     result = LanguageModel.load(spark, folder).score(documents(spark, enumerate(scored, -5)))
@@ -77,7 +79,9 @@ def test_elias_fano_access_and_successors(values, targets):
     values, targets = sorted(values), [*targets, *values, *(value + 1 for value in values)]
     sequence = EliasFano(EliasFano.of(np.array(values)).words)
     assert sequence[np.arange(len(values))].tolist() == values
-    assert sequence.successors(np.array(targets)).tolist() == [bisect_left(values, t) for t in targets]
+    assert sequence.successors(np.array(targets)).tolist() == [
+        bisect_left(values, t) for t in targets
+    ]
 
 
 def test_elias_fano_is_compact():

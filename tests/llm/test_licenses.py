@@ -32,7 +32,8 @@ def test_every_template_is_found_in_a_comment_within_other_text(spark):
 
 def test_matches_are_located_best_first_at_the_end_of_a_long_text(spark):
     reworded = dict(reversed(TEMPLATES))["MIT"].replace("the authors or", "“Made-Up Ltd” or")
-    text = f"É 😀 {prose(1, 200_000)}.\n{reworded} Released under the ISC Licence. All rights reserved."
+    text = f"É 😀 {prose(1, 200_000)}.\n{reworded}"
+    text += " Released under the ISC Licence. All rights reserved."
     (row,) = scan(spark, [text])
     assert [(m.license_id, text[m.start : m.start + m.length]) for m in row.matches] == [
         ("ISC", "Released under the ISC Licence"),

@@ -20,7 +20,9 @@ def brute_force(rows, size):
     for doc_id, text in rows:
         words = words_of(text)
         gone = {at + n for at, run in windows(words) if first[run] < doc_id for n in range(size)}
-        yield doc_id, len(words), len(gone), tuple(w for at, w in enumerate(words) if at not in gone)
+        yield doc_id, len(words), len(gone), tuple(
+            w for at, w in enumerate(words) if at not in gone
+        )
 
 
 def assert_exact(spark, rows, size=13):

@@ -58,7 +58,9 @@ def test_a_full_table_starts_anew(counter, library_counts, monkeypatch):
 def test_odd_long_and_repeated_rows(spark, tokenizer_file, library_counts):
     rows = [*enumerate(ODD_TEXTS), (3, "one"), (None, "no id"), (99, prose(1, 200_000))]
     texts = [text or "" for _, text in rows]
-    expected = zip((row[0] for row in rows), (len(t.encode()) for t in texts), library_counts(texts))
+    expected = zip(
+        (row[0] for row in rows), (len(t.encode()) for t in texts), library_counts(texts)
+    )
     result = token_counts.count_tokens(documents(spark, rows), tokenizer_file).collect()
     assert sorted(map(tuple, result), key=str) == sorted(expected, key=str)
 

@@ -51,12 +51,16 @@ def test_every_true_neighbour_is_found(table, usable, block_values):
         expected += [(query_id, rank, n, -score) for rank, (score, n) in enumerate(ranked, 1)]
     found = sorted(nearest_neighbours(table, table, 5, block_values).collect())
     assert [row[:3] for row in found] == [row[:3] for row in sorted(expected)]
-    assert [row.score for row in found] == pytest.approx([r[3] for r in sorted(expected)], rel=1e-12)
+    assert [row.score for row in found] == pytest.approx(
+        [r[3] for r in sorted(expected)], rel=1e-12
+    )
 
 
 def test_huge_and_tiny_components_keep_their_cosine(spark):
     table = embeddings(spark, [(1, [3e300, 4e300]), (2, [4e-310, 3e-310])])
-    assert [row.score for row in nearest_neighbours(table, table).collect()] == pytest.approx([0.96] * 2)
+    assert [
+        row.score for row in nearest_neighbours(table, table).collect()
+    ] == pytest.approx([0.96] * 2)
 
 
 @pytest.mark.parametrize("threshold, block_values", [(0.95, 600), (0.5, 10**6)])
