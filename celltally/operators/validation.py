@@ -48,9 +48,16 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "unread",
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
+    **dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1)),
 }
 _TEXT_COLUMNS = {field: f"{field}_text" for field in FIELDS}
 
+# JSON's tokens, and a name that is far longer than any field's but still within the parser's limit.
+_JSON_CHARACTER = r'(?:[^"\\\x00-\x1F]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
+_JSON_STRING = rf'"{_JSON_CHARACTER}*+"'
+_JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+"
+_LONG_NAME = 1000
+
 
 def has_text() -> Column:
     """True for a line that isn't empty or only white space."""
@@ -65,6 +72,28 @@ def _written_as(field: str, pattern: str) -> Column:
     return _text(field).rlike(rf"\A{pattern}\z")
 
 
+@cache
+def _readable_line() -> Column:
+    """The line, reworded where Spark's JSON parser would refuse it or respell a number.
+
+    An overlong name, which can only be that of an ignored field, is shortened. A field's number is
+    put in quotes, so that it keeps its digits. Ordinary lines pass two quick tests and stay as is.
+    """
+    line = F.col("raw_record")
+    long_name = rf'"{_JSON_CHARACTER}{{{_LONG_NAME},}}+"(?=\s*+:)'
+    field = rf'(?:"(?:{"|".join(FIELDS)})"|(?="\w*+\\u){_JSON_STRING})\s*+:\s*+'
+
+    def up_to(token: str) -> str:
+        """All before the next `token`, in whole strings, so that no match begins within one."""
+        return rf'\G((?:[^"]++|(?!{token}){_JSON_STRING})*+)'
+
+    reworded = F.regexp_replace(line, up_to(long_name) + long_name, '$1"long"')
+    numbered = f"{up_to(field + _JSON_NUMBER)}({field})({_JSON_NUMBER})"
+    reworded = F.regexp_replace(reworded, numbered, '$1$2"$3"')
+    has_odd_number = line.rlike(r":\s*+(?:-0|-?[0-9]++[.eE])")
+    return F.when((F.octet_length(line) > _LONG_NAME) | has_odd_number, reworded).otherwise(line)
+
+
 @cache
 def _whole_texts() -> dict[str, Column]:
     """The parser keeps the fields ahead of some syntax errors; a malformed line is to have none."""
@@ -116,7 +145,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     What cannot be read is null; nothing fails.
     """
-    record = F.from_json("raw_record", _JSON_SCHEMA, _STRICT_JSON)
+    record = F.from_json(_readable_line(), _JSON_SCHEMA, _STRICT_JSON)
     fields = F.inline(F.array(record)).alias(*_TEXT_COLUMNS.values(), "unread")
     texts = over_idle_cores(lines).select("*", fields)
     return texts.withColumns(_whole_texts()).withColumns(_typed_fields()).drop("unread")

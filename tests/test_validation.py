@@ -104,6 +104,33 @@ def test_parsing_keeps_what_it_can_read_and_nulls_the_rest(spark):
     ]
 
 
+def test_no_size_of_a_name_number_or_nesting_makes_a_line_malformed(spark):
+    def with_member(text):
+        return f"{line()[:-1]}, {text}}}"
+
+    long_name, digits = "k" * 50_001, "9" * 1001
+    cases = {
+        with_member(f'"extra": {digits}'): (),
+        with_member(f'"extra": {"[" * 20_000}{"]" * 20_000}'): (),
+        with_member(f'"{long_name}": 1, "a": {{"\\n{long_name}" : "{long_name}"}}'): (),
+        with_member(f'"a": "{long_name}\\":", "b": "{"x" * 20_000_001}"'): (),
+        with_member(f'"duration_sec": {digits}'): (BAD_METRICS,),
+        with_member(f'"{long_name}\\q": 1'): MALFORMED,
+        with_member(f'"{long_name}\t": 1'): MALFORMED,
+    }
+    found = reasons_of(spark, cases)
+    assert [found[text] for text in cases] == list(cases.values())
+
+
+def test_a_number_in_a_text_field_keeps_its_digits(spark):
+    numbers = sorted(["1.50", "1e2", "-0", "-1E+400", "12345678901234567890.5", "9" * 1001])
+    texts = [f'{{"event_id": "\\"event_type\\": 1.0", "subscriber_id" : {n}}}' for n in numbers]
+    parsed = validation.parse_lines(log_lines(spark, [(START, text) for text in texts]))
+    assert rows_of(parsed, "subscriber_id", "event_id") == [
+        (n, '"event_type": 1.0') for n in numbers
+    ]
+
+
 def plain_reasons(text):
     """The line rules, read off one line with the standard library."""
     try:
