@@ -5,13 +5,20 @@ from argparse import ArgumentParser, Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from celltally.cli.common import Command, add_command, add_period, open_warehouse, print_rows
+from celltally.cli.common import (
+    Command,
+    add_command,
+    add_period,
+    open_warehouse,
+    print_rows,
+    read_rules,
+)
 from celltally.functions.clock import GRAIN_SECONDS
 from celltally.operators import alerts, cross, customers, filters, network, search, sketches, usage
 from celltally.plans import reports
+from celltally.plans.alerting import AlertMonitor
 from celltally.plans.summaries import DailySummaries
 from celltally.queries.catalog import QUERIES
-from celltally.schemas import ALERT_RULES, SCHEMAS
 from celltally.selection import FIELD_COLUMNS, Selection
 from celltally.sources.outputs import export_csv, publish
 from celltally.sources.star import Star
@@ -61,10 +68,15 @@ def export(spark: SparkSession, args: Namespace) -> None:
 
 
 def cross_analysis(spark: SparkSession, args: Namespace) -> None:
-    """Show a measure for the top values of one field, optionally split by another."""
+    """Show or export a measure for the top values of one field, optionally split by another."""
     star, selection = _scope(spark, args)
     choice = cross.CrossChoice(args.dimension, args.split, args.measure, args.limit)
-    print_rows(cross.cross_analysis(star, choice, selection).orderBy("rank_no", "series_value"))
+    if args.csv:
+        reports.export_cross_analysis(star, choice, selection, args.csv)
+    elif choice.split == "subscriber":
+        raise ValueError("a split by subscriber is too long to print; name a folder with --csv")
+    else:
+        print_rows(cross.cross_analysis(star, choice, selection).orderBy("rank_no", "series_value"))
 
 
 def drill(spark: SparkSession, args: Namespace) -> None:
@@ -81,16 +93,21 @@ def filter_states(spark: SparkSession, args: Namespace) -> None:
 def find(spark: SparkSession, args: Namespace) -> None:
     """Search the values of all filter fields, or the ids of towers or subscribers."""
     star, selection = _scope(spark, args)
+    limit = {} if args.limit is None else {"limit": args.limit}
     if args.field:
-        hits = search.search_values(star, args.field, args.text, selection, args.limit)
+        hits = search.search_values(star, args.field, args.text, selection, **limit)
     else:
-        hits = search.smart_search(star, [args.text], selection)
+        hits = search.smart_search(star, [args.text], selection, **limit)
     print_rows(hits.orderBy("rank_no"))
 
 
 def check_alerts(spark: SparkSession, args: Namespace) -> None:
-    """Check alert rules hour by hour, and show when each of them fired."""
-    rules = spark.read.schema(SCHEMAS[ALERT_RULES]).parquet(args.rules)
+    """Check alert rules hour by hour, or against the whole selection, and show those that fired."""
+    rules = read_rules(spark, args)
+    if args.state:
+        star, selection = _scope(spark, args)
+        print_rows(AlertMonitor(spark, args.state).check(star, rules, selection).orderBy("rule_id"))
+        return
     checks = alerts.check_rules(alerts.hourly_figures(*_scope(spark, args)), rules, "hour_utc")
     print_rows(checks.where("fired").drop("triggered", "fired").orderBy("hour_utc", "rule_id"))
 
@@ -134,6 +151,7 @@ def add_commands(commands) -> None:
     parser.add_argument("--split", choices=FIELD_COLUMNS)
     parser.add_argument("--measure", choices=cross.MEASURES, default="events")
     parser.add_argument("--limit", type=int, default=cross.DEFAULT_LIMIT)
+    parser.add_argument("--csv", help="export to this new folder instead of printing")
 
     parser = _add_selecting_command(commands, "drill", drill)
     parser.add_argument("path", choices=cross.DRILL_PATHS)
@@ -144,10 +162,13 @@ def add_commands(commands) -> None:
     parser = _add_selecting_command(commands, "search", find)
     parser.add_argument("text")
     parser.add_argument("--field", choices=search.SEARCHED_FIELDS)
-    parser.add_argument("--limit", type=int, default=search.DEFAULT_SEARCH_LIMIT)
+    parser.add_argument("--limit", type=int, help="by default 12, or 30 within one field")
 
     parser = _add_selecting_command(commands, "alerts", check_alerts)
     parser.add_argument("rules", help="a Parquet file or folder of alert rules")
+    parser.add_argument(
+        "--state", help="check the whole selection, and keep the rules' states in this folder"
+    )
 
     parser = add_command(commands, "reach", reach)
     add_period(parser)

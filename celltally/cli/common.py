@@ -5,6 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from celltally.schemas import ALERT_RULES, SCHEMAS
 from celltally.sources.outputs import json_document
 from celltally.sources.warehouse import Warehouse
 
@@ -17,7 +18,7 @@ def add_command(commands, name: str, run: Command, warehouse: bool = True) -> Ar
     parser.set_defaults(run=run)
     if warehouse:
         parser.add_argument("warehouse", help="the warehouse's root folder")
-        parser.add_argument("--base", help="a folder of existing tables that it starts from")
+        parser.add_argument("--base", help="a folder of tables to start from; it is remembered")
     return parser
 
 
@@ -34,6 +35,10 @@ def open_warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, args.base)
 
 
+def read_rules(spark: SparkSession, args: Namespace) -> DataFrame:
+    return spark.read.schema(SCHEMAS[ALERT_RULES]).parquet(args.rules)
+
+
 def print_rows(rows: DataFrame) -> None:
     """Print a short result, such as one row per interval, as JSON lines."""
     for (document,) in rows.select(json_document()).toLocalIterator():

@@ -1,6 +1,5 @@
 """Commands that change a warehouse."""
 
-import sys
 from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +9,11 @@ from celltally import intervals, schemas
 from celltally.cli.common import add_command, add_period, add_trigger, open_warehouse, print_rows
 from celltally.functions import clock
 from celltally.operators.verdicts import LOADED, PASSED
-from celltally.plans import landing, load, maintenance, schedule
+from celltally.plans import landing, load, maintenance, repair, schedule
 from celltally.plans.summaries import DailySummaries
 from celltally.selection import Selection
 from celltally.sources.logs import RawLogs
-from celltally.streaming.ingest import ingest
+from celltally.streaming.ingest import ingest_landed
 
 _RUN_START_HELP = "an interval's start in UTC, like 2024-03-01T09:20:00Z"
 
@@ -91,27 +90,37 @@ def gate(spark: SparkSession, args: Namespace) -> int:
     try:
         checks = schedule.enforce_gate(open_warehouse(spark, args), args.run_starts)
     except schedule.QualityGateError as failure:
-        print(failure, file=sys.stderr)
-        return 1
+        checks = failure.checks
     print_rows(checks.orderBy("run_start", "check_name"))
-    return 0
+    return 0 if checks.where("NOT passed").isEmpty() else 1
 
 
-def merge_feeds(spark: SparkSession, args: Namespace) -> None:
+def merge_feeds(spark: SparkSession, args: Namespace) -> int:
     """Merge new and changed subscribers and towers into their dimensions."""
     warehouse, feeds = open_warehouse(spark, args), _feeds(spark, args)
     if args.retry:
         lines = warehouse.raw.read_for_parsing(intervals.between(*args.retry))
-        print_rows(maintenance.retry_blocked(warehouse, lines, feeds).orderBy("run_start"))
-    else:
-        for name, feed in feeds.items():
-            maintenance.merge_feed(warehouse, name, feed)
+        return _report(maintenance.retry_blocked(warehouse, lines, feeds), "status", LOADED)
+    for name, feed in feeds.items():
+        maintenance.merge_feed(warehouse, name, feed)
+    return 0
+
+
+def repair_duplicates(spark: SparkSession, args: Namespace) -> None:
+    """Load intervals that a repeated event id has blocked, setting the surplus lines aside."""
+    report = repair.repair_duplicates(open_warehouse(spark, args), args.run_starts)
+    print_rows(report.orderBy("run_start"))
+
+
+def reindex(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild the index of event ids, which merges its files and drops its stale entries."""
+    facts = open_warehouse(spark, args).facts
+    facts.ids.rebuild(facts.read(), args.buckets)
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Load raw files as they arrive."""
-    warehouse = open_warehouse(spark, args)
-    ingest(warehouse.raw.read_stream(), warehouse, args.every).awaitTermination()
+    ingest_landed(open_warehouse(spark, args), args.every).awaitTermination()
 
 
 def summarize(spark: SparkSession, args: Namespace) -> None:
@@ -159,5 +168,11 @@ def add_commands(commands) -> None:
         "--retry", nargs=2, metavar=("START", "END"), help="retry this range's blocked intervals"
     )
 
+    parser = add_command(commands, "repair", repair_duplicates)
+    parser.add_argument("run_starts", nargs="+", metavar="run_start", help=_RUN_START_HELP)
+
+    parser = add_command(commands, "reindex", reindex)
+    parser.add_argument("--buckets", type=int, help="by default one for each core of the cluster")
+
     add_trigger(add_command(commands, "stream", stream))
     add_period(add_command(commands, "summarize", summarize))

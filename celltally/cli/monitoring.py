@@ -3,12 +3,16 @@
 from argparse import Namespace
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from celltally import intervals, schemas
-from celltally.cli.common import add_command, add_trigger, open_warehouse
+from celltally.cli.common import add_command, add_trigger, open_warehouse, read_rules
 from celltally.plans.audit import audit_intervals
+from celltally.selection import require_choice
+from celltally.sources import files
 from celltally.sources.outputs import publish
-from celltally.sources.tables import read_table, stream_table
+from celltally.sources.tables import read_table, stream_table, table_path
+from celltally.sources.warehouse import Warehouse
 from celltally.streaming import figures
 from celltally.streaming.dedupe import UniqueEvents
 
@@ -20,6 +24,12 @@ _LIVE_TABLES = {
     "interval-quality": (figures.IntervalQuality, schemas.LOG_LINES, ()),
     "unique-events": (UniqueEvents, schemas.LOG_LINES, ()),
 }
+_WAREHOUSE_FIGURES = {
+    "hourly-traffic": figures.HourlyTraffic,
+    "ten-minute-counts": figures.TenMinuteCounts,
+    "region-figures": figures.RegionFigures,
+    "traffic-alerts": figures.TrafficAlerts,
+}
 
 
 def audit(spark: SparkSession, args: Namespace) -> None:
@@ -29,13 +39,34 @@ def audit(spark: SparkSession, args: Namespace) -> None:
 
 
 def watch(spark: SparkSession, args: Namespace) -> None:
-    """Keep a table of figures, alerts or unique events current as Parquet files arrive."""
+    """Keep figures, alerts or unique events current as a warehouse is loaded or files arrive."""
+    warehouse = Warehouse(spark, args.source)
+    query = _follow(warehouse, args) if warehouse.exists() else _stream_files(spark, args)
+    query.awaitTermination()
+
+
+def _follow(warehouse: Warehouse, args: Namespace) -> StreamingQuery:
+    require_choice("table for a warehouse", args.name, _WAREHOUSE_FIGURES)
+    table = _WAREHOUSE_FIGURES[args.name](warehouse.spark, args.output)
+    if not isinstance(table, figures.TrafficAlerts):
+        return table.follow(warehouse, args.every)
+    if not args.rules:
+        raise ValueError("alerts on a warehouse need --rules")
+    return table.follow(warehouse, read_rules(warehouse.spark, args), args.every)
+
+
+def _stream_files(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    require_choice("table for a folder of files", args.name, _LIVE_TABLES)
     live_table, followed, consulted = _LIVE_TABLES[args.name]
-    inputs = [
-        stream_table(spark, args.tables, followed),
-        *(read_table(spark, args.tables, name) for name in consulted),
-    ]
-    live_table(spark, args.output).start(*inputs, every=args.every).awaitTermination()
+    if not files.exists(spark, table_path(args.source, followed)):
+        raise ValueError(f"{args.source} is no warehouse and has no {followed}.parquet")
+    inputs = [stream_table(spark, args.source, followed)]
+    for name in consulted:
+        own_rules = name == schemas.ALERT_RULES and args.rules
+        inputs.append(
+            read_rules(spark, args) if own_rules else read_table(spark, args.source, name)
+        )
+    return live_table(spark, args.output).start(*inputs, every=args.every)
 
 
 def add_commands(commands) -> None:
@@ -45,7 +76,8 @@ def add_commands(commands) -> None:
     parser.add_argument("output", help="the folder for the findings")
 
     parser = add_command(commands, "watch", watch, warehouse=False)
-    parser.add_argument("name", choices=_LIVE_TABLES)
-    parser.add_argument("tables", help="a folder of <name>.parquet tables")
+    parser.add_argument("name", choices=_LIVE_TABLES | _WAREHOUSE_FIGURES)
+    parser.add_argument("source", help="a warehouse, or a folder of <name>.parquet tables")
     parser.add_argument("output", help="the folder for the table and the stream's progress")
+    parser.add_argument("--rules", help="a Parquet file or folder of alert rules")
     add_trigger(parser)

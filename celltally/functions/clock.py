@@ -81,19 +81,35 @@ def run_start_text(run_start: str) -> Column:
     return F.format_string("%sT%s:%s:00Z", *folder_values(run_start).values())
 
 
+def within_days(ts: str, first: date | None, last: date | None) -> Column:
+    """True if `ts` lies on the UTC days from `first` to `last`, in a form that reaches the scan."""
+    after_first = F.lit(True) if first is None else F.col(ts) >= midnight(first)
+    return after_first if last is None else after_first & (F.col(ts) < midnight(last, days_later=1))
+
+
 def within_intervals(ts: str, run_starts: Collection[datetime]) -> Column:
     """True if the column `ts` lies in one of the intervals.
 
-    The set lookup decides. The ranges in front of it say the same more coarsely, in a form that
-    Parquet can check against row-group statistics. Both are written as SQL because `isin` makes a
-    call to the JVM for every value.
+    Neighbouring intervals merge into a few ranges, which Parquet can check against its statistics.
+    If those ranges still have gaps, a set lookup settles the rest. It lists the gaps or the
+    intervals, whichever are fewer, so years of regular loads make no longer a plan than a day. Both
+    are written as SQL because `isin` makes a call to the JVM for every value.
     """
     if not run_starts:
         return F.lit(False)
+    spans = [tuple(map(to_epoch, span)) for span in covering_spans(run_starts, _MAX_SCAN_RANGES)]
     ranges = " OR ".join(
-        f"{ts} >= timestamp_seconds({to_epoch(start)}) "
-        f"AND {ts} < timestamp_seconds({to_epoch(end)})"
-        for start, end in covering_spans(run_starts, _MAX_SCAN_RANGES)
+        f"{ts} >= timestamp_seconds({start}) AND {ts} < timestamp_seconds({end})"
+        for start, end in spans
+    )
+    wanted = {to_epoch(start) // INTERVAL_SECONDS for start in run_starts}
+    covered = [range(start // INTERVAL_SECONDS, end // INTERVAL_SECONDS) for start, end in spans]
+    test, listed = "IN", wanted
+    if sum(map(len, covered)) < 2 * len(wanted):
+        test, listed = "NOT IN", set().union(*covered) - wanted
+    if not listed:
+        return F.expr(ranges)
+    numbers = ", ".join(map(str, sorted(listed)))
+    return F.expr(
+        f"({ranges}) AND floor(unix_seconds({ts}) / {INTERVAL_SECONDS}) {test} ({numbers})"
     )
-    numbers = ", ".join(str(to_epoch(start) // INTERVAL_SECONDS) for start in run_starts)
-    return F.expr(f"({ranges}) AND floor(unix_seconds({ts}) / {INTERVAL_SECONDS}) IN ({numbers})")

@@ -95,15 +95,15 @@ def interval_frame(spark: SparkSession, run_starts: Collection[datetime]) -> Dat
     return literal_frame(spark, "run_start timestamp", zip(run_starts))
 
 
-def rows_per_interval(rows: DataFrame) -> dict[datetime, int]:
-    """Count rows by `run_start`. The calendar bounds the result: 144 entries a day."""
-    counts = rows.groupBy(F.unix_seconds("run_start")).count().collect()
+def counts_per_interval(rows: DataFrame, condition: Column | bool = True) -> dict[datetime, int]:
+    """Count the rows that meet `condition` by `run_start`: at most 144 entries a day."""
+    counts = rows.groupBy(F.unix_seconds("run_start")).agg(F.count_if(F.lit(condition))).collect()
     return {from_epoch(seconds): count for seconds, count in sorted(counts)}
 
 
 def intervals_of(rows: DataFrame) -> list[datetime]:
     """The distinct `run_start` values of `rows`, in time order."""
-    return list(rows_per_interval(rows))
+    return list(counts_per_interval(rows))
 
 
 @contextmanager

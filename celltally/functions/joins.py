@@ -3,14 +3,17 @@
 All broadcasts here are bounded by the session's `spark.sql.autoBroadcastJoinThreshold`.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from celltally.functions.sizes import broadcast_limit, fits_broadcast
 
-SALTS = 32
+# Hot keys are looked for among this many rows. A key needs twenty of them, so at most 1,000 are.
+HOT_KEY_SAMPLE_ROWS = 20_000
+_LEAST_SIGHTINGS = 20
 
 _WORDS_PER_ROW = 16
 _SIEVE_ROW_BYTES = 8 * _WORDS_PER_ROW + 56
@@ -25,18 +28,32 @@ def lookup(
 ) -> DataFrame:
     """Join `rows` to a `dimension`; `how` is inner, left, left_semi or left_anti.
 
-    A dimension within the size limit is broadcast and `rows` stay where they are. A larger one is
-    joined on the keys plus a salt, which deals a hot key's rows to many tasks; adaptive execution
-    splits those further if they are still large. The salt is the number of the row's partition, so
-    a retried task deals its rows the same way again.
+    A dimension within the size limit is broadcast and `rows` stay where they are. With a larger
+    one, only the hot keys are salted: their rows are dealt to all tasks, and their few dimension
+    rows copied there. The rest is joined as it is, and adaptive execution splits what is still
+    large. The salt is the number of the row's partition, so a retry deals the same way again.
     """
     if fits_broadcast(dimension):
         return rows.join(F.broadcast(dimension), list(keys), how)
-    salted = rows.withColumn("salt", F.spark_partition_id() % SALTS)
-    copies = dimension.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_hot = _hot_keys(rows, keys, tasks)
+    if is_hot is None:
+        return rows.join(dimension, list(keys), how)
+    salts = F.when(is_hot, 4 * tasks).otherwise(1)
+    salted = rows.withColumn("salt", F.spark_partition_id() % salts)
+    copies = dimension.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies.hint("merge"), [*keys, "salt"], how).drop("salt")
 
 
+def _hot_keys(rows: DataFrame, keys: Sequence[str], tasks: int) -> Column | None:
+    """True for the keys that fill over half a task's share of the first rows; None if none does."""
+    digest = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    sightings = Counter(value for (value,) in rows.select(digest).take(HOT_KEY_SAMPLE_ROWS))
+    least = max(_LEAST_SIGHTINGS, sightings.total() / tasks / 2)
+    hot = [value for value, count in sightings.items() if count >= least]
+    return digest.isin(hot) if hot else None
+
+
 def possible_matches(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
     """Thin `rows` out as they are scanned, keeping every row whose `key` is among `members`.
 

@@ -60,6 +60,12 @@ def hours_ending(last_hour: Instant | None, hours: int) -> list[datetime]:
     return between(end - hours * HOUR, end)
 
 
+def whole_periods(run_starts: Iterable[datetime], step: timedelta) -> list[datetime]:
+    """All intervals of the hours, or other periods of one `step`, that `run_starts` touch."""
+    periods = sorted({start - (start - EPOCH) % step for start in run_starts})
+    return [start for period in periods for start in between(period, period + step)]
+
+
 def covering_spans(run_starts: Iterable[datetime], most: int) -> list[tuple[datetime, datetime]]:
     """At most `most` half-open ranges that cover the intervals and skip the widest gaps."""
     starts = sorted(run_starts)

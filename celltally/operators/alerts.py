@@ -10,6 +10,7 @@ from celltally.selection import EVERYTHING, Selection
 from celltally.sources.star import Star
 
 TRAFFIC_FIGURES = ("total_events", "data_gb", "voice_minutes", "sms_messages", "active_towers")
+HEADLINE_FIGURES = (*TRAFFIC_FIGURES, "active_subscribers", "quarantine_rate_pct")
 
 _UNKNOWN_FIGURE = "unknown"
 
@@ -34,25 +35,31 @@ def hourly_figures(star: Star, selection: Selection = EVERYTHING) -> DataFrame:
     return hours.withColumn("active_subscribers", active)
 
 
-def check_rules(figures: DataFrame, rules: DataFrame, period: str) -> DataFrame:
-    """Evaluate every rule in every period; a missing or unknown figure counts as 0.
-
-    Each rule's window holds one row per period, however many facts there are.
-    """
-    names = [column for column in figures.columns if column != period]
+def evaluate_rules(figures: DataFrame, rules: DataFrame, key: str) -> DataFrame:
+    """Hold every rule against every row of figures; a missing or unknown figure counts as 0."""
+    names = [name for name in HEADLINE_FIGURES if name in figures.columns]
     values = {name: F.zeroifnull(name).cast("double") for name in names}
     values[_UNKNOWN_FIGURE] = F.lit(0.0)
-    readings = figures.select(period, one_row_each(values, "figure", "observed"))
+    readings = figures.select(key, one_row_each(values, "figure", "observed"))
     watched = F.when(F.col("metric").isin(names), F.col("metric")).otherwise(_UNKNOWN_FIGURE)
 
     observed, threshold = F.col("observed"), F.col("threshold")
     holds = F.when(F.col("comparator") == ">", observed > threshold).otherwise(observed < threshold)
-    held_before = F.lag(holds, default=False).over(Window.partitionBy("rule_id").orderBy(period))
     return readings.join(rules.withColumn("figure", watched), "figure").select(
-        "rule_id", period, observed, holds.alias("triggered"), (holds & ~held_before).alias("fired")
+        "rule_id", key, observed, holds.alias("triggered")
     )
 
 
+def check_rules(figures: DataFrame, rules: DataFrame, period: str) -> DataFrame:
+    """Evaluate every rule in every period, and mark where it has `fired`.
+
+    Each rule's window holds one row per period, however many facts there are.
+    """
+    timeline = Window.partitionBy("rule_id").orderBy(period)
+    fired = F.col("triggered") & ~F.lag("triggered", default=False).over(timeline)
+    return evaluate_rules(figures, rules, period).withColumn("fired", fired)
+
+
 def raised_alerts(figures: DataFrame, rules: DataFrame, period: str) -> DataFrame:
     """The periods in which a rule on one of the `TRAFFIC_FIGURES` starts to hold."""
     checks = check_rules(figures, rules.where(F.col("metric").isin(*TRAFFIC_FIGURES)), period)

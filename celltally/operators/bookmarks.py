@@ -1,113 +1,158 @@
 """Evaluate a whole table of saved selections in one pass over the facts.
 
 Selections are tested on the dimensions, not on the facts. A selection's id gives it one bit in a
-block of 64, and each tower, subscriber and day gets a mask of the selections that accept it. A
-fact belongs to the selections whose bit is set in all three of its masks.
+block of 64, and each tower, subscriber and stretch of days gets a mask of the selections that
+accept it. A fact belongs to the selections whose bit is set in all three of its masks.
 """
 
-from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from celltally.functions import measures
+from celltally.functions import clock, measures
 from celltally.functions.frames import grouping_sets, one_row_each
 from celltally.functions.joins import lookup
-from celltally.operators import network, usage
+from celltally.operators import network, runs, usage
 from celltally.schemas import EVENT_TYPES
 from celltally.selection import EVERYTHING
 from celltally.session import concurrently
 from celltally.sources.scratch import staged
 from celltally.sources.star import Star
 
-# Each list of a saved selection and the column that it restricts.
+# The lists of a saved selection that restrict a dimension, and their columns there.
 _LISTS = {
-    "days": "event_date",
-    "event_types": "event_type",
     "regions": "region",
     "towers": "cell_tower_id",
     "plans": "plan_type",
     "cities": "city",
     "subscribers": "subscriber_id",
 }
+_FIRST_DAY, _LAST_DAY = -(2**31), 2**31 - 1
 
 
-def _accepted_values(selections: DataFrame, calendar: DataFrame) -> DataFrame:
-    """For each column and value, the `bits` of the selections that list it.
+class SavedSelections:
+    """A table of selections, prepared for use on a star."""
 
-    Those that don't restrict the column stand under the value null. A selection's dates become the
-    list of the calendar's days between them.
-    """
-    first_day = F.greatest("date_from", calendar.select(F.min("full_date")).scalar())
-    last_day = F.least("date_to", calendar.select(F.max("full_date")).scalar())
-    lists = {column: F.col(name) for name, column in _LISTS.items()}
-    return (
-        selections.withColumns({"date_from": first_day, "date_to": last_day})
-        .where("date_from <= date_to")
-        .withColumn("days", F.sequence("date_from", "date_to").cast("array<string>"))
-        .select("selection_id", one_row_each(lists, "restricted", "listed"))
-        .selectExpr(
+    def __init__(self, star: Star, selections: DataFrame):
+        self.star = star
+        self.selections = selections
+        numbered = selections.selectExpr(
+            "*",
             "shiftright(selection_id, 6) AS block",
             "shiftleft(1L, int(selection_id & 63)) AS bit",
-            "restricted",
-            "explode_outer(listed) AS value",
         )
-        .groupBy("block", "restricted", "value")
-        .agg(F.bit_or("bit").alias("bits"))
-    )
+        accepted = staged(_accepted_values(numbered), "accepted-values")
+        self._stretches, self._towers, self._subscribers = concurrently(
+            selections.sparkSession,
+            [
+                partial(_stretches, numbered),
+                partial(_masks, accepted, star.towers, "tower_key"),
+                partial(_masks, accepted, star.subscribers, "subscriber_key"),
+            ],
+        )
+
+    def network_kpis(self) -> DataFrame:
+        """The network headline figures of every selection.
+
+        Facts are totalled by their whole mask; only those totals are copied to each selection.
+        """
+        rows = self._with_day_masks(usage.usage_rows(self.star, EVERYTHING))
+        for masks, key in ((self._towers, "tower_key"), (self._subscribers, "subscriber_key")):
+            rows = lookup(rows, masks.withColumnRenamed("mask", "accepted_by"), [key, "block"])
+            rows = rows.withColumn("mask", F.expr("mask & accepted_by")).drop("accepted_by")
+        sets = [["block", "mask", "tower_key"], ["block", "mask", "subscriber_key"]]
+        totals = _for_each_selection(grouping_sets(rows, sets).agg(*measures.sums()))
+        reach = usage.reach_from_totals(totals, "selection_id")
+        every_selection = self.selections.select("selection_id").join(reach, "selection_id", "left")
+        return network.network_kpis(every_selection, "selection_id")
+
+    def headline_figures(self) -> DataFrame:
+        """`network_kpis`, with the selected active accounts and the latest rate of the dates."""
+        active = self.star.subscribers.where("is_active").join(self._subscribers, "subscriber_key")
+        active = _for_each_selection(active.groupBy("block", "mask").count())
+        active = active.groupBy("selection_id").agg(F.sum("count").alias("active_subscribers"))
+
+        trend = runs.quarantine_trend(self.star.run_metrics)
+        last_rate = F.max_by("quarantine_rate_pct", "interval_start").alias("rate")
+        days = trend.groupBy(clock.utc_date("interval_start").alias("day")).agg(last_rate)
+        # One entry for each recorded day, latest first.
+        days = days.agg(F.sort_array(F.collect_list(F.struct("day", "rate")), asc=False)).scalar()
+        within = "d -> d.day BETWEEN coalesce(date_from, d.day) AND coalesce(date_to, d.day)"
+        rates = self.selections.withColumn("days", days).selectExpr(
+            "selection_id", f"get(filter(days, {within}), 0).rate AS quarantine_rate_pct"
+        )
+        figures = self.network_kpis().join(active, "selection_id", "left")
+        return figures.join(rates, "selection_id", "left")
 
+    def _with_day_masks(self, rows: DataFrame) -> DataFrame:
+        """A copy of each row for each `block`, with the `mask` of its usage type and date.
 
-def _masks(accepted: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per row of `dimension` and block, the selections that accept all of the row's columns."""
-    columns = [column for column in _LISTS.values() if column in dimension.columns]
-    own_or_any = {column: F.array(F.col(column).cast("string"), F.lit(None)) for column in columns}
-    offers = dimension.select(*keys, one_row_each(own_or_any, "offered", "offers"))
-    matches = offers.withColumn("offer", F.explode("offers")).join(
-        accepted, F.expr("offered = restricted AND offer <=> value")
+        The stretch is found by a binary search, written out so that it compiles to plain code.
+        """
+        rows = lookup(rows, self._stretches, ["event_type"])
+        rows = rows.withColumns({"day_no": F.unix_date(clock.utc_date("event_ts")), "at": F.lit(0)})
+        for step in (128, 64, 32, 16, 8, 4, 2, 1):
+            rows = rows.withColumn(
+                "at", F.expr(f"at + if(get(starts, at + {step}) <= day_no, {step}, 0)")
+            )
+        return rows.withColumn("mask", F.get("masks", "at")).drop("starts", "masks", "day_no", "at")
+
+
+def _for_each_selection(rows: DataFrame) -> DataFrame:
+    """A copy of each row, with its `selection_id`, for each bit of its mask."""
+    return (
+        rows.withColumn("bit_no", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        .where("bit_get(mask, bit_no) = 1")
+        .withColumn("selection_id", F.expr("block * 64 + bit_no"))
     )
-    per_column = (F.bit_or(F.when(F.col("offered") == name, F.col("bits"))) for name in columns)
-    mask = reduce(lambda a, b: a.bitwiseAND(b), per_column).alias("accepted_by")
-    return staged(matches.groupBy(*keys, "block").agg(mask).where("accepted_by != 0"), "masks")
 
 
-def _masked_usage(star: Star, selections: DataFrame) -> DataFrame:
-    """The facts as usage rows, with the `block` and `mask` of the selections that want them."""
-    accepted = staged(_accepted_values(selections, star.calendar), "accepted-values")
-    service_days = star.calendar.select(
-        F.col("full_date").alias("event_date"),
-        F.explode(F.lit(list(EVENT_TYPES))).alias("event_type"),
+def _stretches(selections: DataFrame) -> DataFrame:
+    """Per block and usage type, the days on which the mask changes, and the masks from then on.
+
+    The dates of 64 selections cut all time into at most 129 stretches.
+    """
+    unrestricted = F.zeroifnull(F.array_size("event_types")) == 0
+    accepts = unrestricted | F.array_contains("event_types", F.col("event_type"))
+    period = F.struct(
+        F.coalesce(F.unix_date("date_from"), F.lit(_FIRST_DAY)).alias("first"),
+        F.coalesce(F.unix_date("date_to") + 1, F.lit(_LAST_DAY)).alias("after"),
+        F.when(accepts, F.col("bit")).otherwise(0).alias("bit"),
     )
-    by_day, by_tower, by_subscriber = concurrently(
-        selections.sparkSession,
-        [
-            partial(_masks, accepted, service_days, service_days.columns),
-            partial(_masks, accepted, star.towers, ["tower_key"]),
-            partial(_masks, accepted, star.subscribers, ["subscriber_key"]),
-        ],
+    edges = F.concat(F.array(F.lit(_FIRST_DAY)), "periods.first", "periods.after")
+    masks = """transform(starts, day -> aggregate(periods, 0L,
+        (mask, p) -> mask | if(p.first <= day AND day < p.after, p.bit, 0)))"""
+    stretches = (
+        selections.withColumn("event_type", F.explode(F.lit(list(EVENT_TYPES))))
+        .groupBy("block", "event_type")
+        .agg(F.collect_list(period).alias("periods"))
+        .withColumn("starts", F.array_sort(F.array_distinct(edges)))
+        .withColumn("masks", F.expr(masks))
     )
-
-    rows = lookup(usage.usage_rows(star, EVERYTHING, "event_date"), by_day, service_days.columns)
-    rows = rows.withColumnRenamed("accepted_by", "mask")
-    for masks, key in ((by_tower, "tower_key"), (by_subscriber, "subscriber_key")):
-        rows = lookup(rows, masks, [key, "block"])
-        rows = rows.withColumn("mask", F.expr("mask & accepted_by")).drop("accepted_by")
-    return rows
+    return staged(stretches.drop("periods"), "stretches")
 
 
-def saved_selection_kpis(star: Star, selections: DataFrame) -> DataFrame:
-    """The network headline figures of every saved selection.
+def _accepted_values(selections: DataFrame) -> DataFrame:
+    """For each `offer`, such as "city=Giza", the `bits` of the selections that list it.
 
-    Facts are totalled by their whole mask; only those totals are copied to each selection.
+    Those that don't restrict a column stand under the column's name alone.
     """
-    sets = [["block", "mask", "tower_key"], ["block", "mask", "subscriber_key"]]
-    totals = (
-        grouping_sets(_masked_usage(star, selections), sets)
-        .agg(*measures.sums())
-        .withColumn("bit_no", F.explode(F.sequence(F.lit(0), F.lit(63))))
-        .where("bit_get(mask, bit_no) = 1")
-        .withColumn("selection_id", F.expr("block * 64 + bit_no"))
+    lists = {column: F.col(name) for name, column in _LISTS.items()}
+    return (
+        selections.select("block", "bit", one_row_each(lists, "restricted", "listed"))
+        .withColumn("value", F.explode_outer("listed"))
+        .groupBy("block", "restricted", F.concat_ws("=", "restricted", "value").alias("offer"))
+        .agg(F.bit_or("bit").alias("bits"))
     )
-    reach = usage.reach_from_totals(totals, "selection_id")
-    every_selection = selections.select("selection_id").join(reach, "selection_id", "left")
-    return network.network_kpis(every_selection, "selection_id")
+
+
+def _masks(accepted: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """Per row of `dimension` and block, the selections that accept all of the row's columns."""
+    columns = [column for column in _LISTS.values() if column in dimension.columns]
+    own_values = (F.concat(F.lit(f"{column}="), column) for column in columns)
+    offer = F.explode(F.array(*map(F.lit, columns), *own_values)).alias("offer")
+    matches = lookup(dimension.select(key, offer), accepted, ["offer"])
+    per_column = (F.bit_or(F.when(F.col("restricted") == name, F.col("bits"))) for name in columns)
+    mask = reduce(lambda a, b: a.bitwiseAND(b), per_column).alias("mask")
+    return staged(matches.groupBy(key, "block").agg(mask).where("mask != 0"), "masks")

@@ -18,7 +18,8 @@ COMPARED_FIGURES = (
     "active_subscribers",
     "quarantine_rate_pct",
 )
-FLAT_WITHIN_PCT = 0.05
+# A change of up to one part in this many, which is 0.05%, counts as flat.
+FLAT_WITHIN_ONE_IN = 2000
 
 
 def headline_figures(star: Star, selection: Selection = EVERYTHING) -> DataFrame:
@@ -45,7 +46,10 @@ def compare_figures(pinned: DataFrame, current: DataFrame) -> DataFrame:
     )
     a, b = F.col("value_a"), F.col("value_b")
     delta = F.when(a != 0, 100 * (b - a) / a).when(b != 0, 100.0).otherwise(0.0)
-    direction = F.when(F.abs(delta) <= FLAT_WITHIN_PCT, "flat").when(delta > 0, "up")
+    # The figures have two decimals. In those the boundary is exact, where doubles would blur it.
+    exact_a, exact_b = (value.cast("decimal(24, 2)") for value in (a, b))
+    is_flat = F.abs(exact_b - exact_a) * FLAT_WITHIN_ONE_IN <= F.abs(exact_a)
+    direction = F.when(is_flat, "flat").when(delta > 0, "up")
     return values.withColumns({"delta_pct": delta, "direction": direction.otherwise("down")})
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from celltally.functions import measures
 from celltally.functions.frames import grouping_sets, literal_frame, one_row_each, ranked, union_all
-from celltally.operators.usage import usage_by, usage_rows
+from celltally.operators.usage import Grouping, usage_by, usage_rows
 from celltally.selection import EVERYTHING, FIELD_COLUMNS, Selection, require_choice
 from celltally.sources.scratch import checkpointed, staged
 from celltally.sources.star import Star
@@ -44,6 +44,18 @@ class CrossChoice:
         require_choice("measure", self.measure, MEASURES)
         require_choice("limit", self.limit, LIMITS)
 
+    @property
+    def columns(self) -> list[str]:
+        return [FIELD_COLUMNS[field] for field in (self.dimension, self.split) if field]
+
+    def grouping(self, selection: Selection) -> Grouping:
+        """The totals from which the analysis can be drawn."""
+        return Grouping(selection, _finest(self.columns, self.measure))
+
+
+def _finest(columns: Sequence[str], measure: str) -> Sequence[str]:
+    return [*columns, "subscriber_key"] if measure == "subscribers" else columns
+
 
 def _measure_values() -> dict[str, Column]:
     """Each measure's value, given usage totals and their `unique_subscribers`."""
@@ -56,20 +68,24 @@ def _measure_values() -> dict[str, Column]:
     }
 
 
-def _measured(star: Star, selection: Selection, columns: Sequence[str], measure: str) -> DataFrame:
+def _measured(
+    star: Star,
+    selection: Selection,
+    columns: Sequence[str],
+    measure: str,
+    totals: DataFrame | None = None,
+) -> DataFrame:
     """The measure as `metric_value` by the first of `columns`, by the first two, and so on.
 
     A coarser value is never a sum of finer ones, which would repeat rounding errors and count a
     subscriber twice. Facts are totalled at the finest level before being copied to the others.
     """
-    is_distinct = measure == "subscribers"
-    finest = [*columns, "subscriber_key"] if is_distinct else columns
-    if len(columns) == 1:
-        groups = usage_rows(star, selection, *finest).groupBy(*columns)
-    else:
-        levels = [columns[: depth + 1] for depth in range(len(columns))]
-        groups = grouping_sets(usage_by(star, selection, *finest), levels)
-    figures = [measures.unique_subscribers()] if is_distinct else measures.sums()
+    if totals is None:
+        read = usage_rows if len(columns) == 1 else usage_by
+        totals = read(star, selection, *_finest(columns, measure))
+    levels = [columns[: depth + 1] for depth in range(len(columns))]
+    groups = totals.groupBy(*columns) if len(columns) == 1 else grouping_sets(totals, levels)
+    figures = [measures.unique_subscribers()] if measure == "subscribers" else measures.sums()
     return groups.agg(*figures).select(*columns, _measure_values()[measure].alias("metric_value"))
 
 
@@ -77,10 +93,17 @@ def _leaders(totals: DataFrame, limit: int, within: Sequence[str] = ()) -> DataF
     return ranked(totals, [F.desc("metric_value"), "dimension_value"], limit, within)
 
 
-def cross_analysis(star: Star, choice: CrossChoice, selection: Selection = EVERYTHING) -> DataFrame:
-    """One row per leading value and series, with the value's rank and unsplit total."""
-    columns = [FIELD_COLUMNS[field] for field in (choice.dimension, choice.split) if field]
-    values = _measured(star, selection, columns, choice.measure)
+def cross_analysis(
+    star: Star,
+    choice: CrossChoice,
+    selection: Selection = EVERYTHING,
+    totals: DataFrame | None = None,
+) -> DataFrame:
+    """One row per leading value and series, with the value's rank and unsplit total.
+
+    No facts are read if the `totals` of `choice.grouping` are given.
+    """
+    values = _measured(star, selection, choice.columns, choice.measure, totals)
     if choice.split is None:
         cells = _leaders(values.toDF("dimension_value", "metric_value"), choice.limit).withColumns(
             {"series_value": F.lit(WHOLE_SERIES), "total_value": F.col("metric_value")}
@@ -97,6 +120,21 @@ def cross_analysis(star: Star, choice: CrossChoice, selection: Selection = EVERY
     return cells.select("rank_no", "dimension_value", "series_value", "metric_value", "total_value")
 
 
+def as_table(analysis: DataFrame) -> DataFrame:
+    """A cross analysis with a `row_no`: by the values' ranks, and then their largest series first.
+
+    A split by subscriber has too many rows to number in one task. They are sorted over all tasks
+    instead, and each task's numbers are raised by the rows of the tasks before it.
+    """
+    rows = analysis.orderBy("rank_no", F.desc("metric_value"), "series_value")
+    places = {"task": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    rows = checkpointed(rows.withColumns(places))
+    tasks = rows.groupBy("task").agg(F.count("*").alias("rows"), F.max("place").alias("last"))
+    tasks = tasks.withColumn("shift", F.sum("rows").over(Window.orderBy("task")) - F.col("last"))
+    row_no = (F.col("place") + F.col("shift")).cast("int").alias("row_no")
+    return rows.join(F.broadcast(tasks), "task").select(row_no, *analysis.drop("rank_no").columns)
+
+
 def pivot_series(analysis: DataFrame, series: Mapping[str, str]) -> DataFrame:
     """Lay a cross analysis out with one column per series; `series` maps values to column names."""
     grid = (

@@ -3,15 +3,15 @@
 A field's own selection never restricts its own counts, so that its other values stay selectable.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from celltally.functions.frames import any_of, literal_frame, one_row_each, tally
-from celltally.operators.usage import usage_by
+from celltally.functions.frames import any_of, grouping_sets, literal_frame, one_row_each, tally
+from celltally.operators.usage import Grouping, usage_rows
 from celltally.schemas import EVENT_TYPES
-from celltally.selection import FIELD_COLUMNS, Selection
+from celltally.selection import CUSTOMER_FIELDS, FIELD_COLUMNS, TOWER_FIELDS, Selection
 from celltally.sources.star import Star
 
 LISTED_FIELDS = ("event_type", "region", "plan", "city")
@@ -28,7 +28,7 @@ def _is_selected(selection: Selection) -> Column:
 
 def _offered_values(star: Star, fields: Sequence[str]) -> list[DataFrame]:
     """Every value that the fields offer, repeats included."""
-    types = literal_frame(star.facts.sparkSession, "event_type string", zip(EVENT_TYPES))
+    types = literal_frame(star.towers.sparkSession, "event_type string", zip(EVENT_TYPES))
     columns = {field: FIELD_COLUMNS[field] for field in fields}
     frames = []
     for table in (types, star.towers, star.subscribers):
@@ -38,37 +38,75 @@ def _offered_values(star: Star, fields: Sequence[str]) -> list[DataFrame]:
     return frames
 
 
-def value_counts(
-    star: Star, selection: Selection, fields: Sequence[str] = LISTED_FIELDS
-) -> DataFrame:
-    """For each value of `fields`, the events that meet the rest of the selection, or 0.
-
-    The facts are read once, into a small cube over all the fields. Each cell of the cube then
-    counts for every field whose fellow fields accept it.
-    """
-    cube = usage_by(star, selection.without(*fields), *(FIELD_COLUMNS[name] for name in fields))
-    events = F.col("event_count")
+def _per_value(star: Star, totals: DataFrame, events: Mapping[str, Column]) -> DataFrame:
+    """Sum each field's `events` by its values. Listed fields show even values that have none."""
     per_field = (
         F.struct(
             F.lit(field).alias("field_name"),
             F.col(FIELD_COLUMNS[field]).alias("field_value"),
-            F.when(selection.without(field).holds(*fields), events).alias("event_count"),
+            count.alias("event_count"),
         )
-        for field in fields
+        for field, count in events.items()
     )
     counts = tally(
         ["field_name", "field_value"],
-        cube.select(F.inline(F.array(*per_field))),
-        *_offered_values(star, fields),
+        totals.select(F.inline(F.array(*per_field))),
+        *_offered_values(star, [field for field in events if field in LISTED_FIELDS]),
     )
-    return counts.where("offers > 0").drop("offers")
+    is_listed = F.col("field_name").isin(*LISTED_FIELDS)
+    is_shown = F.when(is_listed, F.col("offers")).otherwise(F.col("event_count")) > 0
+    return counts.where(is_shown & F.isnotnull("field_value")).drop("offers")
+
+
+def cube_for(selection: Selection, fields: Sequence[str] = LISTED_FIELDS) -> Grouping:
+    """The small cube over all of `fields` from which their counts are drawn."""
+    return Grouping(selection.without(*fields), [FIELD_COLUMNS[field] for field in fields])
+
+
+def value_counts(
+    star: Star,
+    selection: Selection,
+    fields: Sequence[str] = LISTED_FIELDS,
+    cube: DataFrame | None = None,
+) -> DataFrame:
+    """For each value of the listed `fields`, the events that meet the rest of the selection, or 0.
+
+    The facts are read once, into the totals of `cube_for`, unless that `cube` is given. Each of its
+    cells then counts for every field whose fellow fields accept it.
+    """
+    cube = cube_for(selection, fields).totals(star) if cube is None else cube
+    holds = {field: selection.without(field).holds(*fields) for field in fields}
+    return _per_value(star, cube, {f: F.when(holds[f], F.col("event_count")) for f in fields})
+
+
+def all_value_counts(star: Star, selection: Selection) -> DataFrame:
+    """`value_counts`, and the same for the towers and subscribers with traffic, from one scan.
+
+    A cube over both kinds of id would be huge. Facts are instead totalled once for the network's
+    fields, under the customer selection, and once for the customer fields, under the network's.
+    """
+    sides = {"network": ("event_type", *TOWER_FIELDS), "customer": CUSTOMER_FIELDS}
+    sets = [["event_type", "tower_key"], ["subscriber_key"]]
+    rows = usage_rows(star, selection.only(), *sets[0], *sets[1], *selection.columns())
+    for side, fields in sides.items():
+        other_side_holds = selection.without(*fields).holds(*FIELD_COLUMNS)
+        rows = rows.withColumn(side, F.when(other_side_holds, F.col("event_count")))
+    totals = grouping_sets(rows, sets).agg(*(F.sum(side).alias(side) for side in sides))
+    for key in ("tower_key", "subscriber_key"):
+        totals = totals.join(star.dimension(key), key, "left")
+    events = {
+        field: F.when(selection.without(field).holds(*fields), F.col(side))
+        for side, fields in sides.items()
+        for field in fields
+    }
+    return _per_value(star, totals, events)
 
 
-def value_states(star: Star, selection: Selection) -> DataFrame:
+def value_states(star: Star, selection: Selection, cube: DataFrame | None = None) -> DataFrame:
     """Each listed value's event count, and whether it is selected, possible or excluded."""
     selected, possible = _is_selected(selection), F.col("event_count") > 0
     state = F.when(selected, "selected").when(possible, "possible").otherwise("excluded")
-    return value_counts(star, selection).withColumns(
+    return value_counts(star, selection, cube=cube).withColumns(
         {"selected": selected, "possible": possible, "value_state": state}
     )
 

@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from celltally.functions import clock
 from celltally.intervals import HOUR, Instant, on_grid
+from celltally.operators.usage import usage_by
+from celltally.selection import Selection
 from celltally.sources.scratch import checkpointed
+from celltally.sources.star import Star
 
 WEEK_HOURS = 168
 
@@ -27,6 +30,14 @@ def _regional_total(column: str) -> Column:
     return F.zeroifnull(total) + _REGIONAL_PRIOR_EVENTS
 
 
+def regional_hours(
+    star: Star, learn_from: Instant, start: Instant, hours: int = WEEK_HOURS
+) -> DataFrame:
+    """The input of `forecast_hours`, from the facts of just the days that it needs."""
+    first, last = on_grid(learn_from, HOUR), on_grid(start, HOUR) + (hours - 1) * HOUR
+    return usage_by(star, Selection(first.date(), last.date()), "region", "hour_utc")
+
+
 def forecast_hours(
     region_hours: DataFrame, learn_from: Instant, start: Instant, hours: int = WEEK_HOURS
 ) -> DataFrame:

@@ -106,10 +106,16 @@ def unresolved_events(resolved: DataFrame) -> DataFrame:
     )
 
 
-def _claims(resolved: DataFrame) -> DataFrame:
+def claims(resolved: DataFrame) -> DataFrame:
+    """The `event_id` that each valid line would store, with its `run_start`."""
     return resolved.where("is_valid").selectExpr("fact_id AS event_id", "run_start")
 
 
+def _stored_ids(facts: DataFrame) -> DataFrame:
+    run_start = clock.interval_start("event_ts").alias("run_start")
+    return facts.select(F.lower("event_id").alias("event_id"), run_start)
+
+
 def contested_ids(resolved: DataFrame, stored_facts: DataFrame) -> DataFrame:
     """The ids that would break the fact table's key if the valid lines replaced their intervals.
 
@@ -120,14 +126,12 @@ def contested_ids(resolved: DataFrame, stored_facts: DataFrame) -> DataFrame:
     lines in a single aggregation, whose map side folds the copies of a hot id. `resolved` is read
     twice.
     """
-    new = _claims(resolved)
-    stored = stored_facts.select(
-        F.lower("event_id").alias("event_id"), clock.interval_start("event_ts").alias("run_start")
-    )
-    claims = new.withColumn("is_new", F.lit(True)).unionByName(
+    new = claims(resolved)
+    stored = _stored_ids(stored_facts)
+    holders = new.withColumn("is_new", F.lit(True)).unionByName(
         possible_matches(stored, new, "event_id").withColumn("is_new", F.lit(False))
     )
-    per_id = claims.groupBy("event_id").agg(
+    per_id = holders.groupBy("event_id").agg(
         F.count_if("is_new").alias("line_count"),
         F.count_if(~F.col("is_new")).alias("stored_count"),
         F.min("run_start").alias("first_interval"),
@@ -139,7 +143,22 @@ def contested_ids(resolved: DataFrame, stored_facts: DataFrame) -> DataFrame:
 def contested_intervals(resolved: DataFrame, stored_facts: DataFrame) -> DataFrame:
     """The `run_start` of every interval with a contested id, once or more."""
     ids = staged(contested_ids(resolved, stored_facts).select("event_id"), "contested-ids")
-    claims = _claims(resolved)
+    new = claims(resolved)
     if fits_broadcast(ids):
-        return claims.join(F.broadcast(ids), "event_id", "left_semi").select("run_start")
-    return claims.distinct().join(ids, "event_id", "left_semi").select("run_start")
+        return new.join(F.broadcast(ids), "event_id", "left_semi").select("run_start")
+    return new.distinct().join(ids, "event_id", "left_semi").select("run_start")
+
+
+def winning_lines(valid: DataFrame, stored_facts: DataFrame) -> DataFrame:
+    """The `line_no` of the one line that may store each id: the smallest of its earliest interval.
+
+    A line whose id is stored in another interval than its own is out of the running.
+    """
+    stored = possible_matches(_stored_ids(stored_facts), claims(valid), "event_id")
+    homes = stored.groupBy(F.col("event_id").alias("fact_id"))
+    homes = homes.agg(F.min("run_start").alias("first_home"), F.max("run_start").alias("last_home"))
+    running = lookup(valid, staged(homes, "stored-ids"), ["fact_id"], "left").where(
+        "first_home IS NULL OR (first_home = run_start AND last_home = run_start)"
+    )
+    best = F.min(F.struct("run_start", "raw_record", "line_no"))
+    return running.groupBy("fact_id").agg(best["line_no"].alias("line_no")).select("line_no")

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from celltally.functions.frames import any_of, ranked, union_all
-from celltally.operators.filters import value_counts
+from celltally.functions.frames import any_of, ranked
+from celltally.operators.filters import all_value_counts
 from celltally.operators.usage import usage_by
 from celltally.selection import EVERYTHING, FIELD_COLUMNS, Selection, require_choice
 from celltally.sources.star import Star
@@ -63,15 +63,10 @@ def smart_search(
 
     Hits come in field order: listed values alphabetically, then towers and subscribers by traffic.
     """
-    ids = (
-        _id_counts(star, selection, field)
-        .toDF("field_value", "event_count")
-        .withColumn("field_name", F.lit(field))
-        for field in SEARCHED_FIELDS
-    )
+    require_choice("limit", limit, SEARCH_LIMITS)
     searches = F.lit(list(dict.fromkeys(texts))).cast("array<string>")
     hits = (
-        union_all([value_counts(star, selection), *ids])
+        all_value_counts(star, selection)
         .withColumn("search_text", F.explode(searches))
         .where(_contains("field_value", F.col("search_text")))
     )

@@ -1,8 +1,9 @@
 """Group towers into service areas by how subscribers move between them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from celltally.functions.frames import tally
 from celltally.functions.joins import lookup
 from celltally.sources.scratch import staged
 
@@ -16,46 +17,44 @@ _MAX_PASSES = 14
 
 
 def _sliced_timelines(facts: DataFrame, busy_above: int) -> DataFrame:
-    """The events with a `slice`, such that consecutive events always meet in one slice.
-
-    An ordinary subscriber's timeline is a single slice. A busy one's is too long for one task and
-    is cut into minutes, each of which is handed a copy of the last event before it.
-    """
+    """The events with a `slice`: the minute for a subscriber too busy for one task, else null."""
     sizes = facts.groupBy("subscriber_key").count()
     busy = staged(sizes.where(F.col("count") > busy_above), "busy-subscribers")
     events = facts.select("subscriber_key", "event_ts", "event_id", "tower_key")
     minute = F.floor(F.unix_seconds("event_ts") / _SLICE_SECONDS)
-    sliced = lookup(events, busy, ["subscriber_key"], "left").select(
+    return lookup(events, busy, ["subscriber_key"], "left").select(
         *events.columns, F.when(F.isnotnull("count"), minute).alias("slice")
     )
 
-    next_slice = F.lead("slice").over(Window.partitionBy("subscriber_key").orderBy("slice"))
-    handed_on = (
-        sliced.where("slice IS NOT NULL")
-        .groupBy("subscriber_key", "slice")
-        .agg(F.max(F.struct("event_ts", "event_id", "tower_key")).alias("last"))
-        .select("subscriber_key", "last.*", next_slice.alias("slice"))
-    )
-    return sliced.unionByName(handed_on.where("slice IS NOT NULL"))
+
+def _move(timeline: WindowSpec) -> list[Column]:
+    """The two towers between which an event has moved since the one before; nulls if it hasn't."""
+    micros, came_from = F.unix_micros("event_ts"), F.lag("tower_key").over(timeline)
+    in_time = micros - F.lag(micros).over(timeline) <= MAX_MOVE_SECONDS * 1_000_000
+    moved = in_time & (came_from != F.col("tower_key"))
+    ends = {"tower_a": F.least, "tower_b": F.greatest}
+    return [F.when(moved, pick("tower_key", came_from)).alias(end) for end, pick in ends.items()]
 
 
 def tower_moves(facts: DataFrame, busy_above: int = BUSY_SUBSCRIBER_EVENTS) -> DataFrame:
     """Count moves between each pair of towers, in either direction.
 
     A move is two consecutive events of a subscriber, on different towers and at most an hour apart.
+    One pass counts the moves within slices and notes each slice's first and last event, from which
+    the moves between slices follow.
     """
-    timeline = Window.partitionBy("subscriber_key", "slice").orderBy("event_ts", "event_id")
-    micros = F.unix_micros("event_ts")
-    steps = _sliced_timelines(facts, busy_above).select(
-        "tower_key",
-        F.lag("tower_key").over(timeline).alias("came_from"),
-        (micros - F.lag(micros).over(timeline) <= MAX_MOVE_SECONDS * 1_000_000).alias("in_time"),
-    )
-    pairs = steps.where("in_time AND came_from != tower_key").groupBy(
-        F.least("tower_key", "came_from").alias("tower_a"),
-        F.greatest("tower_key", "came_from").alias("tower_b"),
-    )
-    return pairs.agg(F.count("*").alias("moves"))
+    in_slice = Window.partitionBy("subscriber_key", "slice").orderBy("event_ts", "event_id")
+    opens, closes = (step("event_ts").over(in_slice).isNull() for step in (F.lag, F.lead))
+    event = F.struct("subscriber_key", "slice", opens.alias("opens"), "event_ts", "tower_key")
+    edge = F.when(F.isnotnull("slice") & (opens | closes), event).alias("edge")
+    steps = _sliced_timelines(facts, busy_above).select(*_move(in_slice), edge)
+    counted = staged(steps.groupBy(*steps.columns).agg(F.count("*").alias("moves")), "moves")
+
+    along_edges = Window.partitionBy("subscriber_key").orderBy("slice", F.desc("opens"))
+    edges = counted.where("edge IS NOT NULL").select("edge.*")
+    between = edges.select(*_move(along_edges), F.col("opens").cast("long").alias("moves"))
+    totals = tally(["tower_a", "tower_b"], counted.drop("edge"), between)
+    return totals.where("tower_a IS NOT NULL AND moves > 0")
 
 
 def main_neighbors(moves: DataFrame, towers: DataFrame) -> DataFrame:

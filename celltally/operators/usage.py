@@ -4,7 +4,8 @@ These are the only steps of the dashboards and reports that touch the fact table
 is shown is derived from their far smaller results.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,13 +30,20 @@ _FIELDS = {"tower_key": TOWER_FIELDS, "subscriber_key": CUSTOMER_FIELDS}
 _ID_COLUMNS = {"tower_key": "cell_tower_id", "subscriber_key": "subscriber_id"}
 
 
+class Grouping(NamedTuple):
+    """The totals that a step needs: those of the selected facts by some columns."""
+
+    selection: Selection
+    columns: Sequence[str]
+
+    def totals(self, star: Star) -> DataFrame:
+        return usage_by(star, self.selection, *self.columns)
+
+
 def selected_facts(star: Star, selection: Selection) -> DataFrame:
     """The facts that meet the selection's dates and usage types."""
-    facts = selection.keep_period(star.facts, "event_ts")
-    if selection.is_dated and "run_start" in facts.columns:
-        # A warehouse's facts carry their folder's interval; bounding it too skips whole folders.
-        facts = selection.keep_period(facts, "run_start")
-    return selection.keep(facts, "event_type")
+    facts = star.facts_covering(selection.date_from, selection.date_to)
+    return selection.keep(selection.keep_period(facts, "event_ts"), "event_type")
 
 
 def selected_subscribers(star: Star, selection: Selection) -> DataFrame:
@@ -150,13 +158,25 @@ class Rollup:
     """The selected facts totalled at several grains in one scan, for a whole report to draw on.
 
     The totals are computed at once and checkpointed. Each method needs the grain that it names.
+    The same scan can also feed `extras`: totals by other columns under other selections of the
+    same dates.
     """
 
-    def __init__(self, star: Star, selection: Selection, *grains: Sequence[str]):
+    def __init__(
+        self,
+        star: Star,
+        selection: Selection,
+        *grains: Sequence[str],
+        extras: Mapping[str, Grouping] | None = None,
+    ):
         self.star = star
         self.selection = selection
+        self._extras = extras or {}
         keys = list(dict.fromkeys(key for grain in grains for key in grain))
-        totals = grouping_sets(usage_rows(star, selection, *keys), grains).agg(*measures.totals())
+        sets = [*grains, *map(self._columns_of, self._extras)]
+        rows = self._rows_for_all(keys) if extras else usage_rows(star, selection, *keys)
+        keys = list(dict.fromkeys(key for columns in sets for key in columns))
+        totals = grouping_sets(rows, sets).agg(*measures.totals())
         if BY_TOWER in grains:
             # A tower's rows, one for each of its subscribers, fold into one row with their number.
             outside_towers = F.when(F.isnull("tower_key"), F.col("subscriber_key"))
@@ -167,6 +187,25 @@ class Rollup:
             )
         self._totals = checkpointed(totals)
 
+    def _columns_of(self, extra: str) -> list[str]:
+        return [f"{extra}_{column}" for column in self._extras[extra].columns]
+
+    def _rows_for_all(self, keys: Sequence[str]) -> DataFrame:
+        """All facts of the dates. A grouping's columns are null outside its selection."""
+        own, columns = Grouping(self.selection, keys), {}
+        named = [(keys, own), *((self._columns_of(n), extra) for n, extra in self._extras.items())]
+        for names, (selection, originals) in named:
+            holds = selection.holds(*FIELD_COLUMNS)
+            columns |= {name: F.when(holds, F.col(old)) for name, old in zip(names, originals)}
+        needed = {name for _, (chosen, names) in named for name in (*names, *chosen.columns())}
+        return usage_rows(self.star, self.selection.only(), *needed).withColumns(columns)
+
+    def extra(self, name: str) -> DataFrame:
+        """The same as `usage_by` for one of the `extras`."""
+        columns = self._columns_of(name)
+        totals = self._totals.select(*columns, *measures.ADDITIVE_COLUMNS).dropna(subset=columns)
+        return totals.toDF(*self._extras[name].columns, *measures.ADDITIVE_COLUMNS)
+
     def towers(self) -> DataFrame:
         """From `BY_TOWER`, the same as `tower_usage`."""
         return self._totals.join(self.star.towers, "tower_key")

@@ -7,8 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from celltally import schemas
-from celltally.functions.frames import intervals_of
+from celltally.functions.frames import empty, intervals_of
 from celltally.operators import dimensions, keys, validation
+from celltally.operators.verdicts import DIMENSION_MISS
 from celltally.plans.load import LoadJob
 from celltally.session import concurrently
 from celltally.sources import files
@@ -59,6 +60,7 @@ def absorb_base(warehouse: Warehouse) -> None:
     borrowed = (table for table in tables if table.initial and table.location() == table.initial)
     copies = [partial(table.write, table.read()) for table in borrowed]
     concurrently(warehouse.spark, [warehouse.facts.absorb_history, *copies])
+    warehouse.release_base()
 
 
 def merge_dimension(warehouse: Warehouse, name: str, changes: DataFrame) -> DataFrame:
@@ -102,13 +104,15 @@ def retry_blocked(
 ) -> DataFrame:
     """Merge the feeds, then load the intervals of `lines` that a dimension miss no longer blocks.
 
-    Returns every interval that had unresolved lines, with their number before and after the merge.
+    Returns every interval that had unresolved lines, with their number before and after the merge,
+    and the `status` in which the retry leaves it. One that now resolves may still fail to load.
     """
     resolved = keys.resolve_keys(validation.check_lines(lines), warehouse.star())
     pending = checkpointed(keys.pending_lookups(resolved))
     concurrently(warehouse.spark, (partial(merge_feed, warehouse, *feed) for feed in feeds.items()))
 
     report = checkpointed(keys.repeat_lookups(pending, warehouse.star()))
+    loads = empty(warehouse.spark, "run_start timestamp, status string")
     if repaired := intervals_of(report.where("now_resolves")):
-        LoadJob(warehouse, lines=lines).run(repaired)
-    return report
+        loads = LoadJob(warehouse, lines=lines).run(repaired).select(*loads.columns)
+    return report.join(loads, "run_start", "left").fillna(DIMENSION_MISS, "status")

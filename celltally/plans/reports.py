@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from celltally.functions import clock
 from celltally.functions.frames import side_by_side
 from celltally.operators import compare, cross, customers, filters, network, runs, traffic, usage
-from celltally.operators.usage import BY_HOUR, BY_SUBSCRIBER, BY_TOWER, Rollup
+from celltally.operators.usage import BY_HOUR, BY_SUBSCRIBER, BY_TOWER, Grouping, Rollup
 from celltally.selection import CUSTOMER_FIELDS, EVERYTHING, Selection, require_choice
 from celltally.session import concurrently
+from celltally.sources.outputs import export_csv
 from celltally.sources.star import Star
 
 Sections = dict[str, DataFrame]
@@ -88,26 +89,34 @@ def _network_sections(rollup: Rollup, grain: str) -> Sections:
     }
 
 
+def _data_by_plan(selection: Selection) -> Grouping:
+    return Grouping(replace(selection.only(*CUSTOMER_FIELDS), event_type="data"), ["plan_type"])
+
+
 def plan_data(star: Star, selection: Selection = EVERYTHING) -> DataFrame:
     """Data use per plan over all selected subscribers. Only dates and customer fields apply."""
-    data_only = replace(selection.only(*CUSTOMER_FIELDS), event_type="data")
-    return customers.plan_data_of_all(
-        usage.selected_subscribers(star, selection), usage.usage_by(star, data_only, "plan_type")
-    )
+    subscribers = usage.selected_subscribers(star, selection)
+    return customers.plan_data_of_all(subscribers, _data_by_plan(selection).totals(star))
 
 
 def customer_report(star: Star, selection: Selection = EVERYTHING) -> Sections:
     """The customer report. Figures on the customer base follow only the customer fields."""
-    return _customer_sections(Rollup(star, selection, BY_SUBSCRIBER, BY_HOUR))
+    extras = _customer_extras(selection)
+    return _customer_sections(Rollup(star, selection, BY_SUBSCRIBER, BY_HOUR, extras=extras))
+
+
+def _customer_extras(selection: Selection) -> dict[str, Grouping]:
+    """Data use per plan needs totals of its own if the selection has fields that it ignores."""
+    return {} if selection == selection.only(*CUSTOMER_FIELDS) else {
+        "data": _data_by_plan(selection)
+    }
 
 
 def _customer_sections(rollup: Rollup) -> Sections:
     star, selection = rollup.star, rollup.selection
     subscribers, users = usage.selected_subscribers(star, selection), rollup.users()
-    if selection == selection.only(*CUSTOMER_FIELDS):
-        data_per_plan = customers.plan_data_of_all(subscribers, rollup.users(types=usage.DATA_ONLY))
-    else:
-        data_per_plan = plan_data(star, selection)
+    data = rollup.extra("data") if _customer_extras(selection) else rollup.users(usage.DATA_ONLY)
+    data_per_plan = customers.plan_data_of_all(subscribers, data)
     return {
         "headline": side_by_side(customers.base_size(subscribers), customers.usage_averages(users)),
         "plan_usage": customers.plan_usage(users),
@@ -122,19 +131,6 @@ def _prefixed(part: str, sections: Sections) -> Sections:
     return {f"{part}/{name}": rows for name, rows in sections.items()}
 
 
-def _both_reports(star: Star, selection: Selection, grain: str, role: str) -> Sections:
-    rollup = Rollup(star, selection, BY_TOWER, BY_HOUR, BY_SUBSCRIBER)
-    of_network = _prefixed(f"{role}/network", _network_sections(rollup, grain))
-    return of_network | _prefixed(f"{role}/customer", _customer_sections(rollup))
-
-
-def _exploration(star: Star, selection: Selection, choice: cross.CrossChoice) -> Sections:
-    return {
-        "filter_states": filters.value_states(star, selection),
-        "cross_analysis": cross.cross_analysis(star, choice, selection),
-    }
-
-
 def full_refresh(
     star: Star,
     selection: Selection = EVERYTHING,
@@ -145,14 +141,26 @@ def full_refresh(
     """Everything that one change of selection redraws: both reports, filter states, cross analysis.
 
     The reports' sections are named like `current/network/heatmap`. With a `pinned` selection, its
-    two reports and the `comparison` of headline figures come too.
+    two reports come too, with the `comparison` of headline figures and the `trend_overlay`. The
+    facts are read once for each of the two selections.
     """
     require_choice("grain", grain, clock.GRAIN_SECONDS)
     roles = {"current": selection} if pinned is None else {"pinned": pinned, "current": selection}
-    parts = [partial(_both_reports, star, chosen, grain, role) for role, chosen in roles.items()]
-    parts.append(partial(_exploration, star, selection, choice))
-    built = concurrently(star.facts.sparkSession, parts)
-    sections = {name: rows for part in built for name, rows in part.items()}
+    exploration = {"filters": filters.cube_for(selection), "cross": choice.grouping(selection)}
+
+    def build(role: str, chosen: Selection) -> tuple[Rollup, Sections]:
+        extras = _customer_extras(chosen) | (exploration if role == "current" else {})
+        rollup = Rollup(star, chosen, BY_TOWER, BY_HOUR, BY_SUBSCRIBER, extras=extras)
+        of_network = _prefixed(f"{role}/network", _network_sections(rollup, grain))
+        return rollup, of_network | _prefixed(f"{role}/customer", _customer_sections(rollup))
+
+    built = concurrently(
+        star.towers.sparkSession, (partial(build, *role) for role in roles.items())
+    )
+    sections = {name: rows for _, part in built for name, rows in part.items()}
+    current, _ = built[-1]
+    sections["filter_states"] = filters.value_states(star, selection, current.extra("filters"))
+    sections["cross_analysis"] = cross.cross_analysis(star, choice, totals=current.extra("cross"))
 
     if pinned is not None:
         headlines = (
@@ -160,9 +168,18 @@ def full_refresh(
             for role in roles
         )
         sections["comparison"] = compare.compare_figures(*headlines)
+        sections["trend_overlay"] = compare.compare_trend(*(rollup.hours() for rollup, _ in built))
     return sections
 
 
+def export_cross_analysis(
+    star: Star, choice: cross.CrossChoice, selection: Selection, path: str
+) -> DataFrame:
+    """Write a cross analysis as CSV and read it back. Without selected facts there is no file."""
+    table = cross.as_table(cross.cross_analysis(star, choice, selection))
+    return table if table.isEmpty() else export_csv(table, path)
+
+
 def executive_summary(star: Star, selection: Selection = EVERYTHING) -> DataFrame:
     """The headline figures in one row for export, with what was selected and when."""
     return compare.headline_figures(star, selection).select(

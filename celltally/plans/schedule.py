@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,26 +11,34 @@ from celltally import schemas
 from celltally.functions import clock
 from celltally.functions.frames import cached, intervals_of
 from celltally.intervals import Instant, checked_run_starts
-from celltally.operators import verdicts
+from celltally.operators import keys, verdicts
 from celltally.operators.dimensions import upsert
 from celltally.plans.load import load_intervals, screen_lines
+from celltally.session import concurrently
 from celltally.sources.scratch import checkpointed
 from celltally.sources.warehouse import Warehouse
 
-_FAILURES_NAMED = 10
-
 
 class QualityGateError(RuntimeError):
-    """An interval failed a data-quality check."""
+    """Intervals failed data-quality checks. `checks` holds all verdicts, passed or not."""
+
+    def __init__(self, failures: list[str], checks: DataFrame):
+        super().__init__(f"{len(failures)} failed checks: {'; '.join(failures)}")
+        self.checks = checks
 
 
 def record_runs(warehouse: Warehouse, runs: DataFrame) -> DataFrame:
-    """Upsert the counts of `runs` into the metrics table and return it with each `change_kind`."""
+    """Upsert the counts of `runs` into the metrics table and return it with each `change_kind`.
+
+    Only the days of those runs are rewritten. The result refers to `runs`, so those should be
+    checkpointed.
+    """
     table = warehouse.table(schemas.RUN_METRICS)
-    stored = table.read()
-    changes = runs.withColumn("load_ts", F.current_timestamp()).select(*stored.columns)
-    table.write(upsert(stored, changes, ["run_start"]))
-    return table.read_with_changes()
+    before = table.read()
+    changes = runs.withColumn("load_ts", F.current_timestamp()).select(*before.columns)
+    table.merge(changes, ["run_start"])
+    kinds = upsert(before, changes, ["run_start"]).select("run_start", "change_kind")
+    return table.read().join(kinds, "run_start")
 
 
 def record_passing_runs(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
@@ -37,11 +46,12 @@ def record_passing_runs(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
 
     This rebuilds lost or outdated metrics from the logs without repeating the loads.
     """
-    star = warehouse.star()
-    with cached(screen_lines(lines, star)) as resolved:
-        judged = verdicts.load_verdicts(resolved, star.facts, intervals_of(resolved))
-        figures = verdicts.expected_gate_figures(judged)
-        return record_runs(warehouse, figures.where(verdicts.passes_gate()))
+    with cached(screen_lines(lines, warehouse.star())) as resolved:
+        steps = [partial(intervals_of, resolved), warehouse.facts.ensure_indexed]
+        landed, _ = concurrently(warehouse.spark, steps)
+        stored = warehouse.facts.read_rivals(keys.claims(resolved), landed)
+        figures = verdicts.expected_gate_figures(verdicts.load_verdicts(resolved, stored, landed))
+        return record_runs(warehouse, checkpointed(figures.where(verdicts.passes_gate())))
 
 
 def _stored_figures(warehouse: Warehouse, run_starts: list[datetime]) -> DataFrame:
@@ -58,8 +68,8 @@ def enforce_gate(warehouse: Warehouse, run_starts: Iterable[Instant]) -> DataFra
     checks = checkpointed(verdicts.gate_checks(figures))
     text = F.format_string("%s %s=%s", clock.run_start_text("run_start"), "check_name", "observed")
     failures = checks.where("NOT passed").select(text.alias("text")).orderBy("text")
-    if named := [row.text for row in failures.take(_FAILURES_NAMED)]:
-        raise QualityGateError(f"{failures.count()} failed checks, first: {'; '.join(named)}")
+    if named := [row.text for row in failures.collect()]:
+        raise QualityGateError(named, checks)
     return checks
 
 

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from celltally.operators import forecast, service_areas, sketches, subscriber_models, usage
 from celltally.plans.summaries import DailySummaries
-from celltally.selection import EVERYTHING
 from celltally.sources.scratch import scratch_folder
 from celltally.sources.star import Star
 
@@ -40,8 +39,9 @@ def tower_service_areas(spark: SparkSession, folder: str) -> DataFrame:
 
 def hourly_traffic_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """A week of each region's hourly traffic, forecast from the three weeks before it."""
-    hours = usage.usage_by(Star.from_folder(spark, folder), EVERYTHING, "region", "hour_utc")
-    return forecast.forecast_hours(hours, "2024-02-02T00:00:00Z", "2024-02-23T00:00:00Z")
+    period = ("2024-02-02T00:00:00Z", "2024-02-23T00:00:00Z")
+    hours = forecast.regional_hours(Star.from_folder(spark, folder), *period)
+    return forecast.forecast_hours(hours, *period)
 
 
 def subscriber_usage_segments(spark: SparkSession, folder: str) -> DataFrame:

@@ -94,6 +94,13 @@ def cross_all_choices(spark: SparkSession, folder: str) -> DataFrame:
     return cross.all_choices(Star.from_folder(spark, folder))
 
 
+def cross_analysis_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the consumer plans' data use by city and region as CSV, and read the file back."""
+    selection = replace(presets.REPORTING_PERIOD, plan=("prepaid", "postpaid"))
+    choice, path = CrossChoice("city", "region", "data_mb"), scratch_folder(spark, "cross-analysis")
+    return reports.export_cross_analysis(Star.from_folder(spark, folder), choice, selection, path)
+
+
 def drill_geography(spark: SparkSession, folder: str) -> DataFrame:
     """From regions into the towers of the busiest one."""
     return cross.drill(Star.from_folder(spark, folder), "geography", "events")
@@ -137,4 +144,13 @@ def kpi_alert_checks(spark: SparkSession, folder: str) -> DataFrame:
 def saved_selection_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """The network headline figures of every bookmarked selection."""
     selections = read_table(spark, folder, SAVED_SELECTIONS)
-    return bookmarks.saved_selection_kpis(Star.from_folder(spark, folder), selections)
+    return bookmarks.SavedSelections(Star.from_folder(spark, folder), selections).network_kpis()
+
+
+def selection_kpi_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every alert rule held against the headline figures of every bookmarked selection."""
+    selections = read_table(spark, folder, SAVED_SELECTIONS)
+    saved = bookmarks.SavedSelections(Star.from_folder(spark, folder), selections)
+    rules = read_table(spark, folder, ALERT_RULES)
+    checks = alerts.evaluate_rules(saved.headline_figures(), rules, "selection_id")
+    return checks.select("selection_id", "rule_id", "observed", "triggered")

@@ -195,7 +195,8 @@ a AS ({_compared(within("2024-02-12", "2024-02-18"), "region = 'North'")}),
 b AS ({_compared(within("2024-02-19", "2024-02-25"), CORE_REGIONS)})
 SELECT metric, a.figure AS value_a, b.figure AS value_b,
     coalesce(100 * (value_b - value_a) / nullif(value_a, 0), if(value_b = 0, 0, 100)) AS delta_pct,
-    if(abs(delta_pct) <= 0.05, 'flat', if(delta_pct > 0, 'up', 'down')) AS direction
+    if(2000 * abs(round(100 * value_b) - round(100 * value_a)) <= round(100 * value_a), 'flat',
+        if(delta_pct > 0, 'up', 'down')) AS direction
 FROM a JOIN b USING (metric)"""
 
 COMPARE_TRAFFIC_TREND = f"""
@@ -247,3 +248,30 @@ figures AS (
 SELECT selection_id, coalesce(events, 0) AS total_events, data_gb, voice_minutes, sms_messages,
     coalesce(sites, 0) AS active_towers, coalesce(users, 0) AS subscribers_with_traffic
 FROM saved_selections LEFT JOIN figures USING (selection_id)"""
+
+SELECTION_KPI_ALERTS = f"""
+WITH {STAR},
+kpis AS ({SAVED_SELECTION_KPIS}),
+headlines AS (
+    SELECT selection_id, MAP {{
+        'total_events': total_events::DOUBLE, 'data_gb': data_gb, 'voice_minutes': voice_minutes,
+        'sms_messages': sms_messages, 'active_towers': active_towers,
+        'active_subscribers': (
+            SELECT count(*) FROM dim_subscriber WHERE is_active AND {_listed("plans", "plan_type")}
+                AND {_listed("cities", "city")} AND {_listed("subscribers", "subscriber_id")}),
+        'quarantine_rate_pct': (
+            SELECT arg_max(quarantine_rate_pct, run_start) FROM runs WHERE event_date
+                BETWEEN coalesce(date_from, event_date) AND coalesce(date_to, event_date))
+    }} AS figures
+    FROM saved_selections JOIN kpis USING (selection_id)
+)
+SELECT selection_id, rule_id, coalesce(figures[metric], 0) AS observed,
+    if(comparator = '>', observed > threshold, observed < threshold) AS triggered
+FROM headlines, alert_rules"""
+
+CROSS_ANALYSIS_EXPORT = f"""
+WITH {STAR}
+SELECT row_number() OVER (ORDER BY rank_no, metric_value DESC, series_value)::INT AS row_no,
+    * EXCLUDE (rank_no)
+FROM ({_cross("city", "region", "data_mb", f"{PERIOD} AND plan_type IN ('prepaid', 'postpaid')")})
+"""

@@ -16,34 +16,39 @@ from celltally.queries.common_sql import (
 )
 
 
-def _load(scope: str) -> str:
-    """The `verdicts` on the intervals in `scope`, and the facts `after` their load."""
-    return f"""{RESOLVED_LINES}, {STAR}, {SCHEDULE},
-batch AS (SELECT * FROM resolved WHERE {scope}),
-clashes AS (
+def _pass(facts: str, suffix: str = "") -> str:
+    """The `verdicts` on the lines of `batch`, and the `facts` `after` their load."""
+    return f"""
+clashes{suffix} AS (
     SELECT run_start FROM batch WHERE is_valid
     QUALIFY count(*) OVER (PARTITION BY lower(event_id)) > 1
     UNION
-    SELECT batch.run_start FROM batch JOIN facts ON lower(batch.event_id) = lower(facts.event_id)
-    WHERE is_valid AND batch.run_start != facts.run_start
+    SELECT batch.run_start FROM batch JOIN {facts} f ON lower(batch.event_id) = lower(f.event_id)
+    WHERE is_valid AND batch.run_start != f.run_start
 ),
-verdicts AS (
+verdicts{suffix} AS (
     SELECT run_start, count(*) AS lines, count(*) FILTER (has_text) AS texts,
         count(*) FILTER (is_valid) AS good, count(*) FILTER (NOT is_valid) AS bad,
         CASE WHEN bool_or(unresolved) THEN 'dimension_miss'
-             WHEN run_start IN (FROM clashes) THEN 'duplicate_id'
+             WHEN run_start IN (FROM clashes{suffix}) THEN 'duplicate_id'
              ELSE 'loaded' END AS status
     FROM batch GROUP BY run_start
 ),
-loaded AS (SELECT run_start FROM verdicts WHERE status = 'loaded'),
-after AS (
-    SELECT run_start, {FACT_ROW} FROM facts ANTI JOIN loaded USING (run_start)
+loaded{suffix} AS (SELECT run_start FROM verdicts{suffix} WHERE status = 'loaded'),
+after{suffix} AS (
+    SELECT run_start, {FACT_ROW} FROM {facts} ANTI JOIN loaded{suffix} USING (run_start)
     UNION ALL
-    SELECT run_start, {FACT_ROW} FROM batch SEMI JOIN loaded USING (run_start) WHERE is_valid
+    SELECT run_start, {FACT_ROW} FROM batch SEMI JOIN loaded{suffix} USING (run_start)
+    WHERE is_valid
 )"""
 
 
-_LOAD_OF_ALL = _load("true")
+def _load(scope: str) -> str:
+    return f"""{RESOLVED_LINES}, {STAR}, {SCHEDULE},
+batch AS (SELECT * FROM resolved WHERE {scope}),{_pass("facts")}"""
+
+
+LOAD_OF_ALL = _load("true")
 _LOAD_OF_SCHEDULE = _load("run_start IN (FROM schedule)")
 
 RAW_LOG_LANDING = f"""
@@ -79,7 +84,7 @@ SELECT run_start, count(*) AS raw_rows, count(*) FILTER (moved) AS moved_in,
 FROM checked GROUP BY run_start"""
 
 USAGE_INTERVAL_LOAD = f"""
-WITH {_LOAD_OF_ALL}
+WITH {LOAD_OF_ALL}
 SELECT run_start, lines AS raw_rows, good AS valid_rows, bad AS quarantine_rows,
     bad / lines AS quarantine_rate, status,
     (SELECT count(*) FROM facts WHERE facts.run_start = verdicts.run_start AND status = 'loaded')
@@ -105,14 +110,35 @@ SELECT run_start,
 FROM figures"""
 
 USAGE_LOAD_RESTART = f"""
-WITH {_LOAD_OF_ALL}
+WITH {LOAD_OF_ALL},{_pass("after", "_rerun")},
+deleted AS (
+    SELECT run_start, count(*) AS n FROM after SEMI JOIN loaded_rerun USING (run_start) GROUP BY 1
+)
 SELECT run_start, count(event_id) AS fact_rows, count(DISTINCT event_id) AS distinct_ids,
-    {BYTES}::BIGINT AS total_bytes,
-    count(event_id) FILTER (status = 'loaded') AS rerun_deleted, rerun_deleted AS rerun_inserted
-FROM after FULL JOIN verdicts USING (run_start) GROUP BY run_start"""
+    {BYTES}::BIGINT AS total_bytes, coalesce(max(n), 0) AS rerun_deleted,
+    count(event_id) FILTER (status = 'loaded') AS rerun_inserted
+FROM after_rerun FULL JOIN verdicts_rerun USING (run_start) LEFT JOIN deleted USING (run_start)
+GROUP BY run_start"""
+
+DUPLICATE_ID_REPAIR = f"""
+WITH {LOAD_OF_ALL},
+blocked AS (FROM verdicts WHERE status = 'duplicate_id'),
+kept AS (
+    SELECT min(run_start) AS run_start FROM batch SEMI JOIN blocked USING (run_start)
+    WHERE is_valid AND NOT EXISTS (
+        FROM after
+        WHERE after.event_id = lower(batch.event_id) AND after.run_start != batch.run_start
+    )
+    GROUP BY lower(event_id)
+)
+SELECT run_start, good AS valid_rows,
+    good - (SELECT count(*) FROM kept WHERE kept.run_start = blocked.run_start) AS set_aside_rows,
+    (SELECT count(*) FROM after WHERE after.run_start = blocked.run_start) AS deleted_fact_rows,
+    (SELECT count(*) FROM kept WHERE kept.run_start = blocked.run_start) AS inserted_fact_rows
+FROM blocked"""
 
 INTERVAL_METRICS_UPSERT = f"""
-WITH {_LOAD_OF_ALL},
+WITH {LOAD_OF_ALL},
 passing AS (SELECT * FROM verdicts WHERE status = 'loaded' AND good > 0 AND bad * 20 < texts)
 SELECT run_start, texts AS raw_rows, bad AS quarantine_rows, bad / texts AS quarantine_rate,
     good AS fact_rows,
@@ -123,7 +149,7 @@ SELECT run_start, raw_rows, quarantine_rows, quarantine_rate, fact_rows, 'kept'
 FROM runs ANTI JOIN passing USING (run_start)"""
 
 RAW_LOGS_TO_DAILY_KPIS = f"""
-WITH {_LOAD_OF_ALL}
+WITH {LOAD_OF_ALL}
 SELECT event_ts::DATE AS event_date, region, count(*) AS event_count, {VOLUMES_GB},
     {TOWERS} AS active_towers, {SUBSCRIBERS} AS unique_subscribers
 FROM after JOIN dim_tower USING (tower_key) GROUP BY 1, 2"""

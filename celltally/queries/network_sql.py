@@ -142,5 +142,6 @@ GROUP BY cell_tower_id, region QUALIFY rank_no <= 25"""
 
 QUARANTINE_RATE_TREND = f"""
 WITH {STAR}
-SELECT run_start AS interval_start, raw_rows, fact_rows, quarantine_rows, quarantine_rate_pct
+SELECT run_start AS interval_start, raw_rows::INT AS raw_rows, fact_rows::INT AS fact_rows,
+    quarantine_rows::INT AS quarantine_rows, quarantine_rate_pct
 FROM runs WHERE {PERIOD}"""

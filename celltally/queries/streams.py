@@ -1,7 +1,11 @@
 """Run each stream over the given tables until it has caught up, and return what it stored."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from celltally.functions.frames import intervals_of
+from celltally.operators.verdicts import LOADED
+from celltally.plans.load import LoadJob
 from celltally.schemas import ALERT_RULES, FACTS, LOG_LINES, TOWERS
 from celltally.sources.scratch import scratch_folder
 from celltally.sources.tables import read_table, stream_table
@@ -53,3 +57,15 @@ def stream_kpi_alerts(spark: SparkSession, folder: str) -> DataFrame:
     rules = read_table(spark, folder, ALERT_RULES)
     watch.start(stream_table(spark, folder, FACTS), rules).awaitTermination()
     return watch.alerts.read()
+
+
+def stream_warehouse_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly traffic that follows a warehouse through a load and a reload of its intervals."""
+    warehouse, lines = Warehouse.scratch(spark, folder), read_table(spark, folder, LOG_LINES)
+    traffic = figures.HourlyTraffic(spark, scratch_folder(spark, "hourly-traffic"))
+    traffic.follow(warehouse).awaitTermination()
+    report = LoadJob(warehouse, lines=lines).run(intervals_of(lines))
+    traffic.follow(warehouse).awaitTermination()
+    LoadJob(warehouse, lines=lines).run(intervals_of(report.where(F.col("status") == LOADED)))
+    traffic.follow(warehouse).awaitTermination()
+    return traffic.read()

@@ -15,6 +15,7 @@ from celltally.queries.common_sql import (
     VOLUMES_GB,
     VOLUMES_MB,
 )
+from celltally.queries.loading_sql import LOAD_OF_ALL
 
 STREAM_USAGE_INGEST = f"""
 WITH {RESOLVED_LINES}
@@ -64,3 +65,10 @@ checks AS (
 )
 SELECT rule_id, run_start, observed FROM checks
 QUALIFY holds AND (lag(holds) OVER (PARTITION BY rule_id ORDER BY run_start)) IS NOT TRUE"""
+
+STREAM_WAREHOUSE_TRAFFIC = f"""
+WITH {LOAD_OF_ALL}
+SELECT date_trunc('hour', event_ts) AS hour_utc, region, event_type, count(*) AS event_count,
+    {BYTES}::BIGINT AS total_bytes, {SECONDS}::BIGINT AS voice_seconds, {MESSAGES} AS sms_messages,
+    {TOWERS} AS active_towers
+FROM after JOIN dim_tower USING (tower_key) GROUP BY 1, 2, 3"""

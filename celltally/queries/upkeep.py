@@ -56,4 +56,4 @@ def blocked_interval_retry(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh the dimensions from their feeds, and retry the intervals that missed a key."""
     feeds = {name: read_table(spark, folder, name) for name in maintenance.FED_DIMENSIONS}
     lines = read_table(spark, folder, schemas.LOG_LINES)
-    return maintenance.retry_blocked(Warehouse.scratch(spark, folder), lines, feeds)
+    return maintenance.retry_blocked(Warehouse.scratch(spark, folder), lines, feeds).drop("status")

@@ -85,6 +85,10 @@ class Selection:
     def restricts(self, *fields: str) -> bool:
         return any(self.values(field) for field in fields)
 
+    def columns(self) -> list[str]:
+        """The columns of the fields that are restricted."""
+        return [column for field, column in FIELD_COLUMNS.items() if self.values(field)]
+
     def without(self, *fields: str) -> Selection:
         """This selection with `fields` cleared."""
         return replace(self, **dict.fromkeys(fields, ()))
@@ -107,11 +111,8 @@ class Selection:
 
     def keep_period(self, rows: DataFrame, timestamp: str) -> DataFrame:
         """The rows within the dates, as plain comparisons that reach the file scan."""
-        if self.date_from is not None:
-            rows = rows.where(F.col(timestamp) >= clock.midnight(self.date_from))
-        if self.date_to is not None:
-            rows = rows.where(F.col(timestamp) < clock.midnight(self.date_to, days_later=1))
-        return rows
+        within = clock.within_days(timestamp, self.date_from, self.date_to)
+        return rows.where(within) if self.is_dated else rows
 
     def describe(self) -> str:
         """One line for people, as printed on exports."""

@@ -1,6 +1,8 @@
 """The stored fact table."""
 
-from datetime import datetime
+import json
+import uuid
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +10,8 @@ from pyspark.sql import functions as F
 from celltally import schemas
 from celltally.functions import clock
 from celltally.sources import files
-from celltally.sources.interval_folders import IntervalFolders, RunStarts, intervals_with_files
+from celltally.sources.event_ids import EventIdIndex
+from celltally.sources.interval_folders import IntervalFolders, RunStarts, Sizes
 
 
 class FactTable(IntervalFolders):
@@ -17,6 +20,8 @@ class FactTable(IntervalFolders):
     An existing fact table can be adopted as read-only `history` instead of being copied. It
     supplies the intervals that have no folder here; an interval's folder, even an empty one,
     supersedes it. Facts written without a `load_ts` are stamped with the time of writing.
+
+    Beside the folders lie an index of the event ids, and a notice of each change for streams.
     """
 
     file_format = "parquet"
@@ -25,29 +30,79 @@ class FactTable(IntervalFolders):
     def __init__(self, spark: SparkSession, path: str, history: str | None = None):
         super().__init__(spark, path)
         self.history = history if history and files.exists(spark, history) else None
+        self.ids = EventIdIndex(spark, f"{path}_ids")
+        self._notices = f"{path}_changes"
 
     def read(self, run_starts: RunStarts | None = None) -> DataFrame:
+        if run_starts is None:
+            return self.read_days()
         loaded = self.read_loaded(run_starts)
         if self.history is None:
             return loaded
-        inherited = self._inherited(superseded=intervals_with_files(loaded, run_starts))
-        if run_starts is not None:
-            inherited = inherited.where(clock.within_intervals("event_ts", run_starts))
-        return loaded.unionByName(inherited)
+        inherited = set(run_starts).difference(self._with_folder(self._day_folders_of(run_starts)))
+        return loaded.unionByName(
+            self._history().where(clock.within_intervals("event_ts", inherited))
+        )
+
+    def read_days(self, first: date | None = None, last: date | None = None) -> DataFrame:
+        """The facts of the UTC days from `first` to `last`. No other day's folders are listed."""
+        days = self._day_folders(first, last)
+        loaded = self._read_folders(days)
+        if self.history is None:
+            return loaded
+        return loaded.unionByName(
+            self._inherited(days).where(clock.within_days("event_ts", first, last))
+        )
 
     def read_loaded(self, run_starts: RunStarts | None = None) -> DataFrame:
         """Only the intervals that have a folder here, without any history."""
         return super().read(run_starts)
 
+    def read_rivals(self, claims: DataFrame, run_starts: RunStarts) -> DataFrame:
+        """The facts of `run_starts`, and of every interval that may hold an id of `claims`.
+
+        That is all that a load of those intervals has to know about the stored facts.
+        """
+        self.ensure_indexed()
+        return self.read({*run_starts, *self.ids.other_intervals(claims)})
+
+    def ensure_indexed(self) -> None:
+        """Build the id index if there is none, which reads the ids of all facts this once."""
+        if not self.ids.exists():
+            self.ids.rebuild(self.read())
+
+    def changes(self) -> DataFrame:
+        """A stream of the `run_start` of each interval that has been replaced or emptied.
+
+        It opens with a null, which stands for the facts that were there before.
+        """
+        opening = f"{self._notices}/opening.json"
+        if not files.exists(self.spark, opening):
+            files.create_text(self.spark, opening, "{}")
+        reader = self.spark.readStream.schema("run_start timestamp")
+        return reader.options(**files.STREAM_OPTIONS).json(self._notices)
+
+    def replace_counted(self, rows: DataFrame, sizes: Sizes) -> None:
+        if not sizes:
+            return
+        self.ids.add(rows.where(clock.within_intervals("run_start", sizes)))
+        super().replace_counted(rows, sizes)
+        notice = "\n".join(json.dumps({"run_start": start.isoformat()}) for start in sizes)
+        files.create_text(self.spark, f"{self._notices}/{uuid.uuid4().hex}.json", notice)
+
     def absorb_history(self) -> None:
         """Copy what is left of the history into interval folders; it isn't needed afterwards."""
         if self.history is not None:
-            self.replace(self._inherited(superseded=self.intervals()))
+            self.replace(self._inherited(self._day_folders()))
 
-    def _inherited(self, superseded: RunStarts) -> DataFrame:
+    def _history(self) -> DataFrame:
         facts = self.spark.read.schema(self.schema).parquet(self.history)
-        current = facts.where(~clock.within_intervals("event_ts", superseded))
-        return current.select(clock.interval_start("event_ts").alias("run_start"), "*")
+        return facts.select(clock.interval_start("event_ts").alias("run_start"), "*")
+
+    def _inherited(self, day_folders: list[str]) -> DataFrame:
+        return self._history().where(
+            ~clock.within_intervals("event_ts", self._with_folder(day_folders))
+        )
 
     def _as_stored(self, rows: DataFrame) -> DataFrame:
         load_ts = F.col("load_ts") if "load_ts" in rows.columns else F.current_timestamp()

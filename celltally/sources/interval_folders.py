@@ -4,7 +4,7 @@ import math
 import posixpath
 import re
 from collections.abc import Collection, Mapping
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 from itertools import accumulate, groupby
 
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from celltally.functions import clock
-from celltally.functions.frames import empty, literal_frame, rows_per_interval
+from celltally.functions.frames import counts_per_interval, empty, literal_frame
 from celltally.functions.sizes import estimated_bytes
 from celltally.intervals import checked_run_starts
 from celltally.session import concurrently
@@ -27,19 +27,12 @@ _FOLDER_START = (
     " AS run_start"
 )
 _FOLDER_FORMAT = "date=%Y-%m-%d/hour=%H/minute=%M"
-_FILE_IN_FOLDER = re.compile(r"/date=([0-9-]{10})/hour=([0-9]{2})/minute=([0-5]0)/[^/]+$")
+_FOLDER_PATH = re.compile(r"^.*/date=([0-9-]{10})/hour=([0-9]{2})/minute=([0-5]0)(?:/[^/]+)?$")
 
 
-def intervals_with_files(scan: DataFrame, among: RunStarts | None) -> list[datetime]:
-    """The intervals whose folders hold the files that were listed for `scan`."""
-    folders = {match.groups() for match in map(_FILE_IN_FOLDER.search, scan.inputFiles()) if match}
-    found = checked_run_starts("{}T{}:{}:00Z".format(*folder) for folder in folders)
-    return found if among is None else sorted(set(among).intersection(found))
-
-
-def run_start_of_file() -> Column:
-    """The interval that the path of a row's file names."""
-    text = F.regexp_replace("_metadata.file_path", f"^.*{_FILE_IN_FOLDER.pattern}", "$1T$2:$3:00Z")
+def run_start_of_file(path: str) -> Column:
+    """The interval that the file path in the column `path` names."""
+    text = F.regexp_replace(path, _FOLDER_PATH.pattern, "$1T$2:$3:00Z")
     return text.cast("timestamp").alias("run_start")
 
 
@@ -77,7 +70,9 @@ class IntervalFolders:
 
     def intervals(self, among: RunStarts | None = None) -> list[datetime]:
         """The intervals that have a file, from the listing alone."""
-        return intervals_with_files(self._scan(among), among)
+        days = self._day_folders() if among is None else self._day_folders_of(among)
+        found = self._listed(days, "hour=*/minute=*/[^_.]*")
+        return found if among is None else sorted(set(among).intersection(found))
 
     def read(self, run_starts: RunStarts | None = None) -> DataFrame:
         """The rows of the given intervals, or of all. No other interval's files are opened."""
@@ -85,7 +80,7 @@ class IntervalFolders:
 
     def read_with_folders(self, run_starts: RunStarts | None = None) -> DataFrame:
         """Like `read`, keeping the `date`, `hour` and `minute` texts of each row's folder."""
-        rows = self._scan(run_starts).selectExpr(_FOLDER_START, "*")
+        rows = self._scan(self._roots(run_starts))
         if run_starts is None:
             return rows
         return rows.where(clock.within_intervals("run_start", run_starts))
@@ -95,7 +90,7 @@ class IntervalFolders:
 
         `rows` are counted before they are written, so costly ones should be cached.
         """
-        self.replace_counted(rows, dict.fromkeys(run_starts, 0) | rows_per_interval(rows))
+        self.replace_counted(rows, dict.fromkeys(run_starts, 0) | counts_per_interval(rows))
 
     def replace_counted(self, rows: DataFrame, sizes: Sizes) -> None:
         """Replace the intervals in `sizes`, which says how many of `rows` each of them has.
@@ -123,24 +118,48 @@ class IntervalFolders:
         """Those of the intervals that may hold rows."""
         return self.intervals(among=run_starts)
 
-    def _scan(self, run_starts: RunStarts | None) -> DataFrame:
+    def _day_folders(self, first: date | None = None, last: date | None = None) -> list[str]:
+        """The folders of the stored days from `first` to `last`."""
+        lowest, highest = f"date={first or date.min}", f"date={last or date.max}"
+        names = files.child_names(self.spark, self.path)
+        return [f"{self.path}/{name}" for name in names if lowest <= name <= highest]
+
+    def _day_folders_of(self, run_starts: RunStarts) -> list[str]:
+        return sorted({f"{self.path}/date={start.date()}" for start in run_starts})
+
+    def _with_folder(self, day_folders: list[str]) -> list[datetime]:
+        """The intervals that have a folder on these days. Their files aren't listed."""
+        return self._listed(day_folders, "hour=*/minute=*")
+
+    def _listed(self, day_folders: list[str], pattern: str) -> list[datetime]:
+        def on_day(folder: str) -> set[str]:
+            matches = map(_FOLDER_PATH.match, files.matching(self.spark, folder, pattern))
+            return {"{}T{}:{}:00Z".format(*match.groups()) for match in matches if match}
+
+        days = concurrently(self.spark, (partial(on_day, folder) for folder in day_folders))
+        return checked_run_starts(start for day in days for start in day)
+
+    def _read_folders(self, roots: list[str]) -> DataFrame:
+        return self._scan(roots).drop("date", "hour", "minute")
+
+    def _scan(self, roots: list[str]) -> DataFrame:
         schema = f"{self.schema}, {_FOLDER_SCHEMA}"
-        roots = [root for root in self._roots(run_starts) if files.exists(self.spark, root)]
         if roots:
             reader = self.spark.read.format(self.file_format).schema(schema)
             rows = reader.options(basePath=self.path, **self.options).load(roots)
             # In folders without files, Spark would take the folder columns for columns of the data.
             if estimated_bytes(rows) > 0:
-                return rows
-        return empty(self.spark, schema)
+                return rows.selectExpr(_FOLDER_START, "*")
+        return empty(self.spark, f"run_start timestamp, {schema}")
 
     def _roots(self, run_starts: RunStarts | None) -> list[str]:
         """The folders to list: for each day, the deepest one that holds its wanted intervals."""
-        if run_starts is None:
-            return [self.path]
-        days = groupby(sorted(run_starts), datetime.date)
-        folders = ([start.strftime(_FOLDER_FORMAT) for start in day] for _, day in days)
-        return [f"{self.path}/{posixpath.commonpath(names)}" for names in folders]
+        roots = [self.path]
+        if run_starts is not None:
+            days = groupby(sorted(run_starts), datetime.date)
+            folders = ([start.strftime(_FOLDER_FORMAT) for start in day] for _, day in days)
+            roots = [f"{self.path}/{posixpath.commonpath(names)}" for names in folders]
+        return [root for root in roots if files.exists(self.spark, root)]
 
     def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
         return rows.write.format(self.file_format).mode(mode).options(**self.options)

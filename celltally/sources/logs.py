@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from celltally.functions import clock
-from celltally.functions.sizes import MEBIBYTE, bytes_per_core, leaves_cores_idle
+from celltally.functions.sizes import leaves_cores_idle
 from celltally.intervals import from_epoch
 from celltally.sources import files
 from celltally.sources.interval_folders import IntervalFolders, RunStarts, run_start_of_file
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _MARKED_LINES_PER_FILE = 1000
-_LARGE_GZIP_BYTES = 128 * MEBIBYTE
+# A file is worth dealing out once it is this many times a core's share of the input.
+_LARGE_FILE_SHARES = 1.5
+_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
@@ -47,21 +49,28 @@ class RawLogs(IntervalFolders):
         lines = self.read(run_starts)
         if leaves_cores_idle(lines):
             return lines
-        is_large = F.col("_metadata.file_size") > min(bytes_per_core(lines) // 8, _LARGE_GZIP_BYTES)
+        listing = self.spark.read.load(
+            self._roots(run_starts), "binaryFile", recursiveFileLookup=True
+        )
+        listing = listing.select(run_start_of_file("path"), "length")
+        if run_starts is not None:
+            listing = listing.where(clock.within_intervals("run_start", run_starts))
+        total, largest = listing.agg(F.sum("length"), F.max("length")).fillna(0).first()
+        limit = _LARGE_FILE_SHARES * total / self.spark.sparkContext.defaultParallelism
+        if largest <= limit:
+            return lines
+        is_large = F.col("_metadata.file_size") > int(limit)
         large = lines.where(is_large).withColumn("line_no", F.monotonically_increasing_id())
         return lines.where(~is_large).union(large.repartition("line_no").drop("line_no"))
 
-    def read_stream(self) -> DataFrame:
-        """The lines of all present and future files, as a stream.
-
-        It may start before the first file has landed, when there are no folder columns to discover.
-        """
+    def arrivals(self) -> DataFrame:
+        """A stream with the `run_start` of every present and future file. No file is opened."""
         files.make_folder(self.spark, self.path)
-        reader = self.spark.readStream.format(self.file_format).schema(self.schema)
-        lines = reader.load(
-            self.path, recursiveFileLookup=True, **self.options, **files.STREAM_OPTIONS
+        reader = self.spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA)
+        listing = reader.load(
+            self.path, recursiveFileLookup=True, ignoreMissingFiles=True, **files.STREAM_OPTIONS
         )
-        return lines.select(run_start_of_file(), "raw_record")
+        return listing.select(run_start_of_file("path"))
 
     def _append_marked(self, lines: DataFrame) -> None:
         """Land lines that start with a byte order mark, which readers drop at the start of a file.
@@ -103,3 +112,10 @@ class FlaggedEvents(IntervalFolders):
         "event_id string, subscriber_id string, cell_tower_id string, event_ts timestamp, "
         "missing_dimensions array<string>, raw_record string"
     )
+
+
+class SetAsideLines(IntervalFolders):
+    """Valid lines that a repair left out because their event id belongs to another line or fact."""
+
+    file_format = "parquet"
+    schema = "event_id string, raw_record string"

@@ -51,10 +51,10 @@ def as_documents(sections: Mapping[str, DataFrame]) -> DataFrame:
 def export_csv(rows: DataFrame, path: str) -> DataFrame:
     """Write `rows` as CSV to the new folder `path`, and read the files back.
 
-    Every cell is quoted, nulls are empty cells, and ranked rows are written in rank order. An empty
+    Every cell is quoted, nulls are empty cells, and numbered rows are written in order. An empty
     cell reads back as empty text in a text column and as null in any other.
     """
-    ordered = rows.orderBy("rank_no") if "rank_no" in rows.columns else rows
+    ordered = rows.orderBy(rows.columns[0]) if rows.columns[0] in ("rank_no", "row_no") else rows
     ordered.write.options(quoteAll=True, **_CSV_DIALECT).csv(path)
     reader = rows.sparkSession.read.schema(rows.schema)
     return reader.options(multiLine=True, mode="FAILFAST", **_CSV_DIALECT).csv(path).fillna("")

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cached_property, partial
+from datetime import date
+from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,11 +18,17 @@ class Star:
     """The fact table, its three dimensions and the run metrics, each opened on first use.
 
     `read` maps a table name to a DataFrame, so the tables can live anywhere: `Star(spark.table)`
-    uses the catalog, and a function around `spark.read.jdbc` uses a database.
+    uses the catalog, and a function around `spark.read.jdbc` uses a database. `read_days` may offer
+    a cheaper way to open the facts from one date to another than opening all of them.
     """
 
-    def __init__(self, read: Callable[[str], DataFrame]):
+    def __init__(
+        self,
+        read: Callable[[str], DataFrame],
+        read_days: Callable[[date | None, date | None], DataFrame] | None = None,
+    ):
         self._read = read
+        self._read_days = read_days and cache(read_days)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Star:
@@ -32,6 +39,10 @@ class Star:
     def facts(self) -> DataFrame:
         return self._read(schemas.FACTS)
 
+    def facts_covering(self, first: date | None, last: date | None) -> DataFrame:
+        """At least the facts of the UTC days from `first` to `last`."""
+        return self._read_days(first, last) if self._read_days else self.facts
+
     @cached_property
     def subscribers(self) -> DataFrame:
         return self._read(schemas.SUBSCRIBERS)

@@ -1,10 +1,15 @@
-"""Parquet tables that are read, followed or rewritten whole."""
+"""Parquet tables that are read, followed, rewritten whole or rewritten by the day."""
 
+import json
 import re
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from celltally.functions.frames import empty
+from celltally.functions import clock
+from celltally.functions.frames import cached, empty
 from celltally.schemas import SCHEMAS
 from celltally.sources import files
 
@@ -25,6 +30,40 @@ def stream_table(spark: SparkSession, folder: str, name: str, **options: object)
     return reader.parquet(f"{folder}/{{{name}.parquet}}")
 
 
+class Versions:
+    """Numbered folders below `path`, of which the last finished one counts."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def current(self) -> str | None:
+        folders = map(self._folder, range(self._last_begun(), 0, -1))
+        return next((f for f in folders if files.exists(self.spark, f"{f}/_SUCCESS")), None)
+
+    @contextmanager
+    def adding(self) -> Iterator[str]:
+        """The path of a new folder, which becomes current if the block ends without an error."""
+        number = self._last_begun() + 1
+        yield self._folder(number)
+        files.overwrite(self.spark, f"{self._folder(number)}/_SUCCESS", b"")
+        files.overwrite(self.spark, f"{self.path}/_recent", str(number).encode())
+
+    def _folder(self, number: int) -> str:
+        return f"{self.path}/v{number:09d}"
+
+    def _last_begun(self) -> int:
+        """A note of a recent number spares listing all versions; it may be behind or missing."""
+        recent = files.read_text(self.spark, f"{self.path}/_recent")
+        if not recent:
+            names = files.child_names(self.spark, self.path)
+            return max((int(n[1:]) for n in names if re.fullmatch("v[0-9]{9}", n)), default=0)
+        number = int(recent)
+        while files.exists(self.spark, self._folder(number + 1)):
+            number += 1
+        return number
+
+
 class VersionedTable:
     """A table whose every write goes to a new numbered folder; readers take the last finished one.
 
@@ -37,16 +76,12 @@ class VersionedTable:
         self.path = path
         self.schema = schema
         self.initial = initial
-
-    def _versions(self) -> list[str]:
-        names = files.child_names(self.spark, self.path)
-        return [name for name in names if re.fullmatch("v[0-9]{9}", name)]
+        self._versions = Versions(spark, path)
 
     def location(self) -> str | None:
-        """Where the current rows are, or None if the table doesn't exist."""
-        for version in reversed(self._versions()):
-            if files.exists(self.spark, f"{self.path}/{version}/_SUCCESS"):
-                return f"{self.path}/{version}"
+        """The folder of the current version, or None if the table doesn't exist."""
+        if current := self._versions.current():
+            return current
         return self.initial if self.initial and files.exists(self.spark, self.initial) else None
 
     def exists(self) -> bool:
@@ -54,27 +89,120 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         """The current rows in the table's schema; none if the table doesn't exist."""
-        return self._read(self.schema)
+        return self._read(self._folders(), self.schema)
 
     def read_with_changes(self) -> DataFrame:
         """The current rows with the `change_kind` that the last merge gave each."""
-        return self._read(f"{self.schema}, change_kind string")
+        return self._read(self._folders(), f"{self.schema}, change_kind string")
 
     def read_as_stored(self) -> DataFrame:
         """The current rows in the columns and types of their files."""
-        return self.spark.read.parquet(self.location())
-
-    def _read(self, schema: str) -> DataFrame:
-        location = self.location()
-        if location is None:
-            return empty(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(location)
+        folders = self._folders()
+        return self.spark.read.parquet(*folders) if folders else self.read()
 
     def write(self, rows: DataFrame) -> None:
-        number = max((int(version[1:]) for version in self._versions()), default=0) + 1
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/v{number:09d}")
+        with self._versions.adding() as folder:
+            rows.write.parquet(folder)
 
     def create_if_absent(self) -> None:
         if not self.exists():
             self.write(empty(self.spark, self.schema))
+
+    def _folders(self) -> list[str]:
+        location = self.location()
+        return [location] if location else []
+
+    def _read(self, folders: Sequence[str], schema: str) -> DataFrame:
+        if not folders:
+            return empty(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*folders)
+
+
+class DailyTable(VersionedTable):
+    """A versioned table that grows with time, and of which a change rewrites only its own days.
+
+    Such a version holds those days, and a list, `_days.json`, of the folder of every day. A version
+    that was written whole is split into days by the first change after it.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        initial: str | None = None,
+        time: str = "run_start",
+    ):
+        super().__init__(spark, path, schema, initial)
+        self.time = time
+
+    def days(self) -> list[date]:
+        """The UTC days that have rows, in order."""
+        listed = self._listed_days()
+        return self._days_of(self.read()) if listed is None else sorted(listed)
+
+    def read_days(self, days: Collection[date]) -> DataFrame:
+        listed = self._listed_days()
+        if listed is None:
+            return self.read().where(self._on_days(days))
+        return self._read([f"{self.path}/{listed[d]}" for d in days if d in listed], self.schema)
+
+    def merge(self, changes: DataFrame, keys: Sequence[str]) -> list[date]:
+        """Put `changes` in place of the rows with the same keys. Returns the days they touch."""
+        with cached(changes):
+            days = self._days_of(changes)
+            others = self.read_days(days).join(changes, list(keys), "left_anti")
+            self.write_days(changes.unionByName(others), days)
+        return days
+
+    def replace(
+        self, rows: DataFrame, run_starts: Collection[datetime] | None = None
+    ) -> list[date]:
+        """Make `rows` all that the intervals, or the whole table, hold. Returns their days."""
+        if run_starts is None:
+            with cached(rows):
+                days = sorted({*self.days(), *self._days_of(rows)})
+                self.write_days(rows, days)
+            return days
+        days = sorted({start.date() for start in run_starts})
+        others = self.read_days(days).where(~clock.within_intervals(self.time, run_starts))
+        self.write_days(rows.unionByName(others), days)
+        return days
+
+    def write_days(self, rows: DataFrame, days: Collection[date]) -> None:
+        """Make `rows` the whole content of `days`. Rows of other days are ignored."""
+        if not days:
+            return
+        listed, rows = self._listed_days(), rows.where(self._on_days(days))
+        if listed is None:
+            listed, rows = {}, rows.unionByName(self.read().where(~self._on_days(days)))
+        filed = rows.withColumn("day", clock.utc_date(self.time))
+        tasks = min(len(days), self.spark.sparkContext.defaultParallelism)
+        with self._versions.adding() as folder:
+            filed.repartition(tasks, "day").write.partitionBy("day").parquet(f"{folder}/days")
+            folders = {str(day): listed[day] for day in listed.keys() - days}
+            for path in files.matching(self.spark, folder, "days/day=*"):
+                folders[path.rsplit("=", 1)[1]] = "/".join(path.split("/")[-3:])
+            files.overwrite(self.spark, f"{folder}/_days.json", json.dumps(folders).encode())
+
+    def _folders(self) -> list[str]:
+        listed = self._listed_days()
+        return super()._folders() if listed is None else [
+            f"{self.path}/{f}" for f in listed.values()
+        ]
+
+    def _listed_days(self) -> dict[date, str] | None:
+        """Each day's folder below the table's; None if the current version was written whole."""
+        current = self._versions.current()
+        if current is None:
+            return None if self.exists() else {}
+        text = files.read_text(self.spark, f"{current}/_days.json")
+        return text and {
+            date.fromisoformat(day): folder for day, folder in json.loads(text).items()
+        }
+
+    def _days_of(self, rows: DataFrame) -> list[date]:
+        return sorted(day for (day,) in rows.select(clock.utc_date(self.time)).distinct().collect())
+
+    def _on_days(self, days: Collection[date]) -> Column:
+        return clock.utc_date(self.time).isin(*days)

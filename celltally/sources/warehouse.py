@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from celltally import schemas
+from celltally.functions import clock
 from celltally.sources import files
 from celltally.sources.facts import FactTable
-from celltally.sources.logs import FlaggedEvents, Quarantine, RawLogs
+from celltally.sources.logs import FlaggedEvents, Quarantine, RawLogs, SetAsideLines
 from celltally.sources.scratch import scratch_folder
 from celltally.sources.star import Star
-from celltally.sources.tables import VersionedTable, table_path
+from celltally.sources.tables import DailyTable, VersionedTable, table_path
 
 RAW_FOLDER = "raw/usage_logs"
 
@@ -19,18 +23,18 @@ class Warehouse:
     """A warehouse below `root`, on any file system that Spark can reach. One job writes at a time.
 
     `base` optionally names a folder of existing tables (`<name>.parquet`) from which the warehouse
-    starts. They are read in place and never changed; all changes are stored below `root`.
+    starts. They are read in place and never changed; all changes are stored below `root`. The
+    warehouse remembers its base, so it needs to be named only once.
     """
 
     def __init__(self, spark: SparkSession, root: str, base: str | None = None):
-        if base and not files.exists(spark, base):
-            raise ValueError(f"there is no folder of tables at {base}")
         self.spark = spark
         self.root = root
-        self.base = base
+        self.base = self._adopt(base)
         self.raw = RawLogs(spark, f"{root}/{RAW_FOLDER}")
         self.quarantine = Quarantine(spark, f"{root}/quarantine/usage_logs")
         self.flagged = FlaggedEvents(spark, f"{root}/flagged/usage_logs")
+        self.set_aside = SetAsideLines(spark, f"{root}/set_aside/usage_logs")
         self.facts = FactTable(spark, self._path(schemas.FACTS), self._in_base(schemas.FACTS))
         self.summaries_path = f"{root}/summaries/daily_subscribers"
 
@@ -41,8 +45,8 @@ class Warehouse:
 
     def table(self, name: str) -> VersionedTable:
         """A dimension or metrics table."""
-        schema = schemas.SCHEMAS[name]
-        return VersionedTable(self.spark, self._path(name), schema, self._in_base(name))
+        kind = DailyTable if name == schemas.RUN_METRICS else VersionedTable
+        return kind(self.spark, self._path(name), schemas.SCHEMAS[name], self._in_base(name))
 
     def rejected_rows(self, feed: str) -> VersionedTable:
         """The rows that the last merge of a dimension feed set aside."""
@@ -53,7 +57,41 @@ class Warehouse:
 
     def star(self) -> Star:
         """The tables for analysis. Take a new star to see the effect of a later load."""
-        return Star(self.read)
+        return Star(self.read, self.facts.read_days)
+
+    def lines_of(
+        self, run_starts: Collection[datetime], table: DataFrame | None = None
+    ) -> DataFrame:
+        """The intervals' raw lines, from their folders or else from a `table` of lines."""
+        if table is None:
+            return self.raw.read_for_parsing(run_starts)
+        return table.where(clock.within_intervals("run_start", run_starts))
+
+    def exists(self) -> bool:
+        """Whether it has a base or any table of its own."""
+        return self.base is not None or files.exists(self.spark, f"{self.root}/tables")
+
+    def release_base(self) -> None:
+        """Stop reading the base, once all that it holds has been copied in."""
+        if self.base is not None:
+            files.create_text(self.spark, f"{self.root}/_base_absorbed", "")
+            self.base = self.facts.history = None
+
+    def _adopt(self, base: str | None) -> str | None:
+        """The base to read, given the one that the caller names and the one on record."""
+        recorded = files.read_text(self.spark, f"{self.root}/_base")
+        base = files.qualified(self.spark, base) if base else recorded
+        if recorded not in (None, base):
+            raise ValueError(f"the warehouse at {self.root} is based on {recorded}, not on {base}")
+        if base is None or files.exists(self.spark, f"{self.root}/_base_absorbed"):
+            return None
+        if not files.exists(self.spark, base):
+            raise ValueError(f"there is no folder of tables at {base}")
+        if recorded is None:
+            if FactTable(self.spark, self._path(schemas.FACTS)).ids.exists():
+                raise ValueError(f"the warehouse at {self.root} has been loaded without a base")
+            files.create_text(self.spark, f"{self.root}/_base", base)
+        return base
 
     def _path(self, name: str) -> str:
         return f"{self.root}/tables/{name}"

@@ -1,5 +1,6 @@
 """Pass each event id on once, however far apart its copies arrive."""
 
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,21 +9,26 @@ from celltally.functions.frames import empty
 from celltally.operators import validation
 from celltally.schemas import EVENT_COLUMNS
 from celltally.sources import files
-from celltally.streaming.runner import start
+from celltally.streaming.runner import STATE_ON_DISK, start
 
 _SCHEMA = (
     "event_id string, subscriber_id string, cell_tower_id string, event_ts timestamp, "
     "event_type string, duration_sec int, sms_count int, bytes_up bigint, bytes_down bigint"
 )
 
-# No id may ever be forgotten, so there is no watermark, and the state is kept off the heap.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+
+def _without_nearby_copies(events: DataFrame) -> DataFrame:
+    """Keep one event per id in each Arrow batch, ahead of the shuffle.
+
+    `dropDuplicates` would send every copy of a much-resent event to one task. In a stream, Spark's
+    own way of folding them first is an aggregation, which would keep whole events in its state.
+    """
+
+    def fold(batches):
+        for batch in batches:
+            yield batch.take(pc.index_in(batch["event_id"].unique(), batch["event_id"]))
+
+    return events.mapInArrow(fold, _SCHEMA)
 
 
 class UniqueEvents:
@@ -34,24 +40,11 @@ class UniqueEvents:
         self.path = f"{folder}/table"
 
     def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Follow a stream of raw lines.
-
-        This aggregates by id because `dropDuplicates` would send every copy of a much-resent event
-        to one task, whereas an aggregation folds them before the shuffle. All rows of a batch carry
-        the same `current_timestamp`, also on replay; an id is new if it has only one such time.
-        """
-        events = validation.valid_events(validation.check_lines(lines))
-        details = F.struct(*(column for column in EVENT_COLUMNS if column != "event_id"))
-        seen = (
-            events.withColumn("batch_time", F.current_timestamp())
-            .groupBy(F.lower("event_id").alias("event_id"))
-            .agg(
-                F.first(details).alias("event"),
-                (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-            )
-        )
-        new_events = seen.where("is_new").select("event_id", "event.*")
-        return start(new_events, self.folder, self._append, every, _STATE_ON_DISK)
+        """Follow a stream of raw lines. The state holds the ids alone, on disk and for good."""
+        events = validation.valid_events(validation.check_lines(lines)).select(*EVENT_COLUMNS)
+        events = _without_nearby_copies(events.withColumn("event_id", F.lower("event_id")))
+        new_events = events.dropDuplicates(["event_id"])
+        return start(new_events, self.folder, self._append, every, STATE_ON_DISK)
 
     def read(self) -> DataFrame:
         if not files.exists(self.spark, self.path):

@@ -1,48 +1,99 @@
-"""Tables of figures that streams keep current. None has a watermark: no row is ever too late."""
+"""Tables of figures that streams keep current. None has a watermark: no row is ever too late.
 
+`start` counts a stream whose rows are only ever added to. `follow` tracks a warehouse instead,
+whose loads also replace and empty intervals. A table's folder is for one of the two. Either way, a
+batch rewrites only the days that it touches.
+"""
+
+from bisect import bisect, bisect_left
 from collections.abc import Sequence
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from celltally import intervals
 from celltally.functions import clock, measures
+from celltally.functions.frames import intervals_of
 from celltally.functions.joins import lookup
-from celltally.intervals import INTERVAL_SECONDS
 from celltally.operators import alerts, audits, usage, validation
-from celltally.operators.dimensions import upsert
-from celltally.sources.tables import VersionedTable
+from celltally.sources.tables import DailyTable
+from celltally.sources.warehouse import Warehouse
 from celltally.streaming.journal import JOURNAL_SETTINGS, Journal
-from celltally.streaming.runner import start
+from celltally.streaming.runner import STATE_ON_DISK, start
 
 # These states hold a few rows per interval whatever the traffic. Reading and partial aggregation
 # still use the whole cluster; more state stores would only add files to commit in every batch.
-_SMALL_STATE = {"spark.sql.shuffle.partitions": "8"}
+STATE_PARTITIONS = 8
+
+# A load may replace an interval while it is being counted; its notice then has it counted again.
+_WHILE_LOADS_RUN = {"spark.sql.files.ignoreMissingFiles": "true"}
 
 
 def _as_usage(facts: DataFrame) -> DataFrame:
     return facts.select("*", *measures.fact_usage())
 
 
+def _with_regions(rows: DataFrame, towers: DataFrame) -> DataFrame:
+    return lookup(rows, towers.select("tower_key", "region"), ["tower_key"])
+
+
+def _plain_totals() -> tuple:
+    total_bytes = measures.total_bytes().cast("long").alias("total_bytes")
+    return "event_count", total_bytes, "voice_seconds", "sms_messages"
+
+
 class LiveTable:
-    """A stored table with one current row per key. Merging the same rows again changes nothing."""
+    """A stored table with one current row per key, the first of which is the row's period.
+
+    `state_partitions` takes effect when a stream first starts; its saved progress then fixes it.
+    """
 
     schema: str
     keys: Sequence[str]
+    state_settings: dict[str, str] = {}
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, state_partitions: int = STATE_PARTITIONS):
         self.spark = spark
         self.folder = folder
-        self.table = VersionedTable(spark, f"{folder}/table", self.schema)
+        self.table = DailyTable(spark, f"{folder}/table", self.schema, time=self.keys[0])
+        self._settings = self.state_settings | {
+            "spark.sql.shuffle.partitions": f"{state_partitions}"
+        }
 
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def _merge(self, changed: DataFrame, batch_id: int) -> None:
-        self.table.write(upsert(self.table.read(), changed, self.keys).drop("change_kind"))
+    def _merge(self, changed: DataFrame, batch_id: int) -> list[date]:
+        return self.table.merge(changed, self.keys)
+
+
+class FactFigures(LiveTable):
+    """Figures of the facts in periods of one `step`, which can be counted again at any time."""
 
+    step = intervals.INTERVAL
 
-class TenMinuteCounts(LiveTable):
+    def follow(self, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+        """Count the warehouse's facts, and then recount the periods that each load changes."""
+        recount = partial(self._recount, warehouse.root)
+        return start(warehouse.facts.changes(), self.folder, recount, every, _WHILE_LOADS_RUN)
+
+    def _figures(self, facts: DataFrame, towers: DataFrame | None) -> DataFrame:
+        raise NotImplementedError
+
+    def _recount(self, root: str, changes: DataFrame, batch_id: int) -> list[date]:
+        """Returns the days that it has replaced."""
+        warehouse = Warehouse(changes.sparkSession, root)
+        towers = warehouse.star().towers
+        if batch_id == 0:
+            return self.table.replace(self._figures(warehouse.facts.read(), towers))
+        touched = intervals.whole_periods(intervals_of(changes.dropna()), self.step)
+        return self.table.replace(self._figures(warehouse.facts.read(touched), towers), touched)
+
+
+class TenMinuteCounts(FactFigures):
     """Events and volumes per ten-minute window and usage type."""
 
     schema = (
@@ -52,18 +103,13 @@ class TenMinuteCounts(LiveTable):
     keys = ("window_start", "event_type")
 
     def start(self, facts: DataFrame, every: str | None = None) -> StreamingQuery:
-        window = F.window("event_ts", f"{INTERVAL_SECONDS} seconds")
+        return start(self._figures(facts), self.folder, self._merge, every, self._settings)
+
+    def _figures(self, facts: DataFrame, towers: DataFrame | None = None) -> DataFrame:
+        window = F.window("event_ts", f"{intervals.INTERVAL_SECONDS} seconds")
         totals = _as_usage(facts).groupBy(window, "event_type").agg(*measures.sums())
-        counts = totals.select(
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            "event_type",
-            "event_count",
-            measures.total_bytes().cast("long").alias("total_bytes"),
-            "voice_seconds",
-            "sms_messages",
-        )
-        return start(counts, self.folder, self._merge, every, _SMALL_STATE)
+        edges = (F.col("window")[edge].alias(f"window_{edge}") for edge in ("start", "end"))
+        return totals.select(*edges, "event_type", *_plain_totals())
 
 
 class IntervalQuality(LiveTable):
@@ -77,10 +123,28 @@ class IntervalQuality(LiveTable):
 
     def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
         counts = audits.interval_quality(validation.check_lines(lines))
-        return start(counts, self.folder, self._merge, every, _SMALL_STATE)
+        return start(counts, self.folder, self._merge, every, self._settings)
 
 
-class RegionFigures(LiveTable):
+class HourlyTraffic(FactFigures):
+    """The network dashboard's traffic per hour, region and usage type, for a warehouse."""
+
+    schema = (
+        "hour_utc timestamp, region string, event_type string, event_count bigint, "
+        "total_bytes bigint, voice_seconds bigint, sms_messages bigint, active_towers bigint"
+    )
+    keys = ("hour_utc", "region", "event_type")
+    step = intervals.HOUR
+
+    def _figures(self, facts: DataFrame, towers: DataFrame) -> DataFrame:
+        hour = clock.hour_start("event_ts").alias("hour_utc")
+        per_tower = _as_usage(facts).groupBy(hour, "tower_key", "event_type").agg(*measures.sums())
+        groups = _with_regions(per_tower, towers).groupBy(*self.keys)
+        totals = groups.agg(*measures.sums(), F.count("*").alias("active_towers"))
+        return totals.select(*self.keys, *_plain_totals(), "active_towers")
+
+
+class RegionFigures(FactFigures):
     """Hourly figures per region, with exact distinct counts.
 
     An hour's subscribers are too many for one state row. Each batch is instead reduced to totals
@@ -92,38 +156,44 @@ class RegionFigures(LiveTable):
         "voice_minutes double, sms_messages bigint, active_towers bigint, unique_subscribers bigint"
     )
     keys = ("hour_utc", "region")
+    step = intervals.HOUR
 
     def start(
         self, facts: DataFrame, towers: DataFrame, every: str | None = None
     ) -> StreamingQuery:
         journal = Journal(self.spark, f"{self.folder}/journal")
-        regions = towers.select("tower_key", "region")
-        members = (clock.hour_start("event_ts").alias("run_start"), "tower_key", "subscriber_key")
 
         def recount_hours(batch: DataFrame, batch_id: int) -> None:
-            _, totals = journal.add(batch.groupBy(*members).agg(*measures.sums()), batch_id)
-            hours = usage.with_reach(lookup(totals, regions, ["tower_key"]), "run_start", "region")
-            figures = hours.select(
-                F.col("run_start").alias("hour_utc"),
-                "region",
-                "event_count",
-                *measures.volumes_mb(),
-                "active_towers",
-                "unique_subscribers",
-            )
-            self._merge(figures, batch_id)
-
-        needed = ("event_ts", "tower_key", "subscriber_key", *measures.ADDITIVE_COLUMNS)
-        rows = _as_usage(facts).select(*needed)
-        return start(rows, self.folder, recount_hours, every, JOURNAL_SETTINGS)
-
-
-class TrafficAlerts(LiveTable):
+            members = batch.groupBy("run_start", "tower_key", "subscriber_key")
+            _, totals = journal.add(members.agg(*measures.sums()), batch_id)
+            self._merge(self._per_region(totals, towers), batch_id)
+
+        return start(self._by_hour(facts), self.folder, recount_hours, every, JOURNAL_SETTINGS)
+
+    def _figures(self, facts: DataFrame, towers: DataFrame) -> DataFrame:
+        return self._per_region(self._by_hour(facts), towers)
+
+    def _by_hour(self, facts: DataFrame) -> DataFrame:
+        hour = clock.hour_start("event_ts").alias("run_start")
+        return _as_usage(facts).select(hour, *usage.BY_TOWER, *measures.ADDITIVE_COLUMNS)
+
+    def _per_region(self, rows: DataFrame, towers: DataFrame) -> DataFrame:
+        return usage.with_reach(_with_regions(rows, towers), "run_start", "region").select(
+            F.col("run_start").alias("hour_utc"),
+            "region",
+            "event_count",
+            *measures.volumes_mb(),
+            "active_towers",
+            "unique_subscribers",
+        )
+
+
+class TrafficAlerts(FactFigures):
     """The figures of each ten-minute interval, and the alerts that rules raise on them.
 
     An interval's state holds its sums and the set of its towers, which the size of the network
-    bounds. A late fact can raise or withdraw an alert in its own interval and in the next one, so
-    alerts are derived anew after each batch. That reads only the figures: 144 rows a day.
+    bounds. A late fact can raise or withdraw an alert at its own check and at the next one, which
+    may fall on the next day that has any. Only those days' alerts are derived again.
     """
 
     schema = (
@@ -131,21 +201,36 @@ class TrafficAlerts(LiveTable):
         "sms_messages bigint, active_towers bigint"
     )
     keys = ("run_start",)
+    state_settings = STATE_ON_DISK
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.alerts = VersionedTable(
-            spark, f"{folder}/alerts", "rule_id bigint, run_start timestamp, observed double"
-        )
+    def __init__(self, spark: SparkSession, folder: str, state_partitions: int = STATE_PARTITIONS):
+        super().__init__(spark, folder, state_partitions)
+        schema = "rule_id bigint, run_start timestamp, observed double"
+        self.alerts = DailyTable(spark, f"{folder}/alerts", schema)
 
     def start(self, facts: DataFrame, rules: DataFrame, every: str | None = None) -> StreamingQuery:
-        active_towers = F.size(F.collect_set("tower_key")).cast("long").alias("active_towers")
-        intervals = _as_usage(facts).groupBy(clock.interval_start("event_ts").alias("run_start"))
-        totals = intervals.agg(*measures.sums(), active_towers)
-        figures = alerts.traffic_figures(totals, "run_start")
+        def merge_and_revise(changed: DataFrame, batch_id: int) -> None:
+            self._revise_alerts(self._merge(changed, batch_id), rules)
 
-        def revise_alerts(changed: DataFrame, batch_id: int) -> None:
-            self._merge(changed, batch_id)
-            self.alerts.write(alerts.raised_alerts(self.read(), rules, "run_start"))
+        return start(self._figures(facts), self.folder, merge_and_revise, every, self._settings)
 
-        return start(figures, self.folder, revise_alerts, every, _SMALL_STATE)
+    def follow(
+        self, warehouse: Warehouse, rules: DataFrame, every: str | None = None
+    ) -> StreamingQuery:
+        def recount_and_revise(changes: DataFrame, batch_id: int) -> None:
+            self._revise_alerts(self._recount(warehouse.root, changes, batch_id), rules)
+
+        changes = warehouse.facts.changes()
+        return start(changes, self.folder, recount_and_revise, every, _WHILE_LOADS_RUN)
+
+    def _figures(self, facts: DataFrame, towers: DataFrame | None = None) -> DataFrame:
+        active_towers = F.size(F.collect_set("tower_key")).cast("long").alias("active_towers")
+        checks = _as_usage(facts).groupBy(clock.interval_start("event_ts").alias("run_start"))
+        return alerts.traffic_figures(checks.agg(*measures.sums(), active_towers), "run_start")
+
+    def _revise_alerts(self, touched: list[date], rules: DataFrame) -> None:
+        stored = self.table.days()
+        revised = {*touched, *(day for n in touched for day in stored[bisect(stored, n) :][:1])}
+        preceding = {day for n in revised for day in stored[: bisect_left(stored, n)][-1:]}
+        raised = alerts.raised_alerts(self.table.read_days(revised | preceding), rules, "run_start")
+        self.alerts.write_days(raised, revised)

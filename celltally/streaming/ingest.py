@@ -1,42 +1,67 @@
-"""The load as a stream. Unresolved lines are flagged instead of blocking their interval."""
+"""The load as a stream. Unresolved lines are flagged instead of blocking their interval.
 
+An interval's lines may arrive over many batches. The intervals that a batch touches are rebuilt
+from all their lines, so the result depends neither on the order of arrival nor on restarts.
+"""
+
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from celltally.functions.frames import cached
+from celltally.functions.frames import cached, intervals_of
+from celltally.intervals import from_epoch
 from celltally.operators import keys, validation
 from celltally.session import concurrently
-from celltally.sources.interval_folders import IntervalFolders
 from celltally.sources.warehouse import Warehouse
 from celltally.streaming.journal import JOURNAL_SETTINGS, Journal
 from celltally.streaming.runner import start
 
 
-def ingest(lines: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Keep the facts, quarantine and flagged events of every interval in `lines` complete.
+def ingest_landed(warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+    """Keep the facts, quarantine and flagged events in step with the raw folders.
 
-    An interval's lines may arrive over many batches. Each line is parsed once and journalled, and
-    the intervals that a batch touches are rebuilt from all their lines so far. The result therefore
-    depends neither on the order of arrival nor on restarts.
+    A new file only says which interval to read again. Files added to an interval thus add to it,
+    and landing it anew withdraws its earlier lines.
     """
+
+    def reread_intervals(arrivals: DataFrame, batch_id: int) -> None:
+        touched = intervals_of(arrivals)
+        _rebuild(warehouse, touched, warehouse.raw.read_for_parsing(touched))
+
+    folder = f"{warehouse.root}/streams/ingest-landed"
+    return start(warehouse.raw.arrivals(), folder, reread_intervals, every)
+
+
+def ingest(lines: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+    """Load any stream of `run_start` and `raw_record`. Its lines are journalled as they come."""
     folder = f"{warehouse.root}/streams/ingest"
     journal = Journal(warehouse.spark, f"{folder}/journal")
 
-    def rebuild_intervals(batch: DataFrame, batch_id: int) -> None:
-        touched, checked = journal.add(validation.check_lines(batch), batch_id)
-        resolved = keys.resolve_keys(checked.where("is_valid"), warehouse.star())
-        contents = {
-            warehouse.facts: keys.one_fact_per_id(resolved),
-            warehouse.quarantine: validation.rejected_lines(checked),
-            warehouse.flagged: keys.unresolved_events(resolved),
-        }
+    def extend_intervals(batch: DataFrame, batch_id: int) -> None:
+        _rebuild(warehouse, *journal.add(batch, batch_id))
 
-        def replace(table: IntervalFolders) -> None:
-            with cached(contents[table]) as rows:
-                table.replace(rows, touched)
+    lines = lines.select("run_start", "raw_record")
+    return start(lines, folder, extend_intervals, every, JOURNAL_SETTINGS)
 
-        concurrently(warehouse.spark, (partial(replace, table) for table in contents))
 
-    return start(lines, folder, rebuild_intervals, every, JOURNAL_SETTINGS)
+def _rebuild(warehouse: Warehouse, run_starts: list[datetime], lines: DataFrame) -> None:
+    """Replace the intervals in all three tables, from one parse and one count of their lines."""
+    with cached(keys.resolve_keys(validation.check_lines(lines), warehouse.star())) as resolved:
+        is_valid = F.col("is_valid")
+        outputs = {
+            warehouse.facts: (keys.one_fact_per_id, is_valid & ~keys.lacks_key()),
+            warehouse.quarantine: (validation.rejected_lines, ~is_valid),
+            warehouse.flagged: (keys.unresolved_events, keys.is_unresolved()),
+        }
+        tallies = (F.count_if(belongs) for _, belongs in outputs.values())
+        counts = resolved.groupBy(F.unix_seconds("run_start")).agg(*tallies).collect()
+        writes = []
+        for column, (table, (select, _)) in enumerate(outputs.items(), start=1):
+            sizes = dict.fromkeys(run_starts, 0) | {
+                from_epoch(row[0]): row[column] for row in counts
+            }
+            writes.append(partial(table.replace_counted, select(resolved), sizes))
+        concurrently(warehouse.spark, writes)

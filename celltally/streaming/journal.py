@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from celltally.functions import clock
-from celltally.functions.frames import empty, intervals_of
-from celltally.sources import files
+from celltally.functions.frames import cached, empty, intervals_of
 
 # A day's files are skipped by their statistics on `run_start`, which Spark's default type lacks.
 JOURNAL_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
@@ -32,14 +31,13 @@ class Journal:
         Returns the `run_start` values that it touches, and their rows from all batches so far.
         """
         folders = {"day": clock.utc_date("run_start"), "batch": F.lit(batch_id).cast("long")}
-        filed = rows.withColumns(folders)
-        writer = filed.write.partitionBy(*folders).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite")
-
-        schema = filed.schema.toDDL()
-        written = files.matching(self.spark, self.path, f"day=*/batch={batch_id}")
-        touched = intervals_of(self._read(written, schema))
-        days = self._read([folder.rsplit("/", 1)[0] for folder in written], schema)
+        with cached(rows.withColumns(folders)) as filed:
+            touched = intervals_of(filed)
+            writer = filed.write.partitionBy(*folders).option("partitionOverwriteMode", "dynamic")
+            writer.parquet(self.path, mode="overwrite")
+        days = self._read(
+            {f"{self.path}/day={start.date()}" for start in touched}, filed.schema.toDDL()
+        )
         return touched, days.where(clock.within_intervals("run_start", touched)).drop(*folders)
 
     def _read(self, folders: Collection[str], schema: str) -> DataFrame:

@@ -1,30 +1,34 @@
 """The way that all streams start and resume."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
-from threading import Lock
+import uuid
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 BatchHandler = Callable[[DataFrame, int], None]
 
-_one_start_at_a_time = Lock()
-
-
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    previous = {key: spark.conf.get(key, None) for key in settings}
+# For state that grows with a stream's age: without a watermark, nothing is ever forgotten.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+def _in_own_session(stream: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same stream in a copy of its session, to which `settings` are applied."""
+    shared, own = stream.sparkSession, stream.sparkSession.newSession()
+    for key, value in [*(shared.conf.getAll.items() - own.conf.getAll.items()), *settings.items()]:
+        own.conf.set(key, value)
+    name = f"stream_{uuid.uuid4().hex}"
+    stream.createGlobalTempView(name)
     try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
+        return own.table(f"{shared.conf.get('spark.sql.globalTempDatabase')}.{name}")
     finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        shared.catalog.dropGlobalTempView(name)
 
 
 def start(
@@ -37,10 +41,10 @@ def start(
     """Start a stream whose progress is saved below `folder`; starting it there again resumes it.
 
     It runs `every` so often, such as "10 minutes", or else stops once it has caught up. A batch
-    that was cut short is replayed under the same id, so `handle_batch` must be repeatable. The
-    stream keeps its own copy of `settings`; the session has them only while it starts.
+    that was cut short is replayed under the same id, so `handle_batch` must be repeatable. A stream
+    with `settings` gets a session of its own, so that no other query is planned with them.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle_batch).trigger(**trigger)
-    with _one_start_at_a_time, _session_settings(stream.sparkSession, settings or {}):
-        return writer.start(checkpointLocation=f"{folder}/progress")
+    writer = (_in_own_session(stream, settings) if settings else stream).writeStream
+    writer = writer.outputMode("update").foreachBatch(handle_batch).trigger(**trigger)
+    return writer.start(checkpointLocation=f"{folder}/progress")

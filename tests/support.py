@@ -127,6 +127,11 @@ def data_files(folder):
     return {path: path.stat().st_mtime_ns for path in paths}
 
 
+def plan_of(result):
+    utilities = result.sparkSession._jvm.PythonSQLUtils
+    return utilities.explainString(result._jdf.queryExecution(), "formatted")
+
+
 def _plain(value):
     if isinstance(value, datetime):
         return value.astimezone(UTC)
@@ -143,19 +148,24 @@ def nulls_first(row):
     return [(value is not None, value) for value in row]
 
 
+def _spark_type(duckdb_type):
+    name = str(duckdb_type).lower()
+    return {"varchar": "string", "integer": "int", "varchar[]": "array<string>"}.get(name, name)
+
+
 def run_sql(folder, statement):
-    """The column names and rows of a DuckDB statement over a folder of tables."""
+    """The columns, with their Spark types, and the rows of a DuckDB statement over a folder."""
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
         cursor = connection.execute(statement)
-        names = [column[0] for column in cursor.description]
+        columns = [(name, _spark_type(kind)) for name, kind, *_ in cursor.description]
         rows = cursor.fetchall()
 
     def in_utc(value):
         return value.replace(tzinfo=UTC) if isinstance(value, datetime) else value
 
-    return names, [tuple(_plain(in_utc(value)) for value in row) for row in rows]
+    return columns, [tuple(_plain(in_utc(value)) for value in row) for row in rows]
 
 
 def assert_same_rows(actual, expected):
@@ -172,8 +182,8 @@ def assert_same_rows(actual, expected):
 
 
 def assert_matches_sql(result, folder, statement):
-    names, expected = run_sql(folder, statement)
-    assert result.columns == names
+    columns, expected = run_sql(folder, statement)
+    assert result.dtypes == columns, f"{result.dtypes} are not {columns}"
     assert_same_rows(rows_of(result), expected)
 
 

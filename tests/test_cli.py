@@ -8,8 +8,8 @@ import pytest
 
 from celltally.cli import main
 from celltally.schemas import SUBSCRIBER_FEED
-from celltally.streaming.figures import TrafficAlerts
-from tests.support import data_files, line, write_file
+from celltally.streaming.figures import HourlyTraffic, TrafficAlerts
+from tests.support import at, data_files, line, write_file
 
 MORNING = datetime(2026, 7, 14, 9, 0, tzinfo=UTC)
 FIRST, SECOND = "2026-07-14T09:00:00Z", "2026-07-14T09:10:00Z"
@@ -37,7 +37,8 @@ def test_a_day_in_the_life_of_a_new_warehouse(spark, run, tmp_path):
     [blocked] = run("load", root, FIRST, "--job-id", "first-try", status=1)
     assert blocked["status"] == "dimension_miss"
     assert run("resume", root, "first-try") == []
-    run("gate", root, FIRST, status=1)
+    hours = [f"2026-07-14T{hour:02}:00:00Z" for hour in range(12)]
+    assert len(run("gate", root, *hours, status=1)) == 3 * len(hours)
     run("audit", root, FIRST, SECOND, tmp_path / "audit")
     assert spark.read.parquet(str(tmp_path / "audit/unresolved_events.parquet")).count() == 1
 
@@ -49,6 +50,9 @@ def test_a_day_in_the_life_of_a_new_warehouse(spark, run, tmp_path):
     assert [row["outcome"] for row in run("schedule", root, status=1)] == ["no_input"]
 
     run("stream", root)
+    run("reindex", root, "--buckets", 2)
+    run("watch", "hourly-traffic", root, tmp_path / "live")
+    assert HourlyTraffic(spark, str(tmp_path / "live")).read().first().event_count == 2
     assert [row["raw_rows"] for row in run("resplit", root, tmp_path / "resplit")] == [2]
     [minutes] = run("cross", root, "--measure", "voice_minutes", "--from", "2026-07-14")
     assert (minutes["dimension_value"], minutes["metric_value"]) == ("South", 2.0)
@@ -56,6 +60,18 @@ def test_a_day_in_the_life_of_a_new_warehouse(spark, run, tmp_path):
     assert run("reach", root, "--region", "South") == [{"event_count": 2, "approx_subscribers": 2}]
 
 
+def test_a_retry_that_still_fails_says_so_and_a_repair_gets_it_in(run, make_warehouse, tmp_path):
+    root, logs, feed = make_warehouse().root, tmp_path / "logs.json", tmp_path / "feed.parquet"
+    logs.write_text("\n".join([line(subscriber_id="SUB-700000")] * 2))
+    write_file(feed, SUBSCRIBER_FEED, [(1, "SUB-700000", "prepaid", "Giza", date.today(), True)])
+    start, end = at(0).isoformat(), at(10).isoformat()
+    run("land", root, start, logs)
+    [retried] = run("merge-feeds", root, "--subscriber-feed", feed, "--retry", start, end, status=1)
+    assert (retried["now_resolves"], retried["status"]) == (True, "duplicate_id")
+    [repaired] = run("repair", root, start)
+    assert repaired["inserted_fact_rows"] == repaired["set_aside_rows"] == 1
+
+
 def test_analysis_of_existing_tables(spark, run, odd_tables, tmp_path):
     where = (tmp_path / "warehouse", "--base", odd_tables)
     chosen = ("--region", "North", "--region", "South", "--event-type", "sms")
@@ -65,6 +81,9 @@ def test_analysis_of_existing_tables(spark, run, odd_tables, tmp_path):
     assert run("drill", *where, "service", *chosen)[0]["dimension_value"] == "sms"
     assert [hit["field_value"] for hit in run("search", *where, "shore")] == ["Offshore"]
     assert len(run("search", *where, "sub", "--field", "subscriber", "--limit", 2)) == 2
+    assert len(run("search", *where, "sub", "--limit", 13)) == 13
+    run("cross", *where, "--split", "subscriber", "--csv", tmp_path / "cross")
+    assert spark.read.csv(str(tmp_path / "cross"), header=True).first().row_no == "1"
 
     run("report", *where, "network", tmp_path / "report", "--grain", "day", *chosen)
     assert spark.read.parquet(str(tmp_path / "report/regions.parquet")).count() == 2
@@ -79,6 +98,8 @@ def test_alerts_on_request_and_as_facts_arrive(spark, run, odd_tables, tmp_path)
     rules = f"{odd_tables}/alert_rules.parquet"
     fired = run("alerts", tmp_path / "warehouse", rules, "--base", odd_tables, "--to", "2024-02-02")
     assert [alert["rule_id"] for alert in fired].count(5) == 1
+    whole = ("alerts", tmp_path / "warehouse", rules, "--state", tmp_path / "states")
+    assert run(*whole) and not run(*whole)
     run("watch", "traffic-alerts", odd_tables, tmp_path / "watch")
     raised = TrafficAlerts(spark, str(tmp_path / "watch")).alerts.read()
     assert raised.where("rule_id = 5").count() == 1
@@ -99,3 +120,8 @@ def test_refused_requests_exit_with_status_two(run, tmp_path, command, arguments
     with pytest.raises(SystemExit) as refusal:
         run(command, tmp_path, *arguments)
     assert refusal.value.code == 2
+
+
+def test_watching_a_folder_without_tables_is_refused(run, tmp_path):
+    with pytest.raises(SystemExit, match="2"):
+        run("watch", "ten-minute-counts", tmp_path, tmp_path / "live")

@@ -57,13 +57,14 @@ def warehouse(spark, make_warehouse):
     return warehouse
 
 
-def assert_fully_loaded(warehouse):
-    assert rows_of(warehouse.facts.read(), "event_id", "duration_sec") == FACTS_AFTERWARDS
+def assert_fully_loaded(warehouse, *further_facts):
+    facts = rows_of(warehouse.facts.read(), "event_id", "duration_sec")
+    assert facts == sorted([*FACTS_AFTERWARDS, *further_facts])
     assert rows_of(warehouse.quarantine.read(), "run_start", "raw_record") == QUARANTINE_AFTERWARDS
 
 
 def reopened(warehouse):
-    return Warehouse(warehouse.spark, warehouse.root, warehouse.base)
+    return Warehouse(warehouse.spark, warehouse.root)
 
 
 @pytest.mark.parametrize("broadcast_limit", ["10m", "1200"])
@@ -122,7 +123,7 @@ def test_bad_requests_are_refused_before_anything_is_written(make_warehouse):
     assert not data_files(warehouse.root)
 
 
-def test_a_stopped_job_resumes_and_reruns_to_the_same_state(warehouse):
+def test_a_stopped_job_resumes_as_it_began_and_a_rerun_judges_afresh(warehouse):
     # The first interval replaces the stored fact that blocks the one at minute 40.
     assert LoadJob(warehouse, "job").run(ALL, stop_after=1).count() == 1
     job = LoadJob(reopened(warehouse), "job")
@@ -130,8 +131,8 @@ def test_a_stopped_job_resumes_and_reruns_to_the_same_state(warehouse):
     assert_fully_loaded(warehouse)
 
     changes = rows_of(job.rerun(), "deleted_fact_rows", "inserted_fact_rows")
-    assert changes == [(0, 0)] * 5 + [(1, 1), (2, 2)]
-    assert_fully_loaded(warehouse)
+    assert changes == [(0, 0)] * 4 + [(0, 1), (1, 1), (2, 2)]
+    assert_fully_loaded(warehouse, (event_id(2), 60))
 
 
 @pytest.mark.parametrize("table", [FactTable, Quarantine])

@@ -34,12 +34,12 @@ RUN = (at(0), 10, 1, 0.1, 9, LONG_AGO)
 @pytest.mark.parametrize("query", MERGES)
 def test_known_ids_keep_their_keys_and_new_ones_get_higher_keys(spark, request, query, tables):
     folder = request.getfixturevalue(tables)
-    names, expected = run_sql(folder, MERGES[query])
+    columns, expected = run_sql(folder, MERGES[query])
     merged = query(spark, folder)
     rows = rows_of(merged)
     highest_known = max(key for _, key, *_ in expected if key is not None)
 
-    assert merged.columns == names
+    assert merged.dtypes == columns
     assert len({key for _, key, *_ in rows}) == len(rows)
     known_only = [(id_, key if key <= highest_known else None, *rest) for id_, key, *rest in rows]
     assert_same_rows(known_only, expected)
@@ -103,5 +103,8 @@ def test_a_retry_loads_only_the_intervals_that_the_feeds_repair(spark, make_ware
     newcomer = (1, "SUB-000003", "prepaid", "Velmora", date(2024, 1, 1), True)
     feeds = {schemas.SUBSCRIBER_FEED: frame(spark, schemas.SUBSCRIBER_FEED, [newcomer])}
     report = maintenance.retry_blocked(warehouse, log_lines(spark, lines), feeds)
-    assert rows_of(report) == [(at(0), 1, 1, 0, True), (at(10), 2, 2, 1, False)]
+    assert rows_of(report) == [
+        (at(0), 1, 1, 0, True, "loaded"),
+        (at(10), 2, 2, 1, False, "dimension_miss"),
+    ]
     assert rows_of(warehouse.facts.read(), "event_id") == [(event_id(n),) for n in (1, 2, 10)]

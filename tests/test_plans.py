@@ -1,22 +1,17 @@
 """Properties of the physical plans that decide whether the queries scale."""
 
 import re
-from contextlib import redirect_stdout
-from io import StringIO
 
 import pytest
 
-from celltally import Selection
-from celltally.operators import usage
-from celltally.plans.load import LoadJob
+from celltally import Star
+from celltally.functions.joins import lookup
+from celltally.operators import forecast, service_areas, usage
+from celltally.plans import reports
+from celltally.queries import presets
 from celltally.queries.catalog import QUERIES
-from tests.support import at, landed, log_lines
-
-
-def plan_of(result):
-    with redirect_stdout(StringIO()) as text:
-        result.explain("formatted")
-    return text.getvalue()
+from celltally.sources import scratch
+from tests.support import plan_of
 
 
 def scans_of(plan, table):
@@ -45,7 +40,15 @@ def test_dates_and_types_reach_the_scan_which_reads_only_needed_columns(plan):
 
 
 @pytest.mark.parametrize(
-    "name", ["filter_value_states", "drill_service", "saved_selection_kpis", "kpi_alert_checks"]
+    "name",
+    [
+        "filter_value_states",
+        "drill_service",
+        "saved_selection_kpis",
+        "selection_kpi_alerts",
+        "kpi_alert_checks",
+        "smart_search",
+    ],
 )
 def test_many_answers_come_from_one_scan_without_a_cross_join(plan, name):
     text = plan(name)
@@ -70,9 +73,47 @@ def test_facts_are_totalled_before_they_meet_too_many_subscribers(plan, limit_br
     assert "HashAggregate" in tree.split("SortMergeJoin")[1]
 
 
-def test_a_dated_selection_skips_the_warehouses_other_folders(spark, make_warehouse):
-    warehouse = make_warehouse()
-    lines = log_lines(spark, [*landed(0, 1), *landed(1440, 2)])
-    LoadJob(warehouse, lines=lines).run([at(0), at(1440)])
-    totals = usage.usage_by(warehouse.star(), Selection("2024-03-02", "2024-03-02"))
-    assert re.search(r"PartitionFilters: \[.*date#", plan_of(totals))
+def test_the_forecast_and_the_reconciliation_bound_their_scans(spark, sample_tables, plan):
+    [scan] = scans_of(plan("fact_metrics_reconciliation"), "fact_usage_events")
+    assert "GreaterThanOrEqual(event_ts" in scan
+    star = Star.from_folder(spark, sample_tables)
+    hours = forecast.regional_hours(star, "2024-02-02T00:00:00Z", "2024-02-23T00:00:00Z")
+    [scan] = scans_of(plan_of(hours), "fact_usage_events")
+    assert "GreaterThanOrEqual(event_ts" in scan and "LessThan(event_ts" in scan
+
+
+@pytest.fixture
+def stored_plans(monkeypatch):
+    """The plans of the intermediate results that roll-ups and service areas store."""
+    plans = []
+    for module, name in ((usage, "checkpointed"), (service_areas, "staged")):
+
+        def note_and_store(rows, *label, store=getattr(scratch, name)):
+            plans.append(plan_of(rows))
+            return store(rows, *label)
+
+        monkeypatch.setattr(module, name, note_and_store)
+    return plans
+
+
+def test_a_full_refresh_scans_once_per_period(spark, sample_tables, stored_plans):
+    star = Star.from_folder(spark, sample_tables)
+    sections = reports.full_refresh(star, presets.CURRENT_WEEK, presets.PINNED_WEEK)
+    plans = [*stored_plans, *map(plan_of, sections.values())]
+    assert len(scans_of("\n\n".join(plans), "fact_usage_events")) == 2
+
+
+def test_service_areas_read_the_event_ids_once(plan, stored_plans):
+    final = plan("tower_service_areas")
+    scans = scans_of("\n\n".join([*stored_plans, final]), "fact_usage_events")
+    assert ["event_id" in scan for scan in scans] == [False, True]
+
+
+def test_only_the_hot_rows_of_a_large_dimension_are_copied(spark, limit_broadcasts):
+    limit_broadcasts(-1)
+    dimension = spark.range(1000).toDF("key")
+    even = spark.range(5000).selectExpr("id % 1000 AS key")
+    assert "Generate" not in plan_of(lookup(even, dimension, ["key"]))
+    skewed = even.selectExpr("if(key < 400, 0, key) AS key")
+    copies = r"explode\(sequence\(0, CASE WHEN \(xxhash64\(key#\w+, 42\) = -?\d+\) THEN \d+ ELSE 0"
+    assert re.search(copies, plan_of(lookup(skewed, dimension, ["key"])))

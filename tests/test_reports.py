@@ -112,7 +112,7 @@ def test_a_full_refresh_delivers_every_part_in_agreement(spark, odd_tables):
     sections = {}
     for section, document in rows_of(explore.analytics_full_refresh(spark, odd_tables)):
         sections.setdefault(section, []).append(json.loads(document))
-    assert len(sections) == 2 * (8 + 6) + 3
+    assert len(sections) == 2 * (8 + 6) + 4
 
     _, comparison = run_sql(odd_tables, explore_sql.COMPARE_KPIS)
     assert_same_rows([row.values() for row in sections["comparison"]], comparison)
@@ -121,10 +121,25 @@ def test_a_full_refresh_delivers_every_part_in_agreement(spark, odd_tables):
     for name in counted:
         assert sum(row["event_count"] for row in sections[f"current/{name}"]) == total
     assert sum(row["metric_value"] for row in sections["cross_analysis"]) == total
+    overlay = sections["trend_overlay"]
+    assert sum(row["b_data"] + row["b_voice"] + row["b_sms"] for row in overlay) == total
     chosen = [row["event_count"] for row in sections["filter_states"] if row["selected"]]
     assert sum(chosen) == 2 * total
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", -1])
+def test_one_roll_up_feeds_the_parts_that_select_differently(
+    odd_star, limit_broadcasts, broadcast_limit
+):
+    limit_broadcasts(broadcast_limit)
+    choice = cross.CrossChoice("tower", "plan", "subscribers")
+    sections = reports.full_refresh(odd_star, BROAD, choice=choice)
+    assert_same_frames(sections["filter_states"], filters.value_states(odd_star, BROAD))
+    assert_same_frames(sections["cross_analysis"], cross.cross_analysis(odd_star, choice, BROAD))
+    plan_data = sections["current/customer/plan_data_all_subscribers"]
+    assert_same_frames(plan_data, reports.plan_data(odd_star, BROAD))
+
+
 @pytest.mark.parametrize("broadcast_limit", ["10m", -1])
 def test_all_six_fields_select_the_same_facts_as_plain_sql(
     odd_star, odd_tables, limit_broadcasts, broadcast_limit

@@ -17,7 +17,7 @@ from celltally.sources.logs import Quarantine, RawLogs
 from celltally.sources.outputs import export_csv
 from celltally.sources.scratch import CHECKPOINT_SETTING, scratch_folder, staged
 from celltally.sources.tables import VersionedTable
-from tests.support import at, data_files, frame, landed, line, log_lines, rows_of
+from tests.support import at, data_files, frame, landed, line, log_lines, plan_of, rows_of
 
 MARK = "\N{BYTE ORDER MARK}"
 # Made-up lines that a careless writer or reader would change.
@@ -95,6 +95,13 @@ def test_the_lines_of_a_large_gzip_file_are_shared_out(raw, monkeypatch):
     assert len({task for _, task in found}) > 2
 
 
+def test_raw_files_of_even_size_stay_where_they_are(spark, raw, monkeypatch):
+    monkeypatch.setattr("celltally.functions.sizes._SMALLEST_SCAN_TASK_BYTES", 1)
+    text = F.md5(F.col("id").cast("string")).alias("raw_record")
+    raw.land(spark.range(20_000).select(clock.instant(at(0)).alias("run_start"), text))
+    assert "Exchange" not in plan_of(raw.read_for_parsing([at(0)]))
+
+
 def test_the_quarantine_holds_json_records_with_reasons_and_a_time(spark, tmp_path):
     quarantine, before = Quarantine(spark, str(tmp_path / "bad")), datetime.now(UTC)
     late = line(when=at(-10))

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from celltally import Warehouse
+from celltally.plans.load import load_intervals
 from celltally.queries import lines_sql, loading_sql, streams, streams_sql
 from celltally.schemas import ALERT_RULES, FACTS, LOG_LINES, TOWERS
 from celltally.sources.tables import read_table, stream_table
@@ -101,21 +102,30 @@ def test_ingest_keeps_facts_quarantine_and_flags_complete(spark, odd_tables, run
 
 def test_ingest_follows_the_raw_folders_and_rewrites_only_touched_intervals(spark, make_warehouse):
     warehouse = make_warehouse()
-    opened_before_any_file = warehouse.raw.read_stream()
+    ingest.ingest_landed(warehouse).awaitTermination()
     warehouse.raw.land(log_lines(spark, [*landed(0, 1), *landed(10, 2)]))
-    ingest.ingest(opened_before_any_file, warehouse).awaitTermination()
+    ingest.ingest_landed(warehouse).awaitTermination()
     untouched = data_files(warehouse.facts.folder(at(10)))
 
     Path(warehouse.raw.folder(at(0)), "straggler.json").write_text(landed(0, 3)[0][1])
-    ingest.ingest(warehouse.raw.read_stream(), warehouse).awaitTermination()
+    ingest.ingest_landed(warehouse).awaitTermination()
     assert rows_of(warehouse.facts.read(), "event_id") == [(event_id(n),) for n in (1, 2, 3)]
     assert data_files(warehouse.facts.folder(at(10))) == untouched
 
 
+def test_landing_a_correction_withdraws_the_earlier_lines(spark, make_warehouse):
+    warehouse = make_warehouse()
+    for rows in (landed(0, 1, 2), landed(0, 1, duration_sec=7)):
+        warehouse.raw.land(log_lines(spark, [*rows, (at(0), "garbage")]))
+        ingest.ingest_landed(warehouse).awaitTermination()
+    assert rows_of(warehouse.facts.read(), "event_id", "duration_sec") == [(event_id(1), 7)]
+    assert rows_of(warehouse.quarantine.read(), "raw_record") == [("garbage",)]
+
+
 def assert_one_whole_event_per_id(events, folder):
-    names, candidates = run_sql(folder, streams_sql.DEDUPE_CANDIDATES)
+    columns, candidates = run_sql(folder, streams_sql.DEDUPE_CANDIDATES)
     rows = rows_of(events)
-    assert events.columns == names and set(rows) <= set(candidates)
+    assert events.dtypes == columns and set(rows) <= set(candidates)
     assert [row[0] for row in rows] == sorted({row[0] for row in candidates})
 
 
@@ -133,6 +143,9 @@ def test_dedupe_passes_on_nothing_of_a_redelivered_file(spark, tmp_path):
         events.start(inbox.stream()).awaitTermination()
     found = rows_of(events.read(), "event_id", "duration_sec")
     assert found == [(event_id(1), 60), (event_id(2), 60)]
+    state = spark.read.format("statestore").load(f"{events.folder}/progress")
+    assert state.schema["key"].dataType.names == ["event_id"]
+    assert "subscriber_id" not in state.schema.simpleString()
 
 
 def test_dedupe_on_the_sample_tables(spark, sample_tables):
@@ -184,3 +197,72 @@ def test_a_late_fact_moves_an_alert_to_the_earlier_interval(spark, tmp_path):
     inbox.deliver([fact(4, at(9, 59))])
     watch.start(inbox.stream(), rules).awaitTermination()
     assert rows_of(watch.alerts.read()) == [(1, at(0), 2.0)]
+
+
+def test_a_batch_rewrites_only_its_day_and_the_alerts_of_the_next(spark, tmp_path):
+    inbox, folder = Inbox(spark, tmp_path, FACTS), tmp_path / "watch"
+    watch = figures.TrafficAlerts(spark, str(folder), state_partitions=3)
+    rules = frame(spark, ALERT_RULES, [(1, "total_events", ">", 1.0)])
+    inbox.deliver([fact(n, at(1440 * day)) for n, day in enumerate((0, 1, 3, 3, 4, 5, 5))])
+    watch.start(inbox.stream(), rules).awaitTermination()
+    before = data_files(folder)
+
+    inbox.deliver([fact(9, at(1440))])
+    watch.start(inbox.stream(), rules).awaitTermination()
+    written = {
+        (path.parts[-5], path.parent.name[-2:]) for path in data_files(folder).keys() - before
+    }
+    assert written == {
+        ("table", "02"), ("alerts", "02")
+    } and before.items() < data_files(folder).items()
+    assert rows_of(watch.alerts.read(), "run_start") == [(at(1440),), (at(5 * 1440),)]
+    assert len(list(folder.glob("progress/state/0/[0-9]"))) == 3
+
+
+def test_a_stream_leaves_the_shared_session_as_it_is(spark, tmp_path):
+    inbox, setting, seen = Inbox(spark, tmp_path, FACTS), "spark.sql.shuffle.partitions", []
+    inbox.deliver([fact()])
+
+    def note_settings(batch, batch_id):
+        own = batch.sparkSession.conf
+        seen.append(
+            (own.get(setting), spark.conf.get(setting), own.get("spark.sql.session.timeZone"))
+        )
+
+    runner.start(
+        inbox.stream(), str(tmp_path), note_settings, None, {setting: "3"}
+    ).awaitTermination()
+    assert seen == [("3", "8", "Asia/Kathmandu")]
+
+
+def test_live_tables_follow_loads_reloads_and_emptied_intervals(spark, make_warehouse, tmp_path):
+    warehouse = make_warehouse(
+        fact_usage_events=[fact(1, at(0)), fact(2, at(10)), fact(3, at(1440))]
+    )
+    rules = frame(spark, ALERT_RULES, [(1, "total_events", ">", 1.0)])
+    traffic, counts, regions, alerts = (
+        kind(spark, str(tmp_path / kind.__name__))
+        for kind in (
+            figures.HourlyTraffic,
+            figures.TenMinuteCounts,
+            figures.RegionFigures,
+            figures.TrafficAlerts,
+        )
+    )
+
+    def catch_up():
+        queries = [table.follow(warehouse) for table in (traffic, counts, regions)]
+        for query in [*queries, alerts.follow(warehouse, rules)]:
+            query.awaitTermination()
+        return rows_of(traffic.read(), "hour_utc", "region", "event_count")
+
+    assert catch_up() == [(at(0), "North", 2), (at(1440), "North", 1)]
+    warehouse.raw.land(
+        log_lines(spark, [*landed(0, 1, 4, cell_tower_id="TWR-0002"), (at(1440), "")])
+    )
+    for _ in range(2):
+        load_intervals(warehouse, [at(0), at(1440)])
+        assert catch_up() == [(at(0), "North", 1), (at(0), "South", 2)]
+    assert rows_of(counts.read(), "window_start", "event_count") == [(at(0), 2), (at(10), 1)]
+    assert rows_of(regions.read(), "region", "event_count") == [("North", 1), ("South", 2)]
+    assert rows_of(alerts.alerts.read()) == [(1, at(0), 2.0)]
