@@ -14,9 +14,10 @@ time, and a shard that gets many questions is mapped by several tasks.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import pairwise
 from typing import NamedTuple, Self
 from urllib.parse import quote
 
@@ -40,10 +41,12 @@ STEPS_PER_DECADE = 256
 COMMON_WORDS = 1 << 20
 ENTRIES_PER_SHARD = 500_000
 _TOKENS_PER_BUCKET = 1_000_000
+# Partial sums meet in homes for this much text. They number no more than its tokens.
+_TEXT_BYTES_PER_HOME = 8 * 1024**2
 
 # A token's key is its hash with this bit on top. The bit alone is the end of a text.
 _HASHED = _END = 1 << 62
-_SUMS = "doc_id long, n_tokens long, n_known long, log_counts double, cost long"
+_TOTALS = "doc_id long, n_tokens long, n_known long, log_counts double, cost long"
 
 
 @dataclass(frozen=True)
@@ -75,11 +78,11 @@ class LanguageModel:
         columns = (column.to_numpy() for column in words.toArrow().sort_by("key").columns)
         common = spark.sparkContext.broadcast(_CommonWords(*columns))
 
-        questions = tasks.map_texts(texts, partial(self._ask, common), parcels.SCHEMA)
+        homes = tasks.share_count(spark, tasks.text_volume(texts), _TEXT_BYTES_PER_HOME)
+        questions = tasks.map_texts(texts, partial(self._ask, common, homes), parcels.SCHEMA)
         questions = questions.hint("rebalance", "to").sortWithinPartitions("to")
-        sums = tasks.map_batches(questions, self._answer, _SUMS)
-        sums = sums.union(tasks.map_texts(texts, partial(_sum_common_words, common), _SUMS))
-        totals = sums.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in sums.columns[1:]))
+        sums = tasks.map_batches(questions, partial(self._answer, homes), parcels.SCHEMA)
+        totals = tasks.map_groups(sums, "to", _add_up, _TOTALS)
 
         log_outcomes = math.log10(self.train_tokens + self.distinct_tokens + 1)
         unknown_cost = (
@@ -96,24 +99,37 @@ class LanguageModel:
     def shard_uri(self, shard: int) -> str:
         return quote(f"{self.folder}/tries/{shard}.arrow", safe="/:@")
 
-    def _ask(self, common: Broadcast, batch: pa.RecordBatch) -> dict:
-        """Parcels with the n-gram at each token, and with each uncommon word by itself."""
-        grams, lengths = _grams(batch, common.value, self.order)
-        doc_ids = np.repeat(batch["doc_id"].to_numpy(), lengths)
+    def _ask(self, common: Broadcast, homes: int, batch: pa.RecordBatch) -> dict:
+        """Parcels with the n-gram at each token, and with each uncommon word by itself.
+
+        The common words are summed on the spot. Those sums travel along, addressed past the shards.
+        """
+        words, tokens = common.value, _tokens(batch)
+        grams = _grams(tokens, words, self.order)
+        doc_ids = np.repeat(batch["doc_id"].to_numpy(), tokens.lengths)
+        counts = words.look_up(tokens.keys, words.counts, 0)[tokens.codes]
+        costs = words.look_up(tokens.keys, words.costs, 0)[tokens.codes]
+        sums = _send_sums(doc_ids, 1, counts, costs, homes)
+        sums["to"] += self.shards
+
         uncommon = grams[0] >= _HASHED
         singles = grams[:, uncommon]
         singles[1:] = NO_WORD
         grams, doc_ids = np.hstack([grams, singles]), np.append(doc_ids, doc_ids[uncommon])
-        return parcels.pack(_shard_of(grams[0], grams[1], self.shards), [doc_ids, *grams])
+        asked = parcels.pack(_shard_of(grams[:2], self.shards), [doc_ids, *grams])
+        return {
+            name: pa.concat_arrays([pa.array(asked[name]), pa.array(sums[name])]) for name in asked
+        }
 
-    def _answer(self, batches) -> Iterator[pa.RecordBatch]:
+    def _answer(self, homes: int, batches) -> Iterator[pa.RecordBatch]:
         for batch in tasks.bounded(batches, "payload"):
             shards = batch["to"].to_numpy()
-            cuts = [*arrays.run_starts(shards), len(batch)]
-            for start, end in zip(cuts, cuts[1:]):
+            asked = np.searchsorted(shards, self.shards)
+            for start, end in pairwise([*arrays.run_starts(shards[:asked]), asked]):
                 records, _ = parcels.unpack(batch[start:end], 1 + self.order)
                 costs, counts = Trie.open(self.shard_uri(shards[start])).look_up(records[1:])
-                yield pa.record_batch(_sums(records[0].view(np.int64), 0, counts, costs))
+                yield pa.record_batch(_send_sums(records[0], 0, counts, costs, homes))
+            yield batch[asked:].set_column(0, "to", pa.array(shards[asked:] - self.shards))
 
 
 def train(
@@ -210,11 +226,11 @@ class _Smoothing:
 
     def send_grams(self, common: Broadcast, buckets: int, batch: pa.RecordBatch) -> dict:
         """Parcels with each distinct n-gram of the batch and its count."""
-        grams, _ = _grams(batch, common.value, self.order)
+        grams = _grams(_tokens(batch), common.value, self.order)
         codes, examples = _distinct_columns(grams)
         order = arrays.stable_order(grams[0, examples].clip(max=2**32 - 1))
         grams, counts = grams[:, examples[order]], np.bincount(codes)[order]
-        return parcels.pack(_shard_of(grams[0], grams[1], buckets), [*grams, counts])
+        return parcels.pack(_shard_of(grams[:2], buckets), [*grams, counts])
 
     def count_grams(self, mail: pa.Table) -> pa.Table:
         """A bucket's n-grams of every length from two on that outlast the discount.
@@ -297,7 +313,7 @@ def _write_tries(model: LanguageModel, entries: DataFrame, word_columns: list[st
     def send(batches):
         for batch in tasks.gathered(batches, ENTRIES_PER_SHARD):
             columns = [column.to_numpy() for column in batch.columns]
-            yield pa.record_batch(parcels.pack(_shard_of(*columns[:2], model.shards), columns))
+            yield pa.record_batch(parcels.pack(_shard_of(columns[:2], model.shards), columns))
 
     def build(shard: pa.Table, mail: pa.Table) -> pa.Table:
         columns, _ = parcels.unpack(mail, len(names))
@@ -311,28 +327,30 @@ def _write_tries(model: LanguageModel, entries: DataFrame, word_columns: list[st
     shards.applyInArrow(build, "shard long, entries long").write.parquet(f"{model.folder}/shards")
 
 
-def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All tokens as codes, the keys by code, and how many tokens each text has.
+class _Tokens(NamedTuple):
+    """All tokens of a batch as codes, the keys by code, and how many tokens each text has."""
 
-    A text's end is listed ahead of its words, where it doubles as the context of the first.
-    """
+    codes: np.ndarray
+    keys: np.ndarray
+    lengths: np.ndarray
+
+
+def _tokens(batch: pa.RecordBatch) -> _Tokens:
+    """A text's end is listed ahead of its words, where it doubles as the context of the first."""
     words = Words(pc.ascii_lower(batch["text"]))
     keys = np.insert((words.hashes >> 2).view(np.int64) | _HASHED, words.bounds[:-1], _END)
-    return *arrays.factorize(keys), words.counts + 1
+    return _Tokens(*arrays.factorize(keys), words.counts + 1)
 
 
-def _grams(
-    batch: pa.RecordBatch, common: _CommonWords, order: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """A column of `order` word ids from each token on, and how many tokens each text has."""
-    codes, keys, lengths = _tokens(batch)
-    grams = np.empty((order, len(codes)), np.int64)
-    grams[0] = common.look_up(keys, common.ids, otherwise=keys)[codes]
+def _grams(tokens: _Tokens, common: _CommonWords, order: int) -> np.ndarray:
+    """A column of `order` word ids from each token on."""
+    grams = np.empty((order, len(tokens.codes)), np.int64)
+    grams[0] = common.look_up(tokens.keys, common.ids, otherwise=tokens.keys)[tokens.codes]
     for place in range(1, order):
         grams[place] = np.roll(grams[place - 1], -1)
         if place > 1:
-            grams[place, np.cumsum(lengths) - 1] = NO_WORD
-    return grams, lengths
+            grams[place, np.cumsum(tokens.lengths) - 1] = NO_WORD
+    return grams
 
 
 def _hash_columns(grams) -> np.ndarray:
@@ -345,8 +363,8 @@ def _distinct_columns(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return codes, arrays.examples_of(codes, len(hashes))
 
 
-def _shard_of(first: np.ndarray, second: np.ndarray, shards: int) -> np.ndarray:
-    return (_hash_columns([first, second]) >> 32) * np.uint64(shards) >> 32
+def _shard_of(keys: Sequence[np.ndarray], shards: int) -> np.ndarray:
+    return (_hash_columns(keys) >> 32) * np.uint64(shards) >> 32
 
 
 def _count_words(batch: pa.RecordBatch) -> dict:
@@ -362,23 +380,36 @@ def _add_ids(common: Broadcast, batches) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _sum_common_words(common: Broadcast, batch: pa.RecordBatch) -> dict:
-    codes, keys, lengths = _tokens(batch)
-    words = common.value
-    counts, costs = (
-        words.look_up(keys, column, 0)[codes] for column in (words.counts, words.costs)
-    )
-    return _sums(np.repeat(batch["doc_id"].to_numpy(), lengths), 1, counts, costs)
+def _send_sums(
+    doc_ids: np.ndarray, tokens_each: int, counts: np.ndarray, costs: np.ndarray, homes: int
+) -> dict:
+    """Parcels that take the sums over each run of one document's records to its home.
 
-
-def _sums(doc_ids: np.ndarray, tokens_each: int, counts: np.ndarray, costs: np.ndarray) -> dict:
-    """The columns of `_SUMS` for each run of records of one document."""
+    Parcels hold unsigned integers, so a cost travels as a charge and a credit, and a double as its
+    bits.
+    """
     firsts = arrays.run_starts(doc_ids)
     log_counts = np.log10(counts + 1, where=counts > 0, out=np.zeros(len(counts)))
-    return {
-        "doc_id": doc_ids[firsts],
-        "n_tokens": np.diff(firsts, append=len(doc_ids)) * tokens_each,
-        "n_known": np.add.reduceat(counts > 0, firsts, dtype=np.int64),
-        "log_counts": np.add.reduceat(log_counts, firsts),
-        "cost": np.add.reduceat(costs, firsts),
+    cost = np.add.reduceat(costs, firsts)
+    sums = [
+        doc_ids[firsts],
+        np.diff(firsts, append=len(doc_ids)) * tokens_each,
+        np.add.reduceat(counts > 0, firsts, dtype=np.int64),
+        np.add.reduceat(log_counts, firsts).view(np.uint64),
+        cost.clip(min=0),
+        -cost.clip(max=0),
+    ]
+    return parcels.pack(_shard_of(sums[:1], homes), sums)
+
+
+def _add_up(mail: pa.Table) -> dict:
+    doc_ids, tokens, known, log_counts, charges, credits = parcels.unpack(mail, 6)[0].view(np.int64)
+    codes, doc_ids = arrays.factorize(doc_ids)
+    parts = {
+        "n_tokens": tokens,
+        "n_known": known,
+        "log_counts": log_counts.view(np.float64),
+        "cost": charges - credits,
     }
+    totals = {name: arrays.sums_by(codes, part, len(doc_ids)) for name, part in parts.items()}
+    return {"doc_id": doc_ids, **totals}
