@@ -151,32 +151,33 @@ def train(
     spark, texts = documents.sparkSession, tasks.texts_of(over_idle_cores(documents))
     smoothing = _Smoothing(order, discount, strength)
 
-    counted = tasks.map_texts(texts, _count_words, "key long, count long")
-    words = tasks.finish_phase(counted.groupBy("key").agg(F.sum("count").alias("count")), "words")
-    # N tokens can have no more than sqrt(2N) different counts.
-    spectrum = words.groupBy("count").agg(F.count("*")).orderBy(F.desc("count")).collect()
-    tokens, distinct = sum(count * many for count, many in spectrum), sum(n for _, n in spectrum)
-    common = spark.sparkContext.broadcast(_CommonWords.choose(words, spectrum, common_words))
-
-    buckets = tasks.share_count(spark, tokens, _TOKENS_PER_BUCKET)
-    sent = tasks.map_texts(texts, partial(smoothing.send_grams, common, buckets), parcels.SCHEMA)
-    grams = tasks.map_groups(sent, "to", smoothing.count_grams, smoothing.counts_schema)
-    grams = tasks.finish_phase(grams, "n-grams")
-
-    words = tasks.map_batches(words, partial(_add_ids, common), "key long, count long, id long")
-    smoothing.unigrams(words, grams, tokens + distinct + 1).write.parquet(f"{folder}/words")
-    tasks.release_shuffles(spark)
-    entries = smoothing.entries(spark.read.parquet(f"{folder}/words"), grams)
-
-    shards = tasks.share_count(spark, distinct + grams.count(), entries_per_shard)
-    summary = {
-        "order": order, "shards": shards, "train_tokens": tokens, "distinct_tokens": distinct
-    }
-    model = LanguageModel(files.qualified(spark, folder), **summary)
-    _write_tries(model, entries, smoothing.word_columns)
+    with tasks.Workspace(spark) as work:
+        counted = tasks.map_texts(texts, _count_words, "key long, count long").groupBy("key")
+        words = work.finish_phase(counted.agg(F.sum("count").alias("count")), "words")
+        # N tokens can have no more than sqrt(2N) different counts.
+        spectrum = sorted(words.groupBy("count").agg(F.count("*")).collect(), reverse=True)
+        tokens, distinct = sum(count * n for count, n in spectrum), sum(n for _, n in spectrum)
+        common = spark.sparkContext.broadcast(_CommonWords.choose(words, spectrum, common_words))
+
+        buckets = tasks.share_count(spark, tokens, _TOKENS_PER_BUCKET)
+        send = partial(smoothing.send_grams, common, buckets)
+        sent = tasks.map_texts(texts, send, parcels.SCHEMA)
+        grams = tasks.map_groups(sent, "to", smoothing.count_grams, smoothing.counts_schema)
+        grams = work.finish_phase(grams, "n-grams")
+
+        words = tasks.map_batches(words, partial(_add_ids, common), "key long, count long, id long")
+        smoothing.unigrams(words, grams, tokens + distinct + 1).write.parquet(f"{folder}/words")
+        entries = smoothing.entries(spark.read.parquet(f"{folder}/words"), grams, work)
+        summary = {
+            "order": order,
+            "shards": tasks.share_count(spark, distinct + grams.count(), entries_per_shard),
+            "train_tokens": tokens,
+            "distinct_tokens": distinct,
+        }
+        model = LanguageModel(files.qualified(spark, folder), **summary)
+        _write_tries(model, entries, smoothing.word_columns)
     figures = (F.lit(value).cast("long").alias(name) for name, value in summary.items())
     spark.range(1, numPartitions=1).select(*figures).write.parquet(f"{folder}/summary")
-    tasks.release_shuffles(spark)
     return model
 
 
@@ -268,7 +269,7 @@ class _Smoothing:
         words = words.join(kept, "id", "left").fillna(0.0, "kept")
         return self._with_costs(words.withColumn("probability", (F.col("count") + 1) / outcomes))
 
-    def entries(self, unigrams: DataFrame, grams: DataFrame) -> DataFrame:
+    def entries(self, unigrams: DataFrame, grams: DataFrame, work: tasks.Workspace) -> DataFrame:
         """All stored n-grams with their quantised figures, each length resting on the one below."""
         levels = [unigrams.withColumns({"word_0": F.col("id"), "fallback": F.lit(0)})]
         for length in range(2, self.order + 1):
@@ -288,7 +289,7 @@ class _Smoothing:
                 (own + weight * F.col("below")).alias("probability"),
                 (_quantised(weight) + _quantised(F.col("below"))).alias("fallback"),
             )
-            levels.append(self._with_costs(tasks.finish_phase(level, "smoothed")))
+            levels.append(self._with_costs(work.finish_phase(level, f"smoothed-{length}")))
         union = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), levels)
         return union.select(
             *self.word_columns, "count", "cost", "backoff", "fallback"

@@ -6,6 +6,7 @@ import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -61,6 +62,28 @@ def finish_phase(rows: DataFrame, label: str) -> DataFrame:
     return table
 
 
+class Workspace:
+    """A new folder for the intermediate results of one job, removed when the job's block ends."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._folder = spark, scratch_folder(spark, "workspace")
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        file_system, location = files.locate(self._spark, self._folder)
+        file_system.delete(location, True)
+        release_shuffles(self._spark)
+
+    def finish_phase(self, rows: DataFrame, name: str) -> DataFrame:
+        """Like the function of this name, for a result that nothing reads after the block."""
+        rows.write.parquet(f"{self._folder}/{name}")
+        table = self._spark.read.schema(rows.schema).parquet(f"{self._folder}/{name}")
+        release_shuffles(self._spark)
+        return table
+
+
 def texts_of(documents: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """`doc_id`, `text` and the columns to carry. Bytes that aren't UTF-8 become U+FFFD."""
     text = F.make_valid_utf8(F.col("text").cast("string"))
