@@ -229,8 +229,10 @@ class _Smoothing:
         """Parcels with each distinct n-gram of the batch and its count."""
         grams = _grams(_tokens(batch), common.value, self.order)
         codes, examples = _distinct_columns(grams)
-        order = arrays.stable_order(grams[0, examples].clip(max=2**32 - 1))
-        grams, counts = grams[:, examples[order]], np.bincount(codes)[order]
+        counts = arrays.sums_by(examples, np.bincount(codes), len(codes))
+        firsts = np.flatnonzero(counts)
+        firsts = firsts[arrays.stable_order(grams[0, firsts].clip(max=2**32 - 1))]
+        grams, counts = grams.take(firsts, axis=1), counts[firsts]
         return parcels.pack(_shard_of(grams[:2], buckets), [*grams, counts])
 
     def count_grams(self, mail: pa.Table) -> pa.Table:
@@ -241,7 +243,7 @@ class _Smoothing:
         records, _ = parcels.unpack(mail, self.order + 1)
         grams, counts = records[:-1].view(np.int64), records[-1].view(np.int64)
         codes, examples = _distinct_columns(grams)
-        grams, counts = grams[:, examples], arrays.sums_by(codes, counts, len(examples))
+        grams, counts = grams.take(examples, axis=1), arrays.sums_by(codes, counts, len(examples))
         levels, kept = [], np.zeros(len(counts))
         for length in range(self.order, 1, -1):
             left = np.maximum(counts - self.discount, 0.0) * (grams[length - 1] != NO_WORD)
@@ -259,7 +261,7 @@ class _Smoothing:
                 "context_kept": pa.array(context_kept[codes[stored]], mask=partial_context),
             }
             levels.append(pa.table(level))
-            grams, counts, kept = grams[:, examples], context_counts, context_kept
+            grams, counts, kept = grams.take(examples, axis=1), context_counts, context_kept
             grams[length - 1] = NO_WORD
         return pa.concat_tables(levels)
 
@@ -360,8 +362,7 @@ def _hash_columns(grams) -> np.ndarray:
 
 def _distinct_columns(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A code for each n-gram, and the position of one n-gram for each code."""
-    codes, hashes = arrays.factorize(_hash_columns(grams))
-    return codes, arrays.examples_of(codes, len(hashes))
+    return arrays.rank_distinct(_hash_columns(grams))
 
 
 def _shard_of(keys: Sequence[np.ndarray], shards: int) -> np.ndarray:

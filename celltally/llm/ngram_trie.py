@@ -115,22 +115,19 @@ class Trie(NamedTuple):
         Every stored n-gram with which a longer column begins replaces the fallback by its own cost,
         and charges its backoff in advance.
         """
-        codes = arrays.positions_in(self.words, grams.ravel()).reshape(grams.shape).astype(np.int64)
-        costs, counts = np.zeros((2, grams.shape[1]), np.int64)
-        single = np.flatnonzero((grams[1] == NO_WORD) & (codes[0] >= 0))
-        costs[single] = self.word_costs[codes[0, single]]
-        counts[single] = self.word_counts[codes[0, single]]
-
-        walking = np.flatnonzero(codes[0] >= 0)
-        nodes = codes[0, walking]
-        for level, words in zip(self.levels, codes[1:]):
-            known = words[walking] >= 0
-            walking, nodes = walking[known], nodes[known]
-            which, distinct = arrays.factorize(nodes << 32 | words[walking])
-            order = arrays.stable_order(distinct >> 32)
-            found = np.empty(len(distinct), np.int64)
-            found[order] = level.find(distinct[order] >> 32, distinct[order] & 0xFFFFFFFF)
-            nodes = found[which]
+        codes = arrays.positions_in(self.words, grams[0]).astype(np.int64)
+        costs, counts = np.zeros((2, len(codes)), np.int64)
+        single = np.flatnonzero((grams[1] == NO_WORD) & (codes >= 0))
+        costs[single] = self.word_costs[codes[single]]
+        counts[single] = self.word_counts[codes[single]]
+
+        walking = np.flatnonzero(codes >= 0)
+        nodes = codes[walking]
+        for level, ids in zip(self.levels, grams[1:]):
+            codes = arrays.positions_in(self.words, ids[walking])
+            walking, nodes, codes = (column[codes >= 0] for column in (walking, nodes, codes))
+            which, asked = arrays.rank_distinct(nodes * len(self.words) + codes)
+            nodes = level.find(nodes[asked], codes[asked])[which]
             walking, nodes = walking[nodes >= 0], nodes[nodes >= 0]
             costs[walking] += level.cost[nodes] + level.backoff[nodes] - level.fallback[nodes]
         return costs, counts

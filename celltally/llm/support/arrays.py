@@ -55,6 +55,27 @@ def factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return encoded.indices.to_numpy().astype(np.int64), encoded.dictionary.to_numpy()
 
 
+def rank_distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each unsigned value's rank among the distinct ones, and for each rank its first position.
+
+    Where most values are distinct, this is much faster than `factorize`. The values' leading bits
+    are sorted together with their positions, which leaves next to nothing for the exact sort.
+    """
+    position_bits = len(values).bit_length()
+    dropped = max(0, int(values.max(initial=0)).bit_length() + position_bits - 64)
+    tagged = values.view(np.uint64) >> dropped << position_bits
+    tagged |= np.arange(len(values), dtype=np.uint64)
+    tagged.sort()
+    order = tagged.view(np.int64) & ((1 << position_bits) - 1)
+    ordered = values[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        exact = np.argsort(ordered, kind="stable")
+        order, ordered = order[exact], ordered[exact]
+    starts, ranks = run_starts(ordered), np.empty(len(values), np.int64)
+    ranks[order] = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(values)))
+    return ranks, order[starts]
+
+
 def examples_of(codes: np.ndarray, count: int) -> np.ndarray:
     """For each of `count` codes, one position at which it occurs."""
     examples = np.empty(count, np.int64)
