@@ -172,7 +172,7 @@ def add_commands(commands) -> None:
     parser.add_argument("run_starts", nargs="+", metavar="run_start", help=_RUN_START_HELP)
 
     parser = add_command(commands, "reindex", reindex)
-    parser.add_argument("--buckets", type=int, help="by default one for each core of the cluster")
+    parser.add_argument("--buckets", type=int, help="by default at least one for each core")
 
     add_trigger(add_command(commands, "stream", stream))
     add_period(add_command(commands, "summarize", summarize))

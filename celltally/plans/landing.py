@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from celltally.functions.frames import cached, intervals_of
 from celltally.operators import validation
 from celltally.operators.resplit import resplit_hours
+from celltally.sources import files
 from celltally.sources.logs import Quarantine, RawLogs
 from celltally.sources.scratch import checkpointed
 
@@ -21,7 +22,8 @@ def resplit_hourly_files(lines: DataFrame, target: RawLogs) -> DataFrame:
 
     Returns each interval's lines, how many of them moved in, and how many are now valid.
     """
-    if set(lines.inputFiles()) & set(target.read().inputFiles()):
+    is_new = not files.exists(target.spark, target.path)
+    if not is_new and set(lines.inputFiles()) & set(target.read().inputFiles()):
         raise ValueError("the original files must stay as they are; choose another target")
     checked = validation.check_parsed(resplit_hours(validation.parse_lines(lines)))
     with cached(checked.select("run_start", "raw_record", "moved", "is_valid")) as resplit:

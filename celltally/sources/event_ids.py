@@ -9,9 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from celltally.functions.frames import intervals_of
+from celltally.functions.sizes import estimated_bytes
 from celltally.sources import files
 from celltally.sources.tables import Versions
 
+_FACT_BYTES_PER_BUCKET = 4 * 1024**3
+
 
 def _entries(facts: DataFrame) -> DataFrame:
     return facts.select(F.xxhash64(F.lower("event_id")).alias("id_hash"), "run_start")
@@ -33,8 +36,9 @@ class EventIdIndex:
         return self._versions.current() is not None
 
     def rebuild(self, facts: DataFrame, buckets: int | None = None) -> None:
-        """Index all `facts` anew, by default in one bucket for each core of the cluster."""
-        buckets = buckets or self.spark.sparkContext.defaultParallelism
+        """Index all `facts` anew, by default in a bucket for each core or each few gigabytes."""
+        cores = self.spark.sparkContext.defaultParallelism
+        buckets = buckets or max(cores, estimated_bytes(facts) // _FACT_BYTES_PER_BUCKET)
         with self._versions.adding() as folder:
             files.create_text(self.spark, f"{folder}/_buckets", str(buckets))
             self._append(folder, _entries(facts))
