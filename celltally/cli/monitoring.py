@@ -62,10 +62,10 @@ def _stream_files(spark: SparkSession, args: Namespace) -> StreamingQuery:
         raise ValueError(f"{args.source} is no warehouse and has no {followed}.parquet")
     inputs = [stream_table(spark, args.source, followed)]
     for name in consulted:
-        own_rules = name == schemas.ALERT_RULES and args.rules
-        inputs.append(
-            read_rules(spark, args) if own_rules else read_table(spark, args.source, name)
-        )
+        if name == schemas.ALERT_RULES and args.rules:
+            inputs.append(read_rules(spark, args))
+        else:
+            inputs.append(read_table(spark, args.source, name))
     return live_table(spark, args.output).start(*inputs, every=args.every)
 
 

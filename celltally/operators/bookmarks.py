@@ -93,9 +93,8 @@ class SavedSelections:
         rows = lookup(rows, self._stretches, ["event_type"])
         rows = rows.withColumns({"day_no": F.unix_date(clock.utc_date("event_ts")), "at": F.lit(0)})
         for step in (128, 64, 32, 16, 8, 4, 2, 1):
-            rows = rows.withColumn(
-                "at", F.expr(f"at + if(get(starts, at + {step}) <= day_no, {step}, 0)")
-            )
+            has_begun = F.get("starts", F.col("at") + step) <= F.col("day_no")
+            rows = rows.withColumn("at", F.col("at") + F.when(has_begun, step).otherwise(0))
         return rows.withColumn("mask", F.get("masks", "at")).drop("starts", "masks", "day_no", "at")
 
 

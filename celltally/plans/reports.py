@@ -107,9 +107,8 @@ def customer_report(star: Star, selection: Selection = EVERYTHING) -> Sections:
 
 def _customer_extras(selection: Selection) -> dict[str, Grouping]:
     """Data use per plan needs totals of its own if the selection has fields that it ignores."""
-    return {} if selection == selection.only(*CUSTOMER_FIELDS) else {
-        "data": _data_by_plan(selection)
-    }
+    has_ignored_fields = selection != selection.only(*CUSTOMER_FIELDS)
+    return {"data": _data_by_plan(selection)} if has_ignored_fields else {}
 
 
 def _customer_sections(rollup: Rollup) -> Sections:
@@ -154,9 +153,8 @@ def full_refresh(
         of_network = _prefixed(f"{role}/network", _network_sections(rollup, grain))
         return rollup, of_network | _prefixed(f"{role}/customer", _customer_sections(rollup))
 
-    built = concurrently(
-        star.towers.sparkSession, (partial(build, *role) for role in roles.items())
-    )
+    parts = (partial(build, role, chosen) for role, chosen in roles.items())
+    built = concurrently(star.towers.sparkSession, parts)
     sections = {name: rows for _, part in built for name, rows in part.items()}
     current, _ = built[-1]
     sections["filter_states"] = filters.value_states(star, selection, current.extra("filters"))

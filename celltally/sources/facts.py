@@ -39,10 +39,9 @@ class FactTable(IntervalFolders):
         loaded = self.read_loaded(run_starts)
         if self.history is None:
             return loaded
-        inherited = set(run_starts).difference(self._with_folder(self._day_folders_of(run_starts)))
-        return loaded.unionByName(
-            self._history().where(clock.within_intervals("event_ts", inherited))
-        )
+        unloaded = set(run_starts).difference(self._with_folder(self._day_folders_of(run_starts)))
+        inherited = self._history().where(clock.within_intervals("event_ts", unloaded))
+        return loaded.unionByName(inherited)
 
     def read_days(self, first: date | None = None, last: date | None = None) -> DataFrame:
         """The facts of the UTC days from `first` to `last`. No other day's folders are listed."""
@@ -50,9 +49,8 @@ class FactTable(IntervalFolders):
         loaded = self._read_folders(days)
         if self.history is None:
             return loaded
-        return loaded.unionByName(
-            self._inherited(days).where(clock.within_days("event_ts", first, last))
-        )
+        inherited = self._inherited(days).where(clock.within_days("event_ts", first, last))
+        return loaded.unionByName(inherited)
 
     def read_loaded(self, run_starts: RunStarts | None = None) -> DataFrame:
         """Only the intervals that have a folder here, without any history."""
@@ -100,9 +98,8 @@ class FactTable(IntervalFolders):
         return facts.select(clock.interval_start("event_ts").alias("run_start"), "*")
 
     def _inherited(self, day_folders: list[str]) -> DataFrame:
-        return self._history().where(
-            ~clock.within_intervals("event_ts", self._with_folder(day_folders))
-        )
+        superseded = self._with_folder(day_folders)
+        return self._history().where(~clock.within_intervals("event_ts", superseded))
 
     def _as_stored(self, rows: DataFrame) -> DataFrame:
         load_ts = F.col("load_ts") if "load_ts" in rows.columns else F.current_timestamp()

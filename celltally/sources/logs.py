@@ -49,10 +49,8 @@ class RawLogs(IntervalFolders):
         lines = self.read(run_starts)
         if leaves_cores_idle(lines):
             return lines
-        listing = self.spark.read.load(
-            self._roots(run_starts), "binaryFile", recursiveFileLookup=True
-        )
-        listing = listing.select(run_start_of_file("path"), "length")
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        listing = reader.load(self._roots(run_starts)).select(run_start_of_file("path"), "length")
         if run_starts is not None:
             listing = listing.where(clock.within_intervals("run_start", run_starts))
         total, largest = listing.agg(F.sum("length"), F.max("length")).fillna(0).first()

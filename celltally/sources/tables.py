@@ -187,9 +187,9 @@ class DailyTable(VersionedTable):
 
     def _folders(self) -> list[str]:
         listed = self._listed_days()
-        return super()._folders() if listed is None else [
-            f"{self.path}/{f}" for f in listed.values()
-        ]
+        if listed is None:
+            return super()._folders()
+        return [f"{self.path}/{folder}" for folder in listed.values()]
 
     def _listed_days(self) -> dict[date, str] | None:
         """Each day's folder below the table's; None if the current version was written whole."""
@@ -197,9 +197,9 @@ class DailyTable(VersionedTable):
         if current is None:
             return None if self.exists() else {}
         text = files.read_text(self.spark, f"{current}/_days.json")
-        return text and {
-            date.fromisoformat(day): folder for day, folder in json.loads(text).items()
-        }
+        if text is None:
+            return None
+        return {date.fromisoformat(day): folder for day, folder in json.loads(text).items()}
 
     def _days_of(self, rows: DataFrame) -> list[date]:
         return sorted(day for (day,) in rows.select(clock.utc_date(self.time)).distinct().collect())

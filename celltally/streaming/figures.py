@@ -59,9 +59,8 @@ class LiveTable:
         self.spark = spark
         self.folder = folder
         self.table = DailyTable(spark, f"{folder}/table", self.schema, time=self.keys[0])
-        self._settings = self.state_settings | {
-            "spark.sql.shuffle.partitions": f"{state_partitions}"
-        }
+        partitions = {"spark.sql.shuffle.partitions": str(state_partitions)}
+        self._settings = self.state_settings | partitions
 
     def read(self) -> DataFrame:
         return self.table.read()

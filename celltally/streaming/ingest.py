@@ -60,8 +60,7 @@ def _rebuild(warehouse: Warehouse, run_starts: list[datetime], lines: DataFrame)
         counts = resolved.groupBy(F.unix_seconds("run_start")).agg(*tallies).collect()
         writes = []
         for column, (table, (select, _)) in enumerate(outputs.items(), start=1):
-            sizes = dict.fromkeys(run_starts, 0) | {
-                from_epoch(row[0]): row[column] for row in counts
-            }
+            sizes = dict.fromkeys(run_starts, 0)
+            sizes.update((from_epoch(row[0]), row[column]) for row in counts)
             writes.append(partial(table.replace_counted, select(resolved), sizes))
         concurrently(warehouse.spark, writes)

@@ -35,9 +35,8 @@ class Journal:
             touched = intervals_of(filed)
             writer = filed.write.partitionBy(*folders).option("partitionOverwriteMode", "dynamic")
             writer.parquet(self.path, mode="overwrite")
-        days = self._read(
-            {f"{self.path}/day={start.date()}" for start in touched}, filed.schema.toDDL()
-        )
+        written = {f"{self.path}/day={start.date()}" for start in touched}
+        days = self._read(written, filed.schema.toDDL())
         return touched, days.where(clock.within_intervals("run_start", touched)).drop(*folders)
 
     def _read(self, folders: Collection[str], schema: str) -> DataFrame:
