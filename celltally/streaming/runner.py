@@ -2,7 +2,9 @@
 
 import uuid
 from collections.abc import Callable, Mapping
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,7 +23,11 @@ STATE_ON_DISK = {
 def _in_own_session(stream: DataFrame, settings: Mapping[str, str]) -> DataFrame:
     """The same stream in a copy of its session, to which `settings` are applied."""
     shared, own = stream.sparkSession, stream.sparkSession.newSession()
-    for key, value in [*(shared.conf.getAll.items() - own.conf.getAll.items()), *settings.items()]:
+    for key, value in shared.conf.getAll.items() - own.conf.getAll.items():
+        # Settings of the whole application can't be changed for one session, nor need they be.
+        with suppress(AnalysisException):
+            own.conf.set(key, value)
+    for key, value in settings.items():
         own.conf.set(key, value)
     name = f"stream_{uuid.uuid4().hex}"
     stream.createGlobalTempView(name)
