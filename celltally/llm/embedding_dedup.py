@@ -25,7 +25,10 @@ from celltally.llm.support import arrays, components, tasks, vectors
 # A block holds about this many components, whatever the vectors' length.
 BLOCK_VALUES = 1 << 19
 _HYPERPLANES = 20
-_TREES = "block long, first_block long, centre array<double>, radius double, body binary"
+_TREES = """block long, first_block long, centre array<double>, radius double, ids array<long>,
+    body binary"""
+# `size` points of a tree from `begin` on, the first of which is `node`, with the same findings.
+_RUNS = f"block long, begin long, size long, {components.FINDINGS}"
 
 
 class EmbeddingJoin:
@@ -46,7 +49,16 @@ class EmbeddingJoin:
 
     def classes(self) -> DataFrame:
         """One row per id: `vec_id`, `n_links`, `component_id` and whether it is the one `kept`."""
-        linked = components.clusters(self._traverse(_findings, components.FINDINGS))
+        runs = tasks.finish_phase(self._traverse(_runs, _RUNS), "linked-runs")
+        members = F.explode(F.slice("ids", F.col("begin") + 1, F.col("size")))
+        within_runs = (
+            runs.groupBy("block", "begin", "size", "node")
+            .agg(F.sum("n_links").alias("n_links"))
+            .join(self.trees.select("block", "ids"), "block")
+            .select(members, "node", "n_links")
+        )
+        between_runs = runs.select("node", "parent", F.lit(0).alias("n_links"))
+        linked = components.clusters(between_runs.union(within_runs))
         ids = self.embeddings.select(F.col("vec_id").cast("long").alias("node")).dropna().distinct()
         component = F.coalesce("component_id", "node")
         return ids.join(linked, "node", "left").select(
@@ -75,7 +87,7 @@ class EmbeddingJoin:
         return tasks.map_groups(placed, "block", partial(_build_tree, self.threshold), _TREES)
 
     def _traverse(self, report: Callable, schema: str) -> DataFrame:
-        roots = self.trees.drop("body")
+        roots = self.trees.drop("ids", "body")
         earlier = roots.select("block", "centre", "radius").toDF(
             "other", "far_centre", "far_radius"
         )
@@ -114,6 +126,7 @@ def _build_tree(threshold: float, rows: pa.Table) -> dict:
         "first_block": rows["first_block"][:1],
         "centre": vectors.units(tree.originals[:1]).tolist(),
         "radius": tree.radius[:1],
+        "ids": [tree.ids],
         "body": [pickle.dumps(tree)],
     }
 
@@ -123,12 +136,11 @@ def _traverse_tiles(threshold: float, report: Callable, batches) -> Iterator[pa.
         for tile in batch.to_pylist():
             left = pickle.loads(tile["body"])
             right = left if tile["block"] == tile["other"] else pickle.loads(tile["other_body"])
-            yield from map(
-                pa.record_batch, report(left, right, linked_nodes(left, right, threshold))
-            )
+            node_pairs = linked_nodes(left, right, threshold)
+            yield from map(pa.record_batch, report(tile, left, right, node_pairs))
 
 
-def _pairs(left: CoverTree, right: CoverTree, node_pairs) -> Iterator[dict]:
+def _pairs(_tile: dict, left: CoverTree, right: CoverTree, node_pairs) -> Iterator[dict]:
     for ones, twos in node_pairs:
         rows, twos = arrays.ranges(left.begin[ones], left.size[ones]), twos.repeat(left.size[ones])
         cuts = arrays.run_starts(np.cumsum(right.size[twos]) >> 18)[1:]
@@ -142,7 +154,7 @@ def _pairs(left: CoverTree, right: CoverTree, node_pairs) -> Iterator[dict]:
             yield {"left_id": smaller, "right_id": larger, "cosine": cosines}
 
 
-def _findings(left: CoverTree, right: CoverTree, node_pairs) -> Iterator[dict]:
+def _runs(tile: dict, left: CoverTree, right: CoverTree, node_pairs) -> Iterator[dict]:
     """Count and connect the links of whole nodes at once, without listing them."""
     ids = left.ids if left is right else np.append(left.ids, right.ids)
     # Differences from one point to the next: of the number of links, and of "tied to the next".
@@ -164,8 +176,18 @@ def _findings(left: CoverTree, right: CoverTree, node_pairs) -> Iterator[dict]:
     if left is right:
         # A tree meets each of its pairs from both sides, and each point meets itself.
         n_links = n_links // 2 - 1
-    linked = n_links > 0
-    yield {"node": ids[linked], "parent": ids[parents[linked]], "n_links": n_links[linked]}
+    begins = np.union1d(arrays.run_starts(parents << 32 | n_links), len(left.ids) % len(ids))
+    linked = n_links[begins] > 0
+    begins, sizes = begins[linked], np.diff(begins, append=len(ids))[linked]
+    on_right = begins >= len(left.ids)
+    yield {
+        "block": np.where(on_right, tile["other"], tile["block"]),
+        "begin": begins - on_right * len(left.ids),
+        "size": sizes,
+        "node": ids[begins],
+        "parent": ids[parents[begins]],
+        "n_links": n_links[begins],
+    }
 
 
 def _in_bulk(node_pairs, size: int = 1 << 18) -> Iterator[np.ndarray]:

@@ -16,6 +16,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from celltally.llm.support import arrays, components, homes, parcels, tasks
 from celltally.llm.support.words import Words
 
-GROUP_MEMBERS = 256
+GROUP_MEMBERS = 512
 GROUP_TOKENS = 250_000
 _COLUMNS_AT_ONCE = 8192
 
@@ -72,7 +73,11 @@ class JaccardJoin:
         `n_links` (the other documents linked directly, copies included) and `representative_id`
         (the smallest id with the same text).
         """
-        linked = components.clusters(self._compare(_findings, components.FINDINGS))
+        compare = partial(_compare_groups, self.threshold, _findings)
+        findings = tasks.map_batches(
+            self._tiles(), lambda tiles: components.folded(compare(tiles)), components.FINDINGS
+        )
+        linked = components.clusters(findings)
         has_words = F.col("n_shingles") > 0
         own_copies = F.when(has_words, F.col("copies") - 1).otherwise(0)
         of_texts = self.sets.select(
@@ -90,7 +95,8 @@ class JaccardJoin:
 
     def pairs(self) -> DataFrame:
         """Every link between two representatives: `left_id`, a larger `right_id` and `jaccard`."""
-        return self._compare(_pairs, _PAIRS)
+        compare = partial(_compare_groups, self.threshold, _pairs)
+        return tasks.map_batches(self._tiles(), compare, _PAIRS)
 
     def _sets(self, shingle_words: int, home_bytes: int) -> DataFrame:
         spark, volume = self.texts.sparkSession, tasks.text_volume(self.texts)
@@ -132,13 +138,13 @@ class JaccardJoin:
             .distinct()
         )
 
-    def _compare(self, report: Callable, schema: str) -> DataFrame:
+    def _tiles(self) -> DataFrame:
+        """Each candidate group beside its queries. Null queries stand for the group's own sets."""
         bodies = self.groups.select("group_id", "body")
         across = self._candidates().join(bodies.toDF("query_id", "queries"), "query_id")
         across = across.join(bodies, "group_id").select("queries", "body")
         within = self.groups.where(F.col("members") > 1).select(F.lit(None).cast("binary"), "body")
-        compare = partial(_compare_groups, self.threshold, report)
-        return tasks.map_batches(across.union(within), compare, schema)
+        return across.union(within)
 
 
 def _least_overlap(sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
@@ -249,61 +255,76 @@ def _build_group(group_id: int, members: pa.StructArray, threshold: Fraction) ->
     }
 
 
+class _Tile(NamedTuple):
+    """An opened group: which of its `members` link with which of the qualifying `askers`."""
+
+    queries: _Group
+    askers: np.ndarray
+    group: _Group
+    members: np.ndarray
+    overlaps: np.ndarray
+    linked: np.ndarray
+
+
 def _compare_groups(threshold: Fraction, report: Callable, batches) -> Iterator[pa.RecordBatch]:
     for batch in tasks.bounded(batches, "body", tasks.BATCH_BYTES // 8):
         reports = []
-        for queries, body in zip(*(column.to_pylist() for column in batch.columns)):
-            group = pickle.loads(body)
-            queries = pickle.loads(queries) if queries else group
-            if links := _links(queries, group, threshold):
-                reports.append(report(queries, group, *links))
+        for queries, body in zip(*batch.columns):
+            group = pickle.loads(body.as_py())
+            queries = pickle.loads(queries.as_py()) if queries.is_valid else group
+            askers, common = _qualifying(queries, group, threshold)
+            if len(askers):
+                reports.append(report(_open(queries, askers, common, group, threshold)))
         if reports:
-            names = reports[0]
-            yield pa.record_batch(
-                {name: np.concatenate([r[name] for r in reports]) for name in names}
-            )
+            columns = zip(*(part.values() for part in reports))
+            yield pa.record_batch(list(map(np.concatenate, columns)), list(reports[0]))
 
 
-def _links(queries: _Group, group: _Group, threshold: Fraction) -> tuple[np.ndarray, ...] | None:
-    """The positions of linked queries and members, and their similarities; None if unopened."""
-    _, ours, theirs = np.intersect1d(
-        queries.union, group.union, assume_unique=True, return_indices=True
-    )
-    askers = _qualifying(queries, ours, group, threshold)
-    if not len(askers):
-        return None
-    members = _qualifying(group, theirs, queries, threshold)
+def _qualifying(
+    queries: _Group, group: _Group, threshold: Fraction
+) -> tuple[np.ndarray, np.ndarray]:
+    """The queries whose overlap with the group's union leaves room for a link with a member.
+
+    Also returns the places in the queries' own union of the tokens that the group has too.
+    """
+    places = np.searchsorted(group.union, queries.union)
+    common = np.flatnonzero(group.union.take(places, mode="clip") == queries.union)
+    bounds = sum(held.sum(axis=1, dtype=np.int64) for held in queries.columns(common))
+    needed = _least_overlap(np.maximum(queries.sizes, group.sizes.min()), threshold)
+    return np.flatnonzero(bounds >= needed), common
+
+
+def _open(
+    queries: _Group, askers: np.ndarray, common: np.ndarray, group: _Group, threshold: Fraction
+) -> _Tile:
+    """Count the exact overlaps of the qualifying queries with the members that qualify in turn."""
+    members, theirs = _qualifying(group, queries, threshold)
     overlaps = np.zeros((len(askers), len(members)), np.int64)
-    for left, right in zip(queries.columns(ours), group.columns(theirs)):
+    for left, right in zip(queries.columns(common), group.columns(theirs)):
         product = left[askers].astype(np.float32) @ right[members].astype(np.float32).T
         overlaps += product.astype(np.int64)
-    unions = queries.sizes[askers, None] + group.sizes[members] - overlaps
-    linked = overlaps * threshold.denominator >= unions * threshold.numerator
+    above, below = threshold.as_integer_ratio()
+    both_sizes = queries.sizes[askers, None] * above + group.sizes[members] * above
+    linked = overlaps * (above + below) >= both_sizes
     if queries is group:
         linked &= askers[:, None] < members
-    left, right = np.nonzero(linked)
-    return askers[left], members[right], overlaps[linked] / unions[linked]
-
+    return _Tile(queries, askers, group, members, overlaps, linked)
 
-def _qualifying(queries: _Group, common: np.ndarray, group: _Group, threshold: Fraction):
-    """The queries whose overlap with the group's union leaves room for a link with a member."""
-    bounds = sum(held.sum(axis=1, dtype=np.int64) for held in queries.columns(common))
-    needed = _least_overlap(np.maximum(queries.sizes, group.sizes.min()), threshold)
-    return np.flatnonzero(bounds >= needed)
 
+def _pairs(tile: _Tile) -> dict:
+    rows, columns = np.nonzero(tile.linked)
+    askers, members, overlaps = tile.askers[rows], tile.members[columns], tile.overlaps[tile.linked]
+    left, right = np.sort([tile.queries.ids[askers], tile.group.ids[members]], axis=0)
+    unions = tile.queries.sizes[askers] + tile.group.sizes[members] - overlaps
+    return {"left_id": left, "right_id": right, "jaccard": overlaps / unions}
 
-def _pairs(queries: _Group, group: _Group, left, right, similarities) -> dict:
-    left, right = np.sort([queries.ids[left], group.ids[right]], axis=0)
-    return {"left_id": left, "right_id": right, "jaccard": similarities}
 
-
-def _findings(queries: _Group, group: _Group, left, right, _similarities) -> dict:
+def _findings(tile: _Tile) -> dict:
     """A row for each linked set rather than for each link, however dense the links are."""
-    ids = np.concatenate([queries.ids, group.ids])
-    copies = np.concatenate([queries.copies, group.copies])
-    right = right if queries is group else right + len(queries.ids)
-    n_links = arrays.sums_by(np.append(left, right), copies[np.append(right, left)], len(ids))
-    parents = ids[components.smallest_reachable(len(ids), left, right)]
-    return {
-        "node": ids[n_links > 0], "parent": parents[n_links > 0], "n_links": n_links[n_links > 0]
-    }
+    ids = np.append(tile.queries.ids[tile.askers], tile.group.ids[tile.members])
+    n_links = np.append(
+        np.einsum("ij,j", tile.linked, tile.group.copies[tile.members]),
+        np.einsum("ij,i", tile.linked, tile.queries.copies[tile.askers]),
+    )
+    parents, found = ids[components.smallest_across(tile.linked)], n_links > 0
+    return {"node": ids[found], "parent": parents[found], "n_links": n_links[found]}

@@ -1,8 +1,8 @@
 """Packing documents into training sequences by the online Sum-of-Squares rule.
 
-Documents are dealt by a hash of their id into streams of bounded size, which are packed side by
-side. A level array counts the open sequences at each fill level, and each document goes to the
-level that leaves the smallest sum of squared counts (Csirik et al., 2006). That keeps gaps of every
+Documents are dealt by their hash into streams of bounded size, which are packed side by side. A
+level array counts the open sequences at each fill level, and each document goes to the level
+that leaves the smallest sum of squared counts (Csirik et al., 2006). That keeps gaps of every
 size in stock, so that most sequences end up exactly full without cutting a document.
 """
 
@@ -48,17 +48,17 @@ def pack(
     a power of two.
 
     A document is cut if it is longer than a sequence, or to top up a sequence that the end of its
-    stream would leave with a gap of more than `max_gap`. The layout depends on the rows and the
-    number of streams, not on their order or on retries. A null or empty text is just `end_id`.
+    stream would leave with a gap of more than `max_gap`. The layout depends on the rows alone, not
+    on their order, the cluster or retries. A null or empty text is just `end_id`.
     Every row is packed, whether its id is null, repeated or unique.
     """
     if capacity < 1 or max_gap < 0:
         raise ValueError("capacity must be positive and max_gap not negative")
     texts = tasks.texts_of(documents)
-    streams = tasks.share_count(texts.sparkSession, tasks.text_volume(texts), stream_bytes)
+    streams = 1 + tasks.text_volume(texts) // stream_bytes
     definition = read_vocabulary(tokenizer_file)
     pack_stream = partial(_pack_stream, definition, end_id, capacity, max_gap, streams)
-    dealt = texts.withColumn("stream", tasks.share_of("doc_id", streams))
+    dealt = texts.withColumn("stream", tasks.share_of(tasks.whole_row(), streams))
     return tasks.map_groups(dealt, "stream", pack_stream, _PIECES)
 
 

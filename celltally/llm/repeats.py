@@ -51,21 +51,16 @@ def remove_repeats(
     buckets = tasks.share_count(spark, volume / 6, homes.CLAIMS_PER_BUCKET)
     search = _Search(min_words, max(1, min_words // 2), buckets)
 
-    home = tasks.share_of("doc_id", tasks.share_count(spark, volume, home_bytes))
+    home = tasks.share_of(tasks.whole_row(), tasks.share_count(spark, volume, home_bytes))
     carried = F.struct("doc_id", *carry).alias("carried")
     homed = texts.select("doc_id", "text", carried, home.alias("home"))
-    seeds = homes.answer_shared(
-        tasks.map_groups(homed, "home", search.claim_anchors, parcels.SCHEMA)
-    )
+    anchors = tasks.map_groups(homed, "home", search.claim_anchors, parcels.SCHEMA)
+    seeds = homes.answer_shared(anchors)
     extensions = homes.visit(homed, seeds, search.claim_extensions, parcels.SCHEMA)
     matches = homes.answer_shared(extensions, with_first_holder=True)
-    both = seeds.withColumn("is_seed", F.lit(True)).union(
-        matches.withColumn("is_seed", F.lit(False))
-    )
-    result = homes.visit(homed, both, search.cut, tasks.schema_with(_RESULT, homed, ["carried"]))
-    return result.select(
-        *result.columns[:-1], *(F.col("carried")[name].alias(name) for name in carry)
-    )
+    answers = seeds.selectExpr("*", "true AS is_seed").union(matches.selectExpr("*", "false"))
+    result = homes.visit(homed, answers, search.cut, tasks.schema_with(_RESULT, homed, ["carried"]))
+    return result.select(*result.columns[:-1], *(F.col("carried")[n].alias(n) for n in carry))
 
 
 @dataclass(frozen=True)

@@ -1,11 +1,13 @@
 """Connected components of a graph of links, without bringing the links together anywhere."""
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from celltally.llm.support.tasks import finish_phase, map_batches, map_groups, share_count, share_of
+from celltally.llm.support import arrays, tasks
 from celltally.sources.scratch import staged
 
 LINKS_PER_TASK = 1_000_000
@@ -26,10 +28,33 @@ def smallest_reachable(count: int, left: np.ndarray, right: np.ndarray) -> np.nd
     return roots
 
 
+def smallest_across(linked: np.ndarray) -> np.ndarray:
+    """`smallest_reachable` for a matrix of links, whose columns are numbered after its rows.
+
+    Each node's first link settles most of a dense matrix, so few of the others need to be listed.
+    """
+    height, nodes = len(linked), np.arange(sum(linked.shape))
+    if not linked.size:
+        return nodes
+    partners = np.append(linked.argmax(axis=1) + height, linked.argmax(axis=0))
+    has_link = np.append(linked.any(axis=1), linked.any(axis=0))
+    roots = smallest_reachable(len(nodes), nodes[has_link], partners[has_link])
+    rows, columns = np.nonzero(linked & (roots[:height, None] != roots[height:]))
+    return smallest_reachable(len(nodes), roots[rows], roots[columns + height])[roots]
+
+
+def folded(findings: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's `FINDINGS` with one row per node, however many blocks the node was compared with."""
+    for batch in tasks.gathered(findings, LINKS_PER_TASK):
+        nodes, numbers, parents = _roots(batch)
+        n_links = arrays.sums_by(numbers, batch["n_links"].to_numpy(), len(nodes))
+        yield pa.record_batch({"node": nodes, "parent": parents, "n_links": n_links})
+
+
 def clusters(findings: DataFrame) -> DataFrame:
     """`node`, its total `n_links` and its `component_id`, for each node that has `FINDINGS`."""
     totalled = findings.groupBy("node", "parent").agg(F.sum("n_links").alias("n_links"))
-    totalled = finish_phase(totalled, "links")
+    totalled = tasks.finish_phase(totalled, "links")
     degrees = totalled.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     return degrees.join(connected_components(totalled), "node", "left").select(
         "node", "n_links", F.coalesce("parent", "node").alias("component_id")
@@ -43,11 +68,11 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     then lets every node skip to its grandparent. Links are dealt out by their larger end, so the
     centre of a huge star doesn't draw them into one task.
     """
-    shares = share_count(links.sparkSession, links.count(), links_per_task)
-    links = map_batches(links.select("node", "parent"), _contract_batches, _LINKS)
+    shares = tasks.share_count(links.sparkSession, links.count(), links_per_task)
+    links = tasks.map_batches(links.select("node", "parent"), _contract_batches, _LINKS)
     while True:
-        dealt = links.withColumn("share", share_of("node", shares))
-        stars = staged(map_groups(dealt, "share", _contract, _LINKS), "stars")
+        dealt = links.withColumn("share", tasks.share_of("node", shares))
+        stars = staged(tasks.map_groups(dealt, "share", _contract, _LINKS), "stars")
         if _are_disjoint(stars):
             return stars
         above = stars.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")
@@ -64,10 +89,16 @@ def _are_disjoint(stars: DataFrame) -> bool:
     return counted.where(F.col("roles") > 1).count() == 0
 
 
-def _contract(links: pa.Table | pa.RecordBatch) -> dict:
+def _roots(links: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct nodes, the place of each link's `node` among them, and each one's root."""
     ends = np.concatenate([links["node"].to_numpy(), links["parent"].to_numpy()])
     nodes, numbers = np.unique(ends, return_inverse=True)
-    parents = nodes[smallest_reachable(len(nodes), *numbers.reshape(2, len(links)))]
+    left, right = numbers.reshape(2, len(links))
+    return nodes, left, nodes[smallest_reachable(len(nodes), left, right)]
+
+
+def _contract(links: pa.Table | pa.RecordBatch) -> dict:
+    nodes, _, parents = _roots(links)
     return {"node": nodes[parents != nodes], "parent": parents[parents != nodes]}
 
 

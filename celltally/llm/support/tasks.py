@@ -109,10 +109,15 @@ def share_count(spark: SparkSession, total: float, per_share: int) -> int:
     return max(1, math.ceil(total / per_share), min(tasks, worthwhile))
 
 
-def share_of(key: str, shares: int | Column) -> Column:
+def share_of(key: str | Column, shares: int | Column) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(shares))
 
 
+def whole_row() -> Column:
+    """A key that spreads documents evenly even if many have the same id, or none."""
+    return F.struct("doc_id", "text")
+
+
 def bounded(
     batches: Iterable[pa.RecordBatch], column: str, limit: int = BATCH_BYTES
 ) -> Iterator[pa.RecordBatch]:

@@ -84,9 +84,8 @@ class Merges:
             if node is None:
                 continue
             before, count = candidates[at + 1], candidates[at + 2]
-            if last is None and node in self.made and (
-                before < 0 or self._stay_apart(before, node)
-            ):
+            may_be_last = last is None and node in self.made
+            if may_be_last and (before < 0 or self._stay_apart(before, node)):
                 last, change = node, count + 1
             if node in self.extendable:
                 grown += (node, before, count)

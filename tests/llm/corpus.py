@@ -33,7 +33,7 @@ def prose(seed: int, length: int, vocabulary: int = 5000) -> str:
 
 def documents(spark, rows, partitions: int = 3):
     """Rows of `(doc_id, text)`, beside columns named like those that the operators use inside."""
-    clashing = ("home", "stream", "text_key", "score", "n_tokens", "node", "to", "toxic")
+    clashing = ("home", "stream", "text_key", "score", "n_tokens", "node", "to", "toxic", "rest")
     frame = spark.createDataFrame(list(rows), "doc_id long, text string").coalesce(partitions)
     return frame.selectExpr("*", *(f"'extra' AS `{name}`" for name in clashing))
 

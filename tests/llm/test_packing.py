@@ -33,7 +33,7 @@ def fills_of(pieces, capacity):
 def test_pieces_add_up_to_the_librarys_ids(spark, name):
     texts = ODD_TEXTS * 2 + [prose(n, n % 90) for n in range(400)] + [prose(0, 30_000)]
     frame = documents(spark, enumerate(texts))
-    pieces = pack(frame, vocabulary_path(name), 1, 256, max_gap=2, stream_bytes=3 << 20).collect()
+    pieces = pack(frame, vocabulary_path(name), 1, 256, max_gap=2, stream_bytes=99_000).collect()
     rebuilt = defaultdict(list)
     for piece in sorted(pieces, key=lambda piece: piece.start):
         assert piece.start == len(rebuilt[piece.doc_id])

@@ -41,17 +41,15 @@ def folder(spark, tmp_path_factory):
 
 
 def test_each_stage_passes_on_what_it_keeps(spark, folder):
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
-    for (name, stage), texts in zip(
-        corpus_pipeline.STAGES, (CLEAN | {None: "no id"}, DISTINCT, FINAL)
-    ):
+    docs = given = spark.read.parquet(f"{folder}/documents.parquet")
+    kept = (CLEAN | {None: "no id"}, DISTINCT, FINAL)
+    for (name, stage), texts in zip(corpus_pipeline.STAGES, kept):
         docs = staged(stage(spark, docs, folder), name)
-        assert tuple(docs.columns) == corpus_pipeline.COLUMNS
+        assert docs.dtypes == given.dtypes
         rows = docs.collect()
         assert {row.doc_id: row.text for row in rows} == texts
-        assert all(
-            row[2:] == (None, "web", row.text and len(row.text)) for row in rows if row.text != ""
-        )
+        assert {(row.lang, row.source, row.score) for row in rows} == {(None, "web", "extra")}
+        assert all(row.n_chars == len(row.text) for row in rows if row.text is not None)
     assert len(rows) == len(FINAL)
 
 

@@ -50,6 +50,5 @@ def test_tokenized_documents_keep_their_bytes(spark, sample_tables):
     decoded = rows_of(queries.bpe_round_trip(spark, sample_tables), "doc_id", "decoded_sha256")
     assert dict(decoded) == {n: hashlib.sha256(t.encode()).hexdigest() for n, t in texts.items()}
     for row in queries.token_count(spark, sample_tables).collect():
-        assert (row.n_bytes, row.over_limit) == (
-            len(texts[row.doc_id].encode()), row.n_tokens > 2048
-        )
+        assert row.n_bytes == len(texts[row.doc_id].encode())
+        assert row.over_limit == (row.n_tokens > 2048)

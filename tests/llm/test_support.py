@@ -8,7 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from celltally.llm.support import parcels, tasks
-from celltally.llm.support.components import connected_components
+from celltally.llm.support.components import connected_components, smallest_across
 from celltally.llm.support.words import Words
 from tests.llm.corpus import smallest_linked, words_of
 
@@ -32,6 +32,12 @@ def test_parcels_return_their_records_by_destination(records):
     assert senders.tolist() == [7] * len(records)
 
 
+@given(st.sets(st.tuples(st.integers(0, 5), st.integers(6, 12)), max_size=15))
+def test_components_of_a_matrix_of_links(links):
+    linked = np.array([[(row, column) in links for column in range(6, 13)] for row in range(6)])
+    assert dict(enumerate(smallest_across(linked))) == smallest_linked(range(13), links)
+
+
 def test_components_of_a_long_chain_a_huge_star_and_a_tangle(spark):
     chance = random.Random(0)
     chain = chance.sample(range(300), 300)
