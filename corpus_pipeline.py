@@ -2,40 +2,50 @@
 
 Toxic documents go, one document of each class of near duplicates stays, passages that an earlier
 document has are cut, and the rest is packed. Each stage takes the session, the documents that the
-stage before it kept, and the folder of tables. All but the last return the columns of `documents`.
+stage before it kept, and the folder of tables. All but the last return the columns of `documents`,
+however many there are beside `doc_id`, `text` and `n_chars`, and whatever their names.
+
 Null and empty texts pass through and are packed as a lone end token. Rows without a `doc_id` go in
 the second stage, which also keeps one row of each repeated id. An empty table stays empty.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from celltally.llm import jaccard, queries, repeats
 from celltally.llm.support.tasks import finish_phase
 
-COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+
+def _bundled(docs: DataFrame) -> DataFrame:
+    """`doc_id`, `text`, and all other columns in the struct `rest`, where no name can clash."""
+    return docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("rest"))
+
+
+def _unbundled(rows: DataFrame, like: DataFrame, **changed: Column) -> DataFrame:
+    columns = {name: F.col("rest")[name] for name in like.columns} | {"text": F.col("text")}
+    return rows.select(*(column.alias(name) for name, column in (columns | changed).items()))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that a model of the folder's labels doesn't reject."""
-    scored = queries.toxicity_model(docs, sf_dir).score(docs, carry=COLUMNS[1:])
-    return scored.where(F.col("score") < queries.TOXIC_FROM).select(*COLUMNS)
+    scored = queries.toxicity_model(docs, sf_dir).score(_bundled(docs), carry=["text", "rest"])
+    return _unbundled(scored.where(F.col("score") < queries.TOXIC_FROM), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each class of exact and near copies."""
     classes = jaccard.JaccardJoin(docs).classes()
     kept = classes.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    rows = docs.select(*COLUMNS).join(finish_phase(kept, "kept-ids"), "doc_id", "left_semi")
-    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy(*COLUMNS[1:]))
-    return rows.withColumn("copy", copy).where(F.col("copy") == 1).drop("copy")
+    rows = _bundled(docs).join(finish_phase(kept, "kept-ids"), "doc_id", "left_semi")
+    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("text", F.to_json("rest")))
+    return _unbundled(rows.withColumn("copy", copy).where(F.col("copy") == 1), docs)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every run of 13 words or more that a document with a smaller id has too."""
-    cut = repeats.remove_repeats(docs, carry=COLUMNS[2:])
-    n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return cut.withColumn("n_chars", n_chars).select(*COLUMNS)
+    cut = repeats.remove_repeats(_bundled(docs), carry=["rest"])
+    n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("rest.n_chars"))
+    return _unbundled(cut, docs, n_chars=n_chars)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
