@@ -78,7 +78,7 @@ class LanguageModel:
         columns = (column.to_numpy() for column in words.toArrow().sort_by("key").columns)
         common = spark.sparkContext.broadcast(_CommonWords(*columns))
 
-        homes = tasks.share_count(spark, tasks.text_volume(texts), _TEXT_BYTES_PER_HOME)
+        homes = 1 + tasks.text_volume(texts) // _TEXT_BYTES_PER_HOME
         questions = tasks.map_texts(texts, partial(self._ask, common, homes), parcels.SCHEMA)
         questions = questions.hint("rebalance", "to").sortWithinPartitions("to")
         sums = tasks.map_batches(questions, partial(self._answer, homes), parcels.SCHEMA)
