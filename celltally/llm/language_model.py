@@ -7,15 +7,18 @@ The model interpolates by absolute discounting, down to add-one unigrams:
 where `r(h)` is the mass that the discount `D` and the strength `S` leave over. An n-gram seen at
 most `D` times has nothing left of its count, so it needs no entry.
 
+N-grams are counted in buckets by their first two words, where each context meets its successors.
+They are stored in shards by their last two, where each meets the shorter ones that it rests on.
+
 In backoff form, the logarithm of a text's probability is a plain sum over the stored n-grams that
-occur in it. Shards hold the n-grams that begin with the same two words, so a text's n-grams are
-sent to the shards and only sums come back. No task needs more of the model than one shard at a
-time, and a shard that gets many questions is mapped by several tasks.
+occur in it. A text's n-grams are therefore sent to the shards, and only sums come back. No task
+needs more than one shard at a time, and a shard with many questions is mapped by several tasks.
 """
 
+import json
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial, reduce
 from itertools import pairwise
 from typing import NamedTuple, Self
@@ -25,9 +28,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from celltally.functions.frames import tally
 from celltally.functions.sizes import over_idle_cores
 from celltally.llm.ngram_trie import NO_WORD, Trie
 from celltally.llm.support import arrays, parcels, tasks
@@ -39,30 +43,68 @@ STEPS_PER_DECADE = 256
 # At most this many of the commonest words are broadcast. They get short ids, which makes n-grams
 # cheap to shuffle; all others go by their hash. No score depends on the number.
 COMMON_WORDS = 1 << 20
-ENTRIES_PER_SHARD = 500_000
-_TOKENS_PER_BUCKET = 1_000_000
+TOKENS_PER_SHARD = 1_000_000
 # Partial sums meet in homes for this much text. They number no more than its tokens.
 _TEXT_BYTES_PER_HOME = 8 * 1024**2
 
 # A token's key is its hash with this bit on top. The bit alone is the end of a text.
 _HASHED = _END = 1 << 62
+# What smoothing needs to know of an n-gram: how often it occurs, how often one of its stored
+# successors follows it, and how many of those it has. An entry holds an n-gram's words, last
+# first, its own figures and those of its context.
+_FIGURES = ("count", "followed", "followers")
 _TOTALS = "doc_id long, n_tokens long, n_known long, log_counts double, cost long"
 
 
+class _CommonWords(NamedTuple):
+    """The commonest words. `keys` are sorted, and column `id` of `figures` is that id's."""
+
+    keys: np.ndarray
+    ids: np.ndarray
+    figures: np.ndarray
+
+    @classmethod
+    def broadcast(cls, words: DataFrame, figures: Sequence[str]) -> Broadcast:
+        table = words.select("key", *figures).toArrow().sort_by("key")
+        keys, *figures = (column.to_numpy() for column in table.columns)
+        by_count = np.argsort(-figures[0], kind="stable")
+        figures = np.insert(np.stack(figures)[:, by_count], NO_WORD, 0, axis=1)
+        common = cls(keys, arrays.stable_order(by_count) + 1, figures)
+        return words.sparkSession.sparkContext.broadcast(common)
+
+    def ids_of(self, keys: np.ndarray) -> np.ndarray:
+        """A common word's rank, and any other's key."""
+        if not len(self.keys):
+            return keys
+        order, places = arrays.stable_order(keys >> 30), np.empty(len(keys), np.int64)
+        places[order] = np.searchsorted(self.keys, keys[order]).clip(max=len(self.keys) - 1)
+        return np.where(self.keys[places] == keys, self.ids[places], keys)
+
+    def figures_of(self, ids: np.ndarray) -> np.ndarray:
+        """Zeros for the words that aren't common."""
+        return self.figures[:, np.where(ids < _HASHED, ids, NO_WORD)]
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """A trained model in `folder`. Tokens are the words, with A-Z lower-cased, and one end."""
 
     folder: str
     order: int
+    discount: float
+    strength: float
     shards: int
     train_tokens: int
     distinct_tokens: int
+    # The words with a higher count than this are the common ones.
+    common_above: int
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
-        summary = spark.read.parquet(f"{folder}/summary").first()
-        return cls(files.qualified(spark, folder), **summary.asDict())
+        summary = files.read_text(spark, f"{folder}/model.json")
+        if summary is None:
+            raise ValueError(f"there is no finished model in {folder}")
+        return cls(**json.loads(summary) | {"folder": files.qualified(spark, folder)})
 
     def score(self, documents: DataFrame) -> DataFrame:
         """One row per `doc_id`, with the log10 probability of its whole text as `score`.
@@ -71,55 +113,43 @@ class LanguageModel:
         tokens and `n_known` those seen in training. A null or empty text is just its end. Rows that
         share an id count as parts of one document, and rows without an id are left out.
         """
-        spark = documents.sparkSession
         texts = tasks.identified_texts(over_idle_cores(documents))
-        words = spark.read.parquet(f"{self.folder}/words").where(F.col("id") < _HASHED)
-        words = words.select("key", "id", "count", F.col("cost") + F.col("backoff"))
-        columns = (column.to_numpy() for column in words.toArrow().sort_by("key").columns)
-        common = spark.sparkContext.broadcast(_CommonWords(*columns))
-
+        common = self._common_words(documents.sparkSession)
         homes = 1 + tasks.text_volume(texts) // _TEXT_BYTES_PER_HOME
         questions = tasks.map_texts(texts, partial(self._ask, common, homes), parcels.SCHEMA)
         questions = questions.hint("rebalance", "to").sortWithinPartitions("to")
         sums = tasks.map_batches(questions, partial(self._answer, homes), parcels.SCHEMA)
-        totals = tasks.map_groups(sums, "to", _add_up, _TOTALS)
 
-        log_outcomes = math.log10(self.train_tokens + self.distinct_tokens + 1)
-        unknown_cost = (
-            F.col("n_tokens") - F.col("n_known")
-        ) * round(log_outcomes * STEPS_PER_DECADE)
-        return totals.select(
+        n_tokens = F.col("n_tokens")
+        unknown_cost = (n_tokens - F.col("n_known")) * int(_quantised(self._add_one(0)))
+        return tasks.map_groups(sums, "to", _add_up, _TOTALS).select(
             "doc_id",
             "n_tokens",
             "n_known",
-            (F.col("log_counts") - F.col("n_tokens") * log_outcomes).alias("base_score"),
+            (F.col("log_counts") + n_tokens * math.log10(self._add_one(0))).alias("base_score"),
             (-(F.col("cost") + unknown_cost) / STEPS_PER_DECADE).alias("score"),
         )
 
-    def shard_uri(self, shard: int) -> str:
-        return quote(f"{self.folder}/tries/{shard}.arrow", safe="/:@")
-
-    def _ask(self, common: Broadcast, homes: int, batch: pa.RecordBatch) -> dict:
-        """Parcels with the n-gram at each token, and with each uncommon word by itself.
+    def _ask(self, common: Broadcast, homes: int, batch: pa.RecordBatch) -> pa.RecordBatch:
+        """Parcels with the n-gram that ends at each token, and with each uncommon word by itself.
 
         The common words are summed on the spot. Those sums travel along, addressed past the shards.
         """
-        words, tokens = common.value, _tokens(batch)
-        grams = _grams(tokens, words, self.order)
-        doc_ids = np.repeat(batch["doc_id"].to_numpy(), tokens.lengths)
-        counts = words.look_up(tokens.keys, words.counts, 0)[tokens.codes]
-        costs = words.look_up(tokens.keys, words.costs, 0)[tokens.codes]
-        sums = _send_sums(doc_ids, 1, counts, costs, homes)
+        codes, keys, lengths = _tokens(batch)
+        ids, doc_ids = common.value.ids_of(keys), np.repeat(batch["doc_id"].to_numpy(), lengths)
+        figures = common.value.figures_of(ids)
+        costs = _quantised(self._add_one(figures[0])) + _quantised(self._weight(figures))
+        costs[ids >= _HASHED] = 0
+        sums = _send_sums(doc_ids, 1, figures[0][codes], costs[codes], homes)
         sums["to"] += self.shards
 
+        grams = _grams(np.roll(ids[codes][::-1], 1), lengths[::-1], self.order)[:, ::-1]
         uncommon = grams[0] >= _HASHED
         singles = grams[:, uncommon]
         singles[1:] = NO_WORD
         grams, doc_ids = np.hstack([grams, singles]), np.append(doc_ids, doc_ids[uncommon])
         asked = parcels.pack(_shard_of(grams[:2], self.shards), [doc_ids, *grams])
-        return {
-            name: pa.concat_arrays([pa.array(asked[name]), pa.array(sums[name])]) for name in asked
-        }
+        return pa.concat_batches([pa.record_batch(asked), pa.record_batch(sums)])
 
     def _answer(self, homes: int, batches) -> Iterator[pa.RecordBatch]:
         for batch in tasks.bounded(batches, "payload"):
@@ -127,10 +157,25 @@ class LanguageModel:
             asked = np.searchsorted(shards, self.shards)
             for start, end in pairwise([*arrays.run_starts(shards[:asked]), asked]):
                 records, _ = parcels.unpack(batch[start:end], 1 + self.order)
-                costs, counts = Trie.open(self.shard_uri(shards[start])).look_up(records[1:])
+                costs, counts = Trie.open(self._shard_uri(shards[start])).look_up(records[1:])
                 yield pa.record_batch(_send_sums(records[0], 0, counts, costs, homes))
             yield batch[asked:].set_column(0, "to", pa.array(shards[asked:] - self.shards))
 
+    def _add_one(self, counts):
+        return (counts + 1) / (self.train_tokens + self.distinct_tokens + 1)
+
+    def _weight(self, contexts: np.ndarray) -> np.ndarray:
+        """The share of probability that contexts with these `_FIGURES` leave to shorter ones."""
+        count, followed, followers = contexts
+        return 1 - (followed - self.discount * followers) / (count.clip(min=1) + self.strength)
+
+    def _common_words(self, spark: SparkSession) -> Broadcast:
+        words = spark.read.parquet(f"{self.folder}/words")
+        return _CommonWords.broadcast(words.where(F.col("count") > self.common_above), _FIGURES)
+
+    def _shard_uri(self, shard: int) -> str:
+        return quote(f"{self.folder}/tries/{shard}.arrow", safe="/:@")
+
 
 def train(
     documents: DataFrame,
@@ -139,7 +184,7 @@ def train(
     discount: float = 1.0,
     strength: float = 5.0,
     common_words: int = COMMON_WORDS,
-    entries_per_shard: int = ENTRIES_PER_SHARD,
+    tokens_per_shard: int = TOKENS_PER_SHARD,
 ) -> LanguageModel:
     """Count the n-grams of all texts, and write the model to a new folder that executors share.
 
@@ -149,224 +194,194 @@ def train(
     if order < 2 or discount <= 0 or strength < 0:
         raise ValueError("order must be at least 2, discount positive and strength not negative")
     spark, texts = documents.sparkSession, tasks.texts_of(over_idle_cores(documents))
-    smoothing = _Smoothing(order, discount, strength)
-
     with tasks.Workspace(spark) as work:
-        counted = tasks.map_texts(texts, _count_words, "key long, count long").groupBy("key")
-        words = work.finish_phase(counted.agg(F.sum("count").alias("count")), "words")
+        counted = tasks.map_texts(texts, _count_words, "key long, count long")
+        words = work.finish_phase(tally(["key"], counted), "words")
         # N tokens can have no more than sqrt(2N) different counts.
         spectrum = sorted(words.groupBy("count").agg(F.count("*")).collect(), reverse=True)
-        tokens, distinct = sum(count * n for count, n in spectrum), sum(n for _, n in spectrum)
-        common = spark.sparkContext.broadcast(_CommonWords.choose(words, spectrum, common_words))
-
-        buckets = tasks.share_count(spark, tokens, _TOKENS_PER_BUCKET)
-        send = partial(smoothing.send_grams, common, buckets)
-        sent = tasks.map_texts(texts, send, parcels.SCHEMA)
-        grams = tasks.map_groups(sent, "to", smoothing.count_grams, smoothing.counts_schema)
-        grams = work.finish_phase(grams, "n-grams")
-
-        words = tasks.map_batches(words, partial(_add_ids, common), "key long, count long, id long")
-        smoothing.unigrams(words, grams, tokens + distinct + 1).write.parquet(f"{folder}/words")
-        entries = smoothing.entries(spark.read.parquet(f"{folder}/words"), grams, work)
-        summary = {
-            "order": order,
-            "shards": tasks.share_count(spark, distinct + grams.count(), entries_per_shard),
-            "train_tokens": tokens,
-            "distinct_tokens": distinct,
-        }
-        model = LanguageModel(files.qualified(spark, folder), **summary)
-        _write_tries(model, entries, smoothing.word_columns)
-    figures = (F.lit(value).cast("long").alias(name) for name, value in summary.items())
-    spark.range(1, numPartitions=1).select(*figures).write.parquet(f"{folder}/summary")
-    return model
-
-
-class _CommonWords(NamedTuple):
-    """The commonest words, sorted by key. Their costs are only known once training is over."""
-
-    keys: np.ndarray
-    ids: np.ndarray
-    counts: np.ndarray
-    costs: np.ndarray | None = None
+        counts, having = np.array(spectrum, np.int64).reshape(-1, 2).T
+        tokens, too_rare = int(counts @ having), counts[np.cumsum(having) > common_words]
+        training = _Training(
+            files.qualified(spark, folder),
+            order,
+            discount,
+            strength,
+            shards=tasks.share_count(spark, tokens, tokens_per_shard),
+            train_tokens=tokens,
+            distinct_tokens=int(having.sum()),
+            common_above=int(too_rare.max(initial=0)),
+        )
+        training.run(texts, words, work)
+    files.create_text(spark, f"{folder}/model.json", json.dumps(asdict(training)))
+    return LanguageModel.load(spark, folder)
 
-    @classmethod
-    def choose(cls, words: DataFrame, spectrum: list, limit: int) -> Self:
-        commoner = np.cumsum([many for _, many in spectrum])
-        too_rare = next((count for (count, _), n in zip(spectrum, commoner) if n > limit), 0)
-        chosen = words.where(F.col("count") > too_rare).toArrow().sort_by("key")
-        keys, counts = chosen["key"].to_numpy(), chosen["count"].to_numpy()
-        return cls(keys, arrays.stable_order(np.argsort(-counts, kind="stable")) + 1, counts)
-
-    def look_up(self, keys: np.ndarray, column: np.ndarray, otherwise: np.ndarray | int):
-        """Each key's value in one of the columns, or `otherwise` if the word isn't common."""
-        if not len(self.keys):
-            return np.broadcast_to(otherwise, keys.shape)
-        order = arrays.stable_order(keys >> 30)
-        places = np.empty(len(keys), np.int64)
-        places[order] = np.searchsorted(self.keys, keys[order]).clip(max=len(self.keys) - 1)
-        return np.where(self.keys[places] == keys, column[places], otherwise)
 
+class _Training(LanguageModel):
+    """A model whose words are counted, but whose files are yet to be written."""
 
-@dataclass(frozen=True)
-class _Smoothing:
-    """From counts to probabilities. `kept` is the discounted count of all successors together."""
+    def run(self, texts: DataFrame, words: DataFrame, work: tasks.Workspace) -> None:
+        spark = texts.sparkSession
+        common = _CommonWords.broadcast(words.where(F.col("count") > self.common_above), ["count"])
+        sent = tasks.map_texts(texts, partial(self._send_grams, common), parcels.SCHEMA)
+        entries = tasks.map_groups(sent, "to", self._count_grams, parcels.SCHEMA)
+        entries = work.finish_phase(entries, "entries")
 
-    order: int
-    discount: float
-    strength: float
+        words = tasks.map_batches(words, partial(_add_ids, common), "key long, count long, id long")
+        followers = tasks.map_batches(
+            entries, self._followers, "id long, followed long, followers long"
+        )
+        tally(["id"], words, followers).write.parquet(f"{self.folder}/words")
 
-    @property
-    def word_columns(self) -> list[str]:
-        return [f"word_{place}" for place in range(self.order)]
+        uncommon = spark.read.parquet(f"{self.folder}/words").where(F.col("id") >= _HASHED)
+        lent = uncommon.join(tasks.map_batches(entries, self._borrowed, "id long, to long"), "id")
+        unigrams = uncommon.unionByName(lent, allowMissingColumns=True)
+        entries = entries.union(tasks.map_batches(unigrams, self._send_words, parcels.SCHEMA))
 
-    @property
-    def counts_schema(self) -> str:
-        words = ", ".join(f"{name} long" for name in self.word_columns)
-        figures = "count long, kept double, context_count long, context_kept double"
-        return f"length long, {words}, {figures}"
+        # Empty shards are built too, so that a missing file always means a damaged model.
+        files.make_folder(spark, f"{self.folder}/tries")
+        shards = spark.range(self.shards).groupBy("id").cogroup(entries.groupBy("to"))
+        build = partial(self._build_shard, self._common_words(spark))
+        built = shards.applyInArrow(lambda shard, mail: build(shard, mail), "id long, entries long")
+        built.write.parquet(f"{self.folder}/shards")
 
-    def send_grams(self, common: Broadcast, buckets: int, batch: pa.RecordBatch) -> dict:
+    def _send_grams(self, common: Broadcast, batch: pa.RecordBatch) -> dict:
         """Parcels with each distinct n-gram of the batch and its count."""
-        grams = _grams(_tokens(batch), common.value, self.order)
-        codes, examples = _distinct_columns(grams)
+        codes, keys, lengths = _tokens(batch)
+        grams = _grams(common.value.ids_of(keys)[codes], lengths, self.order)
+        codes, examples = arrays.rank_distinct(_hash_columns(grams))
         counts = arrays.sums_by(examples, np.bincount(codes), len(codes))
         firsts = np.flatnonzero(counts)
         firsts = firsts[arrays.stable_order(grams[0, firsts].clip(max=2**32 - 1))]
-        grams, counts = grams.take(firsts, axis=1), counts[firsts]
-        return parcels.pack(_shard_of(grams[:2], buckets), [*grams, counts])
+        grams = grams.take(firsts, axis=1)
+        return parcels.pack(_shard_of(grams[:2], self.shards), [*grams, counts[firsts]])
 
-    def count_grams(self, mail: pa.Table) -> pa.Table:
-        """A bucket's n-grams of every length from two on that outlast the discount.
+    def _count_grams(self, mail: pa.Table) -> dict:
+        """Entries for a bucket's n-grams, of every length from two on, that outlast the discount.
 
-        Bigrams lack the figures of their context, whose successors lie in all buckets.
+        A bigram's context has successors in all buckets, so its figures are put right later.
         """
-        records, _ = parcels.unpack(mail, self.order + 1)
-        grams, counts = records[:-1].view(np.int64), records[-1].view(np.int64)
-        codes, examples = _distinct_columns(grams)
-        grams, counts = grams.take(examples, axis=1), arrays.sums_by(codes, counts, len(examples))
-        levels, kept = [], np.zeros(len(counts))
-        for length in range(self.order, 1, -1):
-            left = np.maximum(counts - self.discount, 0.0) * (grams[length - 1] != NO_WORD)
-            codes, examples = _distinct_columns(grams[: length - 1])
-            context_counts = arrays.sums_by(codes, counts, len(examples))
-            context_kept = arrays.sums_by(codes, left, len(examples))
-            stored = np.flatnonzero(left)
-            partial_context = np.full(len(stored), length == 2)
-            level = {
-                "length": np.full(len(stored), length),
-                **dict(zip(self.word_columns, grams[:, stored])),
-                "count": counts[stored],
-                "kept": kept[stored],
-                "context_count": pa.array(context_counts[codes[stored]], mask=partial_context),
-                "context_kept": pa.array(context_kept[codes[stored]], mask=partial_context),
-            }
-            levels.append(pa.table(level))
-            grams, counts, kept = grams.take(examples, axis=1), context_counts, context_kept
-            grams[length - 1] = NO_WORD
-        return pa.concat_tables(levels)
-
-    def unigrams(self, words: DataFrame, grams: DataFrame, outcomes: int) -> DataFrame:
-        bigrams = grams.where(F.col("length") == 2).groupBy(F.col("word_0").alias("id"))
-        kept = bigrams.agg(F.sum(F.col("count") - float(self.discount)).alias("kept"))
-        words = words.join(kept, "id", "left").fillna(0.0, "kept")
-        return self._with_costs(words.withColumn("probability", (F.col("count") + 1) / outcomes))
-
-    def entries(self, unigrams: DataFrame, grams: DataFrame, work: tasks.Workspace) -> DataFrame:
-        """All stored n-grams with their quantised figures, each length resting on the one below."""
-        levels = [unigrams.withColumns({"word_0": F.col("id"), "fallback": F.lit(0)})]
+        records = parcels.unpack(mail, self.order + 1)[0].view(np.int64)
+        grams, counts = records[:-1], records[-1]
+        levels, contexts = [], np.zeros(len(counts), np.int64)
+        figures = np.zeros((len(_FIGURES), 1), np.int64)
         for length in range(2, self.order + 1):
-            level = grams.where(F.col("length") == length)
-            if length == 2:
-                contexts = unigrams.select("id", "count", "kept")
-                contexts = contexts.toDF("word_0", "context_count", "context_kept")
-                level = level.drop("context_count", "context_kept").join(contexts, "word_0")
-            suffix = self.word_columns[1:length]
-            below = levels[-1].select(*self.word_columns[: length - 1], "probability")
-            weight = self._weight("context_kept", "context_count")
-            own = (F.col("count") - self.discount) / (F.col("context_count") + self.strength)
-            level = level.join(below.toDF(*suffix, "below"), suffix).select(
-                *self.word_columns,
-                "count",
-                "kept",
-                (own + weight * F.col("below")).alias("probability"),
-                (_quantised(weight) + _quantised(F.col("below"))).alias("fallback"),
+            codes, examples = arrays.rank_distinct(_hash_columns(grams[:length]))
+            totals = arrays.sums_by(codes, counts, len(examples))
+            is_stored = (totals > self.discount) & (grams[length - 1, examples] != NO_WORD)
+            examples, totals = examples[is_stored], totals[is_stored]
+            figures[1] = arrays.sums_by(contexts[examples], totals, figures.shape[1])
+            figures[2] = np.bincount(contexts[examples], minlength=figures.shape[1])
+
+            level = np.zeros((self.order + 2 * len(_FIGURES), len(examples)), np.int64)
+            words, own, of_context = self._fields(level)
+            words[:length], own[0] = grams[length - 1 :: -1, examples], totals
+            of_context[:], figures = figures[:, contexts[examples]], own
+            levels.append(level)
+            # Only what begins with a stored n-gram can be frequent enough to be stored itself.
+            alive = np.flatnonzero(is_stored[codes])
+            grams, counts = grams.take(alive, axis=1), counts[alive]
+            contexts = (np.cumsum(is_stored) - 1)[codes[alive]]
+        entries = np.hstack(levels)
+        entries = entries.take(arrays.stable_order(entries[0].clip(max=2**32 - 1)), axis=1)
+        return parcels.pack(_shard_of(entries[:2], self.shards), entries)
+
+    def _followers(self, batches) -> Iterator[pa.RecordBatch]:
+        for _, first, counts in self._bigrams(batches):
+            codes, ids = arrays.factorize(first)
+            followed, followers = arrays.sums_by(codes, counts, len(ids)), np.bincount(codes)
+            yield pa.record_batch({"id": ids, "followed": followed, "followers": followers})
+
+    def _borrowed(self, batches) -> Iterator[pa.RecordBatch]:
+        """The uncommon words whose figures each shard needs for its bigrams."""
+        for last, first, _ in self._bigrams(batches):
+            ids, shards = np.append(last, first), np.tile(_shard_of([last, first], self.shards), 2)
+            pairs = np.stack([ids, shards.view(np.int64)])[:, ids >= _HASHED]
+            ids, shards = pairs[:, arrays.rank_distinct(_hash_columns(pairs))[1]]
+            yield pa.record_batch({"id": ids, "to": shards})
+
+    def _send_words(self, batches) -> Iterator[pa.RecordBatch]:
+        """Entries for single words, to the shard named or else to their own."""
+        for batch in tasks.gathered(batches, TOKENS_PER_SHARD // 4):
+            entries = np.zeros((self.order + 2 * len(_FIGURES), len(batch)), np.int64)
+            words, own, _ = self._fields(entries)
+            words[0], own[:] = batch["id"].to_numpy(), [batch[name].to_numpy() for name in _FIGURES]
+            to = pc.coalesce(batch["to"], _shard_of(words[:2], self.shards).view(np.int64))
+            yield pa.record_batch(parcels.pack(to.to_numpy(), entries))
+
+    def _build_shard(self, common: Broadcast, shard: pa.Table, mail: pa.Table) -> pa.Table:
+        grams, own, of_context = self._unpack(mail)
+        lengths = (grams != NO_WORD).sum(axis=0)
+        singles, bigrams = np.flatnonzero(lengths == 1), np.flatnonzero(lengths == 2)
+
+        def figures_of(ids: np.ndarray) -> np.ndarray:
+            figures, sent = common.value.figures_of(ids), arrays.positions_in(
+                grams[0, singles], ids
             )
-            levels.append(self._with_costs(work.finish_phase(level, f"smoothed-{length}")))
-        union = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), levels)
-        return union.select(
-            *self.word_columns, "count", "cost", "backoff", "fallback"
-        ).fillna(NO_WORD)
-
-    def _weight(self, kept: str, count: str) -> Column:
-        return 1 - F.col(kept) / (F.col(count) + self.strength)
+            figures[:, sent >= 0] = own[:, singles[sent[sent >= 0]]]
+            return figures
 
-    def _with_costs(self, level: DataFrame) -> DataFrame:
-        cost, backoff = _quantised(F.col("probability")), _quantised(self._weight("kept", "count"))
-        return level.withColumns({"cost": cost, "backoff": backoff})
-
-
-def _quantised(probability: Column) -> Column:
-    return F.rint(-F.log10(probability) * STEPS_PER_DECADE).cast("long")
-
-
-def _write_tries(model: LanguageModel, entries: DataFrame, word_columns: list[str]) -> None:
-    """Build every shard, also an empty one, so that a missing file always means a damaged model."""
-    spark, names = entries.sparkSession, entries.columns
-
-    def send(batches):
-        for batch in tasks.gathered(batches, ENTRIES_PER_SHARD):
-            columns = [column.to_numpy() for column in batch.columns]
-            yield pa.record_batch(parcels.pack(_shard_of(columns[:2], model.shards), columns))
-
-    def build(shard: pa.Table, mail: pa.Table) -> pa.Table:
-        columns, _ = parcels.unpack(mail, len(names))
-        trie = Trie.build(pa.table(list(columns.view(np.int64)), names), word_columns)
-        trie.save(model.shard_uri(shard["id"][0].as_py()))
-        return pa.table({"shard": shard["id"], "entries": [columns.shape[1]]})
-
-    files.make_folder(spark, f"{model.folder}/tries")
-    sent = tasks.map_batches(entries, send, parcels.SCHEMA)
-    shards = spark.range(model.shards).groupBy("id").cogroup(sent.groupBy("to"))
-    shards.applyInArrow(build, "shard long, entries long").write.parquet(f"{model.folder}/shards")
+        of_context[:, bigrams] = figures_of(grams[1, bigrams])
+        weights, below, probabilities = self._weight(of_context), *np.ones((2, len(lengths)))
+        probabilities[singles] = self._add_one(own[0, singles])
+        below[bigrams] = self._add_one(figures_of(grams[0, bigrams])[0])
+        for length in range(2, self.order + 1):
+            rows, longer = np.flatnonzero(lengths == length), np.flatnonzero(lengths == length + 1)
+            left = (own[0, rows] - self.discount) / (of_context[0, rows] + self.strength)
+            probabilities[rows] = left + weights[rows] * below[rows]
+            known, suffixes = (_hash_columns(grams[:length, some]) for some in (rows, longer))
+            below[longer] = probabilities[rows[arrays.positions_in(known, suffixes)]]
+
+        fallback = _quantised(weights) + _quantised(below)
+        costs = (_quantised(probabilities), _quantised(self._weight(own)), fallback)
+        Trie.build(grams, own[0], *costs).save(self._shard_uri(shard["id"][0].as_py()))
+        return pa.table({"id": shard["id"], "entries": [len(lengths)]})
+
+    def _fields(self, entries: np.ndarray) -> list[np.ndarray]:
+        """Views of the entries' words, their own figures and their contexts' figures."""
+        return np.split(entries, [self.order, self.order + len(_FIGURES)])
+
+    def _unpack(self, mail: pa.Table | pa.RecordBatch) -> list[np.ndarray]:
+        return self._fields(parcels.unpack(mail, self.order + 2 * len(_FIGURES))[0].view(np.int64))
+
+    def _bigrams(self, batches) -> Iterator[tuple[np.ndarray, ...]]:
+        """The last word, first word and count of the bigrams among parcels of entries."""
+        for batch in tasks.bounded(batches, "payload"):
+            words, own, _ = self._unpack(batch)
+            rows = np.flatnonzero((words != NO_WORD).sum(axis=0) == 2)
+            yield words[0, rows], words[1, rows], own[0, rows]
 
 
-class _Tokens(NamedTuple):
-    """All tokens of a batch as codes, the keys by code, and how many tokens each text has."""
+def _quantised(probabilities):
+    return np.rint(-np.log10(probabilities) * STEPS_PER_DECADE).astype(np.int64)
 
-    codes: np.ndarray
-    keys: np.ndarray
-    lengths: np.ndarray
 
+def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All tokens as codes, the keys by code, and how many tokens each text has.
 
-def _tokens(batch: pa.RecordBatch) -> _Tokens:
-    """A text's end is listed ahead of its words, where it doubles as the context of the first."""
+    A text's end is listed ahead of its words, where it doubles as the context of the first.
+    """
     words = Words(pc.ascii_lower(batch["text"]))
     keys = np.insert((words.hashes >> 2).view(np.int64) | _HASHED, words.bounds[:-1], _END)
-    return _Tokens(*arrays.factorize(keys), words.counts + 1)
+    return *arrays.factorize(keys), words.counts + 1
 
 
-def _grams(tokens: _Tokens, common: _CommonWords, order: int) -> np.ndarray:
-    """A column of `order` word ids from each token on."""
-    grams = np.empty((order, len(tokens.codes)), np.int64)
-    grams[0] = common.look_up(tokens.keys, common.ids, otherwise=tokens.keys)[tokens.codes]
+def _grams(ids: np.ndarray, lengths: np.ndarray, order: int) -> np.ndarray:
+    """A column of `order` ids from each token on, which stops at the end of the token's text."""
+    grams = np.empty((order, len(ids)), np.int64)
+    grams[0] = ids
     for place in range(1, order):
         grams[place] = np.roll(grams[place - 1], -1)
         if place > 1:
-            grams[place, np.cumsum(tokens.lengths) - 1] = NO_WORD
+            grams[place, np.cumsum(lengths) - 1] = NO_WORD
     return grams
 
 
-def _hash_columns(grams) -> np.ndarray:
-    return reduce(lambda hashes, ids: arrays.mix(hashes + ids.view(np.uint64)), grams, np.uint64(0))
+def _hash_columns(rows: Sequence[np.ndarray]) -> np.ndarray:
+    return reduce(lambda hashes, row: arrays.mix(hashes + row.view(np.uint64)), rows, np.uint64(0))
 
 
-def _distinct_columns(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A code for each n-gram, and the position of one n-gram for each code."""
-    return arrays.rank_distinct(_hash_columns(grams))
-
-
-def _shard_of(keys: Sequence[np.ndarray], shards: int) -> np.ndarray:
-    return (_hash_columns(keys) >> 32) * np.uint64(shards) >> 32
+def _shard_of(rows: Sequence[np.ndarray], shards: int) -> np.ndarray:
+    return (_hash_columns(rows) >> 32) * np.uint64(shards) >> 32
 
 
 def _count_words(batch: pa.RecordBatch) -> dict:
@@ -376,10 +391,7 @@ def _count_words(batch: pa.RecordBatch) -> dict:
 
 def _add_ids(common: Broadcast, batches) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        keys = batch["key"].to_numpy()
-        yield batch.append_column(
-            "id", pa.array(common.value.look_up(keys, common.value.ids, keys))
-        )
+        yield batch.append_column("id", pa.array(common.value.ids_of(batch["key"].to_numpy())))
 
 
 def _send_sums(

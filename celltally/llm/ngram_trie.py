@@ -1,8 +1,9 @@
 """One shard of an n-gram model, as an Elias-Fano trie (Pibiri and Venturini, 2017).
 
-Level `n` lists the n-grams by context and then by last word. Its pointers, which say where each
-context's successors begin, only ever grow. So do its word ids, because each context's are added to
-the last one before them. Finding a word is then a successor search relative to its context.
+N-grams are stored last word first, so a path leads through ever longer contexts of that word. Level
+`n` lists its nodes by parent and then by word. Its pointers, which say where each parent's children
+begin, only ever grow. So do its word ids, because each parent's are added to the last one before
+them. Finding a word is then a successor search, relative to the context matched so far.
 """
 
 import uuid
@@ -34,7 +35,7 @@ class Level(NamedTuple):
     fallback: Packed
 
     def find(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """The position of each word among its context's successors, or -1."""
+        """The node that each word adds to a node of the level before, or -1."""
         begin, end = self.pointers[contexts], self.pointers[contexts + 1]
         asked = np.flatnonzero(begin < end)
         targets = self.ids[begin[asked]] + words[asked] + 1
@@ -47,7 +48,7 @@ class Level(NamedTuple):
 class Trie(NamedTuple):
     """`words` holds every id that the shard mentions; levels refer to words by their place in it.
 
-    A word's count and cost are only set in the shard that holds it as a unigram.
+    A word's count and cost are only set where it was given as a unigram.
     """
 
     words: np.ndarray
@@ -56,16 +57,20 @@ class Trie(NamedTuple):
     levels: Sequence[Level]
 
     @classmethod
-    def build(cls, entries: pa.Table, word_columns: Sequence[str]) -> Self:
-        """From rows of word ids, `count`, `cost`, `backoff` and `fallback`, contexts included."""
-        grams = np.stack([entries[name].to_numpy() for name in word_columns])
+    def build(
+        cls,
+        grams: np.ndarray,
+        count: np.ndarray,
+        cost: np.ndarray,
+        backoff: np.ndarray,
+        fallback: np.ndarray,
+    ) -> Self:
+        """From columns of word ids. One of three or more words needs its parent among them."""
         words = np.sort(arrays.factorize(grams.ravel())[1])
         codes = arrays.positions_in(words, grams.ravel()).reshape(grams.shape).astype(np.int64)
         lengths = (grams != NO_WORD).sum(axis=0)
-        cost, backoff, fallback = (entries[n].to_numpy() for n in ("cost", "backoff", "fallback"))
-        single = lengths == 1
-        counts = arrays.sums_by(codes[0, single], entries["count"].to_numpy()[single], len(words))
-        costs = arrays.sums_by(codes[0, single], (cost + backoff)[single], len(words))
+        single, (counts, costs) = lengths == 1, np.zeros((2, len(words)), np.int64)
+        counts[codes[0, single]], costs[codes[0, single]] = count[single], (cost + backoff)[single]
 
         levels, nodes, node_count = [], codes[0], len(words)
         for length in range(2, len(grams) + 1):
@@ -112,7 +117,7 @@ class Trie(NamedTuple):
     def look_up(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """What each column of word ids adds to a text's cost and, for single words, their counts.
 
-        Every stored n-gram with which a longer column begins replaces the fallback by its own cost,
+        Every stored n-gram on the path of a longer column replaces the fallback by its own cost,
         and charges its backoff in advance.
         """
         codes = arrays.positions_in(self.words, grams[0]).astype(np.int64)
