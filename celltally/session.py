@@ -1,11 +1,14 @@
-"""Spark session defaults, and a way to submit independent Spark actions side by side."""
+"""Spark session defaults, settings for one query, and independent actions side by side."""
 
-from collections.abc import Callable, Iterable
+import uuid
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
@@ -46,6 +49,23 @@ def build_session(
     return spark
 
 
+def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same frame or stream in a copy of its session, so that `settings` affect nothing else."""
+    shared, own = rows.sparkSession, rows.sparkSession.newSession()
+    for key, value in shared.conf.getAll.items() - own.conf.getAll.items():
+        # Settings of the whole application can't be changed for one session, nor need they be.
+        with suppress(AnalysisException):
+            own.conf.set(key, value)
+    for key, value in settings.items():
+        own.conf.set(key, value)
+    name = f"handed_over_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(name)
+    try:
+        return own.table(f"{shared.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        shared.catalog.dropGlobalTempView(name)
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent actions at once, so that small jobs share the cluster instead of queueing.
 

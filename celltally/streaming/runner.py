@@ -1,13 +1,12 @@
 """The way that all streams start and resume."""
 
-import uuid
 from collections.abc import Callable, Mapping
-from contextlib import suppress
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from celltally.session import with_settings
+
 BatchHandler = Callable[[DataFrame, int], None]
 
 # For state that grows with a stream's age: without a watermark, nothing is ever forgotten.
@@ -20,23 +19,6 @@ STATE_ON_DISK = {
 }
 
 
-def _in_own_session(stream: DataFrame, settings: Mapping[str, str]) -> DataFrame:
-    """The same stream in a copy of its session, to which `settings` are applied."""
-    shared, own = stream.sparkSession, stream.sparkSession.newSession()
-    for key, value in shared.conf.getAll.items() - own.conf.getAll.items():
-        # Settings of the whole application can't be changed for one session, nor need they be.
-        with suppress(AnalysisException):
-            own.conf.set(key, value)
-    for key, value in settings.items():
-        own.conf.set(key, value)
-    name = f"stream_{uuid.uuid4().hex}"
-    stream.createGlobalTempView(name)
-    try:
-        return own.table(f"{shared.conf.get('spark.sql.globalTempDatabase')}.{name}")
-    finally:
-        shared.catalog.dropGlobalTempView(name)
-
-
 def start(
     stream: DataFrame,
     folder: str,
@@ -51,6 +33,6 @@ def start(
     with `settings` gets a session of its own, so that no other query is planned with them.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = (_in_own_session(stream, settings) if settings else stream).writeStream
+    writer = (with_settings(stream, settings) if settings else stream).writeStream
     writer = writer.outputMode("update").foreachBatch(handle_batch).trigger(**trigger)
     return writer.start(checkpointLocation=f"{folder}/progress")
