@@ -194,9 +194,9 @@ def train(
     if order < 2 or discount <= 0 or strength < 0:
         raise ValueError("order must be at least 2, discount positive and strength not negative")
     spark, texts = documents.sparkSession, tasks.texts_of(over_idle_cores(documents))
-    with tasks.Workspace(spark) as work:
+    with tasks.workspace(spark) as work:
         counted = tasks.map_texts(texts, _count_words, "key long, count long")
-        words = work.finish_phase(tally(["key"], counted), "words")
+        words = tasks.store(tally(["key"], counted), f"{work}/words")
         # N tokens can have no more than sqrt(2N) different counts.
         spectrum = sorted(words.groupBy("count").agg(F.count("*")).collect(), reverse=True)
         counts, having = np.array(spectrum, np.int64).reshape(-1, 2).T
@@ -219,20 +219,20 @@ def train(
 class _Training(LanguageModel):
     """A model whose words are counted, but whose files are yet to be written."""
 
-    def run(self, texts: DataFrame, words: DataFrame, work: tasks.Workspace) -> None:
+    def run(self, texts: DataFrame, words: DataFrame, work: str) -> None:
         spark = texts.sparkSession
         common = _CommonWords.broadcast(words.where(F.col("count") > self.common_above), ["count"])
         sent = tasks.map_texts(texts, partial(self._send_grams, common), parcels.SCHEMA)
         entries = tasks.map_groups(sent, "to", self._count_grams, parcels.SCHEMA)
-        entries = work.finish_phase(entries, "entries")
+        entries = tasks.store(entries, f"{work}/entries")
 
         words = tasks.map_batches(words, partial(_add_ids, common), "key long, count long, id long")
         followers = tasks.map_batches(
             entries, self._followers, "id long, followed long, followers long"
         )
-        tally(["id"], words, followers).write.parquet(f"{self.folder}/words")
+        words = tasks.store(tally(["id"], words, followers), f"{self.folder}/words")
 
-        uncommon = spark.read.parquet(f"{self.folder}/words").where(F.col("id") >= _HASHED)
+        uncommon = words.where(F.col("id") >= _HASHED)
         lent = uncommon.join(tasks.map_batches(entries, self._borrowed, "id long, to long"), "id")
         unigrams = uncommon.unionByName(lent, allowMissingColumns=True)
         entries = entries.union(tasks.map_batches(unigrams, self._send_words, parcels.SCHEMA))
@@ -242,7 +242,7 @@ class _Training(LanguageModel):
         shards = spark.range(self.shards).groupBy("id").cogroup(entries.groupBy("to"))
         build = partial(self._build_shard, self._common_words(spark))
         built = shards.applyInArrow(lambda shard, mail: build(shard, mail), "id long, entries long")
-        built.write.parquet(f"{self.folder}/shards")
+        tasks.store(built, f"{self.folder}/shards")
 
     def _send_grams(self, common: Broadcast, batch: pa.RecordBatch) -> dict:
         """Parcels with each distinct n-gram of the batch and its count."""

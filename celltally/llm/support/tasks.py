@@ -5,8 +5,8 @@ import math
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
-from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +17,9 @@ from pyspark.sql.types import StructType
 
 import celltally
 from celltally.llm.support.arrays import run_starts
+from celltally.session import with_settings
 from celltally.sources import files
-from celltally.sources.scratch import scratch_folder, staged
+from celltally.sources.scratch import scratch_folder
 
 # The text that a task turns into arrays at once. The arrays take about twenty times as much.
 BATCH_BYTES = 4 * 1024**2
@@ -26,6 +27,7 @@ BATCH_BYTES = 4 * 1024**2
 ROW_BYTES = 64
 # Work is not cut finer than this part of a full share just to occupy more tasks.
 _SMALLEST_SHARE = 1 / 32
+_DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _supplied = weakref.WeakSet()
 
@@ -46,42 +48,31 @@ def supply_package(spark: SparkSession) -> None:
     _supplied.add(context)
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Have Spark drop the shuffle files of finished jobs now.
+def store(rows: DataFrame, path: str) -> DataFrame:
+    """Write `rows` as a new Parquet table, give up the shuffles that led to it, and open it.
 
-    Spark does so once their handles are garbage collected, which may take half an hour. A job of
-    several phases would meanwhile need disk for all of them.
+    Spark would otherwise keep the shuffle files until their handles are garbage collected, and a
+    job of several phases would need disk for all of them.
     """
-    spark._jvm.System.gc()
+    with_settings(rows, _DROP_SHUFFLES).write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def finish_phase(rows: DataFrame, label: str) -> DataFrame:
-    """Write a phase's result to the shared folder, and give up the shuffles that led to it."""
-    table = staged(rows, label)
-    release_shuffles(rows.sparkSession)
-    return table
-
-
-class Workspace:
-    """A new folder for the intermediate results of one job, removed when the job's block ends."""
-
-    def __init__(self, spark: SparkSession):
-        self._spark, self._folder = spark, scratch_folder(spark, "workspace")
-
-    def __enter__(self) -> Self:
-        return self
-
-    def __exit__(self, *failure: object) -> None:
-        file_system, location = files.locate(self._spark, self._folder)
+    """`store` a phase's result in the shared folder."""
+    return store(rows, scratch_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[str]:
+    """A new shared folder for results that nothing reads after the block, which then removes it."""
+    folder = scratch_folder(spark, "workspace")
+    file_system, location = files.locate(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
         file_system.delete(location, True)
-        release_shuffles(self._spark)
-
-    def finish_phase(self, rows: DataFrame, name: str) -> DataFrame:
-        """Like the function of this name, for a result that nothing reads after the block."""
-        rows.write.parquet(f"{self._folder}/{name}")
-        table = self._spark.read.schema(rows.schema).parquet(f"{self._folder}/{name}")
-        release_shuffles(self._spark)
-        return table
 
 
 def texts_of(documents: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
