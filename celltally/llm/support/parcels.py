@@ -12,6 +12,8 @@ import pyarrow as pa
 from celltally.llm.support.arrays import binaries, bytes_of, offsets_of, run_starts, stable_order
 
 SCHEMA = "to long, sender long, payload binary"
+# Coding this many records at a time keeps its arrays within the processor's cache.
+_STEP = 8192
 
 
 def pack(to: np.ndarray, columns: Sequence[np.ndarray], sender: int = 0) -> dict:
@@ -22,12 +24,17 @@ def pack(to: np.ndarray, columns: Sequence[np.ndarray], sender: int = 0) -> dict
     order = stable_order(to)
     to = to[order].astype(np.int64)
     firsts = run_starts(to)
-    records = np.stack([column[order].astype(np.uint64) for column in columns], axis=1)
-    gaps = np.diff(records[:, 0], prepend=np.uint64(0))
-    gaps[firsts] = records[firsts, 0]
-    records[:, 0] = gaps
-    data, offsets = _encode(records.ravel())
-    payloads = binaries(data, offsets[np.append(firsts, len(to)) * len(columns)])
+    leading = columns[0][order].astype(np.uint64)
+    gaps = np.diff(leading, prepend=np.uint64(0))
+    gaps[firsts] = leading[firsts]
+    parts, sizes = [np.empty(0, np.uint8)], np.empty(len(to), np.int64)
+    for start in range(0, len(to), _STEP):
+        some = slice(start, start + _STEP)
+        others = (column[order[some]].astype(np.uint64) for column in columns[1:])
+        data, offsets = _encode(np.stack([gaps[some], *others], axis=1).ravel())
+        parts.append(data)
+        sizes[some] = np.diff(offsets[:: len(columns)])
+    payloads = binaries(np.concatenate(parts), offsets_of(sizes)[np.append(firsts, len(to))])
     return {"to": to[firsts], "sender": np.full(len(firsts), sender), "payload": payloads}
 
 
@@ -35,7 +42,10 @@ def unpack(parcels: pa.Table | pa.RecordBatch, width: int) -> tuple[np.ndarray,
     """The `width` columns of all records in the parcels, unsigned, and each record's sender."""
     data, offsets = bytes_of(parcels["payload"])
     lasts = np.flatnonzero(data < 0x80)
-    columns = np.ascontiguousarray(_decode(data, lasts).reshape(-1, width).T)
+    columns = np.empty((width, len(lasts) // width), np.uint64)
+    for start in range(0, columns.shape[1], _STEP):
+        values = _decode(data, lasts[start * width : (start + _STEP) * width])
+        columns[:, start : start + _STEP] = values.reshape(-1, width).T
     bounds = np.searchsorted(lasts, offsets) // width
     totals = np.cumulative_sum(columns[0], include_initial=True)
     columns[0] = totals[1:] - np.repeat(totals[bounds[:-1]], np.diff(bounds))
