@@ -28,6 +28,12 @@ _FOLDER_START = (
 )
 _FOLDER_FORMAT = "date=%Y-%m-%d/hour=%H/minute=%M"
 _FOLDER_PATH = re.compile(r"^.*/date=([0-9-]{10})/hour=([0-9]{2})/minute=([0-5]0)(?:/[^/]+)?$")
+# Gzip and Parquet carry checksums of their own. Without these options, Hadoop would write a further
+# checksum file beside each one on a local or mounted disk, which takes a quarter of the time there.
+_NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 def run_start_of_file(path: str) -> Column:
@@ -162,7 +168,8 @@ class IntervalFolders:
         return [root for root in roots if files.exists(self.spark, root)]
 
     def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
-        return rows.write.format(self.file_format).mode(mode).options(**self.options)
+        writer = rows.write.format(self.file_format).mode(mode)
+        return writer.options(**self.options, **_NO_CHECKSUM_FILES)
 
     def _write(self, rows: DataFrame, mode: str, **options: object) -> None:
         folders = clock.folder_values("run_start")

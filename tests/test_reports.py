@@ -175,8 +175,8 @@ def test_a_cross_analysis_may_split_by_subscriber_under_any_limit(odd_star, odd_
         calls AS (FROM usage WHERE event_type = 'voice'),
         top AS (SELECT region, count(DISTINCT subscriber_id) AS n FROM calls GROUP BY 1
                 ORDER BY n DESC, region LIMIT 3)
-        SELECT DISTINCT dense_rank() OVER (ORDER BY n DESC, region) AS rank_no,
-            region AS dimension_value, subscriber_id AS series_value, 1 AS metric_value,
+        SELECT DISTINCT dense_rank() OVER (ORDER BY n DESC, region)::INT AS rank_no,
+            region AS dimension_value, subscriber_id AS series_value, 1::BIGINT AS metric_value,
             n AS total_value
         FROM top JOIN calls USING (region)"""
     analysis = cross.cross_analysis(odd_star, choice, Selection(event_type="voice"))
