@@ -56,7 +56,7 @@ _TEXT_COLUMNS = {field: f"{field}_text" for field in FIELDS}
 _JSON_CHARACTER = r'(?:[^"\\\x00-\x1F]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
 _JSON_STRING = rf'"{_JSON_CHARACTER}*+"'
 _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+"
-_LONG_NAME = 1000
+_LONG_NAME = 20_000
 
 
 def has_text() -> Column:
