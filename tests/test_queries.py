@@ -16,6 +16,53 @@ def statement_of(name):
 
 STATED = [name for name in QUERIES if statement_of(name)]
 OPEN_ENDED = [name for name in QUERIES if name not in STATED]
+OPEN_ENDED_COLUMNS = {
+    "subscriber_dimension_upsert": (
+        "subscriber_id string, subscriber_key bigint, plan_type string, city string, "
+        "activation_date date, is_active boolean, change_kind string"
+    ),
+    "tower_dimension_upsert": (
+        "cell_tower_id string, tower_key bigint, region string, latitude double, "
+        "longitude double, change_kind string"
+    ),
+    "subscriber_dimension_seed": (
+        "subscriber_id string, subscriber_key bigint, plan_type string, city string, "
+        "activation_date date, is_active boolean"
+    ),
+    "tower_dimension_seed": (
+        "cell_tower_id string, tower_key bigint, region string, latitude double, longitude double"
+    ),
+    "analytics_full_refresh": "section string, document string",
+    "stream_event_dedupe": (
+        "event_id string, subscriber_id string, cell_tower_id string, event_ts timestamp, "
+        "event_type string, duration_sec int, sms_count int, bytes_up bigint, bytes_down bigint"
+    ),
+    "approx_tower_subscribers": (
+        "cell_tower_id string, week_start date, event_count bigint, approx_subscribers bigint"
+    ),
+    "approx_period_subscribers": (
+        "grain string, period_start date, region string, event_count bigint, "
+        "approx_subscribers bigint"
+    ),
+    "approx_heavy_subscribers": (
+        "region string, subscriber_id string, approx_events bigint, region_events bigint"
+    ),
+    "approx_usage_percentiles": (
+        "plan_type string, event_type string, event_count bigint, p50 bigint, p90 bigint, "
+        "p99 bigint, max_size bigint"
+    ),
+    "hourly_traffic_forecast": (
+        "region string, hour_utc timestamp, actual_events bigint, baseline_events double, "
+        "forecast_events double"
+    ),
+    "subscriber_usage_segments": (
+        "subscriber_id string, data_mb double, voice_minutes double, sms_messages bigint, "
+        "segment_no int"
+    ),
+    "subscriber_inactivity_risk": (
+        "subscriber_id string, is_active boolean, event_count bigint, risk double"
+    ),
+}
 
 # On the odd tables nothing may be broadcast, so they also try the joins meant for large dimensions.
 BROADCAST_LIMITS = {"sample_tables": "10m", "odd_tables": -1, "empty_tables": "10m"}
@@ -49,7 +96,9 @@ def test_open_ended_queries_invent_nothing_on_empty_tables(spark, empty_tables,
         "tower_dimension_seed": 200,
         "analytics_full_refresh": 2 * (2 + 168 + 2) + 3 + 6,
     }
-    assert QUERIES[name](spark, empty_tables).count() == fixed_rows.get(name, 0)
+    result = QUERIES[name](spark, empty_tables)
+    assert result.count() == fixed_rows.get(name, 0)
+    assert ", ".join(map(" ".join, result.dtypes)) == OPEN_ENDED_COLUMNS[name]
 
 
 def test_every_query_is_documented():
