@@ -231,6 +231,7 @@ class _Training(LanguageModel):
             entries, self._followers, "id long, followed long, followers long"
         )
         words = tasks.store(tally(["id"], words, followers), f"{self.folder}/words")
+        common.destroy()
 
         uncommon = words.where(F.col("id") >= _HASHED)
         lent = uncommon.join(tasks.map_batches(entries, self._borrowed, "id long, to long"), "id")
@@ -240,9 +241,12 @@ class _Training(LanguageModel):
         # Empty shards are built too, so that a missing file always means a damaged model.
         files.make_folder(spark, f"{self.folder}/tries")
         shards = spark.range(self.shards).groupBy("id").cogroup(entries.groupBy("to"))
-        build = partial(self._build_shard, self._common_words(spark))
-        built = shards.applyInArrow(lambda shard, mail: build(shard, mail), "id long, entries long")
+        common = self._common_words(spark)
+        built = shards.applyInArrow(
+            lambda shard, mail: self._build_shard(common, shard, mail), "id long, entries long"
+        )
         tasks.store(built, f"{self.folder}/shards")
+        common.destroy()
 
     def _send_grams(self, common: Broadcast, batch: pa.RecordBatch) -> dict:
         """Parcels with each distinct n-gram of the batch and its count."""
