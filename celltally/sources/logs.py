@@ -1,12 +1,13 @@
 """The interval folders of raw lines, and of the lines that loads set aside."""
 
+import math
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from celltally.functions import clock
-from celltally.functions.sizes import leaves_cores_idle
+from celltally.functions.sizes import SMALL_TASK_BYTES, in_small_tasks, leaves_cores_idle
 from celltally.intervals import from_epoch
 from celltally.sources import files
 from celltally.sources.interval_folders import IntervalFolders, RunStarts, run_start_of_file
@@ -15,6 +16,8 @@ _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _MARKED_LINES_PER_FILE = 1000
 # A file is worth dealing out once it is this many times a core's share of the input.
 _LARGE_FILE_SHARES = 1.5
+# Beyond this size it is dealt out however large the input is.
+_LARGE_FILE_BYTES = 4 * SMALL_TASK_BYTES
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
@@ -40,26 +43,32 @@ class RawLogs(IntervalFolders):
         return list(sizes)
 
     def read_for_parsing(self, run_starts: RunStarts | None = None) -> DataFrame:
-        """Like `read`, with the lines spread evenly over the tasks.
+        """Like `read`, with the lines spread over tasks whose size doesn't grow with the input.
 
-        Gzip cannot be split, so one task unpacks each file. If a file is large for one core's share
-        of the input, its lines are then dealt out to all tasks, which share the costly parsing. A
-        small input is left to the parser, which deals all of it out.
+        Gzip cannot be split, so one task unpacks each file. If a file is large, in itself or for
+        one core's share of the input, its lines are then dealt out to many tasks, which share the
+        costly parsing. A small input is left to the parser, which deals all of it out.
         """
         lines = self.read(run_starts)
         if leaves_cores_idle(lines):
             return lines
+        return in_small_tasks(self.spark, lambda own: RawLogs(own, self.path)._spread(run_starts))
+
+    def _spread(self, run_starts: RunStarts | None) -> DataFrame:
+        """The intervals' lines, with those of large files dealt out."""
+        lines, cores = self.read(run_starts), self.spark.sparkContext.defaultParallelism
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         listing = reader.load(self._roots(run_starts)).select(run_start_of_file("path"), "length")
         if run_starts is not None:
             listing = listing.where(clock.within_intervals("run_start", run_starts))
         total, largest = listing.agg(F.sum("length"), F.max("length")).fillna(0).first()
-        limit = _LARGE_FILE_SHARES * total / self.spark.sparkContext.defaultParallelism
+        limit = min(_LARGE_FILE_SHARES * total / cores, _LARGE_FILE_BYTES)
         if largest <= limit:
             return lines
         is_large = F.col("_metadata.file_size") > int(limit)
         large = lines.where(is_large).withColumn("line_no", F.monotonically_increasing_id())
-        return lines.where(~is_large).union(large.repartition("line_no").drop("line_no"))
+        tasks = max(cores, math.ceil(total / SMALL_TASK_BYTES))
+        return lines.where(~is_large).union(large.repartition(tasks, "line_no").drop("line_no"))
 
     def arrivals(self) -> DataFrame:
         """A stream with the `run_start` of every present and future file. No file is opened."""

@@ -4,10 +4,19 @@ import os
 from contextlib import ExitStack
 
 import pytest
+from pyspark.sql import functions as F
 
 from celltally import Star, Warehouse, build_session
+from celltally.operators import validation
 from tests import odd_network
-from tests.support import CALENDAR, SUBSCRIBERS, TOWERS, broadcast_limit, write_tables
+from tests.support import (
+    CALENDAR,
+    SUBSCRIBERS,
+    TOWERS,
+    broadcast_limit,
+    write_bulky_file,
+    write_tables,
+)
 
 
 @pytest.fixture(scope="session")
@@ -78,3 +87,29 @@ def make_warehouse(spark, tmp_path):
         return Warehouse(spark, str(tmp_path / "warehouse"), base)
 
     return make
+
+
+@pytest.fixture
+def bulky_warehouse(make_warehouse):
+    """A warehouse with 24 MB of raw files: 200 lines in each interval of two hours."""
+    warehouse = make_warehouse()
+    for minutes in range(0, 120, 10):
+        write_bulky_file(warehouse.raw, minutes)
+    return warehouse
+
+
+@pytest.fixture
+def parsed_task_bytes(spark, monkeypatch):
+    """The bytes that each task gets to parse, with files split as if they kept all cores busy."""
+    found = []
+
+    def note_and_check(lines, check=validation.check_lines):
+        tasks = lines.select(F.spark_partition_id().alias("task"), "raw_record").groupBy("task")
+        found.extend(size for _, size in tasks.agg(F.sum(F.octet_length("raw_record"))).collect())
+        return check(lines)
+
+    monkeypatch.setattr(validation, "check_lines", note_and_check)
+    monkeypatch.setattr("celltally.functions.sizes._SMALLEST_SCAN_TASK_BYTES", 1)
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    yield found
+    spark.conf.unset("spark.sql.files.minPartitionNum")

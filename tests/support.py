@@ -1,5 +1,6 @@
 """Builders of small tables, and comparisons of results. All rows here are made up for the tests."""
 
+import gzip
 import json
 from collections import Counter
 from contextlib import contextmanager
@@ -110,6 +111,14 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+def write_bulky_file(raw, minutes):
+    """Give an interval a gzip file of 2 MB that holds 200 valid lines with made-up padding."""
+    rows = landed(minutes, *range(200 * minutes, 200 * minutes + 200), padding="x" * 10_000)
+    path = Path(raw.folder(at(minutes)), "part-0.gz")
+    path.parent.mkdir(parents=True)
+    path.write_bytes(gzip.compress("\n".join(text for _, text in rows).encode(), 0))
+
+
 @contextmanager
 def broadcast_limit(spark, limit):
     setting = "spark.sql.autoBroadcastJoinThreshold"
