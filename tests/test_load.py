@@ -251,3 +251,11 @@ def test_a_large_load_parses_its_files_in_small_tasks(spark, bulky_warehouse, pa
     assert rows_of(report, "status", "inserted_fact_rows") == [("loaded", 200)] * 12
     assert max(parsed_task_bytes) <= 16 * MEBIBYTE
     assert spark.conf.getAll == settings
+
+
+def test_a_large_scheduled_run_parses_its_files_in_small_tasks(bulky_warehouse, parsed_task_bytes):
+    scheduled = [at(minutes) for minutes in range(0, 130, 10)]
+    outcomes = schedule.load_and_gate(bulky_warehouse, scheduled)
+    expected = [("no_input", 0, 0)] + [("passed", 200, 200)] * 12
+    assert rows_of(outcomes, "outcome", "raw_rows", "fact_rows") == expected
+    assert max(parsed_task_bytes) <= 16 * MEBIBYTE
