@@ -259,3 +259,10 @@ def test_a_large_scheduled_run_parses_its_files_in_small_tasks(bulky_warehouse,
     expected = [("no_input", 0, 0)] + [("passed", 200, 200)] * 12
     assert rows_of(outcomes, "outcome", "raw_rows", "fact_rows") == expected
     assert max(parsed_task_bytes) <= 16 * MEBIBYTE
+
+
+def test_a_large_backfill_parses_its_files_in_small_tasks(bulky_warehouse, parsed_task_bytes):
+    backfill(bulky_warehouse, at(60))
+    numbers = (200 * minutes + place for minutes in range(0, 120, 10) for place in range(200))
+    assert rows_of(bulky_warehouse.facts.read(), "event_id") == [(event_id(n),) for n in numbers]
+    assert max(parsed_task_bytes) <= 16 * MEBIBYTE
