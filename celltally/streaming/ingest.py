@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from celltally.functions.frames import cached, intervals_of
+from celltally.functions.sizes import with_shuffles_for
 from celltally.intervals import from_epoch
 from celltally.operators import keys, validation
 from celltally.session import concurrently
@@ -62,5 +63,6 @@ def _rebuild(warehouse: Warehouse, run_starts: list[datetime], lines: DataFrame)
         for column, (table, (select, _)) in enumerate(outputs.items(), start=1):
             sizes = dict.fromkeys(run_starts, 0)
             sizes.update((from_epoch(row[0]), row[column]) for row in counts)
-            writes.append(partial(table.replace_counted, select(resolved), sizes))
+            rows = with_shuffles_for(select(resolved), sum(sizes.values()))
+            writes.append(partial(table.replace_counted, rows, sizes))
         concurrently(warehouse.spark, writes)

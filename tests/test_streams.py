@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from celltally import Warehouse
+from celltally.functions.sizes import MEBIBYTE
 from celltally.plans.load import load_intervals
 from celltally.queries import lines_sql, loading_sql, streams, streams_sql
 from celltally.schemas import ALERT_RULES, FACTS, LOG_LINES, TOWERS
@@ -266,3 +267,37 @@ def test_live_tables_follow_loads_reloads_and_emptied_intervals(spark, make_ware
     assert rows_of(counts.read(), "window_start", "event_count") == [(at(0), 2), (at(10), 1)]
     assert rows_of(regions.read(), "region", "event_count") == [("North", 1), ("South", 2)]
     assert rows_of(alerts.alerts.read()) == [(1, at(0), 2.0)]
+
+
+def test_a_large_batch_is_parsed_in_small_tasks(spark, tmp_path, make_warehouse, parsed_task_bytes):
+    warehouse, inbox, noise = make_warehouse(), Inbox(spark, tmp_path, LOG_LINES), random.Random(3)
+    # Made-up padding that hardly compresses: 40 MB in one file.
+    inbox.deliver([landed(0, n, padding=noise.randbytes(5000).hex())[0] for n in range(4000)])
+    ingest.ingest(inbox.stream(), warehouse).awaitTermination()
+    assert rows_of(warehouse.facts.read(), "event_id") == [(event_id(n),) for n in range(4000)]
+    assert max(parsed_task_bytes) <= 24 * MEBIBYTE
+
+
+def test_ingest_folds_repeated_ids_in_more_tasks_as_lines_grow(
+    spark, tmp_path, make_warehouse, monkeypatch
+):
+    warehouse, inbox, partitions = make_warehouse(), Inbox(spark, tmp_path, LOG_LINES), []
+
+    def note_and_replace(rows, sizes, replace=warehouse.facts.replace_counted):
+        partitions.append(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        replace(rows, sizes)
+
+    monkeypatch.setattr(warehouse.facts, "replace_counted", note_and_replace)
+    monkeypatch.setattr("celltally.functions.sizes._LINES_PER_SHUFFLE_TASK", 2)
+    inbox.deliver([*landed(0, *range(20)), *landed(0, *range(20), duration_sec=5)])
+    spark.sql("CREATE DATABASE elsewhere")
+    spark.catalog.setCurrentDatabase("elsewhere")
+    try:
+        warehouse.facts.ensure_indexed()
+        ingest.ingest(inbox.stream(), warehouse).awaitTermination()
+    finally:
+        spark.catalog.setCurrentDatabase("default")
+        spark.sql("DROP DATABASE elsewhere")
+    facts = rows_of(warehouse.facts.read(), "event_id", "duration_sec")
+    assert facts == [(event_id(n), 5) for n in range(20)]
+    assert partitions == ["20"] and spark.conf.get("spark.sql.shuffle.partitions") == "8"
