@@ -4,17 +4,19 @@ from collections.abc import Iterable
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from celltally import schemas
 from celltally.functions import clock
 from celltally.functions.frames import cached, intervals_of
+from celltally.functions.sizes import in_small_tasks
 from celltally.intervals import Instant, checked_run_starts
 from celltally.operators import keys, verdicts
 from celltally.operators.dimensions import upsert
 from celltally.plans.load import load_intervals, screen_lines
 from celltally.session import concurrently
+from celltally.sources.logs import Quarantine, RawLogs
 from celltally.sources.scratch import checkpointed
 from celltally.sources.warehouse import Warehouse
 
@@ -54,11 +56,20 @@ def record_passing_runs(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
         return record_runs(warehouse, checkpointed(figures.where(verdicts.passes_gate())))
 
 
+def recount_lines(warehouse: Warehouse, run_starts: list[datetime] | None = None) -> DataFrame:
+    """The `written_line_counts` of the given intervals, or of all, unpacked in small tasks."""
+
+    def recount(spark: SparkSession) -> DataFrame:
+        raw = RawLogs(spark, warehouse.raw.path)
+        quarantine = Quarantine(spark, warehouse.quarantine.path)
+        return verdicts.written_line_counts(raw.read(run_starts), quarantine.read(run_starts))
+
+    return in_small_tasks(warehouse.spark, recount)
+
+
 def _stored_figures(warehouse: Warehouse, run_starts: list[datetime]) -> DataFrame:
     """Recount what is really stored, so that the gate doesn't take the load's word for it."""
-    lines = verdicts.written_line_counts(
-        warehouse.raw.read(run_starts), warehouse.quarantine.read(run_starts)
-    )
+    lines = recount_lines(warehouse, run_starts)
     return verdicts.gate_figures(lines, warehouse.facts.read(run_starts), run_starts)
 
 

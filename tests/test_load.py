@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from celltally import Warehouse
 from celltally.functions.sizes import MEBIBYTE
+from celltally.operators import verdicts
 from celltally.plans import maintenance, schedule
 from celltally.plans.audit import audit_intervals
 from celltally.plans.load import LoadJob, backfill, load_intervals
@@ -266,3 +267,34 @@ def test_a_large_backfill_parses_its_files_in_small_tasks(bulky_warehouse, parse
     numbers = (200 * minutes + place for minutes in range(0, 120, 10) for place in range(200))
     assert rows_of(bulky_warehouse.facts.read(), "event_id") == [(event_id(n),) for n in numbers]
     assert max(parsed_task_bytes) <= 16 * MEBIBYTE
+
+
+def test_long_lines_of_a_hot_interval_land_in_small_files(spark, make_warehouse):
+    # Made-up lines of 10 kB, of which each core's share is 50 MB.
+    count = 5000 * spark.sparkContext.defaultParallelism
+    text = F.rpad(F.col("id").cast("string"), 10_000, "x" * 100).alias("raw_record")
+    raw = make_warehouse().raw
+    raw.land(spark.range(count).select(F.lit(at(0)).alias("run_start"), text))
+    per_file = raw.read().groupBy(F.col("_metadata.file_path")).count()
+    line_counts = [lines for _, lines in per_file.collect()]
+    assert sum(line_counts) == count
+    assert max(line_counts) * 10_000 <= 36 * MEBIBYTE
+
+
+def test_a_scheduled_run_parses_and_recounts_in_small_tasks(
+    bulky_warehouse, parsed_task_bytes, monkeypatch
+):
+    recounted = []
+
+    def note_and_count(raw, quarantined, count=verdicts.written_line_counts):
+        tasks = raw.select(F.spark_partition_id().alias("task"), "raw_record").groupBy("task")
+        sizes = tasks.agg(F.sum(F.octet_length("raw_record")))
+        recounted.extend(size for _, size in sizes.collect())
+        return count(raw, quarantined)
+
+    monkeypatch.setattr(verdicts, "written_line_counts", note_and_count)
+    scheduled = [at(minutes) for minutes in range(0, 120, 10)]
+    outcomes = schedule.load_and_gate(bulky_warehouse, scheduled)
+    assert rows_of(outcomes, "outcome", "raw_rows", "fact_rows") == [("passed", 200, 200)] * 12
+    assert max(recounted) <= 16 * MEBIBYTE
+    assert max(parsed_task_bytes) <= 8 * MEBIBYTE
