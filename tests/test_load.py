@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from celltally import Warehouse
 from celltally.functions.sizes import MEBIBYTE
-from celltally.operators import verdicts
+from celltally.operators import keys, verdicts
 from celltally.plans import maintenance, schedule
 from celltally.plans.audit import audit_intervals
 from celltally.plans.load import LoadJob, backfill, load_intervals
-from celltally.schemas import FACT_COLUMNS, RUN_METRICS
+from celltally.schemas import FACT_COLUMNS, FACTS, RUN_METRICS
 from celltally.sources.facts import FactTable
 from celltally.sources.logs import Quarantine
 from celltally.sources.tables import VersionedTable
@@ -23,6 +23,7 @@ from tests.support import (
     data_files,
     event_id,
     fact,
+    frame,
     landed,
     log_lines,
     rows_of,
@@ -298,3 +299,29 @@ def test_a_scheduled_run_parses_and_recounts_in_small_tasks(
     assert rows_of(outcomes, "outcome", "raw_rows", "fact_rows") == [("passed", 200, 200)] * 12
     assert max(recounted) <= 16 * MEBIBYTE
     assert max(parsed_task_bytes) <= 8 * MEBIBYTE
+
+
+def test_a_backfill_of_more_lines_compares_their_ids_in_more_tasks(spark, warehouse, monkeypatch):
+    setting, partitions = "spark.sql.shuffle.partitions", []
+
+    def note_and_stage(rows, label, stage=keys.staged):
+        partitions.append(int(rows.sparkSession.conf.get(setting)))
+        return stage(rows, label)
+
+    monkeypatch.setattr(keys, "staged", note_and_stage)
+    monkeypatch.setattr("celltally.functions.sizes._LINES_PER_SHUFFLE_TASK", 1)
+    backfill(warehouse, at(60))
+    assert_fully_loaded(warehouse)
+    assert partitions == [len(LINES)] and spark.conf.get(setting) == "8"
+
+
+def test_many_facts_are_written_in_small_tasks(spark, tmp_path):
+    count = 600_000 * spark.sparkContext.defaultParallelism
+    alike = frame(spark, FACTS, [fact()]).drop("event_id").withColumn("run_start", F.lit(at(0)))
+    ids = spark.range(count).select(F.col("id").cast("string").alias("event_id"))
+    facts = FactTable(spark, str(tmp_path / "facts"))
+    facts.replace_counted(ids.crossJoin(F.broadcast(alike)), {at(0): count})
+    per_file = facts.read().groupBy(F.col("_metadata.file_path")).count()
+    row_counts = [rows for _, rows in per_file.collect()]
+    assert sum(row_counts) == count
+    assert max(row_counts) <= 510_000
